@@ -1,17 +1,17 @@
 """Reading a dump of many Parquet files in a pinned order."""
 
-from collections.abc import Callable, Sequence
-from urllib.parse import unquote
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearlake import storage
 from nearlake.errors import CheckFailed
+from nearlake.functions.batches import ColumnLike
 from nearlake.operators.checks import require_none
 from nearlake.operators.joins import lookup
 from nearlake.operators.ordering import running_total
-from nearlake.runtime import materialize
+from nearlake.runtime import cached
 from nearlake.sources.files import parquet_footer, path_table
 
 CORPUS_COLUMNS = ("id", "title", "url", "text")
@@ -30,52 +30,52 @@ def scan_corpus(
     """
     schema = ", ".join(f"`{name}` string" for name in columns)
     rows = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
-    paths = [unquote(uri) for uri in rows.inputFiles()]
-    if not paths:
+    uris = rows.inputFiles()
+    if not uris:
         raise CheckFailed(f"{folder} holds no dump files")
 
-    relative = _relative_to(folder, paths)
-    footers = path_table(spark, paths).select(
-        relative(F.col("path")).alias("_file"), parquet_footer("path").alias("footer")
-    )
-    shards = materialize(footers.select("_file", _shard_name("_file").alias("shard"), "footer.*"))
-    absent = F.array_except(F.array(*map(F.lit, columns)), "columns").alias("absent")
-    require_none(shards.select("shard", absent).where(F.size("absent") > 0), "columns are missing")
-
-    starts = running_total(shards.select("_file", "shard", "rows"), ["shard", "_file"], "rows", "_at")
+    starts = _shard_starts(path_table(spark, uris), folder, columns)
     placed = rows.select(
         *columns,
-        relative(_unescape(F.col("_metadata.file_path"))).alias("_file"),
+        _without_scheme("_metadata.file_path").alias("_file"),
         F.col("_metadata.row_index").alias("row_in_shard"),
     )
-    if len(paths) <= _MAX_BROADCAST_FILES:
-        joined = placed.join(F.broadcast(starts), "_file")
+    if len(uris) <= _MAX_BROADCAST_FILES:
+        joined = placed.join(F.broadcast(starts), "_file", "left")
     else:
-        joined = lookup(placed, starts, ["_file"])
-    ordinal = (F.col("_at") + F.col("row_in_shard")).alias("ordinal")
+        joined = lookup(placed, starts, ["_file"], "left")
+    start = F.coalesce("_start", F.raise_error(F.concat(F.lit("unlisted dump file "), "_file")))
+    ordinal = (start + F.col("row_in_shard")).alias("ordinal")
     return joined.select(ordinal, "shard", "row_in_shard", *columns)
 
 
-def describe_dump(path: str) -> dict[str, str]:
-    """The origin of a dump. Its ``revision`` changes when a file is added, removed or rewritten."""
-    listing = (
-        f"{name[len(path) :]} {info.size} {info.mtime_ns}\n".encode()
-        for name, info in storage.data_files(path).items()
+def _shard_starts(uris: DataFrame, folder: str, columns: Sequence[str]) -> DataFrame:
+    """Each file's shard and first ordinal, once its footer has shown that it has the `columns`."""
+    relative = F.substr(_unescape("_file"), F.lit(len(storage.absolute(folder)) + 2))
+    named = F.regexp_extract(relative, "^shard=([^/]+)/[^/]+$", 1)
+    footers = uris.select(
+        _without_scheme("path").alias("_file"), parquet_footer(_unescape("path")).alias("footer")
     )
-    return {"repository": path, "revision": storage.digest(listing)["sha256"]}
+    shard = F.when(named != "", _unescape(named)).otherwise(relative).alias("shard")
+    with cached(footers.select("_file", shard, "footer.rows", "footer.columns")) as shards:
+        absent = shards.select("shard", F.array_except(F.lit(list(columns)), "columns").alias("lacks"))
+        require_none(absent.where(F.size("lacks") > 0), "dump files lack columns")
+        starts = running_total(shards.drop("columns"), ["shard", "_file"], "rows", "_start")
+    return starts.drop("rows")
 
 
-def _relative_to(folder: str, paths: Sequence[str]) -> Callable[[Column], Column]:
-    """A function that strips `folder` from paths as Spark spells them, with scheme and host."""
-    location = storage.join(storage.absolute(folder), "")
-    start = paths[0].index(location) + len(location)
-    return lambda path: F.substr(path, F.lit(start + 1))
+def _without_scheme(uri: ColumnLike) -> Column:
+    return F.regexp_replace(uri, "^[^/]*(//[^/]*)?", "")
 
 
-def _unescape(text: Column) -> Column:
+def _unescape(text: ColumnLike) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _shard_name(file: str) -> Column:
-    named = F.regexp_extract(file, "^shard=([^/]+)/[^/]+$", 1)
-    return F.when(named != "", _unescape(named)).otherwise(F.col(file))
+def describe_dump(path: str) -> dict[str, str]:
+    """The origin of a dump. Its ``revision`` changes when a file is added, removed or rewritten."""
+    listing = (
+        f"{storage.relative(name, path)} {info.size} {info.mtime_ns}\n".encode()
+        for name, info in storage.data_files(path).items()
+    )
+    return {"repository": path, "revision": storage.digest(listing)["sha256"]}
