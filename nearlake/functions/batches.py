@@ -66,6 +66,11 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def list_owners(lists: pa.Array) -> np.ndarray:
+    """The row that each value of the flattened `lists` comes from."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+
+
 def positions_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct integer with the ascending positions at which it stands."""
     order = np.argsort(values, kind="stable")

@@ -12,8 +12,9 @@ from nearlake.errors import Mismatch
 
 DISTANCE_DECIMALS = 6
 
-# The most distances that a task holds at once: 8 MiB of doubles.
-TILE_CELLS = 1 << 20
+# Distances are computed a tile at a time: 8 MiB of doubles, but enough rows to keep BLAS busy.
+_TILE_CELLS = 1 << 20
+_MIN_TILE_ROWS = 64
 
 _TINY = np.finfo(np.float64).tiny
 _POSITION_BITS = 32
@@ -46,9 +47,13 @@ def add_rows(totals: np.ndarray, slots: np.ndarray, rows: np.ndarray) -> None:
     np.add.at(totals.reshape(-1), (slots[:, None] * width + np.arange(width)).ravel(), rows.ravel())
 
 
+def tile_rows(width: int) -> int:
+    """How many rows to compare with `width` others at a time."""
+    return max(_MIN_TILE_ROWS, _TILE_CELLS // max(width, 1))
+
+
 def tiles(rows: np.ndarray, width: int) -> Iterator[np.ndarray]:
-    """Cut `rows` so that each part, compared with `width` others, fills at most one tile."""
-    height = max(1, TILE_CELLS // max(width, 1))
+    height = tile_rows(width)
     return (rows[start : start + height] for start in range(0, len(rows), height))
 
 
@@ -57,6 +62,11 @@ def require_same_dimension(vectors: np.ndarray, stored: np.ndarray) -> None:
         raise Mismatch(f"got vectors of dimension {vectors.shape[1]}, not {stored.shape[1]}")
 
 
+def rough_doubt(dimension: int, decimals: int = DISTANCE_DECIMALS) -> float:
+    """Two single-precision distances further apart than this are in their true, rounded order."""
+    return 1.1 * (dimension + 8) * float(np.finfo(np.float32).eps) + 10.0**-decimals
+
+
 def nearest_centre(
     points: np.ndarray, centres: np.ndarray, decimals: int = DISTANCE_DECIMALS
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +76,10 @@ def nearest_centre(
     runner-up is further behind than its worst-case error; the others are redone in double.
     """
     require_same_dimension(points, centres)
-    doubt = (points.shape[1] + 2) * np.finfo(np.float32).eps + 10.0**-decimals
+    if len(points) < _MIN_TILE_ROWS:
+        distances = rounded(1 - points @ centres.T, decimals)
+        return distances.argmin(axis=1), distances.min(axis=1)
+    doubt = rough_doubt(points.shape[1], decimals)
     coarse = centres.astype(np.float32)
     best, lead = np.empty(len(points), np.int64), np.empty(len(points))
     for rows in tiles(np.arange(len(points)), len(centres)):

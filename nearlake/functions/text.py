@@ -18,22 +18,22 @@ WHITE_SPACE = (
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
 
-# Ruling out printable ASCII first spares most characters the long list of ranges, and a lone
-# space is left where it is.
-_SPACE = f"[[^!-~]&&{WHITE_SPACE}]"
-_UNTIDY_RUN = f"{_SPACE}(?:{_SPACE}+|(?<! ))"
-_BLANK_LINE = rf"\n{_SPACE}*\n"
-_INTEGER = rf"\A{_SPACE}*+([+-]?[0-9]++){_SPACE}*+\z"
+# Text up to the next white space other than a plain space. Java runs through printable ASCII
+# several times faster than it tests a character against the long class above.
+_UP_TO_ODD_SPACE = rf"\G((?:[ -~]++|[^{WHITE_SPACE[1:-1]}]++)*+){WHITE_SPACE}"
+_BLANK_LINE = rf"\n{WHITE_SPACE}*\n"
+_INTEGER = rf"\A{WHITE_SPACE}*+([+-]?[0-9]++){WHITE_SPACE}*+\z"
 
 
 def normalize_text(text: ColumnLike) -> Column:
     """Collapse runs of white space to one space and trim; null becomes the empty string."""
-    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), _UNTIDY_RUN, " "))
+    plain = F.regexp_replace(F.coalesce(text, F.lit("")), _UP_TO_ODD_SPACE, "$1 ")
+    return F.trim(F.regexp_replace(plain, "  +", " "))
 
 
 def is_blank(text: ColumnLike) -> Column:
     """Whether a text is null, empty or only white space."""
-    return F.coalesce(column(text).rlike(rf"\A{_SPACE}*+\z"), F.lit(True))
+    return F.coalesce(column(text).rlike(rf"\A{WHITE_SPACE}*+\z"), F.lit(True))
 
 
 def first_long_paragraph(text: ColumnLike, min_chars: int = MIN_LEAD_CHARS) -> Column:

@@ -9,6 +9,9 @@ import numpy as np
 from nearlake.functions.batches import offsets_of, positions_by_value
 from nearlake.functions.geometry import DISTANCE_DECIMALS, nearest_centre, row_norms, unit_rows
 
+# Points are assigned group by group, so a slice needs enough of them for every group.
+GROUPED_SLICE_ROWS = 4096
+
 
 class Level(Protocol):
     """Divides numbered groups of points into numbered slots, the groups of the next level."""

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from nearlake.errors import require_positive
 from nearlake.functions.batches import ColumnLike, arrow_function, to_lists, to_matrix, to_struct
-from nearlake.functions.geometry import TILE_CELLS, rank_centres, unit_rows
+from nearlake.functions.geometry import rank_centres, tile_rows, unit_rows
 from nearlake.functions.lvq import CODE_SCHEMA, quantize
 from nearlake.functions.vectors import is_usable
+from nearlake.models.centres import GROUPED_SLICE_ROWS
 from nearlake.models.codebook import Codebook
 from nearlake.runtime import share
 
@@ -45,7 +46,7 @@ def leaf_rank(codebook: Codebook, vector: ColumnLike, cid: ColumnLike) -> Column
         found = order == np.searchsorted(book.cids, cids.to_numpy())[:, None]
         return pa.array(found.argmax(axis=1).astype(np.int32) + 1)
 
-    return arrow_function(find_rank, "int", vector, cid, slice_rows=TILE_CELLS // codebook.nlist)
+    return arrow_function(find_rank, "int", vector, cid, slice_rows=tile_rows(codebook.nlist))
 
 
 def posting(codebook: Codebook, vector: ColumnLike, root_probes: int | None = None) -> Column:
@@ -57,7 +58,7 @@ def posting(codebook: Codebook, vector: ColumnLike, root_probes: int | None = No
         slots, _ = book.assign(points, root_probes)
         return to_struct(cid=book.cids[slots], cid_bucket=book.buckets[slots], **quantize(points))
 
-    return arrow_function(encode_posting, POSTING_SCHEMA, vector)
+    return arrow_function(encode_posting, POSTING_SCHEMA, vector, slice_rows=GROUPED_SLICE_ROWS)
 
 
 def assign_clusters(vectors: DataFrame, codebook: Codebook, column: str = "embedding") -> DataFrame:
@@ -112,7 +113,7 @@ def probes(
         return to_lists(leaves, chosen.sum(axis=1))
 
     schema = f"array<struct<{_LEAF_SCHEMA}, probe_rank int, flat_rank int>>"
-    return arrow_function(choose_probes, schema, vector, slice_rows=TILE_CELLS // codebook.nlist)
+    return arrow_function(choose_probes, schema, vector, slice_rows=tile_rows(codebook.nlist))
 
 
 def select_probes(

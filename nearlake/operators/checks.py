@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from nearlake.errors import CheckFailed
 from nearlake.functions.vectors import DIMENSION, USABLE, ZERO, is_usable, vector_verdict
@@ -13,8 +14,9 @@ _EXAMPLES = 3
 
 def require_none(offenders: DataFrame, problem: str) -> None:
     """Raise `CheckFailed`, quoting a few rows, unless `offenders` is empty."""
-    if examples := offenders.take(_EXAMPLES):
-        raise CheckFailed(f"{problem}, such as {[row.asDict() for row in examples]}")
+    # Unlike take, this reads all partitions at once, which is quicker when none has a row.
+    if examples := offenders.limit(_EXAMPLES).toArrow().to_pylist():
+        raise CheckFailed(f"{problem}, such as {examples}")
 
 
 def require_count(found: int, expected: int, what: str) -> None:
@@ -22,6 +24,29 @@ def require_count(found: int, expected: int, what: str) -> None:
         raise CheckFailed(f"{what} has {found} rows instead of {expected}")
 
 
+def is_packed(frame: DataFrame, column: str) -> bool:
+    return isinstance(frame.schema[column].dataType, BinaryType)
+
+
+def usable_rows(frame: DataFrame, column: str, dimension: int) -> DataFrame:
+    """The rows with a searchable vector. A packed vector was checked when it was made."""
+    if is_packed(frame, column):
+        return frame
+    return frame.where(is_usable(column, dimension))
+
+
+def rejected_rows(frame: DataFrame, column: str, dimension: int) -> DataFrame:
+    """The rows that `usable_rows` leaves out, with the ``reason``."""
+    if is_packed(frame, column):
+        return frame.limit(0).withColumn("reason", F.lit(None).cast("string"))
+    rejected = frame.where(~is_usable(column, dimension))
+    return rejected.withColumn("reason", vector_verdict(column, dimension))
+
+
+def require_usable(frame: DataFrame, column: str, dimension: int) -> None:
+    require_none(rejected_rows(frame, column, dimension).drop(column), "unusable vectors")
+
+
 def check_row_count(frame: DataFrame, expected: int) -> DataFrame:
     """One row: the number of ``rows``, the number ``expected`` and whether the check ``passed``."""
     rows = F.count("*")

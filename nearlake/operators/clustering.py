@@ -27,7 +27,7 @@ from nearlake.functions.batches import (
 from nearlake.functions.expressions import constant_at, hash_fraction
 from nearlake.functions.geometry import add_rows, rounded, row_dots, row_norms, unit_rows
 from nearlake.functions.vectors import DIMENSION, is_usable, pack
-from nearlake.models.centres import Centres, Level, Tree
+from nearlake.models.centres import GROUPED_SLICE_ROWS, Centres, Level, Tree
 from nearlake.models.codebook import MAX_LEAVES, collect_roots
 from nearlake.runtime import cached, share, ship_library
 
@@ -38,6 +38,7 @@ LEARNED_DECIMALS = 9
 # With the sample rate above, a seeding task holds about 10,000 vectors at most.
 _CENTRES_PER_TASK = 256
 _SEEDING_ITERATIONS = 12
+_TASKS_PER_CORE = 2
 # Up to this many partial sums go straight to the application instead of through a shuffle.
 _DIRECT_SUM_VALUES = 1 << 23
 _SUMS_SCHEMA = "slot bigint, sums binary"
@@ -111,7 +112,7 @@ def slot_in(*levels: Level) -> Column:
         slots, _ = tree.value.assign(unit_rows(to_matrix(vectors)), groups.to_numpy())
         return pa.array(slots.astype(np.int32))
 
-    return arrow_function(assign, "int", "_vector", "_group")
+    return arrow_function(assign, "int", "_vector", "_group", slice_rows=GROUPED_SLICE_ROWS)
 
 
 def thin(points: DataFrame, distinct: np.ndarray, centres: np.ndarray, seed: int) -> DataFrame:
@@ -179,7 +180,7 @@ def tally(points: DataFrame, levels: Sequence[Level], dimension: int) -> Tally:
 
     def sum_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
-        for batch in slices(batches):
+        for batch in slices(batches, GROUPED_SLICE_ROWS):
             vectors = unit_rows(to_matrix(batch["_vector"]))
             slots, distances = tree.value.assign(vectors, batch["_group"].to_numpy())
             add_rows(sums, slots, np.column_stack([np.ones(len(slots)), distances, vectors]))
@@ -188,8 +189,11 @@ def tally(points: DataFrame, levels: Sequence[Level], dimension: int) -> Tally:
     def merge_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _occupied(_add_up(batches, shape))
 
-    partial = map_batches(points.select("_group", "_vector"), sum_points, _SUMS_SCHEMA)
-    if points.rdd.getNumPartitions() * shape[0] * shape[1] > _DIRECT_SUM_VALUES:
+    # Every task emits a sum for every slot, so the tasks are kept few however large the table is.
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(points.rdd.getNumPartitions(), _TASKS_PER_CORE * cores))
+    partial = map_batches(points.select("_group", "_vector").coalesce(tasks), sum_points, _SUMS_SCHEMA)
+    if tasks * shape[0] * shape[1] > _DIRECT_SUM_VALUES:
         partial = map_batches(partial.repartition("slot"), merge_sums, _SUMS_SCHEMA)
     sums = _add_up(partial.toArrow().to_batches(), shape)
     return Tally(sums[:, 0].astype(np.int64), sums[:, 1], sums[:, 2:])

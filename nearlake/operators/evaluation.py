@@ -1,6 +1,7 @@
 """Measuring what an index costs and what it misses."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from nearlake.models.encoder import Encoder
 from nearlake.operators.assignment import leaf_rank, nearest_leaf, select_probes
 from nearlake.operators.neighbors import nearest_neighbors
 from nearlake.operators.ordering import top_k
+from nearlake.operators.requests import typed_requests
 from nearlake.operators.search import DEFAULT_K
 
 
@@ -167,6 +169,28 @@ def lvq8_error_report(
     )
 
 
+def opened_document_ranks(hits: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per UTC day, how often and how high the `hits` showed the document that a reader opened.
+
+    Recall only says whether the index agrees with the model; this says whether both serve readers.
+    """
+    day = F.floor(F.unix_seconds("requested_at") / timedelta(days=1).total_seconds())
+    opened = typed_requests(requests, "requested_at", "opened_doc_id").select(
+        "request_id", F.date_from_unix_date(day).alias("day"), F.expr("opened_doc_id AS doc_id")
+    )
+    return (
+        opened.dropna()
+        .join(hits.select("request_id", "doc_id", "rank"), ["request_id", "doc_id"], "left")
+        .groupBy("day")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count("rank").alias("shown"),
+            F.count_if(F.col("rank") == 1).alias("shown_first"),
+            F.avg(F.coalesce(1 / F.col("rank"), F.lit(0.0))).alias("mean_reciprocal_rank"),
+        )
+    )
+
+
 def title_reachability(
     documents: DataFrame, encoder: Encoder, codebook: Codebook, nprobe: int
 ) -> DataFrame:

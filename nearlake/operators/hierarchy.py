@@ -93,11 +93,14 @@ def train_codebooks(
     """
     nlists = np.asarray(nlists)
     root_counts = np.ceil(np.sqrt(nlists)).astype(np.int64)
-    with cached(thin(points, census.distinct, nlists, seed).distinct()) as sample:
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    with cached(thin(points, census.distinct, nlists, seed).distinct().coalesce(cores)) as sample:
         sampled = np.minimum(census.distinct, SAMPLE_PER_CENTRE * nlists)
         for_roots = thin(sample, sampled, root_counts, seed + 1)
         roots = seed_centres(for_roots, root_counts, seed, np.ones((len(nlists), dimension)))
         members = tally(sample, [roots], dimension).members
+        # Empty roots go, except that a group with no vectors at all keeps its first.
+        members[roots.offsets[:-1]] += np.add.reduceat(members, roots.offsets[:-1]) == 0
         roots, members = roots.keeping(members > 0), members[members > 0]
         quotas = [
             share_leaves(members[begin:end], nlist)

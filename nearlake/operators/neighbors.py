@@ -10,7 +10,7 @@ of both sides pass through to the hits.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,24 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from nearlake.errors import BadOptions, require_positive
-from nearlake.functions.batches import (
-    arrow_function,
-    map_batches,
-    offsets_of,
-    positions_by_value,
-    slices,
-    to_lists,
-    to_matrix,
-)
-from nearlake.functions.geometry import (
-    DISTANCE_DECIMALS,
-    require_same_dimension,
-    rounded,
-    row_dots,
-    tiles,
-    unit_rows,
-)
-from nearlake.functions.lvq import CODE_COLUMNS, restore
+from nearlake.functions.batches import arrow_function, list_owners, map_batches, offsets_of, to_lists
+from nearlake.functions.scoring import QueryBatch, best_hits, carried
 from nearlake.operators.joins import lookup
 from nearlake.operators.ordering import top_k
 from nearlake.runtime import materialize, share
@@ -46,15 +30,15 @@ from nearlake.runtime import materialize, share
 # Gives the candidates of the listed clusters. It may add others, which are then ignored.
 ClusterReader = Callable[[np.ndarray], DataFrame]
 
-_CONSUMED = ("_vector", "_clusters", "_cluster", "_cell", *CODE_COLUMNS)
-_CANDIDATES_PER_SLICE = 4096
+# A query has four bytes per dimension where a posting has one.
+_QUERY_WEIGHT = 4
 
 
 @dataclass(frozen=True)
 class JoinLimits:
     """What one task may be given. At 384 dimensions each side of a cell is about 50 MB."""
 
-    broadcast_queries: int = 8192
+    broadcast_queries: int = 16_384
     cell_queries: int = 32_768
     cell_candidates: int = 131_072
     cell_pairs: int = 1 << 30
@@ -84,14 +68,14 @@ def broadcast_neighbors(
 ) -> DataFrame:
     """`nearest_neighbors` for a table of queries that is known to be small."""
     candidates = read_clusters(np.unique(pc.list_flatten(queries["_clusters"]).to_numpy()))
-    shared = share(_Queries.of(queries))
+    shared = share(QueryBatch(queries))
 
     def score_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for hits in _best_hits(shared.value, batches, key, k):
+        for hits in best_hits(shared.value, batches, key, k):
             yield from hits.to_batches()
 
     scored = map_batches(candidates, score_candidates, _hit_schema(schema, candidates.schema))
-    return top_k(scored, k, _carried(schema.names), ["distance", *key])
+    return top_k(scored, k, carried(schema.names), ["distance", *key])
 
 
 def _shuffled_neighbors(
@@ -106,7 +90,7 @@ def _shuffled_neighbors(
     candidates = read_clusters(np.array(sorted(demand), np.int64))
     supply = dict(candidates.groupBy("_cluster").count().collect())
     parallelism = queries.sparkSession.sparkContext.defaultParallelism
-    grid = _Grid.plan(demand, supply, staged.count(), parallelism, limits)
+    grid = Grid.plan(demand, supply, staged.count(), parallelism, limits)
     shared = share(grid)
 
     def query_cells(clusters: pa.Array, salts: pa.Array) -> pa.Array:
@@ -121,7 +105,7 @@ def _shuffled_neighbors(
         return spread.repartitionById(max(grid.cells, 1), "_cell").groupBy("_cell")
 
     def score_cell(asking, stored):
-        found = _best_hits(_Queries.of(asking), stored.to_batches(), key, k)
+        found = best_hits(QueryBatch(asking), stored.to_batches(), key, k)
         return next(found, pa.table({}))
 
     searches = staged.select("_search", "_vector", "_clusters").distinct()
@@ -134,12 +118,8 @@ def _shuffled_neighbors(
     return lookup(staged.drop("_vector", "_clusters"), hits, ["_search"]).drop("_search")
 
 
-def _carried(names: Iterable[str]) -> list[str]:
-    return [name for name in names if name not in _CONSUMED]
-
-
 def _hit_schema(queries: StructType, candidates: StructType) -> StructType:
-    fields = [side[name] for side in (queries, candidates) for name in _carried(side.names)]
+    fields = [side[name] for side in (queries, candidates) for name in carried(side.names)]
     schema = StructType([*fields, StructField("distance", DoubleType())]).toNullable()
     if len({*schema.names, "rank"}) <= len(schema):
         raise BadOptions(f"the columns of a hit need distinct names: {[*schema.names, 'rank']}")
@@ -147,7 +127,7 @@ def _hit_schema(queries: StructType, candidates: StructType) -> StructType:
 
 
 @dataclass(frozen=True, eq=False)
-class _Grid:
+class Grid:
     """Where queries and candidates meet.
 
     Neighbouring clusters form a *block*, so that a query's vector travels once for all the
@@ -168,7 +148,7 @@ class _Grid:
         queries: int,
         parallelism: int,
         limits: JoinLimits,
-    ) -> "_Grid":
+    ) -> "Grid":
         clusters = np.array(sorted(demand) or [0])
         asks = np.array([demand.get(cluster, 0) for cluster in clusters], np.float64)
         rows = np.array([supply.get(cluster, 0) for cluster in clusters], np.float64)
@@ -181,10 +161,12 @@ class _Grid:
 
         pairs = np.add.reduceat(asks * rows, starts)
         askers = np.add.reduceat(asks, starts).clip(1, max(queries, 1))
-        cell_pairs = np.clip(pairs.sum() / parallelism, 1, limits.cell_pairs)
-        cuts = np.ceil(np.add.reduceat(rows, starts) / limits.cell_candidates).clip(min=1)
-        lanes = np.maximum(askers / limits.cell_queries, pairs / cuts / cell_pairs)
-        lanes = np.minimum(np.ceil(lanes), askers)
+        sizes = np.add.reduceat(rows, starts).clip(min=1)
+        cells = np.ceil(pairs / np.clip(pairs.sum() / parallelism, 1, limits.cell_pairs))
+        # Of the shapes with that many cells, take the one that copies the fewest bytes.
+        cheapest = np.sqrt(cells * sizes / (_QUERY_WEIGHT * askers)).round().clip(max=cells)
+        cuts = np.maximum(cheapest, np.ceil(sizes / limits.cell_candidates))
+        lanes = np.ceil(np.maximum(askers / limits.cell_queries, cells / cuts))
         return cls(clusters[starts], cuts.astype(np.int64), lanes.astype(np.int64))
 
     @property
@@ -192,8 +174,8 @@ class _Grid:
         return int(self.slices @ self.lanes)
 
     def query_cells(self, clusters: pa.Array, salts: np.ndarray) -> pa.Array:
-        owners = np.repeat(np.arange(len(clusters)), clusters.value_lengths().to_numpy())
-        visits = owners * len(self.slices) + self._blocks(clusters.flatten().to_numpy())
+        blocks = self._blocks(clusters.flatten().to_numpy())
+        visits = list_owners(clusters) * len(self.slices) + blocks
         owners, blocks = np.divmod(np.unique(visits), len(self.slices))
         lanes, copies = self.lanes[blocks], self.slices[blocks]
         cells = _runs(self._first_cells(blocks) + salts[owners] % lanes, copies, lanes)
@@ -216,89 +198,3 @@ def _runs(firsts: np.ndarray, lengths: np.ndarray, steps: np.ndarray) -> np.ndar
     """Arithmetic sequences, one after the other."""
     places = np.arange(lengths.sum()) - np.repeat(offsets_of(lengths)[:-1], lengths)
     return (np.repeat(firsts, lengths) + places * np.repeat(steps, lengths)).astype(np.int32)
-
-
-@dataclass(frozen=True, eq=False)
-class _Queries:
-    """The queries that a task answers, with the rows of those that ask for each cluster."""
-
-    labels: pa.Table
-    points: np.ndarray
-    askers: dict[int, np.ndarray]
-
-    @classmethod
-    def of(cls, table: pa.Table) -> "_Queries":
-        labels = table.select(_carried(table.column_names))
-        if table.num_rows == 0:
-            return cls(labels, np.empty((0, 0)), {})
-        clusters = table["_clusters"].combine_chunks()
-        owners = np.repeat(np.arange(len(clusters)), clusters.value_lengths().to_numpy())
-        wanted = positions_by_value(clusters.flatten().to_numpy())
-        askers = {cluster: owners[positions] for cluster, positions in wanted}
-        return cls(labels, unit_rows(to_matrix(table["_vector"])), askers)
-
-
-def _best_hits(
-    queries: _Queries, batches: Iterable[pa.RecordBatch], key: Sequence[str], k: int
-) -> Iterator[pa.Table]:
-    """The candidates in `batches` that can be among a query's best `k`: one table, or none."""
-    best = np.full((len(queries.points), k), np.inf)
-    kept: list[pa.Table] = []
-    for batch in slices(batches, _CANDIDATES_PER_SLICE):
-        batch = batch.sort_by([(name, "ascending") for name in ("_cluster", *key)])
-        found = list(_score_slice(queries, batch, best))
-        if not found:
-            continue
-        askers, members, distances = map(np.concatenate, zip(*found))
-        hits = pa.table(batch.select(_carried(batch.schema.names)).take(members))
-        hits = hits.append_column("distance", [distances]).append_column("_asker", [askers])
-        hits = pa.concat_tables([*kept, hits]).combine_chunks()
-        kept = [hits.filter(hits["distance"].to_numpy() <= best[hits["_asker"].to_numpy(), -1])]
-    for hits in kept:
-        labels, hits = queries.labels.take(hits["_asker"]), hits.drop_columns("_asker")
-        yield pa.table([*labels.columns, *hits.columns], labels.column_names + hits.column_names)
-
-
-def _score_slice(
-    queries: _Queries, batch: pa.RecordBatch, best: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Query rows, candidate rows and distances of the pairs that enter `best`, which is updated."""
-    if not queries.askers:
-        return
-    if "_vector" in batch.schema.names:
-        vectors = unit_rows(to_matrix(batch["_vector"]))
-        baselines = np.ones(len(vectors))
-    else:
-        # For a unit query q, half the squared distance to v is (1 + v.v) / 2 - q.v.
-        vectors = restore(*(batch[name] for name in CODE_COLUMNS))
-        baselines = (1 + row_dots(vectors, vectors)) / 2
-    require_same_dimension(queries.points, vectors)
-
-    for cluster, members in positions_by_value(batch["_cluster"].to_numpy()):
-        span = slice(members[0], members[-1] + 1)
-        for rows in tiles(queries.askers.get(cluster, ()), max(len(members), vectors.shape[1])):
-            distances = queries.points[rows] @ vectors[span].T
-            np.subtract(baselines[span], distances, out=distances)
-            improved = distances.min(axis=1) <= best[rows, -1] + 10.0**-DISTANCE_DECIMALS
-            if improved.any():
-                rows, distances = rows[improved], rounded(distances[improved])
-                asker, member = _admit(best, rows, distances)
-                yield rows[asker], members[member], distances[asker, member]
-
-
-def _admit(best: np.ndarray, rows: np.ndarray, distances: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Merge `distances` into those `rows` of `best`, and give the positions of the ones that stay.
-
-    The last column of `best` is each query's k-th distance so far. Columns of `distances` are in
-    key order, so of many copies that tie for the last place only the first k can ever be hits.
-    """
-    k = best.shape[1]
-    merged = np.concatenate([best[rows], distances], axis=1)
-    merged.partition(k - 1, axis=1)
-    best[rows] = merged[:, :k]
-    limits = merged[:, k - 1 : k]
-    stays = distances <= limits
-    if np.count_nonzero(stays) > 2 * k * len(rows):
-        tied = distances == limits
-        stays &= ~tied | (tied.cumsum(axis=1) <= k)
-    return np.divmod(np.flatnonzero(stays), stays.shape[1])

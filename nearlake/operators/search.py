@@ -7,16 +7,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql.types import StructType
 
 from nearlake.errors import BadOptions
 from nearlake.functions.batches import arrow_function, positions_by_value, to_lists, to_matrix
 from nearlake.functions.expressions import hash_fraction
-from nearlake.functions.geometry import TILE_CELLS, unit_rows
+from nearlake.functions.geometry import tile_rows, unit_rows
 from nearlake.functions.lvq import CODE_COLUMNS
-from nearlake.functions.vectors import DIMENSION, cosine_distance, is_usable, pack, vector_verdict
+from nearlake.functions.vectors import DIMENSION, cosine_distance, pack
 from nearlake.models.probing import LeafMap, Probing
-from nearlake.operators.checks import require_none
+from nearlake.operators.checks import is_packed, require_usable, usable_rows
 from nearlake.operators.joins import lookup
 from nearlake.operators.neighbors import JoinLimits, broadcast_neighbors, nearest_neighbors
 from nearlake.operators.ordering import top_k
@@ -42,25 +42,6 @@ class Searchable(Protocol):
         """The postings of the given leaves, or of all. With several scopes, also ``_scope``."""
 
 
-def is_packed(frame: DataFrame, column: str) -> bool:
-    return isinstance(frame.schema[column].dataType, BinaryType)
-
-
-def usable_rows(frame: DataFrame, column: str, dimension: int) -> DataFrame:
-    """The rows with a searchable vector. A packed vector was checked when it was made."""
-    if is_packed(frame, column):
-        return frame
-    return frame.where(is_usable(column, dimension))
-
-
-def rejected_rows(frame: DataFrame, column: str, dimension: int) -> DataFrame:
-    """The rows that `usable_rows` leaves out, with the ``reason``."""
-    if is_packed(frame, column):
-        return frame.limit(0).withColumn("reason", F.lit(None).cast("string"))
-    rejected = frame.where(~is_usable(column, dimension))
-    return rejected.withColumn("reason", vector_verdict(column, dimension))
-
-
 def _as_queries(queries: DataFrame, column: str, dimension: int) -> DataFrame:
     vector = F.col(column) if is_packed(queries, column) else pack(column)
     return usable_rows(queries, column, dimension).withColumn("_vector", vector)
@@ -147,7 +128,7 @@ def search_index(
     probing = probing if isinstance(probing, Probing) else Probing(probing)
     leaves, dimension = index.leaf_map.centres.shape
     if strict:
-        require_none(rejected_rows(queries, column, dimension).drop(column), "unusable queries")
+        require_usable(queries, column, dimension)
     leaf_map = share(index.leaf_map)
 
     def choose_clusters(vectors: pa.Array, scopes: pa.Array) -> pa.Array:
@@ -155,7 +136,7 @@ def search_index(
         return to_lists(np.concatenate(cids), np.array([len(own) for own in cids]))
 
     clusters = arrow_function(
-        choose_clusters, "array<bigint>", column, _scope_of(queries), slice_rows=TILE_CELLS // leaves
+        choose_clusters, "array<bigint>", column, _scope_of(queries), slice_rows=tile_rows(leaves)
     )
     asking = _as_queries(queries, column, dimension).withColumn("_clusters", clusters)
     asking = asking.withColumn("probes", F.size("_clusters")).drop(column, "_scope")

@@ -33,6 +33,7 @@ from nearlake.plans.manifests import describe_table, record_model
 from nearlake.plans.publishing import copy_listed_files
 from nearlake.plans.searching import semantic_search
 from nearlake.plans.vectors import write_embeddings
+from nearlake.runtime import spread
 from nearlake.sources.index import MANIFEST_NAME, Index, open_index
 from nearlake.sources.model_files import load_encoder
 from nearlake.sources.tables import SCHEMAS
@@ -154,7 +155,8 @@ class DatasetBuild:
     @cached_property
     def embeddings(self) -> Version:
         def write(folder: str) -> dict[str, Any]:
-            documents, path = _read_documents(self.spark, self.documents), f"{folder}/{EMBEDDINGS}"
+            documents = spread(_read_documents(self.spark, self.documents))
+            path = storage.join(folder, EMBEDDINGS)
             write_embeddings(documents, self.encoder, path, self.batch_size)
             return {"rows": self.documents.manifest["rows"]}
 

@@ -7,6 +7,7 @@ go through the same passes side by side, in *waves* whose codebooks fit in one b
 
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
 
 import numpy as np
@@ -20,7 +21,7 @@ from nearlake.functions.expressions import constant_array, constant_at, position
 from nearlake.functions.geometry import unit_rows
 from nearlake.functions.lvq import quantize
 from nearlake.functions.vectors import DIMENSION, is_usable, pack
-from nearlake.models.centres import Centres
+from nearlake.models.centres import GROUPED_SLICE_ROWS, Centres
 from nearlake.models.codebook import MAX_LEAVES, Codebook
 from nearlake.models.probing import LeafMap
 from nearlake.operators.assignment import POSTING_SCHEMA
@@ -35,14 +36,15 @@ from nearlake.operators.search import (
     search_index,
 )
 from nearlake.runtime import cached, collect_bounded, share
-from nearlake.sources.editions import EditionIndexes, finished_editions, open_edition_indexes
-from nearlake.sources.index import MANIFEST_NAME, key_fields, write_codebook, write_manifest
+from nearlake.sources.editions import EditionIndexes, finished_editions
+from nearlake.sources.index import MANIFEST_NAME, key_fields, schema_of, write_codebook, write_manifest
 from nearlake.sources.postings import (
     PostingFiles,
     describe_posting_files,
     relative_entries,
     write_sorted,
 )
+from nearlake.sources.tables import empty_table
 
 MAX_EDITIONS = 100_000
 _EDITIONS_PER_WAVE = 512
@@ -74,7 +76,7 @@ def index_per_edition(
 
     Editions whose index is already finished in `root` are skipped, so a failed run can be repeated.
     """
-    spark = vectors.sparkSession
+    spark, fields = vectors.sparkSession, key_fields(vectors, [by, *key])
     finished = constant_array(list(finished_editions(spark, root)), "string")
     pending = vectors.where(~F.array_contains(finished, F.col(by)) & is_usable(column, dimension))
     with cached(pending.select(by, *key, pack(column).alias("_vector"))) as packed:
@@ -93,7 +95,7 @@ def index_per_edition(
             trained = train_codebooks(points, census, nlists[wave], dimension, seed)
             codebooks = {name: book.as_stored() for name, book in zip(editions[wave], trained)}
             _write_wave(points, codebooks, root, [by, *key])
-    return open_edition_indexes(spark, root)
+    return EditionIndexes(spark, fields, finished_editions(spark, root))
 
 
 def _encode_wave(points: DataFrame, codebooks: Sequence[Codebook], key: Sequence[str]) -> DataFrame:
@@ -108,7 +110,8 @@ def _encode_wave(points: DataFrame, codebooks: Sequence[Codebook], key: Sequence
         slots, _ = leaves.value.assign(units, groups.to_numpy())
         return to_struct(_slot=slots, cid=cids[slots], cid_bucket=buckets[slots], **quantize(units))
 
-    encoded = arrow_function(encode_posting, f"_slot bigint, {POSTING_SCHEMA}", "_vector", "_group")
+    schema, arguments = f"_slot bigint, {POSTING_SCHEMA}", ("_vector", "_group")
+    encoded = arrow_function(encode_posting, schema, *arguments, slice_rows=GROUPED_SLICE_ROWS)
     return points.withColumn("_posting", encoded).select("_group", *key, "_posting.*")
 
 
@@ -154,10 +157,13 @@ def search_edition_indexes(
 
     Hits have the `query_key`, the indexes' key with the hit's edition, ``distance`` and ``rank``.
     """
+    if not indexes.members:
+        schema = f"{queries.select(*query_key).schema.toDDL()}, {schema_of(indexes.key_fields)}"
+        return empty_table(indexes.spark, f"{schema}, distance double, rank int")
     members, answers = list(indexes.members.items()), []
     everywhere = F.col("_scope") == LeafMap.EVERYWHERE
     for part in _waves([index.settings["nlist"] for _, index in members], wave_leaves):
-        wave = EditionIndexes(dict(members[part]))
+        wave = replace(indexes, members=dict(members[part]))
         scope = F.when(F.isnull(wave.by), LeafMap.EVERYWHERE).otherwise(wave.scope())
         asking = queries.select(*query_key, column, scope.alias("_scope")).dropna(subset=["_scope"])
         sample = sample_queries(asking.where(everywhere), query_key).union(

@@ -11,14 +11,19 @@ from pyspark.sql import functions as F
 from nearlake import storage
 from nearlake.errors import BadOptions, Mismatch
 from nearlake.functions.expressions import evaluated_once
-from nearlake.functions.lvq import CODE_COLUMNS
+from nearlake.functions.lvq import CODE_COLUMNS, lvq8_decode
 from nearlake.functions.vectors import DIMENSION, USABLE, pack, vector_verdict
 from nearlake.models.codebook import Codebook
 from nearlake.operators.assignment import encode_postings, posting
-from nearlake.operators.checks import require_count, require_none
+from nearlake.operators.checks import (
+    is_packed,
+    require_count,
+    require_none,
+    require_usable,
+    usable_rows,
+)
 from nearlake.operators.clustering import require_cluster_count, take_census
 from nearlake.operators.hierarchy import STANDARD_NLIST, standard_nlist, train_codebooks
-from nearlake.operators.search import is_packed, rejected_rows, usable_rows
 from nearlake.runtime import cached
 from nearlake.sources.index import (
     MANIFEST_NAME,
@@ -103,27 +108,32 @@ def create_index(
     dimension: int = DIMENSION,
     model: Mapping[str, Any] | None = None,
     strict: bool = False,
+    allow_empty: bool = False,
     seed: int = 0,
 ) -> Index:
     """Train and write a cosine index with 8-bit codes over a vector table, or the name of one.
 
     `nlist` is the number of leaves, or a function of the number of usable vectors. Unusable ones
-    go to ``quarantine`` in `folder`, or fail a `strict` build. If `folder` already holds an index
-    with the same settings and `model`, that one is returned; any other is an error.
+    go to ``quarantine`` in `folder`, or fail a `strict` build. Having none that is usable is an
+    error too, unless `allow_empty`. If `folder` already holds an index with the same settings and
+    `model`, that one is returned; any other is an error.
     """
     if isinstance(vectors, str):
         vectors = SparkSession.active().table(vectors)
+    fields = key_fields(vectors, key)
 
     def leaves_for(rows: int) -> int:
+        if rows == 0 and allow_empty:
+            return 1
         leaves = nlist(rows) if callable(nlist) else nlist
         require_cluster_count("nlist", leaves, rows)
         return leaves
 
     if storage.exists(storage.join(folder, MANIFEST_NAME)):
         if strict:
-            require_none(rejected_rows(vectors, column, dimension).drop(column), "unusable vectors")
+            require_usable(vectors, column, dimension)
         rows = usable_rows(vectors, column, dimension).count()
-        wanted = index_settings(dimension, leaves_for(rows), key_fields(vectors, key), rows)
+        wanted = index_settings(dimension, leaves_for(rows), fields, rows)
         return _reuse(open_index(vectors.sparkSession, folder), wanted, model)
 
     if is_packed(vectors, column):
@@ -147,11 +157,15 @@ def index_points(
 ) -> Index:
     """Index the points that a codebook was trained on, by the 8-bit leaves that readers probe."""
     codebook = trained.as_stored()
-    root_probes = _ROOT_PROBES if codebook.nlist > STANDARD_NLIST else None
-    with cached(encode_postings(points, codebook, key, "_vector", root_probes)) as postings:
+    postings = encode_postings(points, codebook, key, "_vector", _root_probes(codebook))
+    with cached(postings):
         return write_index(postings, folder, codebook, key, model)
 
 
+def _root_probes(codebook: Codebook) -> int | None:
+    return _ROOT_PROBES if codebook.nlist > STANDARD_NLIST else None
+
+
 def _reuse(index: Index, wanted: Mapping[str, Any], model: Mapping[str, Any] | None) -> Index:
     stored, wanted = {**index.settings, "model": index.model}, {**wanted, "model": model}
     if differing := sorted(name for name in stored | wanted if stored.get(name) != wanted.get(name)):
@@ -173,7 +187,8 @@ def refresh_index(
     other postings are carried over as they are, so their vectors are not needed.
     """
     carried = index.postings().join(change_set.select(*index.key), index.key, "left_anti")
-    vectors = usable_rows(change_set.dropna(subset=[column]), column, index.codebook.dimension)
+    vectors = change_set.dropna(subset=[column])
+    require_usable(vectors, column, index.codebook.dimension)
     fresh = encode_postings(vectors, index.codebook, index.key, column)
     with cached(carried.unionByName(fresh)) as postings:
         if expected_rows is not None:
@@ -181,6 +196,30 @@ def refresh_index(
         return write_index(postings, folder, index.codebook, index.key, index.model)
 
 
+def retrain_index(
+    index: Index, folder: str, nlist: int | Callable[[int], int] = standard_nlist, seed: int = 0
+) -> Index:
+    """Write the postings of `index` under a newly learned codebook, for when the old one has aged.
+
+    A published dataset keeps no full-precision vectors, so this trains on the decoded codes. The
+    codes themselves do not change, so retraining can be repeated without losing precision.
+    """
+    require_no_index(folder)
+    leaves = nlist(index.ntotal) if callable(nlist) else nlist
+    require_cluster_count("nlist", leaves, index.ntotal)
+    coded = index.postings().drop("cid", "cid_bucket")
+    # Codes are a quarter of the size of the vectors, so decoding again beats caching.
+    points = coded.withColumns({"_group": F.lit(0), "_vector": pack(lvq8_decode())})
+    census = take_census(coded.withColumns({"_group": F.lit(0), "_vector": F.col("code")}))
+    (trained,) = train_codebooks(points, census, [leaves], index.settings["dimension"], seed)
+
+    codebook = trained.as_stored()
+    placed = posting(codebook, lvq8_decode(), _root_probes(codebook))
+    moved = coded.withColumns({"cid": placed["cid"], "cid_bucket": placed["cid_bucket"]})
+    with cached(moved) as postings:
+        return write_index(postings, folder, codebook, index.key, index.model)
+
+
 def merge_segments(segments: Sequence[Index], documents: DataFrame | None = None) -> DataFrame:
     """One posting for each key of `segments`, with the number of ``copies`` that they hold.
 

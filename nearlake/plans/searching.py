@@ -1,5 +1,11 @@
-"""Whole searches: from a table of texts or vectors to ranked documents."""
+"""Whole searches: from a table of texts or vectors to ranked documents.
 
+A search reads only the clusters that its probing chooses. Finding the probing that reaches a given
+recall is a separate step, because it scans all codes once: tune when an index is built, and reuse
+the result for every search of it.
+"""
+
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -26,31 +32,68 @@ from nearlake.sources.index import Index
 
 def index_documents(documents: DataFrame, encoder: Encoder, folder: str) -> Index:
     """Embed and index a document table without keeping its full-precision vectors."""
-    vectors = embed_documents(documents, encoder, packed=True)
     return create_index(
-        vectors, folder, nlist=balanced_nlist, dimension=encoder.dimension, model=encoder.manifest
+        embed_documents(documents, encoder, packed=True),
+        folder,
+        nlist=balanced_nlist,
+        dimension=encoder.dimension,
+        model=encoder.manifest,
+        allow_empty=True,
     )
 
 
-def vector_search(
+def tune_for_vectors(
     index: Index,
     queries: DataFrame,
     k: int = DEFAULT_K,
+    recall: float = DEFAULT_RECALL,
     *,
     query_key: Sequence[str] = ("query_id",),
     column: str = "embedding",
-    probing: Probing | int | None = None,
+) -> Probing:
+    """The cheapest probing that finds a share `recall` of the true hits of queries like these."""
+    return calibrate(index, sample_queries(queries, query_key), k, recall, column=column)
+
+
+def tune_for_texts(
+    index: Index,
+    encoder: Encoder,
+    requests: DataFrame,
+    k: int = DEFAULT_K,
     recall: float = DEFAULT_RECALL,
+    *,
+    query_key: Sequence[str] = ("request_id",),
+    text: str = "query_text",
+) -> Probing:
+    """`tune_for_vectors` for typed searches; only the sample is embedded."""
+    queries = _embedded(requests, encoder, index, query_key, text)
+    return tune_for_vectors(index, queries, k, recall, query_key=query_key)
+
+
+def _embedded(
+    requests: DataFrame, encoder: Encoder, index: Index, query_key: Sequence[str], text: str
+) -> DataFrame:
+    typed = requests.select(*query_key, text).where(~is_blank(text))
+    return embed_queries(typed, encoder, index.model, text=text, packed=True)
+
+
+def vector_search(
+    index: Index,
+    queries: DataFrame,
+    probing: Probing | int | None = None,
+    k: int = DEFAULT_K,
+    *,
+    query_key: Sequence[str] = ("query_id",),
+    column: str = "embedding",
     strict: bool = False,
 ) -> DataFrame:
     """Each query vector's `k` nearest keys, with ``distance`` and ``rank``.
 
-    Without `probing`, it is first calibrated to `recall` on a sample of the queries. That costs a
-    scan of all codes, so calibrate once and pass the result when an index is searched often.
+    Without `probing`, a query reads the square root of the number of leaves.
     """
-    queries = queries.select(*query_key, column)
     if probing is None:
-        probing = calibrate(index, sample_queries(queries, query_key), k, recall, column=column)
+        probing = Probing(math.ceil(math.sqrt(index.settings["nlist"])), min_postings=k)
+    queries = queries.select(*query_key, column)
     return search_index(index, queries, probing, k, column=column, strict=strict).drop("probes")
 
 
@@ -59,20 +102,18 @@ def semantic_search(
     documents: DataFrame,
     encoder: Encoder,
     requests: DataFrame,
+    probing: Probing | int | None = None,
     k: int = DEFAULT_K,
     *,
     query_key: Sequence[str] = ("request_id",),
     text: str = "query_text",
-    probing: Probing | int | None = None,
-    recall: float = DEFAULT_RECALL,
 ) -> DataFrame:
     """The `k` documents that best match each request's text; a blank text gets none.
 
-    `encoder` must be the model that the index records. See `vector_search` for `probing`.
+    `encoder` must be the model that the index records.
     """
-    typed = requests.select(*query_key, text).where(~is_blank(text))
-    queries = embed_queries(typed, encoder, index.model, text=text, packed=True)
-    hits = vector_search(index, queries, k, query_key=query_key, probing=probing, recall=recall)
+    queries = _embedded(requests, encoder, index, query_key, text)
+    hits = vector_search(index, queries, probing, k, query_key=query_key)
     return lookup_documents(materialize(hits), documents, index.key)
 
 
@@ -80,14 +121,15 @@ def related_documents(
     index: Index,
     vectors: DataFrame,
     k: int = DEFAULT_K,
+    recall: float = DEFAULT_RECALL,
     *,
     column: str = "embedding",
-    recall: float = DEFAULT_RECALL,
 ) -> DataFrame:
-    """For each vector of an index with one key column, its `k` nearest others as ``neighbor_id``."""
+    """For each vector of an index with one key column: its `k` nearest others, ``neighbor_id``."""
     (key,) = index.key
     queries = vectors.select(F.col(key).alias("_own"), column)
-    hits = vector_search(index, queries, k + 1, query_key=["_own"], column=column, recall=recall)
+    probing = tune_for_vectors(index, queries, k + 1, recall, query_key=["_own"], column=column)
+    hits = vector_search(index, queries, probing, k + 1, query_key=["_own"], column=column)
     others = hits.where(F.col(key) != F.col("_own")).select(
         F.col("_own").alias(key), F.col(key).alias("neighbor_id"), "distance"
     )

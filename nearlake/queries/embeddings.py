@@ -13,7 +13,7 @@ from nearlake.operators.requests import typed_requests
 from nearlake.plans.manifests import record_model
 from nearlake.plans.vectors import write_change_set, write_embeddings
 from nearlake.queries.inputs import service_encoder
-from nearlake.runtime import scratch_path
+from nearlake.runtime import scratch_path, spread
 from nearlake.sources.tables import read_table
 
 _MODEL_MANIFEST_SCHEMA = (
@@ -25,7 +25,7 @@ _MODEL_MANIFEST_SCHEMA = (
 
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The token ids that the model reads of each document, and whether any were cut off."""
-    documents = read_table(spark, data_dir, "live_documents", spread=True)
+    documents = spread(read_table(spark, data_dir, "live_documents"))
     tokens = embedding.tokenize(documents, service_encoder(spark, data_dir), render_input())
     return tokens.select("doc_id", "input_ids", "tokens", "truncated")
 
@@ -42,7 +42,7 @@ def pool_token_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written table of every served document's embedding."""
-    documents = read_table(spark, data_dir, "live_documents", spread=True)
+    documents = spread(read_table(spark, data_dir, "live_documents"))
     encoder = service_encoder(spark, data_dir)
     return write_embeddings(documents, encoder, scratch_path(spark, "embeddings"))
 
@@ -60,7 +60,7 @@ def embed_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_budget_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per edition, the tokens that the length limit loses and the vocabulary does not know."""
-    candidates = candidate_documents(read_table(spark, data_dir, "articles", spread=True))
+    candidates = candidate_documents(spread(read_table(spark, data_dir, "articles")))
     documents = candidates.dropna(subset=["page_id"])
     return embedding.token_budget(documents, service_encoder(spark, data_dir))
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nearlake.operators import index_audit
 from nearlake.operators.changes import DELETE, INSERT, apply_changes
 from nearlake.operators.embedding import embed_documents
 from nearlake.plans import dataset, editions, indexing
@@ -10,6 +11,7 @@ from nearlake.plans.vectors import write_change_set
 from nearlake.queries.inputs import keyed_vectors, service_codebook, service_encoder, service_index
 from nearlake.runtime import scratch_path
 from nearlake.sources.corpus import describe_dump
+from nearlake.sources.index import open_index
 from nearlake.sources.postings import folder_of
 from nearlake.sources.tables import read_table, table_path
 
@@ -48,6 +50,18 @@ def create_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.postings()
 
 
+def retrain_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postings of the stored codebook's index, clustered anew from their codes alone."""
+    aged = service_index(spark, data_dir)
+    return indexing.retrain_index(aged, scratch_path(spark, "index")).postings()
+
+
+def audit_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a written index agrees with its manifest and, posting by posting, with its source."""
+    index = open_index(spark, service_index(spark, data_dir).manifest_path)
+    return index_audit.audit_index(index, keyed_vectors(spark, data_dir, "doc_vectors"))
+
+
 def index_per_edition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings of a separately trained index for every edition, with that index's size."""
     vectors = read_table(spark, data_dir, "doc_vectors")

@@ -8,7 +8,8 @@ from nearlake.operators.assignment import assign_clusters, encode_postings, sele
 from nearlake.operators.search import exact_search
 from nearlake.plans import tuning
 from nearlake.queries.inputs import SERVICE_NPROBE, keyed_vectors, service_codebook, service_encoder
-from nearlake.runtime import materialize, scratch_path
+from nearlake.queries.searches import semantic_search
+from nearlake.runtime import materialize, scratch_path, spread
 from nearlake.sources.tables import read_table
 
 _NPROBES = tuple(2**power for power in range(11))
@@ -47,10 +48,16 @@ def search_read_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.search_read_cost(probes, placement, codebook.dimension)
 
 
+def opened_document_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, whether the search would have shown readers the document that they then opened."""
+    requests = read_table(spark, data_dir, "search_requests")
+    return evaluation.opened_document_ranks(semantic_search(spark, data_dir), requests)
+
+
 def title_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a search for each document's own title would even read that document's cluster."""
     return evaluation.title_reachability(
-        read_table(spark, data_dir, "live_documents", spread=True),
+        spread(read_table(spark, data_dir, "live_documents")),
         service_encoder(spark, data_dir),
         service_codebook(spark, data_dir),
         SERVICE_NPROBE,

@@ -7,6 +7,7 @@ from nearlake.functions.encoding import embedding
 from nearlake.functions.vectors import DIMENSION
 from nearlake.models.probing import Probing
 from nearlake.operators import assignment, search
+from nearlake.operators.checks import rejected_rows, usable_rows
 from nearlake.operators.documents import clean_articles, filter_documents
 from nearlake.operators.embedding import embed_documents
 from nearlake.operators.hierarchy import balanced_nlist
@@ -21,7 +22,7 @@ from nearlake.queries.inputs import (
     service_index,
 )
 from nearlake.queries.vectors import lvq8_encode
-from nearlake.runtime import cached, materialize, scratch_path
+from nearlake.runtime import materialize, scratch_path, spread
 from nearlake.sources.index import Index, open_index
 from nearlake.sources.tables import read_table, write_lookup_table, write_table
 
@@ -30,9 +31,9 @@ _HIT_COLUMNS = ("query_id", "rank", "doc_id", "distance")
 
 def _trained_index(vectors: DataFrame, **options) -> Index:
     """Train and write an index, and open it again as any other reader would."""
-    spark = vectors.sparkSession
-    written = create_index(vectors, scratch_path(spark, "index"), nlist=balanced_nlist, **options)
-    return open_index(spark, written.manifest_path)
+    folder = scratch_path(vectors.sparkSession, "index")
+    written = create_index(vectors, folder, nlist=balanced_nlist, allow_empty=True, **options)
+    return open_index(vectors.sparkSession, written.manifest_path)
 
 
 def exact_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def probe_search(spark: SparkSession, data_dir: str) -> DataFrame:
     Queries that cannot be searched are written to a table with the reason.
     """
     queries = keyed_vectors(spark, data_dir, "query_vectors")
-    rejected = search.rejected_rows(queries, "embedding", DIMENSION)
+    rejected = rejected_rows(queries, "embedding", DIMENSION)
     write_table(rejected, scratch_path(spark, "rejected-queries"))
     hits = search.search_index(service_index(spark, data_dir), queries, SERVICE_NPROBE)
     return hits.select(*_HIT_COLUMNS)
@@ -105,22 +106,22 @@ def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     index = _trained_index(keyed_vectors(spark, data_dir, "doc_vectors"))
     links = read_table(spark, data_dir, "live_documents").select("doc_id", "title", "url")
     queries = keyed_vectors(spark, data_dir, "query_vectors")
-    with cached(searching.vector_search(index, queries)) as hits:
-        titled = search.lookup_documents(hits, links, how="left")
-        return write_table(titled.select(*_HIT_COLUMNS, "title", "url"), scratch_path(spark, "hits"))
+    probing = searching.tune_for_vectors(index, queries)
+    hits = materialize(searching.vector_search(index, queries, probing))
+    titled = search.lookup_documents(hits, links, how="left")
+    return write_table(titled.select(*_HIT_COLUMNS, "title", "url"), scratch_path(spark, "hits"))
 
 
 def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the served documents and give every typed search its ten best matches."""
     encoder = service_encoder(spark, data_dir)
-    corpus = read_table(spark, data_dir, "live_documents", spread=True)
-    written = searching.index_documents(corpus, encoder, scratch_path(spark, "index"))
-    hits = searching.semantic_search(
-        open_index(spark, written.manifest_path),
-        read_table(spark, data_dir, "live_documents"),
-        encoder,
-        materialize(typed_requests(read_table(spark, data_dir, "search_requests"))),
-    )
+    documents = read_table(spark, data_dir, "live_documents")
+    written = searching.index_documents(spread(documents), encoder, scratch_path(spark, "index"))
+    index = open_index(spark, written.manifest_path)
+
+    requests = spread(materialize(typed_requests(read_table(spark, data_dir, "search_requests"))))
+    probing = searching.tune_for_texts(index, encoder, requests)
+    hits = searching.semantic_search(index, documents, encoder, requests, probing)
     return hits.select("request_id", "rank", "doc_id", "distance", "title", "text", "url")
 
 
@@ -145,8 +146,9 @@ def index_any_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read_table(spark, data_dir, "embeddings")
     index = _trained_index(vectors, key=["vec_id"], column="embedding", dimension=64)
     dimension = index.settings["dimension"]
-    queries = search.usable_rows(vectors, "embedding", dimension).toDF("query_id", "embedding")
-    return searching.vector_search(index, queries, k=5, strict=True).select(
+    queries = usable_rows(vectors, "embedding", dimension).toDF("query_id", "embedding")
+    probing = searching.tune_for_vectors(index, queries, k=5)
+    return searching.vector_search(index, queries, probing, k=5, strict=True).select(
         F.col("query_id").alias("vec_id"),
         "rank",
         F.col("vec_id").alias("hit_id"),
@@ -159,7 +161,7 @@ def index_any_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_plain_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match texts against any text table without an index: the five best documents for each."""
     encoder = service_encoder(spark, data_dir)
-    texts = read_table(spark, data_dir, "documents", spread=True).withColumnRenamed("source", "title")
+    texts = spread(read_table(spark, data_dir, "documents")).withColumnRenamed("source", "title")
     documents = filter_documents(clean_articles(texts))
     vectors = embed_documents(documents, encoder, keep=["doc_id", "title"], packed=True)
     queries = read_table(spark, data_dir, "benchmark").fillna("").select(
@@ -173,7 +175,7 @@ def precompute_popular_searches(spark: SparkSession, data_dir: str) -> DataFrame
     """Exact hits for the hundred most frequent searches, stored for lookup by search."""
     encoder = service_encoder(spark, data_dir)
     searches = popular_searches(read_table(spark, data_dir, "search_requests"), encoder)
-    documents = read_table(spark, data_dir, "live_documents", spread=True)
+    documents = spread(read_table(spark, data_dir, "live_documents"))
     hits = popular.answer_searches(searches, documents, encoder).select(
         "search_id", "rank", "requests", "doc_id", "distance", "title", "url"
     )

@@ -7,6 +7,7 @@ import weakref
 import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from typing import Any
 
@@ -19,6 +20,9 @@ from nearlake.errors import BadOptions, TooLarge
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_TASKS_PER_SPLIT = 8
+
+_scratch_tables: ContextVar[list[str] | None] = ContextVar("scratch_tables", default=None)
 _has_library: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 _broadcasts: weakref.WeakKeyDictionary[Any, tuple[SparkContext, Broadcast]] = (
     weakref.WeakKeyDictionary()
@@ -55,9 +59,28 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_path(spark, "table")
     frame.write.parquet(path)
+    if (made := _scratch_tables.get()) is not None:
+        made.append(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that `materialize` makes in this block once it ends.
+
+    Use it around work that writes its results, so that a long-running application stays tidy.
+    """
+    made: list[str] = []
+    outer = _scratch_tables.set(made)
+    try:
+        yield
+    finally:
+        _scratch_tables.reset(outer)
+        for path in made:
+            system, location = storage.locate(path)
+            system.delete_dir(location)
+
+
 def pin(frame: DataFrame) -> DataFrame:
     """Checkpoint `frame`, which freezes its partitions and the order of rows within them."""
     shared_folder(frame.sparkSession)
@@ -73,6 +96,18 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """Prepare a stored table for costly work per row.
+
+    Spark splits files by bytes, which leaves cores idle on a small table that is slow to process.
+    Only such a table is repartitioned; a large one is never shuffled for this.
+    """
+    cores, splits = table.sparkSession.sparkContext.defaultParallelism, table.rdd.getNumPartitions()
+    if splits == 0 or 2 * splits > cores:
+        return table
+    return table.repartition(min(cores, _TASKS_PER_SPLIT * splits), table.columns[0])
+
+
 def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> pa.Table:
     """All rows of a model-sized table; a table beyond `max_rows` is an error, never cut short."""
     table = frame.limit(max_rows + 1).toArrow()

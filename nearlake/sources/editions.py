@@ -1,11 +1,10 @@
 """The separate indexes of a corpus's editions, read as one."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from nearlake.errors import CheckFailed
 from nearlake.functions.batches import offsets_of
 from nearlake.functions.expressions import constant_at, position_in
 from nearlake.models.probing import LeafMap
-from nearlake.sources.index import MANIFEST_NAME, Index, open_index
+from nearlake.sources.index import MANIFEST_NAME, Index, open_index, schema_of
 from nearlake.sources.postings import files_holding, in_clusters, read_posting_files
 
 
@@ -26,20 +25,18 @@ class EditionIndexes:
     numbered straight through all of them.
     """
 
+    spark: SparkSession
+    key_fields: Sequence[Mapping[str, str]]
     members: Mapping[str, Index]
 
-    @property
-    def _first(self) -> Index:
-        return next(iter(self.members.values()))
-
     @property
     def by(self) -> str:
         """The name of the edition column."""
-        return self._first.key[0]
+        return self.key_fields[0]["name"]
 
     @property
     def key(self) -> list[str]:
-        return [*self._first.key[1:], self.by]
+        return [*(field["name"] for field in self.key_fields[1:]), self.by]
 
     def scope(self) -> Column:
         """The scope of a row's edition; null for an edition that has no index here."""
@@ -51,19 +48,17 @@ class EditionIndexes:
             (edition, index.settings["nlist"], index.ntotal, index.manifest_path)
             for edition, index in self.members.items()
         ]
-        table = pa.table(list(map(list, zip(*rows))), [self.by, "nlist", "ntotal", "manifest_path"])
-        catalog = self._first.spark.createDataFrame(table)
-        return catalog.withColumn("nlist", F.col("nlist").cast("int"))
+        schema = f"`{self.by}` string, nlist int, ntotal bigint, manifest_path string"
+        return self.spark.createDataFrame(rows, schema)
 
     def stored_postings(self, cids: np.ndarray | None = None) -> DataFrame:
         """The postings with their own edition's cids; `cids` only narrows the files to read."""
-        starts = offsets_of([index.settings["nlist"] for index in self.members.values()])
-        paths = [
-            index.path(path)
-            for index, start in zip(self.members.values(), starts)
-            for path in files_holding(index.posting_files.files, None if cids is None else cids - start)
-        ]
-        return read_posting_files(self._first.spark, paths, self._first.key_schema).drop("file")
+        paths, start = [], 0
+        for index in self.members.values():
+            own_cids = None if cids is None else cids - start
+            paths += map(index.path, files_holding(index.posting_files.files, own_cids))
+            start += index.settings["nlist"]
+        return read_posting_files(self.spark, paths, schema_of(self.key_fields)).drop("file")
 
     @cached_property
     def leaf_map(self) -> LeafMap:
@@ -90,5 +85,6 @@ def finished_editions(spark: SparkSession, root: str) -> dict[str, Index]:
 
 def open_edition_indexes(spark: SparkSession, root: str) -> EditionIndexes:
     if members := finished_editions(spark, root):
-        return EditionIndexes(members)
+        fields = next(iter(members.values())).settings["source-key-fields"]
+        return EditionIndexes(spark, fields, members)
     raise CheckFailed(f"no edition has an index in {root}")

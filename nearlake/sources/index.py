@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearlake import storage
-from nearlake.errors import CheckFailed, Mismatch, OutputExists, TooLarge
+from nearlake.errors import BadOptions, CheckFailed, Mismatch, OutputExists, TooLarge
 from nearlake.functions.lvq import CODE_COLUMNS, CODE_SCHEMA
 from nearlake.models.codebook import MAX_LEAVES, Codebook
 from nearlake.models.probing import LeafMap
@@ -38,6 +38,8 @@ MANIFEST_NAME = "manifest.json"
 ROOTS_SCHEMA = "root_id bigint, cid_begin bigint, cid_end bigint, centroid array<float>"
 LEAVES_SCHEMA = f"cid bigint, cid_bucket bigint, {CODE_SCHEMA}"
 
+_RESERVED_NAMES = {"cid", "cid_bucket", *CODE_COLUMNS, "file", "distance", "rank", "reason"}
+
 
 @dataclass(frozen=True, eq=False)
 class Index:
@@ -58,8 +60,7 @@ class Index:
 
     @property
     def key_schema(self) -> str:
-        fields = self.settings["source-key-fields"]
-        return ", ".join(f"`{field['name']}` {field['type']}" for field in fields)
+        return schema_of(self.settings["source-key-fields"])
 
     @property
     def ntotal(self) -> int:
@@ -157,7 +158,14 @@ def open_index(spark: SparkSession, path: str, codebook: Codebook | None = None)
     return index
 
 
+def schema_of(fields: Sequence[Mapping[str, str]]) -> str:
+    return ", ".join(f"`{field['name']}` {field['type']}" for field in fields)
+
+
 def key_fields(frame: DataFrame, key: Sequence[str]) -> list[dict[str, str]]:
+    """The names and types of the key columns, as a manifest records them."""
+    if not key or isinstance(key, str) or set(key) & _RESERVED_NAMES:
+        raise BadOptions(f"key must be a list of columns other than {sorted(_RESERVED_NAMES)}")
     return [{"name": name, "type": frame.schema[name].dataType.jsonValue()} for name in key]
 
 

@@ -22,15 +22,14 @@ from nearlake.sources.tables import SCAN_LAYOUT, empty_table
 TARGET_FILE_BYTES = 64 << 20
 
 # Rows are sorted by cluster, so small row groups and pages let a reader skip the other clusters.
-# Codes are all different: a dictionary or statistics on them would only take up room.
 _LAYOUT = SCAN_LAYOUT | {
     "parquet.block.row.count.limit": "8192",
     "parquet.page.row.count.limit": "512",
-    "parquet.enable.dictionary": "false",
     "parquet.column.statistics.enabled#code": "false",
 }
 _ROW_OVERHEAD_BYTES = 16
 _MIN_ROWS_PER_TASK = 1000
+_UNSPLIT_CLUSTER_ROWS = 16_384
 _MAX_FILTER_VALUES = 4096
 
 
@@ -83,15 +82,15 @@ def write_sorted(
 ) -> None:
     """The one shuffle of an index build: by ranges of clusters, into files of the target size.
 
-    A cluster that is larger than a file is spread over consecutive ones, so no task gets more than
-    its share. `folders` names columns to partition by above the bucket.
+    A very large cluster is spread over consecutive files, so that no task has to write or search
+    it alone. `folders` names columns to partition by above the bucket.
     """
     rows = int(cluster_rows.sum())
     rows_per_file = max(1, target_file_bytes // (dimension + _ROW_OVERHEAD_BYTES))
     cores = postings.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, math.ceil(rows / rows_per_file), min(cores, rows // _MIN_ROWS_PER_TASK))
-    largest = int(cluster_rows.max())
-    parts = 1 if largest <= rows_per_file else math.ceil(4 * largest / rows_per_file)
+    whole = min(rows_per_file, max(rows // tasks, _UNSPLIT_CLUSTER_ROWS))
+    parts = 1 if cluster_rows.max() <= whole else math.ceil(4 * cluster_rows.max() / whole)
     bucket = F.format_string("%06d", "cid_bucket").alias("cid_bucket")
     (
         postings.repartitionByRange(tasks, *folders, "cid", F.pmod(F.xxhash64(*key), F.lit(parts)))

@@ -42,31 +42,21 @@ LOOKUP_LAYOUT = {
     "parquet.page.size.row.check.min": "16",
     "maxRecordsPerFile": str(1024 * ROW_GROUP_ROWS),
 }
-SCAN_LAYOUT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "3"}
-
-# Spark cuts a file into splits of at least this size, which is too coarse for model inference.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_BYTES_PER_BUSY_TASK = 256 << 10
+# A table that is read whole. Vectors and codes never repeat enough to pay for a dictionary.
+SCAN_LAYOUT = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "3",
+    "parquet.enable.dictionary": "false",
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
     return storage.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with its declared schema.
-
-    Ask to `spread` it before costly per-row work: a table that is too small to be split over all
-    cores is then repartitioned. A large one is never shuffled for this.
-    """
-    path = table_path(data_dir, name)
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    if spread:
-        size = sum(info.size for info in storage.data_files(path).values())
-        tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_PER_BUSY_TASK)
-        if tasks > 2 * max(1, size // _SMALLEST_SPLIT_BYTES):
-            return table.repartition(tasks, table.columns[0])
-    return table
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -32,7 +32,8 @@ def _connect(scheme: str, host: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{host}/")
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
+def locate(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path, and the path within it."""
     uri = _URI.fullmatch(path)
     if uri is None or uri["scheme"] == "file":
         return fs.LocalFileSystem(), os.path.abspath(uri["path"] if uri else path)
@@ -42,7 +43,7 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
 
 def absolute(path: str) -> str:
     """The path within its file system, without the scheme."""
-    return _locate(path)[1]
+    return locate(path)[1]
 
 
 def join(folder: str, *parts: str) -> str:
@@ -69,7 +70,7 @@ def is_hidden(name: str) -> bool:
 
 
 def exists(path: str) -> bool:
-    system, location = _locate(path)
+    system, location = locate(path)
     return system.get_file_info(location).type != fs.FileType.NotFound
 
 
@@ -81,7 +82,7 @@ def unused_name(folder: str, stem: str, extension: str = "") -> str:
 
 def entries(folder: str, recursive: bool = False) -> dict[str, fs.FileInfo]:
     """The files and folders in `folder` by relative path, sorted; empty if it does not exist."""
-    system, location = _locate(folder)
+    system, location = locate(folder)
     found = system.get_file_info(fs.FileSelector(location, True, recursive))
     return {
         info.path[len(location) :].lstrip("/"): info
@@ -96,14 +97,14 @@ def files(folder: str) -> dict[str, fs.FileInfo]:
 
 def data_files(folder: str) -> dict[str, fs.FileInfo]:
     """The files of a table, by full path; `folder` may also be a single file."""
-    system, location = _locate(folder)
+    system, location = locate(folder)
     if (info := system.get_file_info(location)).is_file:
         return {folder: info}
     return {join(folder, name): info for name, info in files(folder).items() if not is_hidden(name)}
 
 
 def open_file(path: str) -> pa.NativeFile:
-    system, location = _locate(path)
+    system, location = locate(path)
     return system.open_input_file(location)
 
 
@@ -139,7 +140,7 @@ def digest(blocks: Iterable[bytes]) -> dict[str, Any]:
 
 def write_blocks(path: str, blocks: Iterable[bytes]) -> None:
     """Write a file that appears whole or not at all, so that a retried task can repeat it."""
-    system, location = _locate(path)
+    system, location = locate(path)
     draft = join(parent(location), f".draft-{uuid.uuid4().hex}")
     system.create_dir(parent(location))
     with system.open_output_stream(draft, compression=None) as target:
@@ -172,6 +173,6 @@ def move(source: str, target: str) -> None:
     """Rename a file or folder to a path that is still free."""
     if exists(target):
         raise OutputExists(f"{target} already exists")
-    system, location = _locate(target)
+    system, location = locate(target)
     system.create_dir(parent(location))
-    system.move(_locate(source)[1], location)
+    system.move(locate(source)[1], location)

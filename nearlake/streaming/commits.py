@@ -12,10 +12,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from nearlake import storage
+from nearlake.errors import Mismatch
 from nearlake.operators.ordering import top_k
-from nearlake.runtime import cached
+from nearlake.runtime import cached, scratch_scope
 from nearlake.sources.tables import empty_table, write_table
 from nearlake.sources.versions import Versions
 
@@ -44,12 +46,15 @@ def commit_each_batch(stream: DataFrame, output: str, write: BatchWriter) -> Dat
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         latest = batches.latest()
-        if latest and latest.manifest["batch-id"] >= batch_id:
+        done = latest.manifest["batch-id"] if latest else -1
+        if batch_id < done:
+            raise Mismatch(f"{output} has batch {done}, but its checkpoint is at batch {batch_id}")
+        if batch_id == done:
             # Stateful operators only save their state when the batch is consumed.
             batch.write.format("noop").mode("append").save()
             return
         folder = batches.begin()
-        with cached(batch):
+        with scratch_scope(), cached(batch):
             state = write(batch, folder, latest.manifest["state"] if latest else {})
         batches.commit(folder, {"batch-id": batch_id, "state": state})
 
@@ -73,37 +78,43 @@ def read_appended(spark: SparkSession, output: str, name: str, schema: str) -> D
 class UpsertTable:
     """A keyed table to which a batch writes only the rows that it changes.
 
-    Readers take each key's newest row. When a table has `max_parts` parts, the next batch merges
-    them into one, so reading stays cheap without every batch rewriting the table.
+    Readers take each key's newest row. Every `fan_in`-th batch also folds in the parts since the
+    last such batch, every `fan_in`-th of those the larger parts before, and so on. The table thus
+    stays in few parts, and a row is rewritten a logarithmic number of times.
     """
 
     name: str
     schema: str
     key: Sequence[str]
-    max_parts: int = 16
+    fan_in: int = 8
 
     def read(self, spark: SparkSession, output: str, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those with a key in `keys`."""
-        parts = committed_state(output).get(self.name, [])
-        folders = [storage.join(output, part) for part in parts]
-        rows = _read_folders(spark, folders, f"{self.schema}, _part bigint")
+        rows = self._read_parts(spark, output, committed_state(output).get(self.name, []))
         if keys is not None:
             rows = rows.join(keys.select(*self.key), list(self.key), "left_semi")
         return self._newest(rows).drop("_part")
 
     def upsert(self, rows: DataFrame, output: str, folder: str, state: State) -> State:
         """Write `rows` into a batch's `folder`, and return the state that commits them."""
-        spark = rows.sparkSession
-        parts, number = list(state.get(self.name, [])), state.get(f"{self.name}-parts", 0) + 1
-        columns = empty_table(spark, self.schema).columns
+        spark, parts = rows.sparkSession, state.get(self.name, [])
+        number, span = parts[-1]["number"] + 1 if parts else 1, 1
+        while number % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        kept = [part for part in parts if part["number"] <= number - span]
+
+        columns = StructType.fromDDL(self.schema).names
         rows = rows.select(*columns, F.lit(number).cast("bigint").alias("_part"))
-        if len(parts) >= self.max_parts:
-            stored = self.read(spark, output).withColumn("_part", F.lit(number - 1))
-            rows, parts = self._newest(rows.unionByName(stored)), []
+        if folded := parts[len(kept) :]:
+            rows = self._newest(rows.unionByName(self._read_parts(spark, output, folded)))
         path = storage.join(folder, self.name)
         write_table(rows, path)
-        parts.append(storage.relative(path, output))
-        return {**state, self.name: parts, f"{self.name}-parts": number}
+        written = {"number": number, "path": storage.relative(path, output)}
+        return {**state, self.name: [*kept, written]}
+
+    def _read_parts(self, spark: SparkSession, output: str, parts: Sequence[State]) -> DataFrame:
+        folders = [storage.join(output, part["path"]) for part in parts]
+        return _read_folders(spark, folders, f"{self.schema}, _part bigint")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return top_k(rows, 1, self.key, [F.desc("_part")], "_age").drop("_age")

@@ -15,10 +15,9 @@ from nearlake.models.codebook import Codebook
 from nearlake.models.encoder import Encoder
 from nearlake.models.probing import Probing
 from nearlake.operators.assignment import probes
-from nearlake.operators.embedding import embed_queries
 from nearlake.operators.requests import typed_requests
-from nearlake.operators.search import DEFAULT_K, calibrate, sample_queries
-from nearlake.plans.searching import semantic_search
+from nearlake.operators.search import DEFAULT_K
+from nearlake.plans.searching import semantic_search, tune_for_texts
 from nearlake.sources.index import Index
 from nearlake.sources.tables import write_table
 from nearlake.streaming.commits import State, UpsertTable, commit_each_batch, read_appended
@@ -40,9 +39,9 @@ def probing_for_titles(
     index: Index, documents: DataFrame, encoder: Encoder, k: int = DEFAULT_K
 ) -> Probing:
     """Calibrate before any request has arrived, taking titles as examples of short searches."""
-    titles = sample_queries(documents, index.key).select("title")
-    queries = embed_queries(titles, encoder, index.model, text="title", packed=True)
-    return calibrate(index, queries, k, _TITLE_RECALL)
+    return tune_for_texts(
+        index, encoder, documents, k, _TITLE_RECALL, query_key=index.key, text="title"
+    )
 
 
 def answer_requests(
@@ -62,7 +61,7 @@ def answer_requests(
     links = documents.select(*index.key, "title", "url")
 
     def write(batch: DataFrame, folder: str, state: State) -> State:
-        hits = semantic_search(index, links, encoder, batch, k, probing=probing)
+        hits = semantic_search(index, links, encoder, batch, probing, k)
         write_table(hits, storage.join(folder, "answers"))
         return state
 

@@ -2,7 +2,10 @@ import os
 
 import pytest
 
+from nearlake.models.codebook import Codebook
 from nearlake.session import local_session
+from nearlake.sources.model_files import encoder_from_table
+from nearlake.sources.tables import read_table
 from tests.brute_force import Tables
 from tests.odd_tables import write_odd_tables
 
@@ -40,3 +43,25 @@ def tables(request):
     if request.param == ODD_TABLES:
         return request.getfixturevalue("odd")
     return Tables(os.path.join(os.environ["TEST_DATA_DIR"], request.param))
+
+
+@pytest.fixture(scope="session")
+def table(spark, odd):
+    """Reads one of the odd tables by name."""
+    return lambda name: read_table(spark, odd.folder, name)
+
+
+@pytest.fixture(scope="session")
+def encoder(table):
+    return encoder_from_table(table("model_tokens"))
+
+
+@pytest.fixture(scope="session")
+def codebook(table):
+    return Codebook.from_tables(table("leaf_centroids"), table("root_centroids"))
+
+
+@pytest.fixture
+def folder(tmp_path):
+    """A path that does not exist yet."""
+    return str(tmp_path / "out")

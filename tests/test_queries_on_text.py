@@ -197,6 +197,26 @@ def test_semantic_search(spark, tables):
         assert pick(hit, "title text url") == pick(tables.documents[hit["doc_id"]], "title text url")
 
 
+def test_opened_document_ranks(spark, tables):
+    hits = rows_of(searches.semantic_search(spark, tables.folder))
+    ranks, days = {(hit["request_id"], hit["doc_id"]): hit["rank"] for hit in hits}, {}
+    for key, row in tables.requests.items():
+        if None not in (row["requested_at"], row["opened_doc_id"]):
+            rank = ranks.get((key, row["opened_doc_id"]), np.inf)
+            days.setdefault(row["requested_at"].date(), []).append(1 / rank)
+    expected = [
+        {
+            "day": day,
+            "requests": len(scores),
+            "shown": np.count_nonzero(scores),
+            "shown_first": scores.count(1),
+            "mean_reciprocal_rank": np.mean(scores),
+        }
+        for day, scores in days.items()
+    ]
+    assert_rows(quality.opened_document_ranks(spark, tables.folder), expected, "day")
+
+
 def _true_hits(tables, texts: list[str], corpus: list[dict], k: int) -> list[list[dict]]:
     """For each text, its nearest rows of `corpus` with their rank and distance."""
     by_id = {row["doc_id"]: row for row in corpus}

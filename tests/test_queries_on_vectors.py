@@ -95,12 +95,20 @@ def test_build_hierarchy(spark, tables):
     assert list(owners) == [row["root_id"] for row in rows]
 
 
-def test_create_index(spark, tables):
-    postings = indexes.create_index(spark, tables.folder)
+@pytest.mark.parametrize("job", [indexes.create_index, indexes.retrain_index])
+def test_trained_postings(spark, tables, job):
+    postings = job(spark, tables.folder)
     assert_rows(postings.drop("cid", "cid_bucket"), tables.sql(LVQ8_CODES), "doc_id")
     assert_sound_clustering(rows_of(postings), tables.usable("doc_vectors"))
 
 
+def test_audit_index_passes_a_fresh_index(spark, tables):
+    report = rows_of(indexes.audit_index(spark, tables.folder))
+    assert len(report) == 7 and all(row["passed"] for row in report)
+    counts = {row["checked"] for row in report if row["check_name"] != "altered_file"}
+    assert counts == {len(tables.usable("doc_vectors"))}
+
+
 def test_index_per_edition(spark, tables):
     postings, vectors = indexes.index_per_edition(spark, tables.folder), tables.usable("doc_vectors")
     assert_rows(postings.drop("edition", "nlist", "cid"), tables.sql(LVQ8_CODES), "doc_id")
