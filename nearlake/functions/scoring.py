@@ -133,7 +133,8 @@ def _without_surplus_copies(batch: pa.RecordBatch, key: Sequence[str], k: int) -
     identities += [batch[name].to_numpy() for name in others]
     order = np.lexsort(identities)
     surplus = np.zeros(len(order), bool)
-    surplus[order[k:]] = np.all([part[order[k:]] == part[order[:-k]] for part in identities], axis=0)
+    later, earlier = order[k:], order[:-k]
+    surplus[later] = np.all([part[later] == part[earlier] for part in identities], axis=0)
     return batch.filter(~surplus) if surplus.any() else batch
 
 
@@ -143,14 +144,14 @@ def best_hits(
     """The candidates in `batches` that can be among a query's best `k`: one table, or none."""
     if not queries.askers:
         return
-    leaders, kept = _Leaders(queries, k), []
+    leaders, dimension, kept = _Leaders(queries, k), queries.points.shape[1], []
     for batch in slices(batches, _CANDIDATES_PER_SLICE):
         batch = _without_surplus_copies(batch, key, k)
         pairs = _Pairs(queries, batch)
         found = [
             leaders.admit(pairs, rows, slice(members[0], members[-1] + 1))
             for cluster, members in positions_by_value(batch["_cluster"].to_numpy())
-            for rows in tiles(queries.askers.get(cluster, ()), len(members) + pairs.vectors.shape[1])
+            for rows in tiles(queries.askers.get(cluster, ()), len(members) + dimension)
         ]
         if not found:
             continue

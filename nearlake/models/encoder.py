@@ -159,7 +159,7 @@ class Encoder:
         }
 
     def require_match(self, recorded: Mapping[str, Any] | None) -> None:
-        """Refuse to mix this encoder's vectors with those of the `recorded` model, if it differs."""
+        """Refuse to mix this encoder's vectors with those of another `recorded` model."""
         if recorded is None:
             raise Mismatch("no model is recorded, so text cannot be embedded to match")
         if differing := [name for name in _DECISIVE if recorded.get(name) != self.manifest[name]]:

@@ -39,7 +39,8 @@ def _message(*fields: tuple[int, int | str | bytes]) -> bytes:
 
 def _constant(name: str, values: np.ndarray) -> bytes:
     shape = [(1, size) for size in values.shape]
-    return _message(*shape, (2, _ELEMENT_TYPES[values.dtype.name]), (8, name), (9, values.tobytes()))
+    element_type = _ELEMENT_TYPES[values.dtype.name]
+    return _message(*shape, (2, element_type), (8, name), (9, values.tobytes()))
 
 
 def _node(node: Node) -> bytes:

@@ -25,7 +25,7 @@ _LEAF_SCHEMA = "cid bigint, cid_bucket bigint, distance double"
 
 
 def nearest_leaf(codebook: Codebook, vector: ColumnLike) -> Column:
-    """A struct of the nearest leaf's ``cid``, ``cid_bucket`` and ``distance``; ties to lower cid."""
+    """The nearest leaf's ``cid``, ``cid_bucket`` and ``distance``; ties go to the lower cid."""
     shared = share(codebook)
 
     def find_leaf(vectors: pa.Array) -> pa.Array:

@@ -192,7 +192,8 @@ def tally(points: DataFrame, levels: Sequence[Level], dimension: int) -> Tally:
     # Every task emits a sum for every slot, so the tasks are kept few however large the table is.
     cores = points.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(points.rdd.getNumPartitions(), _TASKS_PER_CORE * cores))
-    partial = map_batches(points.select("_group", "_vector").coalesce(tasks), sum_points, _SUMS_SCHEMA)
+    merged = points.select("_group", "_vector").coalesce(tasks)
+    partial = map_batches(merged, sum_points, _SUMS_SCHEMA)
     if tasks * shape[0] * shape[1] > _DIRECT_SUM_VALUES:
         partial = map_batches(partial.repartition("slot"), merge_sums, _SUMS_SCHEMA)
     sums = _add_up(partial.toArrow().to_batches(), shape)

@@ -1,4 +1,7 @@
-"""Measuring what an index costs and what it misses."""
+"""Measuring what an index costs and what it misses.
+
+The only tables broadcast here have one row per leaf, so the codebook's size bound holds for them.
+"""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -21,7 +24,7 @@ from nearlake.operators.search import DEFAULT_K
 
 
 def _by_depth(ranking: DataFrame, true_pairs: DataFrame, placement: DataFrame) -> DataFrame:
-    """For each ``probe_rank``: the true ``pairs`` and the ``postings`` that all queries meet there."""
+    """For each ``probe_rank``: the true ``pairs`` and the ``postings`` that the queries meet."""
     pairs = true_pairs.join(placement.select("doc_id", "cid"), "doc_id")
     pair_counts = pairs.groupBy("query_id", "cid").agg(F.count("*").alias("pairs"))
     sizes = placement.groupBy("cid").agg(F.count("*").alias("postings"))

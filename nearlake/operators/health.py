@@ -41,7 +41,8 @@ def cluster_health(
         return _merge_by_leaf(map(as_summaries, slices(batches, _ROWS_PER_MERGE)))
 
     usable = vectors.where(is_usable(column, codebook.dimension))
-    partial = map_batches(usable.select(F.col(key).cast("bigint"), column), summarize, _SUMMARY_SCHEMA)
+    keyed = usable.select(F.col(key).cast("bigint"), column)
+    partial = map_batches(keyed, summarize, _SUMMARY_SCHEMA)
     summaries = map_batches(partial.repartition("slot"), _merge_by_leaf, _SUMMARY_SCHEMA).toArrow()
     return vectors.sparkSession.createDataFrame(_report(summaries, codebook, f"exemplar_{key}"))
 

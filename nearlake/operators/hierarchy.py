@@ -1,11 +1,12 @@
 """Learning two-level codebooks: first the roots, then the leaves under each root.
 
-A vector is only ever compared with the roots and one root's leaves, so a training pass costs
-about twice the square root of what flat k-means would.
+In a large codebook a vector is only compared with the roots and one root's leaves, so a training
+pass costs about twice the square root of what flat k-means would.
 """
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
@@ -37,8 +38,11 @@ from nearlake.runtime import cached
 ROWS_PER_LEAF = 24
 STANDARD_NLIST = 4096
 
-_TOLERANCE = 0.01
+_TOLERANCE = 0.015
 _MAX_PASSES = 6
+# Up to here, comparing a vector with all leaves is as quick as going through its root, and it
+# lets a leaf gather the vectors just across its root's border.
+_FLAT_LEAVES = 1024
 
 
 def standard_nlist(rows: int) -> int:
@@ -51,7 +55,7 @@ def balanced_nlist(rows: int) -> int:
 
 
 def share_leaves(members: Sequence[int], nlist: int) -> np.ndarray:
-    """One leaf for each root, and the rest by largest remainder in proportion to ``members - 1``."""
+    """One leaf per root, and the rest by largest remainder in proportion to ``members - 1``."""
     weights = [int(count) - 1 for count in members]
     if not any(weights):
         weights = [1] * len(weights)
@@ -109,8 +113,11 @@ def train_codebooks(
         by_root = sample.withColumn("_group", slot_in(roots))
         leaves = seed_centres(by_root, np.concatenate(quotas), seed, roots.matrix)
 
-    leaves, counted = settle(points, leaves, _TOLERANCE, _MAX_PASSES, above=[roots])
-    roots = roots.moved_to(np.add.reduceat(counted.totals, leaves.offsets[:-1]))
+    families, above = leaves.offsets[:-1], [roots]
+    if nlists.max() <= _FLAT_LEAVES:
+        leaves, above = replace(leaves, counts=nlists), []
+    leaves, counted = settle(points, leaves, _TOLERANCE, _MAX_PASSES, above)
+    roots = roots.moved_to(np.add.reduceat(counted.totals, families))
     leaves = leaves.moved_to(counted.totals)
     return [
         _number_leaves(own_roots, own_leaves)

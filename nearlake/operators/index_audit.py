@@ -16,7 +16,7 @@ def audit_index(index: Index, vectors: DataFrame, column: str = "embedding") ->
     """One row per check, with the number of items ``checked`` and of ``faults`` among them.
 
     A matching manifest only shows that an index has the right settings and size. This also finds
-    altered files, lost, doubled and misfiled postings, and codes of vectors that have since changed.
+    altered files, lost, doubled and misfiled postings, and codes whose vectors have since changed.
     """
     count = check_row_count(index.postings(), index.ntotal).selectExpr(
         "'ntotal' AS check_name", "rows AS checked", "abs(rows - expected) AS faults"

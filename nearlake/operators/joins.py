@@ -1,4 +1,4 @@
-"""A lookup join that stays balanced when a few keys hold most of the rows."""
+"""A lookup join that reads little for few rows, and stays balanced when a few keys hold most."""
 
 from collections.abc import Sequence
 
@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from nearlake.functions.expressions import is_among
 
-# A key outside the busiest 1,000 holds under a thousandth of the rows and needs no help.
-BUSIEST_KEYS = 1000
 ROWS_PER_SLICE = 200_000
 
+# A key outside the busiest 1,000 holds about a thousandth of the rows at most, and needs no help.
+_BUSIEST_KEYS = 1000
+_MAX_BROADCAST_KEYS = 1_000_000
+
 
 def lookup(
     rows: DataFrame,
@@ -23,18 +25,22 @@ def lookup(
 ) -> DataFrame:
     """Inner or left join `rows` to a `table` that has only a few rows for each key.
 
-    The keys of `rows` are counted first, so it should be cheap to read twice. The count serves two
-    purposes. If few keys occur, they become a filter on the table's scan, which makes this a point
-    lookup. Keys with more than `rows_per_slice` rows are salted over several tasks, and only their
-    table rows are repeated. Whether a side is broadcast is left to Spark's size checks.
+    The keys of `rows` are counted first, so it should be cheap to read again. If they are few, the
+    table is narrowed to them before anything is shuffled. Keys with more than `rows_per_slice`
+    rows are salted over several tasks, and only their table rows are repeated.
     """
     key = list(key)
-    counts = rows.dropna(subset=key).groupBy(*key).agg(F.count("*").alias("_rows"))
-    busiest = counts.orderBy(F.desc("_rows")).limit(BUSIEST_KEYS).toArrow()
-    if busiest.num_rows < BUSIEST_KEYS:
-        for name in key:
-            if pa.types.is_integer(busiest[name].type):
+    keys = rows.select(*key).dropna()
+    counts = keys.groupingSets([key, []], *key).agg(F.count("*").alias("_rows"))
+    with_total = counts.orderBy(F.desc("_rows")).limit(_BUSIEST_KEYS + 1).toArrow()
+    busiest, total = with_total.drop_null(), pc.max(with_total["_rows"]).as_py() or 0
+
+    if all(pa.types.is_integer(busiest[name].type) for name in key):
+        if busiest.num_rows < _BUSIEST_KEYS:
+            for name in key:
                 table = table.where(is_among(name, pc.unique(busiest[name]).to_pylist()))
+        elif total <= _MAX_BROADCAST_KEYS:
+            table = table.join(F.broadcast(keys), key, "left_semi")
 
     hot = busiest.filter(pc.field("_rows") > rows_per_slice)
     if hot.num_rows == 0:

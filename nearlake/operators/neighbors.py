@@ -9,20 +9,19 @@ candidates of each query, and a windowed limit merges those.
 of both sides pass through to the hits.
 """
 
-import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from nearlake.errors import BadOptions, require_positive
-from nearlake.functions.batches import arrow_function, list_owners, map_batches, offsets_of, to_lists
+from nearlake.functions.batches import arrow_function, map_batches
 from nearlake.functions.scoring import QueryBatch, best_hits, carried
+from nearlake.models.grid import Grid, JoinLimits
 from nearlake.operators.joins import lookup
 from nearlake.operators.ordering import top_k
 from nearlake.runtime import materialize, share
@@ -30,18 +29,8 @@ from nearlake.runtime import materialize, share
 # Gives the candidates of the listed clusters. It may add others, which are then ignored.
 ClusterReader = Callable[[np.ndarray], DataFrame]
 
-# A query has four bytes per dimension where a posting has one.
-_QUERY_WEIGHT = 4
-
-
-@dataclass(frozen=True)
-class JoinLimits:
-    """What one task may be given. At 384 dimensions each side of a cell is about 50 MB."""
-
-    broadcast_queries: int = 16_384
-    cell_queries: int = 32_768
-    cell_candidates: int = 131_072
-    cell_pairs: int = 1 << 30
+_CELLS_PER_CORE = 2
+_TRIPS_TYPE = "array<struct<_cell int, _clusters array<bigint>>>"
 
 
 def nearest_neighbors(
@@ -58,7 +47,7 @@ def nearest_neighbors(
     ways give the same rows.
     """
     require_positive(k=k)
-    if queries.count() <= limits.broadcast_queries:
+    if queries.limit(limits.broadcast_queries + 1).count() <= limits.broadcast_queries:
         return broadcast_neighbors(queries.toArrow(), queries.schema, read_clusters, key, k)
     return _shuffled_neighbors(queries, read_clusters, key, k, limits)
 
@@ -89,7 +78,7 @@ def _shuffled_neighbors(
     demand = dict(demand.collect())
     candidates = read_clusters(np.array(sorted(demand), np.int64))
     supply = dict(candidates.groupBy("_cluster").count().collect())
-    parallelism = queries.sparkSession.sparkContext.defaultParallelism
+    parallelism = _CELLS_PER_CORE * queries.sparkSession.sparkContext.defaultParallelism
     grid = Grid.plan(demand, supply, staged.count(), parallelism, limits)
     shared = share(grid)
 
@@ -99,19 +88,18 @@ def _shuffled_neighbors(
     def candidate_cells(clusters: pa.Array, salts: pa.Array) -> pa.Array:
         return shared.value.candidate_cells(clusters.to_numpy(), salts.to_numpy())
 
-    def by_cell(frame, find_cells, clusters, identity):
-        cells = arrow_function(find_cells, "array<int>", clusters, F.xxhash64(*identity))
-        spread = frame.withColumn("_cell", F.explode(cells))
-        return spread.repartitionById(max(grid.cells, 1), "_cell").groupBy("_cell")
+    def by_cell(frame: DataFrame) -> GroupedData:
+        return frame.repartitionById(grid.cells, "_cell").groupBy("_cell")
 
-    def score_cell(asking, stored):
-        found = best_hits(QueryBatch(asking), stored.to_batches(), key, k)
-        return next(found, pa.table({}))
+    def score_cell(asking: pa.Table, stored: pa.Table) -> pa.Table:
+        return next(best_hits(QueryBatch(asking), stored.to_batches(), key, k), pa.table({}))
 
     searches = staged.select("_search", "_vector", "_clusters").distinct()
+    trips = arrow_function(query_cells, _TRIPS_TYPE, "_clusters", F.xxhash64("_search"))
+    cells = arrow_function(candidate_cells, "array<int>", "_cluster", F.xxhash64(*key))
     scored = (
-        by_cell(searches, query_cells, "_clusters", ["_search"])
-        .cogroup(by_cell(candidates, candidate_cells, "_cluster", key))
+        by_cell(searches.select("_search", "_vector", F.inline(trips)))
+        .cogroup(by_cell(candidates.withColumn("_cell", F.explode(cells))))
         .applyInArrow(score_cell, _hit_schema(searches.schema, candidates.schema))
     )
     hits = top_k(scored, k, ["_search"], ["distance", *key])
@@ -124,77 +112,3 @@ def _hit_schema(queries: StructType, candidates: StructType) -> StructType:
     if len({*schema.names, "rank"}) <= len(schema):
         raise BadOptions(f"the columns of a hit need distinct names: {[*schema.names, 'rank']}")
     return schema
-
-
-@dataclass(frozen=True, eq=False)
-class Grid:
-    """Where queries and candidates meet.
-
-    Neighbouring clusters form a *block*, so that a query's vector travels once for all the
-    clusters that it probes there. A block with too many candidates is cut into *slices*, one with
-    too many queries or too much work into *lanes*. A candidate goes to every lane of its slice
-    and a query to every slice of its lane, so each pair meets in exactly one cell.
-    """
-
-    first_clusters: np.ndarray
-    slices: np.ndarray
-    lanes: np.ndarray
-
-    @classmethod
-    def plan(
-        cls,
-        demand: dict[int, int],
-        supply: dict[int, int],
-        queries: int,
-        parallelism: int,
-        limits: JoinLimits,
-    ) -> "Grid":
-        clusters = np.array(sorted(demand) or [0])
-        asks = np.array([demand.get(cluster, 0) for cluster in clusters], np.float64)
-        rows = np.array([supply.get(cluster, 0) for cluster in clusters], np.float64)
-        starts, filled = [], math.inf
-        for position, count in enumerate(rows):
-            if filled + count > limits.cell_candidates:
-                starts.append(position)
-                filled = 0
-            filled += count
-
-        pairs = np.add.reduceat(asks * rows, starts)
-        askers = np.add.reduceat(asks, starts).clip(1, max(queries, 1))
-        sizes = np.add.reduceat(rows, starts).clip(min=1)
-        cells = np.ceil(pairs / np.clip(pairs.sum() / parallelism, 1, limits.cell_pairs))
-        # Of the shapes with that many cells, take the one that copies the fewest bytes.
-        cheapest = np.sqrt(cells * sizes / (_QUERY_WEIGHT * askers)).round().clip(max=cells)
-        cuts = np.maximum(cheapest, np.ceil(sizes / limits.cell_candidates))
-        lanes = np.ceil(np.maximum(askers / limits.cell_queries, cells / cuts))
-        return cls(clusters[starts], cuts.astype(np.int64), lanes.astype(np.int64))
-
-    @property
-    def cells(self) -> int:
-        return int(self.slices @ self.lanes)
-
-    def query_cells(self, clusters: pa.Array, salts: np.ndarray) -> pa.Array:
-        blocks = self._blocks(clusters.flatten().to_numpy())
-        visits = list_owners(clusters) * len(self.slices) + blocks
-        owners, blocks = np.divmod(np.unique(visits), len(self.slices))
-        lanes, copies = self.lanes[blocks], self.slices[blocks]
-        cells = _runs(self._first_cells(blocks) + salts[owners] % lanes, copies, lanes)
-        return to_lists(cells, np.bincount(np.repeat(owners, copies), minlength=len(clusters)))
-
-    def candidate_cells(self, clusters: np.ndarray, salts: np.ndarray) -> pa.Array:
-        blocks = self._blocks(clusters)
-        lanes = self.lanes[blocks]
-        firsts = self._first_cells(blocks) + salts % self.slices[blocks] * lanes
-        return to_lists(_runs(firsts, lanes, np.ones_like(lanes)), lanes)
-
-    def _blocks(self, clusters: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.first_clusters[1:], clusters, side="right")
-
-    def _first_cells(self, blocks: np.ndarray) -> np.ndarray:
-        return offsets_of(self.slices * self.lanes)[blocks]
-
-
-def _runs(firsts: np.ndarray, lengths: np.ndarray, steps: np.ndarray) -> np.ndarray:
-    """Arithmetic sequences, one after the other."""
-    places = np.arange(lengths.sum()) - np.repeat(offsets_of(lengths)[:-1], lengths)
-    return (np.repeat(firsts, lengths) + places * np.repeat(steps, lengths)).astype(np.int32)

@@ -104,7 +104,8 @@ def _path_order() -> Column:
 def find_indexes(files: DataFrame) -> DataFrame:
     """A catalog of the packages, in which the first of each site is ``chosen``."""
     found = packages(files)
-    first = found.groupBy("site").agg(F.min_by("manifest_path", _path_order()).alias("manifest_path"))
+    first_path = F.min_by("manifest_path", _path_order())
+    first = found.groupBy("site").agg(first_path.alias("manifest_path"))
     catalog = found.select(
         "manifest_path",
         "site",
@@ -240,7 +241,9 @@ def audit_manifest_layout(files: DataFrame) -> DataFrame:
             *(json_integer(entry, name).alias(name) for name in numbers),
         ),
     )
-    offsets = F.transform(json_list("manifest", "hierarchy", "cid-offsets"), lambda o: json_integer(o))
+    offsets = F.transform(
+        json_list("manifest", "hierarchy", "cid-offsets"), lambda o: json_integer(o)
+    )
     layout = packages(files).withColumns({"entries": entries, "offsets": offsets})
 
     def total(name: str) -> Column:

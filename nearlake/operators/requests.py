@@ -9,7 +9,7 @@ from nearlake.operators.embedding import tokenize
 
 
 def typed_requests(requests: DataFrame, *keep: str) -> DataFrame:
-    """Each request with a ``query_text`` once. It also works on a stream, however late a copy is."""
+    """Each request with a ``query_text`` once, also on a stream and however late a copy is."""
     typed = requests.where(~is_blank("query_text")).select("request_id", "query_text", *keep)
     # Deliveries of a request are whole copies. A table compares whole rows, which is a hash
     # aggregation; a stream compares ids, so that its state holds no text.

@@ -15,10 +15,11 @@ from nearlake.functions.expressions import hash_fraction
 from nearlake.functions.geometry import tile_rows, unit_rows
 from nearlake.functions.lvq import CODE_COLUMNS
 from nearlake.functions.vectors import DIMENSION, cosine_distance, pack
+from nearlake.models.grid import JoinLimits
 from nearlake.models.probing import LeafMap, Probing
 from nearlake.operators.checks import is_packed, require_usable, usable_rows
 from nearlake.operators.joins import lookup
-from nearlake.operators.neighbors import JoinLimits, broadcast_neighbors, nearest_neighbors
+from nearlake.operators.neighbors import broadcast_neighbors, nearest_neighbors
 from nearlake.operators.ordering import top_k
 from nearlake.runtime import collect_bounded, materialize, share
 
@@ -78,7 +79,7 @@ def exact_search(
     """
     candidates = usable_rows(vectors, column, dimension).withColumnRenamed(column, "_vector")
     asking = _as_queries(queries, column, dimension).drop(column)
-    return _against_all(asking, candidates, key, k, limits)
+    return _against_all(asking, candidates, key, k, limits.for_queries_of(dimension, 1))
 
 
 def scan_codes(
@@ -93,7 +94,7 @@ def scan_codes(
 ) -> DataFrame:
     """`exact_search` over rows of ``lo``, ``scale`` and ``code``, by coded distance."""
     asking = _as_queries(queries, column, dimension).drop(column)
-    return _against_all(asking, coded, key, k, limits)
+    return _against_all(asking, coded, key, k, limits.for_queries_of(dimension, 1))
 
 
 def scan_postings(index: Searchable, probes: DataFrame) -> DataFrame:
@@ -140,6 +141,7 @@ def search_index(
     )
     asking = _as_queries(queries, column, dimension).withColumn("_clusters", clusters)
     asking = asking.withColumn("probes", F.size("_clusters")).drop(column, "_scope")
+    limits = limits.for_queries_of(dimension, min(probing.nprobe, leaves))
     return nearest_neighbors(asking, lambda cids: _as_candidates(index, cids), index.key, k, limits)
 
 
@@ -167,10 +169,11 @@ def calibrate(
         raise BadOptions(f"recall must lie in (0, 1], got {recall}")
     leaf_map, scope = index.leaf_map, _scope_of(sample)
     all_scopes = F.sequence(F.lit(0), F.lit(len(leaf_map.scopes) - 2))
+    own_scopes = F.when(scope == LeafMap.EVERYWHERE, all_scopes).otherwise(F.array(scope))
     asking = _as_queries(sample, column, leaf_map.centres.shape[1]).select(
         "_vector",
         scope.alias("scope"),
-        F.when(scope == LeafMap.EVERYWHERE, all_scopes).otherwise(F.array(scope)).alias("_clusters"),
+        own_scopes.alias("_clusters"),
     )
     queries = collect_bounded(asking, JoinLimits().broadcast_queries, "the calibration sample")
     queries = queries.append_column("row", [np.arange(queries.num_rows)])

@@ -134,7 +134,8 @@ def _cut_into_slabs(
         shared = share(axes)
 
         def project(vectors: pa.Array, groups: pa.Array) -> pa.Array:
-            return pa.array(shared.value.positions(unit_rows(to_matrix(vectors)), groups.to_numpy()))
+            units = unit_rows(to_matrix(vectors))
+            return pa.array(shared.value.positions(units, groups.to_numpy()))
 
         position = arrow_function(project, "bigint", "_vector", "_group").alias("position")
         runs = points.groupBy("_group", position).agg(F.count("*").alias("rows"))

@@ -160,7 +160,8 @@ class DatasetBuild:
             write_embeddings(documents, self.encoder, path, self.batch_size)
             return {"rows": self.documents.manifest["rows"]}
 
-        settings = {"documents": self.documents.manifest["stage-id"], "model": self.encoder.manifest}
+        source = self.documents.manifest["stage-id"]
+        settings = {"documents": source, "model": self.encoder.manifest}
         return self._stage("embeddings", settings, write, self._read_embeddings)
 
     @cached_property
@@ -194,7 +195,9 @@ class DatasetBuild:
             raise OutputExists(f"{output} is in use; force the build to publish over it")
         index = open_index(self.spark, self.index.path(INDEX_MANIFEST))
         stamps = ("settings", "run", "stage-id")
-        table = {name: value for name, value in self.documents.manifest.items() if name not in stamps}
+        table = {
+            name: value for name, value in self.documents.manifest.items() if name not in stamps
+        }
 
         folder = releases.begin()
         index_folder = storage.join(folder, INDEX_FOLDER)
@@ -203,12 +206,12 @@ class DatasetBuild:
             (self.index.path(INDEX_FOLDER), index_folder, index.files),
         ]
         copy_listed_files(self.spark, copies)
-        storage.write_json(storage.join(index_folder, MANIFEST_NAME), index.manifest)
         selection = f"the first {table['rows']} documents by {self.order_by}"
         provenance = {
             "dataset": {**self.origin, "selection": selection},
             "embedding": record_model(self.encoder, folder),
         }
+        storage.write_json(storage.join(index_folder, MANIFEST_NAME), index.manifest)
         return Dataset(self.spark, releases.commit(folder, table | provenance))
 
 

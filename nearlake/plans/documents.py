@@ -24,7 +24,7 @@ _READ_AHEAD_ROWS = 10_000
 
 @dataclass(frozen=True)
 class DocumentTable:
-    """A written document table with its number of `rows`, and the input that it had to set aside."""
+    """A written document table, its number of `rows`, and the input that was set aside."""
 
     documents: DataFrame
     rows: int

@@ -37,7 +37,13 @@ from nearlake.operators.search import (
 )
 from nearlake.runtime import cached, collect_bounded, share
 from nearlake.sources.editions import EditionIndexes, finished_editions
-from nearlake.sources.index import MANIFEST_NAME, key_fields, schema_of, write_codebook, write_manifest
+from nearlake.sources.index import (
+    MANIFEST_NAME,
+    key_fields,
+    schema_of,
+    write_codebook,
+    write_manifest,
+)
 from nearlake.sources.postings import (
     PostingFiles,
     describe_posting_files,

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearlake import storage
-from nearlake.errors import BadOptions, Mismatch
+from nearlake.errors import BadOptions, Mismatch, require_positive
 from nearlake.functions.expressions import evaluated_once
 from nearlake.functions.lvq import CODE_COLUMNS, lvq8_decode
 from nearlake.functions.vectors import DIMENSION, USABLE, pack, vector_verdict
@@ -121,6 +121,8 @@ def create_index(
     if isinstance(vectors, str):
         vectors = SparkSession.active().table(vectors)
     fields = key_fields(vectors, key)
+    if not callable(nlist):
+        require_positive(nlist=nlist)
 
     def leaves_for(rows: int) -> int:
         if rows == 0 and allow_empty:
@@ -168,7 +170,7 @@ def _root_probes(codebook: Codebook) -> int | None:
 
 def _reuse(index: Index, wanted: Mapping[str, Any], model: Mapping[str, Any] | None) -> Index:
     stored, wanted = {**index.settings, "model": index.model}, {**wanted, "model": model}
-    if differing := sorted(name for name in stored | wanted if stored.get(name) != wanted.get(name)):
+    if differing := [name for name in stored | wanted if stored.get(name) != wanted.get(name)]:
         raise Mismatch(f"{index.manifest_path} differs from the requested index in {differing}")
     return index
 

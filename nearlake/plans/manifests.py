@@ -32,7 +32,7 @@ def _probe(text: str, vector: Sequence[float]) -> dict[str, Any]:
 
 
 def model_manifest(encoder: Encoder, probes: DataFrame | None = None) -> dict[str, Any]:
-    """What pins `encoder`, with a standard parity probe and any further `probes` of ``id, text``."""
+    """What pins `encoder`, with a standard parity probe and further `probes` of ``id, text``."""
     standard = _probe(STANDARD_PROBE, encoder.encode([STANDARD_PROBE])[0])
     manifest = encoder.manifest | {"parity-probe": standard}
     if probes is not None:
@@ -52,7 +52,8 @@ def record_model(encoder: Encoder, folder: str, probes: DataFrame | None = None)
 
 def describe_table(table: DataFrame, folder: str, rows: int, key: str = "doc_id") -> dict[str, Any]:
     """The part of a source manifest that describes the ``documents.parquet`` in `folder`."""
-    paths = path_table(table.sparkSession, list(storage.data_files(storage.join(folder, DOCUMENTS))))
+    stored = storage.data_files(storage.join(folder, DOCUMENTS))
+    paths = path_table(table.sparkSession, list(stored))
     hashed = paths.select("path", file_digest("path").alias("digest")).select("path", "digest.*")
     return {
         "format-version": FORMAT_VERSION,

@@ -28,7 +28,11 @@ def answer_searches(
 
 
 def search_shift(
-    searches: DataFrame, documents: DataFrame, changes: DataFrame, encoder: Encoder, k: int = DEFAULT_K
+    searches: DataFrame,
+    documents: DataFrame,
+    changes: DataFrame,
+    encoder: Encoder,
+    k: int = DEFAULT_K,
 ) -> DataFrame:
     """For each of `popular_searches`, how its true hits differ once `changes` are merged.
 
@@ -42,7 +46,10 @@ def search_shift(
     before = before.withColumn("_cluster", F.when(F.isnull("operation"), _BOTH).otherwise(_OLD))
     after = changed.where(F.col("operation") != DELETE).withColumn("_cluster", F.lit(_NEW))
     versions = before.unionByName(after).select(
-        "doc_id", "operation", "_cluster", embedding(encoder, render_input(), packed=True).alias("_vector")
+        "doc_id",
+        "operation",
+        "_cluster",
+        embedding(encoder, render_input(), packed=True).alias("_vector"),
     )
 
     queries = searches.withColumn("release", F.explode(F.lit([_OLD, _NEW]))).select(

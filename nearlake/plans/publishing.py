@@ -13,10 +13,9 @@ from nearlake.errors import OutputExists
 from nearlake.functions.expressions import evaluated_once
 from nearlake.functions.json_values import json_list
 from nearlake.operators.checks import require_none
-from nearlake.operators.joins import lookup
 from nearlake.operators.packages import POSTINGS_MANIFEST, in_package, manifest_entries, packages
 from nearlake.runtime import materialize
-from nearlake.sources.files import below, file_digest, folder_inventory, inventory, write_files
+from nearlake.sources.files import below, file_digest, inventory, write_files
 from nearlake.sources.index import MANIFEST_NAME
 
 # An empty, "." or ".." segment could lead a copy out of its package's folder.
@@ -25,23 +24,19 @@ _UNSAFE_PATH = r"(\A|/)\.{0,2}(/|\z)"
 
 @dataclass(frozen=True)
 class PublishedPackages:
-    """Each copied package's ``folder``, and the ``absent_path`` of each package that failed.
+    """The ``target`` of each of the `copies`, and each ``absent_path`` of the `failures`.
 
-    That path is null where the manifest fails to name a file that it must have.
+    That path is null where a manifest fails to name a file that it must have.
     """
 
-    destination: str
-    folders: DataFrame
+    copies: DataFrame
     failures: DataFrame
 
-    def files(self) -> DataFrame:
-        """The copies as they are found at the destination, with size and SHA-256."""
-        parts = F.split("file_path", "/", 2)
-        found = folder_inventory(self.folders.sparkSession, self.destination, fan_out=1).select(
-            parts[0].alias("folder"), F.get(parts, 1).alias("relative_path"), "size", "sha256"
-        )
-        copies = lookup(materialize(found), self.folders, ["folder"])
-        return copies.select("manifest_path", "relative_path", "size", "sha256")
+    def read_back(self) -> DataFrame:
+        """The size and SHA-256 of each copy as it is found at the destination."""
+        cores = self.copies.sparkSession.sparkContext.defaultParallelism
+        found = self.copies.repartition(cores, "target").withColumn("file", file_digest("target"))
+        return found.select("manifest_path", "relative_path", "file.*")
 
 
 def publish_packages(objects: DataFrame, destination: str) -> PublishedPackages:
@@ -58,15 +53,14 @@ def publish_packages(objects: DataFrame, destination: str) -> PublishedPackages:
         "manifest_path", F.col("relative_path").alias("absent_path")
     )
     copies = needs.where("stored").join(failures, "manifest_path", "left_anti")
-    copies = copies.withColumn("folder", _folder_name()).withColumn(
-        "target", below(destination, F.concat_ws("/", "folder", "relative_path"))
-    )
+    target = below(destination, F.concat_ws("/", _folder_name(), "relative_path"))
+    copies = copies.withColumn("target", target)
 
     is_manifest = F.col("relative_path") == MANIFEST_NAME
     write_files(copies.where(~is_manifest).join(objects, "file_path").select("target", "payload"))
     manifests = copies.where(is_manifest)
     write_files(manifests.join(files, "file_path").select("target", F.expr("content AS payload")))
-    return PublishedPackages(destination, manifests.select("manifest_path", "folder"), failures)
+    return PublishedPackages(copies.select("manifest_path", "relative_path", "target"), failures)
 
 
 def _needed_files(files: DataFrame) -> DataFrame:
@@ -75,10 +69,11 @@ def _needed_files(files: DataFrame) -> DataFrame:
     own_manifest = F.when(~no_postings, F.lit(MANIFEST_NAME))
     required = F.array_distinct(F.array_append(manifest_entries()["path"], own_manifest))
     named = packages(files).select("manifest_path", evaluated_once(paths=required))
+    with_optional = F.array_union("paths", F.lit([POSTINGS_MANIFEST]))
     wanted = named.select(
         "manifest_path",
         F.size("paths").alias("required_paths"),
-        F.posexplode(F.array_union("paths", F.lit([POSTINGS_MANIFEST]))).alias("at", "relative_path"),
+        F.posexplode(with_optional).alias("at", "relative_path"),
     ).withColumn("file_path", in_package("relative_path"))
     present = files.select("file_path", F.lit(True).alias("present"))
     stored = F.col("present").isNotNull() & ~F.col("relative_path").rlike(_UNSAFE_PATH)
@@ -100,7 +95,7 @@ def _folder_name() -> Column:
 def copy_listed_files(
     spark: SparkSession, folders: Sequence[tuple[str, str, Sequence[Mapping[str, Any]]]]
 ) -> None:
-    """For each source folder, target folder and manifest entries: copy the files, and verify them."""
+    """For each source folder, target folder and manifest entries: copy and verify the files."""
     rows = [
         {
             "source": storage.join(source, entry["path"]),

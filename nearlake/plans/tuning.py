@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from nearlake import storage
 from nearlake.functions.vectors import DIMENSION, is_usable, pack
-from nearlake.operators.clustering import Census, require_cluster_count, require_shareable, take_census
+from nearlake.operators.clustering import (
+    Census,
+    require_cluster_count,
+    require_shareable,
+    take_census,
+)
 from nearlake.operators.evaluation import tune_nprobe
 from nearlake.operators.hierarchy import standard_nlist, train_codebooks
 from nearlake.operators.search import exact_search
@@ -51,8 +56,8 @@ def sweep_nlist(
         trials = points.withColumn("_group", F.explode(F.lit(list(range(len(nlists))))))
         census = Census(*(np.repeat(c, len(nlists)) for c in (census.rows, census.distinct)))
         indexes = [
-            index_points(points, codebook, storage.join(folder, f"nlist-{codebook.nlist}"), ["doc_id"])
-            for codebook in train_codebooks(trials, census, nlists, dimension, seed)
+            index_points(points, book, storage.join(folder, f"nlist-{book.nlist}"), ["doc_id"])
+            for book in train_codebooks(trials, census, nlists, dimension, seed)
         ]
         stored = points.select("doc_id", F.col("_vector").alias("embedding"))
         true_pairs = materialize(exact_search(queries, stored, dimension=dimension))
@@ -71,4 +76,5 @@ def sweep_nlist(
         for index in indexes
     ]
     by_cost = Window.partitionBy("target_percent").orderBy("comparisons", "nlist")
-    return reduce(DataFrame.union, curves).withColumn("recommended", F.row_number().over(by_cost) == 1)
+    cheapest = F.row_number().over(by_cost) == 1
+    return reduce(DataFrame.union, curves).withColumn("recommended", cheapest)

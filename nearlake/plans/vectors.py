@@ -1,26 +1,51 @@
 """Writing the vector tables that indexes are built from."""
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearlake.functions.encoding import embedding
 from nearlake.functions.expressions import evaluated_once
 from nearlake.functions.text import render_input
-from nearlake.functions.vectors import DIMENSION, USABLE, ZERO, l2_norm, l2_normalize, vector_verdict
+from nearlake.functions.vectors import (
+    DIMENSION,
+    USABLE,
+    ZERO,
+    l2_norm,
+    l2_normalize,
+    vector_verdict,
+)
 from nearlake.models.encoder import BATCH_SIZE, Encoder
 from nearlake.operators.changes import DELETE
 from nearlake.operators.embedding import embed_documents
+from nearlake.sources.model_files import load_encoder
 from nearlake.sources.tables import SCAN_LAYOUT, write_table
 
 
 def write_embeddings(
     documents: DataFrame, encoder: Encoder, path: str, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
-    """Embed every document into a new table of ``doc_id, embedding``, and check that none is lost."""
+    """Embed every document into a new table of ``doc_id, embedding``, and check its row count."""
     embedded = embed_documents(documents, encoder, batch_size=batch_size)
     return write_table(embedded, path, expected_rows=documents.count())
 
 
+def embed_with_transformer(
+    documents: DataFrame,
+    model_folder: str,
+    path: str,
+    *,
+    onnx_file: str | None = None,
+    pinned: Mapping[str, Any] | None = None,
+    batch_size: int = BATCH_SIZE,
+) -> DataFrame:
+    """`write_embeddings` with the transformer in `model_folder`; see `load_encoder`."""
+    encoder = load_encoder(model_folder, onnx_file, pinned)
+    return write_embeddings(documents, encoder, path, batch_size)
+
+
 def write_change_set(applied: DataFrame, encoder: Encoder, path: str) -> DataFrame:
     """Write ``doc_id, operation, embedding`` for the rows of `apply_changes` whose vector changes.
 
@@ -61,5 +86,6 @@ def register_vectors(
     stored = spark.read.schema(table.schema).parquet(path)
     rejected = stored.where(F.col("status") == "quarantined").drop("status", "norm")
     rejected.createOrReplaceTempView(f"{name}_quarantine")
-    stored.where(F.col("status") == "accepted").drop("status", "reason").createOrReplaceTempView(name)
+    kept = stored.where(F.col("status") == "accepted").drop("status", "reason")
+    kept.createOrReplaceTempView(name)
     return spark.table(name)

@@ -12,9 +12,10 @@ def cosine_distance(left: str, right: str) -> str:
 
 
 def ranked(units: str, key: str, centres: str, centre_ids: str) -> str:
-    """Every pair of a unit vector and a centre, with the ``distance`` and the centre's ``place``."""
+    """Every pair of a unit vector and a centre, with ``distance`` and the centre's ``place``."""
     return f"""
-        SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY distance, {centre_ids})::INT AS place
+        SELECT *,
+            row_number() OVER (PARTITION BY {key} ORDER BY distance, {centre_ids})::INT AS place
         FROM (
             SELECT {key}, {centre_ids}, {cosine_distance("u.v", "c.v")} AS distance
             FROM ({units}) u, ({centres}) c

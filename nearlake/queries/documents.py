@@ -67,7 +67,9 @@ def reconcile_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that lack a document, a vector or a usable vector, with both tables' row counts."""
     documents = read_table(spark, data_dir, "live_documents").select("doc_id", "page_id")
     problems = checks.reconcile_stages(documents, read_table(spark, data_dir, "doc_vectors"))
-    return problems.select("doc_id", "problem", "page_id", "edition", "document_rows", "vector_rows")
+    return problems.select(
+        "doc_id", "problem", "page_id", "edition", "document_rows", "vector_rows"
+    )
 
 
 def describe_source(spark: SparkSession, data_dir: str) -> DataFrame:

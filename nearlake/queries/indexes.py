@@ -101,7 +101,7 @@ def refresh_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the whole dump as a searchable dataset, and list its documents with their postings."""
+    """Publish the whole dump as a searchable dataset, and list each document with its posting."""
     published = dataset.build_dataset(
         read_table(spark, data_dir, "articles"),
         service_encoder(spark, data_dir),

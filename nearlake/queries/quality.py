@@ -18,7 +18,8 @@ _RECALL_TARGETS = (50, 80, 90, 95, 99, 100)
 
 def recall_by_nprobe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recall and scan work of the evaluation queries as the probes double from 1 to 1,024."""
-    queries, codebook = read_table(spark, data_dir, "eval_queries"), service_codebook(spark, data_dir)
+    queries = read_table(spark, data_dir, "eval_queries")
+    codebook = service_codebook(spark, data_dir)
     vectors = keyed_vectors(spark, data_dir, "doc_vectors").where(is_usable("embedding"))
     true_pairs = materialize(exact_search(queries, vectors))
     postings = materialize(encode_postings(vectors, codebook))
@@ -26,8 +27,9 @@ def recall_by_nprobe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_nprobe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fewest probes that reach each recall target, and the share of the index that they scan."""
-    queries, codebook = read_table(spark, data_dir, "eval_queries"), service_codebook(spark, data_dir)
+    """The fewest probes that reach each recall target, and the share of the index they scan."""
+    queries = read_table(spark, data_dir, "eval_queries")
+    codebook = service_codebook(spark, data_dir)
     vectors = keyed_vectors(spark, data_dir, "doc_vectors")
     true_pairs, placement = exact_search(queries, vectors), assign_clusters(vectors, codebook)
     return evaluation.tune_nprobe(queries, true_pairs, placement, codebook, _RECALL_TARGETS)
@@ -43,7 +45,8 @@ def sweep_nlist(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_read_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buckets, contiguous ranges and postings that each query vector has to read."""
     codebook = service_codebook(spark, data_dir)
-    probes = select_probes(keyed_vectors(spark, data_dir, "query_vectors"), codebook, SERVICE_NPROBE)
+    queries = keyed_vectors(spark, data_dir, "query_vectors")
+    probes = select_probes(queries, codebook, SERVICE_NPROBE)
     placement = assign_clusters(keyed_vectors(spark, data_dir, "doc_vectors"), codebook)
     return evaluation.search_read_cost(probes, placement, codebook.dimension)
 

@@ -27,7 +27,8 @@ RECALL_BY_NPROBE = f"""
         count(*) FILTER (probed) / count(DISTINCT query_id) AS mean_candidates
     FROM (
         SELECT *, depth <= nprobe AS probed,
-            row_number() OVER (PARTITION BY nprobe, query_id, probed ORDER BY coded, doc_id) AS place
+            row_number() OVER (PARTITION BY nprobe, query_id, probed ORDER BY coded, doc_id)
+                AS place
         FROM pairs, (SELECT (2 ** range)::INT AS nprobe FROM range(11))
     )
     GROUP BY nprobe"""

@@ -24,7 +24,7 @@ from nearlake.queries.inputs import (
 from nearlake.queries.vectors import lvq8_encode
 from nearlake.runtime import materialize, scratch_path, spread
 from nearlake.sources.index import Index, open_index
-from nearlake.sources.tables import read_table, write_lookup_table, write_table
+from nearlake.sources.tables import ROW_GROUP_ROWS, read_table, write_lookup_table, write_table
 
 _HIT_COLUMNS = ("query_id", "rank", "doc_id", "distance")
 
@@ -68,7 +68,8 @@ def route_through_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored postings of the two nearest leaves of the evaluation queries, and nothing else."""
     index = service_index(spark, data_dir)
-    probes = assignment.select_probes(read_table(spark, data_dir, "eval_queries"), index.codebook, 2)
+    queries = read_table(spark, data_dir, "eval_queries")
+    probes = assignment.select_probes(queries, index.codebook, nprobe=2)
     postings = search.scan_postings(index, probes)
     return postings.select("doc_id", "cid", "cid_bucket", "lo", "scale", "code", "queries")
 
@@ -130,7 +131,8 @@ def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = keyed_vectors(spark, data_dir, "doc_vectors")
     related = searching.related_documents(_trained_index(vectors), vectors)
     lists = related.select("doc_id", "rank", "neighbor_id", "distance")
-    return write_lookup_table(lists, scratch_path(spark, "related"), ["doc_id", "rank"])
+    path, rows = scratch_path(spark, "related"), ROW_GROUP_ROWS * search.DEFAULT_K
+    return write_lookup_table(lists, path, ["doc_id", "rank"], row_group_rows=rows)
 
 
 def search_edition_indexes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from nearlake.functions.vectors import DIMENSION
 from nearlake.operators import packages, releases
 from nearlake.operators.hierarchy import STANDARD_NLIST
 from nearlake.plans import publishing
-from nearlake.runtime import materialize, scratch_path
+from nearlake.runtime import materialize, scratch_path, spread
 from nearlake.sources.files import inventory
 from nearlake.sources.index import index_settings
 from nearlake.sources.tables import read_table, write_table
@@ -74,7 +74,7 @@ def audit_manifest_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_packages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy every complete package, and list the copies. Failures are written to a table."""
-    objects = read_table(spark, data_dir, "store_objects")
+    objects = spread(read_table(spark, data_dir, "store_objects"))
     published = publishing.publish_packages(objects, scratch_path(spark, "packages"))
     write_table(published.failures, scratch_path(spark, "failed-packages"))
-    return published.files()
+    return published.read_back()

@@ -35,7 +35,8 @@ STORE_VIEWS = f"""
         FROM store_objects
     ), packages AS MATERIALIZED (
         SELECT file_path AS manifest_path, file_path[:-14] AS folder, site, home, modified_at, body,
-            row_number() OVER (PARTITION BY site ORDER BY string_split(file_path, '/')) = 1 AS chosen,
+            row_number() OVER (PARTITION BY site ORDER BY string_split(file_path, '/')) = 1
+                AS chosen,
             if(json_type(body, '$.postings.files') = 'ARRAY', body -> '$.postings.files[*]', NULL)
                 AS postings
         FROM files
@@ -72,7 +73,8 @@ RELEASE_SIZES = f"""
 
 RELEASE_DIFFERENCES = f"""
     {STORE_VIEWS}, releases AS (
-        SELECT *, lag(release_name) OVER (PARTITION BY site ORDER BY release_name) AS previous_release
+        SELECT *,
+            lag(release_name) OVER (PARTITION BY site ORDER BY release_name) AS previous_release
         FROM (SELECT DISTINCT site, release_name FROM files)
     ), inherited AS (
         SELECT r.site, r.release_name, relative_path, sha256 AS earlier
@@ -145,7 +147,9 @@ _CHECKED_STORE = f"""
         FROM (
             SELECT *, settings -> check_name AS stored
             FROM (
-                SELECT manifest_path, p.site, chosen, p.body -> 'index' AS settings, s.body AS source,
+                SELECT manifest_path, p.site, chosen,
+                    p.body -> 'index' AS settings,
+                    s.body AS source,
                     ['metric', 'posting-encoding', 'dimension', 'nlist', 'ntotal',
                         'source-key-fields'] AS known,
                     unnest(list_append(known, 'no-other-fields')) AS check_name
@@ -185,7 +189,8 @@ MANIFEST_LAYOUT = f"""
             {_integer("body -> '$.index.nlist'")} AS nlist,
             {_integer("body -> '$.index.ntotal'")} AS ntotal,
             {_integer("body -> 'hierarchy' -> 'root-count'")} AS roots,
-            [{_integer("o")} FOR o IN json_extract(body, '$.hierarchy."cid-offsets"[*]')] AS offsets,
+            [{_integer("o")} FOR o IN json_extract(body, '$.hierarchy."cid-offsets"[*]')]
+                AS offsets,
             list_transform(postings, lambda e: {{
                 path: {_string("e -> 'path'")},
                 bucket: {_integer("e -> 'cid-bucket'")},
@@ -218,7 +223,9 @@ PUBLISHED_FILES = f"""
         SELECT manifest_path, path AS relative_path, size, sha256 FROM listed
         UNION
         SELECT manifest_path, path, size, sha256
-        FROM (SELECT *, unnest(['manifest.json', 'ivf_postings/manifest.json']) AS path FROM packages)
+        FROM (
+            SELECT *, unnest(['manifest.json', 'ivf_postings/manifest.json']) AS path FROM packages
+        )
         JOIN files ON file_path = folder || path
     )
     SELECT * FROM copies

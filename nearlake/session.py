@@ -11,6 +11,7 @@ def local_session(cores: int | str = "*", memory: str = "8g", **settings: str) -
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": "8" if cores == "*" else str(cores),
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("nearlake")

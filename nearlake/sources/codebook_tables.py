@@ -11,7 +11,9 @@ from nearlake.runtime import collect_bounded
 from nearlake.sources.tables import write_table
 
 
-def write_centroids(roots: DataFrame, leaves: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+def write_centroids(
+    roots: DataFrame, leaves: DataFrame, folder: str
+) -> tuple[DataFrame, DataFrame]:
     """Write the roots at full precision with their leaf ranges, and the leaves in 8-bit codes.
 
     Returns both stored tables. Nothing is written if the ranges of two roots overlap.

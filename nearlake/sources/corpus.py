@@ -58,7 +58,8 @@ def _shard_starts(uris: DataFrame, folder: str, columns: Sequence[str]) -> DataF
     )
     shard = F.when(named != "", _unescape(named)).otherwise(relative).alias("shard")
     with cached(footers.select("_file", shard, "footer.rows", "footer.columns")) as shards:
-        absent = shards.select("shard", F.array_except(F.lit(list(columns)), "columns").alias("lacks"))
+        lacks = F.array_except(F.lit(list(columns)), "columns")
+        absent = shards.select("shard", lacks.alias("lacks"))
         require_none(absent.where(F.size("lacks") > 0), "dump files lack columns")
         starts = running_total(shards.drop("columns"), ["shard", "_file"], "rows", "_start")
     return starts.drop("rows")

@@ -44,7 +44,8 @@ def file_digest(path: ColumnLike) -> Column:
     """A struct of the file's ``size`` and ``sha256``."""
 
     def hash_files(paths: pa.Array) -> pa.Array:
-        return pa.array([storage.digest(storage.read_blocks(p)) for p in paths.to_pylist()], _DIGEST)
+        digests = [storage.digest(storage.read_blocks(one)) for one in paths.to_pylist()]
+        return pa.array(digests, _DIGEST)
 
     return arrow_function(hash_files, "size bigint, sha256 string", path)
 
@@ -57,7 +58,7 @@ def file_content(path: ColumnLike) -> Column:
 
 
 def parquet_footer(path: ColumnLike, bounds_of: str | None = None) -> Column:
-    """A Parquet file's ``rows`` and ``columns``, and the ``min`` and ``max`` of an integer column."""
+    """A Parquet file's ``rows`` and ``columns``, and an integer column's ``min`` and ``max``."""
 
     def describe(one: str) -> dict:
         with storage.open_file(one) as source:

@@ -32,16 +32,10 @@ SCHEMAS = {
 QUARANTINE = "quarantine"
 ROW_GROUP_ROWS = 128
 
-# A table for lookups by key: a reader fetches one small row group, found through its statistics
-# and page index. The cap on rows per file keeps a footer, which lists every group, near 1 MB.
-LOOKUP_LAYOUT = {
-    "compression": "zstd",
-    "parquet.compression.codec.zstd.level": "6",
-    "parquet.block.row.count.limit": str(ROW_GROUP_ROWS),
-    "parquet.page.size": str(16 << 10),
-    "parquet.page.size.row.check.min": "16",
-    "maxRecordsPerFile": str(1024 * ROW_GROUP_ROWS),
-}
+_LOOKUP_PAGE_BYTES = 16 << 10
+# A file's footer lists every row group; this many keep it near 1 MB.
+_ROW_GROUPS_PER_FILE = 1024
+
 # A table that is read whole. Vectors and codes never repeat enough to pay for a dictionary.
 SCAN_LAYOUT = {
     "compression": "zstd",
@@ -84,7 +78,18 @@ def write_lookup_table(
     expected_rows: int | None = None,
     *,
     already_sorted: bool = False,
+    row_group_rows: int = ROW_GROUP_ROWS,
 ) -> DataFrame:
-    """Write a new table in `key` order for point lookups, check its row count and return it."""
-    ordered = frame if already_sorted else frame.orderBy(*key)
-    return _write(ordered, path, LOOKUP_LAYOUT, expected_rows)
+    """Write a new table in `key` order for point lookups, check its row count and return it.
+
+    A reader fetches one small row group, which it finds through statistics and the page index.
+    """
+    layout = {
+        "compression": "zstd",
+        "parquet.compression.codec.zstd.level": "6",
+        "parquet.block.row.count.limit": str(row_group_rows),
+        "parquet.page.size": str(_LOOKUP_PAGE_BYTES),
+        "parquet.page.size.row.check.min": "16",
+        "maxRecordsPerFile": str(_ROW_GROUPS_PER_FILE * row_group_rows),
+    }
+    return _write(frame if already_sorted else frame.orderBy(*key), path, layout, expected_rows)

@@ -54,7 +54,8 @@ def index_vectors(
         name = storage.join(storage.relative(folder, output), "ivf_postings")
         quarantine = storage.join(folder, QUARANTINE)
         with screened(batch, key, column, dimension, encode, quarantine) as encoded:
-            added = write_postings(encoded.select(*key, "_value.*"), output, codebook, key, name=name)
+            postings = encoded.select(*key, "_value.*")
+            added = write_postings(postings, output, codebook, key, name=name)
         manifest = f"manifest-{folder.rpartition('/')[2]}.json"
         hierarchy, listed = previous.manifest["hierarchy"], previous.posting_files + added
         write_manifest(storage.join(output, manifest), dimension, fields, hierarchy, listed)

@@ -14,7 +14,9 @@ import regex
 
 SPECIAL_TOKEN = regex.compile(r"(\[(?:PAD|UNK|CLS|SEP|MASK)\])")
 INVISIBLE = regex.compile(r"(?![\t\n\r])[\ufffd\p{Cc}\p{Cf}\p{Co}]")
-STANDS_ALONE = regex.compile(rf"([\p{{P}}\p{{Unified_Ideograph}}{regex.escape(string.punctuation)}])")
+STANDS_ALONE = regex.compile(
+    rf"([\p{{P}}\p{{Unified_Ideograph}}{regex.escape(string.punctuation)}])"
+)
 
 
 def unit(vectors) -> np.ndarray:
@@ -204,7 +206,7 @@ def judge_hits(hits, queries: dict, vectors: dict, names: str, k=10, skip_self=F
 
 
 def share_nearest_to_own_mean(groups: list[dict[int, list[np.ndarray]]]) -> float:
-    """Over groups of clusters of vectors: the share that no other mean of its group is nearer to."""
+    """Over groups of clusters: the share of vectors with no nearer mean in their group."""
     verdicts = []
     for clusters in groups:
         means = [np.sum(members, axis=0) for members in clusters.values()]

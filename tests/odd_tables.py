@@ -152,7 +152,7 @@ def _text_tables(random: np.random.Generator) -> dict[str, list[dict]]:
     requests = [
         (
             place * 2**33,
-            None if place % 13 == 0 else START - timedelta(days=30_000 * (place == 5), hours=place / 9),
+            None if place % 13 == 0 else START - timedelta(30_000 * (place == 5), 400 * place),
             text,
             [documents[8][0], None, 12345, documents[place][0]][place % 4],
         )
@@ -240,14 +240,17 @@ def sound_release(stamp: str = "") -> dict:
     index = {"roots.parquet": b"roots", "centroids.parquet": b"", parts[0]: b"a", parts[1]: b"bb"}
     key = {"name": "doc_id", "type": "long"}
     model = {"onnx-file": "onnx/w.onnx", "onnx-sha256": _entry("", b"w")["sha256"]}
-    model |= {"dimension": 384, "parity-probe": {"vector": [0.5, 1e-05, -0.0, 100.0], "text": 'é"1'}}
+    model |= {
+        "dimension": 384, "parity-probe": {"vector": [0.5, 1e-05, -0.0, 100.0], "text": 'é"1'}
+    }
     manifest = {
         "format-version": 1,
         "package-uuid": "same-everywhere",
         "index": {"metric": "cosine", "posting-encoding": "lvq8", "dimension": 384}
         | {"nlist": 4096, "ntotal": 2**33, "source-key-fields": [dict(key)]},
         "hierarchy": {"root-count": 2, "cid-offsets": [0, 100, 4096]}
-        | {name: _entry(f"{name}.parquet", index[f"{name}.parquet"]) for name in ("roots", "centroids")},
+        | {"roots": _entry("roots.parquet", b"roots")}
+        | {"centroids": _entry("centroids.parquet", b"")},
         "postings": {
             "files": [
                 _entry(path, index[path])

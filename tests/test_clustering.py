@@ -37,9 +37,12 @@ def test_training_depends_on_the_seed_and_not_on_partitioning(spark):
     vectors = vector_table(spark, planted(6, 300, noise=0.8))
 
     def centres(table, seed):
-        return rows_of(clustering.train_centroids(table, 5, dimension=16, seed=seed).select("centroid"))
+        return rows_of(
+            clustering.train_centroids(table, 5, dimension=16, seed=seed).select("centroid")
+        )
 
-    assert centres(vectors.coalesce(1), 1) == centres(vectors.repartition(7), 1) != centres(vectors, 2)
+    first = centres(vectors.coalesce(1), 1)
+    assert first == centres(vectors.repartition(7), 1) and first != centres(vectors, 2)
 
 
 @pytest.mark.parametrize("k", [0, 7])
@@ -107,7 +110,9 @@ def test_overlapping_leaf_ranges_are_refused(table, folder):
 
 def _arc(count: int) -> np.ndarray:
     angles = np.linspace(0, 1, count) ** 6 * 3
-    return np.float32(np.outer(np.cos(angles), np.eye(16)[0]) + np.outer(np.sin(angles), np.eye(16)[1]))
+    return np.float32(
+        np.outer(np.cos(angles), np.eye(16)[0]) + np.outer(np.sin(angles), np.eye(16)[1])
+    )
 
 
 @pytest.mark.parametrize(
@@ -130,5 +135,6 @@ def test_any_shape_of_hot_cluster_is_split_to_capacity(spark, matrix):
 
     for row in rows:
         assert split.codebook.buckets[row["new_cid"]] == row["cid"]
-    for cid, members in clusters_of([r for r in rows if r["was_split"]], vectors, "new_cid").items():
+    split_rows = [row for row in rows if row["was_split"]]
+    for cid, members in clusters_of(split_rows, vectors, "new_cid").items():
         assert np.allclose(split.codebook.leaves[cid], unit(np.sum(members, axis=0)))

@@ -19,7 +19,8 @@ def test_build_search_and_verify(spark, table, encoder, folder, capsys):
     with pytest.raises(SystemExit, match="in use"):
         main(["build", dump, model, work, output])
 
-    main(["search", output, "--text", "bal", "--text", "tusk", "-k", "3", "--results", f"{folder}/hits"])
+    texts = ["--text", "bal", "--text", "tusk"]
+    main(["search", output, *texts, "-k", "3", "--results", f"{folder}/hits"])
     hits = spark.read.parquet(f"{folder}/hits").select("request_id", "rank")
     assert sorted(hits.collect()) == [(request, rank) for request in (0, 1) for rank in (1, 2, 3)]
 

@@ -36,7 +36,9 @@ def _runs(build) -> list[str]:
     return [stage.manifest["run"] for stage in (build.documents, build.embeddings, build.index)]
 
 
-@pytest.mark.parametrize("options", [{"rows": 0}, {"batch_size": 0}, {"nlist": 0}, {"rows": 5, "nlist": 6}])
+@pytest.mark.parametrize(
+    "options", [{"rows": 0}, {"batch_size": 0}, {"nlist": 0}, {"rows": 5, "nlist": 6}]
+)
 def test_bad_options_are_refused_before_any_work(build, folder, options):
     with pytest.raises(BadOptions):
         build_dataset(build.articles, build.encoder, folder, folder, origin=ORIGIN, **options)
@@ -54,8 +56,10 @@ def test_an_output_in_use_is_refused_before_any_work(build, site, folder, tmp_pa
 
 def test_a_release_passes_every_audit_of_the_file_store(spark, site):
     files = materialize(folder_inventory(spark, storage.parent(site)))
-    assert [row.compatible for row in releases.check_release_compatibility(files).collect()] == [True]
-    assert {row.status for row in packages.verify_package_files(files, strict=True).collect()} == {"ok"}
+    (release,) = releases.check_release_compatibility(files).collect()
+    assert release.compatible
+    verified = packages.verify_package_files(files, strict=True)
+    assert {row.status for row in verified.collect()} == {"ok"}
     assert all(packages.audit_manifest_layout(files).first())
     requested = index_settings(384, 4, [{"name": "doc_id", "type": "long"}])
     assert packages.validate_indexes(files, requested, strict=True).count() == 7
@@ -73,19 +77,24 @@ def test_a_release_is_searched_with_its_own_model(spark, site, encoder):
     (hit,) = published.search(requests, k=1).collect()
     assert (hit.request_id, hit.doc_id, hit.url) == (1, 59, wanted.url) and hit.distance < 1e-3
     with pytest.raises(Mismatch):
-        semantic_search(published.index, published.documents, replace(encoder, max_length=8), requests)
+        semantic_search(
+            published.index, published.documents, replace(encoder, max_length=8), requests
+        )
 
 
 def test_only_stages_that_match_the_options_are_reused(build, site):
     assert _runs(replace(build, batch_size=3, run="same")) == ["first", "first", "first"]
     assert _runs(replace(build, nlist=3, run="nlist")) == ["first", "first", "nlist"]
     other_model = replace(build, encoder=replace(build.encoder, max_length=8), run="model")
-    assert (other_model.documents.manifest["run"], other_model.embeddings.manifest["run"]) == ("first", "model")
+    assert other_model.documents.manifest["run"] == "first"
+    assert other_model.embeddings.manifest["run"] == "model"
     for change in ({"rows": 61}, {"origin": ORIGIN | {"revision": "2"}}):
         assert replace(build, **change, run="input").documents.manifest["run"] == "input"
 
 
-def test_a_publish_that_fails_midway_shows_nothing_and_can_be_repeated(spark, build, folder, monkeypatch):
+def test_a_publish_that_fails_midway_shows_nothing_and_can_be_repeated(
+    spark, build, folder, monkeypatch
+):
     def fail_then_publish(force: bool):
         with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
             patch.setattr(building, "record_model", lambda *_: 1 / 0)
@@ -99,7 +108,8 @@ def test_a_publish_that_fails_midway_shows_nothing_and_can_be_repeated(spark, bu
     fail_then_publish(force=True)
     assert open_dataset(spark, folder).release.folder == first.release.folder
     second = build.publish(folder, force=True)
-    assert open_dataset(spark, folder).release.folder == second.release.folder != first.release.folder
+    assert open_dataset(spark, folder).release.folder == second.release.folder
+    assert second.release.folder != first.release.folder
     assert first.documents.count() == second.index.postings().count() == 60
 
 

@@ -105,7 +105,9 @@ def test_merging_again_alters_nothing_and_keeps_the_old_version(table, folder):
 
 def test_the_id_of_a_deleted_document_is_not_reused_by_a_later_merge(spark, folder):
     def change(kind, page):
-        return spark.createDataFrame([(1, START, kind, page, "T", "u", LEAD)], SCHEMAS["article_changes"])
+        return spark.createDataFrame(
+            [(1, START, kind, page, "T", "u", LEAD)], SCHEMAS["article_changes"]
+        )
 
     rows = [(0, 10, "A", LEAD, "u"), (1, 11, "B", LEAD, "u")]
     served = spark.createDataFrame(rows, SCHEMAS["live_documents"])
@@ -140,7 +142,9 @@ def test_a_dump_is_numbered_by_file_name_however_it_is_split(spark, folder):
     with setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
         rows = scan_corpus(spark, folder).select("ordinal", "shard", "row_in_shard", "id").collect()
     assert sorted(rows) == [
-        (key, name, place, str(key)) for name, ids in shards.items() for place, key in enumerate(ids)
+        (key, name, place, str(key))
+        for name, ids in shards.items()
+        for place, key in enumerate(ids)
     ]
 
 

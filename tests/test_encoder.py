@@ -24,6 +24,7 @@ from nearlake.sources.model_files import load_encoder
 from tests.brute_force import assert_rows, rows_of, unit
 
 VOCABULARY = ["[PAD]", "[UNK]", "[CLS]", "[SEP]", "cafe", "##s", "[MASK]", "a", "##a", ","]
+ODD_CHARACTERS = " \n\t\x1c\u0301\u200b"
 TOKENIZER = TextTokenizer(word_piece_definition(VOCABULARY))
 WEIGHTS = np.random.default_rng(0).normal(size=(len(VOCABULARY), 4)).astype(np.float32)
 
@@ -35,9 +36,11 @@ def test_word_pieces():
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from([*VOCABULARY, *" \n\t\x1c\u0301\u200b"]) | st.characters(codec="utf-8")))
+@given(st.lists(st.sampled_from([*VOCABULARY, *ODD_CHARACTERS]) | st.characters(codec="utf-8")))
 def test_remembering_words_does_not_change_the_tokens(parts):
-    whole = Tokenizer.from_str(TOKENIZER.definition).encode("".join(parts), add_special_tokens=False)
+    whole = Tokenizer.from_str(TOKENIZER.definition).encode(
+        "".join(parts), add_special_tokens=False
+    )
     assert TOKENIZER.ids("".join(parts)).tolist() == whole.ids
 
 
@@ -71,7 +74,9 @@ def test_a_saved_model_runs_on_onnx_runtime_with_the_same_results(table, encoder
     assert storage.digest([weights])["sha256"] == manifest["onnx-sha256"]
 
     expected = rows_of(embedding.embed_documents(table("live_documents"), encoder))
-    assert_rows(write_embeddings(table("live_documents"), loaded, f"{folder}/v"), expected, "doc_id")
+    assert_rows(
+        write_embeddings(table("live_documents"), loaded, f"{folder}/v"), expected, "doc_id"
+    )
 
 
 def test_a_folder_with_a_plain_vocabulary_and_a_model_of_three_inputs(folder):
@@ -101,14 +106,17 @@ def test_a_folder_with_a_plain_vocabulary_and_a_model_of_three_inputs(folder):
 def test_another_model_or_tokenizer_is_refused(table, encoder):
     other_weights = replace(encoder, model=replace(encoder.model, weights=-encoder.model.weights))
     recorded = json.loads(json.dumps(encoder.manifest))
-    for other in (other_weights, replace(encoder, tokenizer=TOKENIZER), replace(encoder, max_length=9)):
+    others = [other_weights, replace(encoder, tokenizer=TOKENIZER), replace(encoder, max_length=9)]
+    for other in others:
         with pytest.raises(Mismatch):
             embedding.embed_queries(table("search_requests"), other, recorded)
     with pytest.raises(Mismatch, match="no model"):
         embedding.embed_queries(table("search_requests"), encoder, None)
 
 
-@pytest.mark.parametrize("weights, message", [(WEIGHTS * np.nan, "finite"), (WEIGHTS[:, :3], "dimension")])
+@pytest.mark.parametrize(
+    "weights, message", [(WEIGHTS * np.nan, "finite"), (WEIGHTS[:, :3], "dimension")]
+)
 def test_a_broken_model_fails_the_job(table, weights, message):
     broken = Encoder(TOKENIZER, TokenTable(np.arange(len(weights)), weights), dimension=4)
     with pytest.raises(PythonException, match=message):

@@ -17,7 +17,13 @@ from nearlake.functions.text import (
     parse_page_id,
     render_input,
 )
-from nearlake.functions.vectors import cosine_distance, l2_normalize, mean_pool, pack, vector_verdict
+from nearlake.functions.vectors import (
+    cosine_distance,
+    l2_normalize,
+    mean_pool,
+    pack,
+    vector_verdict,
+)
 from tests.brute_force import unit
 from tests.helpers import planted, values, vector_table
 
@@ -36,7 +42,9 @@ def test_white_space_is_exactly_the_29_code_points(spark):
 
 
 def test_normalize_text(spark):
-    cases = [(None, ""), (" \t a \u00a0\r\n b $1 \\ ", "a b $1 \\"), ("é蕭" * 9 + "\tz", "é蕭" * 9 + " z")]
+    cases = [
+        (None, ""), (" \t a \u00a0\r\n b $1 \\ ", "a b $1 \\"), ("é蕭" * 9 + "\tz", "é蕭" * 9 + " z")
+    ]
     _assert_cases(spark, normalize_text("x"), cases)
 
 
@@ -106,7 +114,12 @@ def test_cosine_distance_takes_plain_and_packed_vectors(spark):
 
 def test_vectors_of_different_dimensions_are_not_compared(spark):
     with pytest.raises(PythonException, match="dimension"):
-        values(spark, cosine_distance("a", "b"), [([1.0], [1.0, 2.0])], "a array<float>, b array<float>")
+        values(
+            spark,
+            cosine_distance("a", "b"),
+            [([1.0], [1.0, 2.0])],
+            "a array<float>, b array<float>",
+        )
 
 
 def test_mean_pool(spark):
@@ -128,7 +141,9 @@ def test_decoding_is_within_half_a_step_and_gives_the_coded_distance(spark):
     matrix = planted(5, 4)
     query = F.lit(matrix[0].tolist()).cast("array<float>")
     coded = vector_table(spark, matrix).select("doc_id", lvq8_encode("embedding").alias("c"))
-    rows = coded.select("doc_id", "c.*").select("doc_id", "scale", lvq8_decode(), lvq_distance(query))
+    rows = coded.select("doc_id", "c.*").select(
+        "doc_id", "scale", lvq8_decode(), lvq_distance(query)
+    )
     for key, scale, decoded, distance in rows.collect():
         assert np.abs(decoded - unit(matrix[key])).max() <= scale / 2 + 1e-7
         assert distance == round(((unit(matrix[0]) - decoded) ** 2).sum() / 2, 6)

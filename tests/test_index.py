@@ -26,7 +26,9 @@ MATRIX = planted(12, 50)
 
 @pytest.fixture(scope="module")
 def stored(table, codebook, tmp_path_factory):
-    return indexing.index_with_codebook(table("doc_vectors"), codebook, str(tmp_path_factory.mktemp("i")))
+    return indexing.index_with_codebook(
+        table("doc_vectors"), codebook, str(tmp_path_factory.mktemp("i"))
+    )
 
 
 @pytest.fixture(scope="module")
@@ -38,18 +40,22 @@ def trained(spark, tmp_path_factory):
 def _copy(index, folder: str, leave_out: str = "", **changes) -> str:
     for entry in index.files:
         if entry["path"] != leave_out:
-            storage.write_bytes(f"{folder}/{entry['path']}", storage.read_bytes(index.path(entry["path"])))
+            storage.write_bytes(
+                f"{folder}/{entry['path']}", storage.read_bytes(index.path(entry["path"]))
+            )
     storage.write_json(f"{folder}/manifest.json", index.manifest | changes)
     return f"{folder}/manifest.json"
 
 
 def test_the_manifest_tells_the_truth_about_every_file(stored):
     for entry in stored.files:
-        assert storage.digest([storage.read_bytes(stored.path(entry["path"]))]).items() <= entry.items()
+        content = storage.read_bytes(stored.path(entry["path"]))
+        assert storage.digest([content]).items() <= entry.items()
     for entry in stored.posting_files.files:
         file = pq.ParquetFile(stored.path(entry["path"]))
         cids = file.read()["cid"].to_pylist()
-        assert cids == sorted(cids) and file.schema.names == ["doc_id", "cid", "lo", "scale", "code"]
+        assert cids == sorted(cids)
+        assert file.schema.names == ["doc_id", "cid", "lo", "scale", "code"]
         assert (entry["min-cid"], entry["max-cid"], entry["rows"]) == (cids[0], cids[-1], len(cids))
         assert f"/cid_bucket={entry['cid-bucket']:06d}/" in entry["path"]
         assert file.metadata.row_group(0).column(4).compression == "ZSTD"
@@ -63,7 +69,9 @@ def test_unusable_vectors_are_quarantined_or_fail_a_strict_build(spark, table, s
 
 
 def test_a_hot_cluster_is_spread_over_files_of_the_target_size(stored, folder):
-    written = write_postings(stored.postings(), folder, stored.codebook, ["doc_id"], target_file_bytes=8000)
+    written = write_postings(
+        stored.postings(), folder, stored.codebook, ["doc_id"], target_file_bytes=8000
+    )
     assert written.cluster_rows.max() > 100 and max(entry["rows"] for entry in written.files) <= 20
 
 
@@ -80,7 +88,9 @@ def test_an_incomplete_or_foreign_index_does_not_open(spark, stored, folder):
     with pytest.raises(CheckFailed, match="absent"):
         open_index(spark, _copy(stored, f"{folder}/b", leave_out=stored.files[-1]["path"]))
     with pytest.raises(Mismatch, match="another codebook"):
-        open_index(spark, stored.manifest_path, replace(stored.codebook, leaves=-stored.codebook.leaves))
+        open_index(
+            spark, stored.manifest_path, replace(stored.codebook, leaves=-stored.codebook.leaves)
+        )
 
 
 def test_only_the_files_of_chosen_clusters_are_read(stored):
@@ -105,7 +115,11 @@ def test_a_matching_index_is_reused_untouched(trained):
         ("planted", {"model": {"dimension": 16}}, "model"),
         ("planted WHERE doc_id > 0", {}, "ntotal"),
         ("(SELECT int(doc_id) doc_id, embedding FROM planted)", {}, "source-key-fields"),
-        ("(SELECT doc_id, slice(embedding, 1, 8) embedding FROM planted)", {"dimension": 8}, "dimension"),
+        (
+            "(SELECT doc_id, slice(embedding, 1, 8) embedding FROM planted)",
+            {"dimension": 8},
+            "dimension",
+        ),
     ],
 )
 def test_an_index_with_other_settings_is_not_reused(spark, trained, source, options, field):
@@ -135,7 +149,8 @@ def test_a_key_of_several_columns_breaks_ties_in_its_order(spark, folder):
     vectors = vector_table(spark, np.repeat(planted(5, 1), 4, axis=0), "n", name=list("baéa") * 5)
     index = indexing.create_index(vectors, folder, key=["name", "n"], nlist=2, dimension=16)
     hits = search_index(index, vector_table(spark, planted(5, 1)[:1], "query_id"), 2, k=4)
-    assert hits.orderBy("rank").select("name", "n").collect() == [("a", 1), ("a", 3), ("b", 0), ("é", 2)]
+    ranked = hits.orderBy("rank").select("name", "n")
+    assert ranked.collect() == [("a", 1), ("a", 3), ("b", 0), ("é", 2)]
 
 
 def test_calibration_holds_for_queries_that_it_has_not_seen(spark, trained):
@@ -171,7 +186,9 @@ def test_a_refresh_is_a_new_package_and_leaves_the_old_one(spark, trained, folde
 def test_a_later_segment_wins_and_other_codebooks_are_refused(spark, trained, stored, folder):
     update = vector_table(spark, MATRIX[:-4:-1])
     later = indexing.index_with_codebook(update, trained.codebook, f"{folder}/later")
-    merged = indexing.compact_segments([trained, later], f"{folder}/all", spark.range(5).toDF("doc_id"))
+    merged = indexing.compact_segments(
+        [trained, later], f"{folder}/all", spark.range(5).toDF("doc_id")
+    )
     expected = rows_of(later.postings()) + rows_of(trained.postings().where("doc_id IN (3, 4)"))
     assert_rows(merged.postings(), expected, "doc_id")
     with pytest.raises(Mismatch, match="another codebook"):
@@ -188,7 +205,9 @@ def test_an_audit_finds_each_kind_of_damage(spark, trained, folder):
 
     edited = MATRIX[:596].copy()
     edited[20:25, 0] += 0.1
-    faults = dict(audit_index(index, vector_table(spark, edited)).select("check_name", "faults").collect())
+    faults = dict(
+        audit_index(index, vector_table(spark, edited)).select("check_name", "faults").collect()
+    )
     assert faults == {
         "altered_file": 1,
         "wrong_bucket": 1,
@@ -209,12 +228,18 @@ def test_editions_resume_open_alone_and_are_searched_across_waves(spark, folder)
     assert before.items() <= snapshot(folder).items()
 
     indexes = open_edition_indexes(spark, folder)
-    assert {row.edition: row.nlist for row in indexes.catalog().collect()} == dict(zip(names, [13] * 3 + [5] * 3))
+    nlists = {row.edition: row.nlist for row in indexes.catalog().collect()}
+    assert nlists == {"big": 13, "a/b": 5, "A/b": 5, "": 5}
     alone = open_index(spark, indexes.members["a/b"].manifest_path)
     assert alone.key == ["edition", "doc_id"]
-    assert sorted(alone.postings().select(*alone.key).collect()) == [("a/b", n) for n in range(3, 600, 6)]
+    keys = alone.postings().select(*alone.key)
+    assert sorted(keys.collect()) == [("a/b", n) for n in range(3, 600, 6)]
 
-    queries = vector_table(spark, MATRIX[::20], "query_id").withColumn("edition", F.lit(None).cast("string"))
+    queries = vector_table(spark, MATRIX[::20], "query_id").withColumn(
+        "edition", F.lit(None).cast("string")
+    )
     hits = rows_of(editions.search_edition_indexes(indexes, queries, wave_leaves=15))
-    good = judge_hits(hits, dict(enumerate(MATRIX[::20])), dict(enumerate(MATRIX)), "query_id doc_id")
+    good = judge_hits(
+        hits, dict(enumerate(MATRIX[::20])), dict(enumerate(MATRIX)), "query_id doc_id"
+    )
     assert np.mean(good) >= 0.9

@@ -12,8 +12,8 @@ from nearlake.errors import BadOptions
 from nearlake.functions.batches import to_lists, to_packed
 from nearlake.functions.geometry import nearest_centre, rank_centres
 from nearlake.functions.scoring import QueryBatch, best_hits
+from nearlake.models.grid import Grid, JoinLimits
 from nearlake.models.probing import Probing
-from nearlake.operators.neighbors import Grid, JoinLimits
 from nearlake.operators.search import exact_search, search_index
 from nearlake.plans.indexing import index_with_codebook
 from nearlake.queries.searches_sql import PROBED_HITS, TRUE_HITS, WIDENED_HITS
@@ -46,7 +46,8 @@ def test_a_task_keeps_every_true_hit_and_little_else(noise, k, batch_rows, seed)
     ids, homes = random.permutation(600), random.integers(0, 3, 600)
     wishes = np.array([random.permutation(4)[:2] for _ in points])
     asking = {"query": range(12), "_vector": to_packed(points), "_clusters": to_lists(wishes)}
-    batches = pa.table({"id": ids, "_cluster": homes, "_vector": to_lists(vectors)}).to_batches(batch_rows)
+    stored = pa.table({"id": ids, "_cluster": homes, "_vector": to_lists(vectors)})
+    batches = stored.to_batches(batch_rows)
 
     (hits,) = best_hits(QueryBatch(pa.table(asking)), batches, ["id"], k)
     for query, own in grouped(hits.to_pylist(), "query").items():
@@ -64,23 +65,33 @@ def test_each_pair_meets_in_one_cell_and_hot_clusters_are_cut_up():
     homes = np.repeat(list(supply), list(supply.values()))
     stored = grid.candidate_cells(homes, -np.arange(len(homes))).to_pylist()
     wishes = [[cluster for cluster, asks in demand.items() if query < asks] for query in range(300)]
-    asked = grid.query_cells(pa.array(wishes), np.arange(300)).to_pylist()
+    journeys = grid.query_cells(pa.array(wishes), np.arange(300)).to_pylist()
 
-    for wanted, cells in list(zip(wishes, asked))[::17]:
-        meetings = [len(set(cells) & set(own)) for own in stored]
-        assert all(count == 1 for home, count in zip(homes, meetings) if home in wanted)
+    for wanted, trips in list(zip(wishes, journeys))[::17]:
+        for home, cells in zip(homes, stored):
+            meetings = sum(trip["_cell"] in cells and home in trip["_clusters"] for trip in trips)
+            assert meetings == (home in wanted)
+    asked = [[trip["_cell"] for trip in trips] for trips in journeys]
     for side, limit in ((stored, TIGHT.cell_candidates), (asked, TIGHT.cell_queries)):
         loads = Counter(cell for cells in side for cell in cells)
         assert max(loads.values()) <= limit and max(loads) < grid.cells
 
 
+def test_fewer_queries_are_broadcast_when_each_is_large():
+    assert JoinLimits().for_queries_of(384, 64) == JoinLimits()
+    assert JoinLimits().for_queries_of(384, 65_536).broadcast_queries == 128
+
+
 @pytest.fixture(scope="module")
 def index(table, codebook, tmp_path_factory):
-    return index_with_codebook(table("doc_vectors"), codebook, str(tmp_path_factory.mktemp("index")))
+    return index_with_codebook(
+        table("doc_vectors"), codebook, str(tmp_path_factory.mktemp("index"))
+    )
 
 
 def test_the_shuffled_join_gives_the_same_hits(table, odd, index, capsys):
-    queries, columns = table("query_vectors").drop("edition"), ["query_id", "rank", "doc_id", "distance"]
+    queries = table("query_vectors").drop("edition")
+    columns = ["query_id", "rank", "doc_id", "distance"]
     probed = search_index(index, queries, 32, limits=TIGHT)
     assert "FlatMapCoGroupsInArrow" in plan_of(probed, capsys)
     assert_rows(probed.select(columns), odd.sql(PROBED_HITS), "query_id rank")

@@ -44,7 +44,9 @@ def test_take_first(scattered, rows):
 
 
 def test_top_k_breaks_ties_and_limits_before_the_shuffle(spark, capsys):
-    scored = spark.createDataFrame([(1, 7, 0.1), (1, 3, 0.1), (1, 5, 0.0)], "q int, key int, d double")
+    scored = spark.createDataFrame(
+        [(1, 7, 0.1), (1, 3, 0.1), (1, 5, 0.0)], "q int, key int, d double"
+    )
     best = top_k(scored, 2, ["q"], ["d", "key"])
     assert best.select("rank", "key").collect() == [(1, 5), (2, 3)]
     assert "Partial" in plan_of(best, capsys)
@@ -55,7 +57,8 @@ def test_top_k_breaks_ties_and_limits_before_the_shuffle(spark, capsys):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_lookup_equals_a_plain_join(spark, how):
     key = "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 10 = 1 THEN null ELSE id END AS key"
-    rows, table = spark.range(3000).selectExpr("id", key), spark.range(2000).selectExpr("id AS key", "-id AS v")
+    rows = spark.range(3000).selectExpr("id", key)
+    table = spark.range(2000).selectExpr("id AS key", "-id AS v")
     salted = lookup(rows, table, ["key"], how, rows_per_slice=50)
     assert_rows(salted, rows_of(rows.join(table, "key", how)), "id")
 

@@ -194,7 +194,8 @@ def test_semantic_search(spark, tables):
     good = judge_hits(hits, tables.request_vectors, tables.document_vectors, "request_id doc_id")
     assert np.mean(good) >= 0.9
     for hit in hits:
-        assert pick(hit, "title text url") == pick(tables.documents[hit["doc_id"]], "title text url")
+        document = tables.documents[hit["doc_id"]]
+        assert pick(hit, "title text url") == pick(document, "title text url")
 
 
 def test_opened_document_ranks(spark, tables):
@@ -238,7 +239,9 @@ def test_search_plain_corpus(spark, tables):
         for item, hits in zip(items, answers)
         for hit in hits
     ]
-    assert_rows(searches.search_plain_corpus(spark, tables.folder), expected, "item_id rank", DISTANCE)
+    assert_rows(
+        searches.search_plain_corpus(spark, tables.folder), expected, "item_id rank", DISTANCE
+    )
 
 
 def _popular(tables) -> tuple[list[dict], list[str]]:
@@ -251,9 +254,10 @@ def _popular(tables) -> tuple[list[dict], list[str]]:
 
 def test_precompute_popular_searches(spark, tables):
     popular, texts = _popular(tables)
+    answers = _true_hits(tables, texts, tables.rows("live_documents"), 10)
     expected = [
         pick(search | hit, "search_id rank requests doc_id distance title url")
-        for search, hits in zip(popular, _true_hits(tables, texts, tables.rows("live_documents"), 10))
+        for search, hits in zip(popular, answers)
         for hit in hits
     ]
     result = searches.precompute_popular_searches(spark, tables.folder)
@@ -274,6 +278,8 @@ def test_search_shift_after_refresh(spark, tables):
             "inserted_hits": len(set(new) - tables.documents.keys()),
         }
 
-    answers = (_true_hits(tables, texts, rows, 10) for rows in (tables.rows("live_documents"), merged))
+    answers = (
+        _true_hits(tables, texts, rows, 10) for rows in (tables.rows("live_documents"), merged)
+    )
     result = searches.search_shift_after_refresh(spark, tables.folder)
     assert_rows(result, map(expected, popular, *answers), "search_id")

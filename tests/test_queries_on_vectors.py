@@ -110,7 +110,8 @@ def test_audit_index_passes_a_fresh_index(spark, tables):
 
 
 def test_index_per_edition(spark, tables):
-    postings, vectors = indexes.index_per_edition(spark, tables.folder), tables.usable("doc_vectors")
+    postings = indexes.index_per_edition(spark, tables.folder)
+    vectors = tables.usable("doc_vectors")
     assert_rows(postings.drop("edition", "nlist", "cid"), tables.sql(LVQ8_CODES), "doc_id")
     homes = {row["doc_id"]: row["edition"] for row in tables.rows("doc_vectors")}
     editions = grouped(rows_of(postings), "edition").values()
@@ -137,7 +138,9 @@ def test_postings_stats(spark, tables):
 
 def test_distance_quantiles(spark, tables):
     editions = grouped(
-        tables.sql(f"SELECT edition, distance FROM ({NEAREST_LEAVES}) JOIN doc_vectors USING (doc_id)"),
+        tables.sql(
+            f"SELECT edition, distance FROM ({NEAREST_LEAVES}) JOIN doc_vectors USING (doc_id)"
+        ),
         "edition",
     )
     report = rows_of(clusters.distance_quantiles(spark, tables.folder))
@@ -151,7 +154,8 @@ def test_distance_quantiles(spark, tables):
 
 
 def test_split_hot_clusters(spark, tables):
-    vectors, pieces = tables.usable("doc_vectors"), clusters.split_hot_clusters(spark, tables.folder)
+    pieces = clusters.split_hot_clusters(spark, tables.folder)
+    vectors = tables.usable("doc_vectors")
     leaves = [pick(row, "doc_id cid") for row in tables.sql(NEAREST_LEAVES)]
     assert_rows(pieces.select("doc_id", "cid"), leaves, "doc_id")
     assert_sound_split(rows_of(pieces), vectors, max(8, math.ceil(len(vectors) / 256)))
@@ -167,12 +171,14 @@ def test_vector_search(spark, tables):
 
 
 def test_related_documents(spark, tables):
-    hits, vectors = rows_of(searches.related_documents(spark, tables.folder)), tables.usable("doc_vectors")
+    hits = rows_of(searches.related_documents(spark, tables.folder))
+    vectors = tables.usable("doc_vectors")
     assert np.mean(judge_hits(hits, vectors, vectors, "doc_id neighbor_id", skip_self=True)) >= 0.9
 
 
 def test_index_any_vectors(spark, tables):
-    hits, vectors = rows_of(searches.index_any_vectors(spark, tables.folder)), tables.usable("embeddings", 64)
+    hits = rows_of(searches.index_any_vectors(spark, tables.folder))
+    vectors = tables.usable("embeddings", 64)
     assert np.mean(judge_hits(hits, vectors, vectors, "vec_id hit_id", k=5)) >= 0.9
     assert {(hit["dimension"], hit["ntotal"]) for hit in hits} == {(64, len(vectors))}
 
@@ -187,7 +193,9 @@ def test_search_edition_indexes(spark, tables):
     for edition in set(wishes.values()):
         own = [hit for hit in hits if wishes[hit["query_id"]] == edition]
         queries = {q: v for q, v in tables.usable("query_vectors").items() if wishes[q] == edition}
-        scope = {d: v for d, v in tables.usable("doc_vectors").items() if edition in (None, homes[d])}
+        scope = {
+            d: v for d, v in tables.usable("doc_vectors").items() if edition in (None, homes[d])
+        }
         assert scope or not own
         good[edition is None] += judge_hits(own, queries, scope, "query_id doc_id") if scope else []
     assert all(np.mean(verdicts) >= 0.9 for verdicts in good.values() if verdicts)

@@ -17,9 +17,13 @@ from tests.brute_force import assert_rows
 from tests.odd_tables import START, sound_release
 
 
+def _as_bytes(content) -> bytes:
+    return content if isinstance(content, bytes) else json.dumps(content).encode()
+
+
 def _store(spark, **sites):
     rows = [
-        (f"{site}/r/{name}", START, content if isinstance(content, bytes) else json.dumps(content).encode())
+        (f"{site}/r/{name}", START, _as_bytes(content))
         for site, files in sites.items()
         for name, content in files.items()
         if content is not None
@@ -65,16 +69,17 @@ def test_only_the_first_package_of_a_site_can_be_reused(spark):
 def test_incomplete_or_escaping_packages_are_reported_and_not_copied(spark, folder):
     escaping = sound_release() | {"index/../../../escaped": b"x"}
     escaping["index/manifest.json"]["hierarchy"]["roots"]["path"] = "../../../escaped"
-    objects = _store(spark, a=sound_release(), b=sound_release() | {"index/roots.parquet": None}, c=escaping)
+    objects = _store(
+        spark, a=sound_release(), b=sound_release() | {"index/roots.parquet": None}, c=escaping
+    )
     published = publish_packages(objects, f"{folder}/deep/down")
     assert sorted(published.failures.collect()) == [
         ("b/r/index/manifest.json", "roots.parquet"),
         ("c/r/index/manifest.json", "../../../escaped"),
     ]
-    ((_, home),) = published.folders.collect()
-    copies = storage.files(folder)
-    assert len(copies) == 6 and all(name.startswith(f"deep/down/{home}/") for name in copies)
-    assert Path(folder, "deep/down", home, "roots.parquet").read_bytes() == b"roots"
+    copies = dict(published.copies.select("relative_path", "target").collect())
+    assert sorted(copies.values()) == [f"{folder}/{name}" for name in storage.files(folder)]
+    assert len(copies) == 6 and Path(copies["roots.parquet"]).read_bytes() == b"roots"
     with pytest.raises(OutputExists):
         publish_packages(objects, f"{folder}/deep/down")
 

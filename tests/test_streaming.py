@@ -18,7 +18,12 @@ from nearlake.sources.index import open_index
 from nearlake.sources.tables import SCHEMAS
 from nearlake.sources.versions import Versions
 from nearlake.streaming import articles, searches, uploads, vectors
-from nearlake.streaming.commits import UpsertTable, commit_each_batch, committed_state, read_appended
+from nearlake.streaming.commits import (
+    UpsertTable,
+    commit_each_batch,
+    committed_state,
+    read_appended,
+)
 from tests.brute_force import assert_rows, distances, pick, rows_of, unit
 from tests.helpers import setting
 from tests.odd_tables import START
@@ -61,14 +66,17 @@ def test_articles_get_dense_ids_that_never_change(spark, odd, table, encoder, fe
 
     documents = articles.documents(spark, feed.output)
     assert_rows(documents.where("source_order > 0"), early, "doc_id")
-    arrival = sorted(odd.sql(NUMBERED_ARTICLES), key=lambda r: (r["source_order"] <= 0, r["doc_id"]))
+    arrival = sorted(
+        odd.sql(NUMBERED_ARTICLES), key=lambda r: (r["source_order"] <= 0, r["doc_id"])
+    )
     expected = [
         {"doc_id": number, "embedding": odd.model.embed_document(row)}
         for number, row in enumerate(arrival)
     ]
     assert_rows(articles.vectors(spark, feed.output), expected, "doc_id", 1e-6)
     assert documents.count() == len(expected)
-    assert "1.0" in {row.id for row in read_appended(spark, feed.output, "quarantine", "id string").collect()}
+    quarantine = read_appended(spark, feed.output, "quarantine", "id string")
+    assert "1.0" in {row.id for row in quarantine.collect()}
 
 
 def test_an_older_change_never_overwrites_a_newer_one(spark, odd, table, encoder, feed):
@@ -76,7 +84,9 @@ def test_an_older_change_never_overwrites_a_newer_one(spark, odd, table, encoder
         return articles.track_pages(stream, encoder, output)
 
     changes = table("article_changes")
-    stale = [(-n, START - timedelta(days=400), "upsert", n, "Old", "u", "x" * 80) for n in (1, 5, 44)]
+    stale = [
+        (-n, START - timedelta(days=400), "upsert", n, "Old", "u", "x" * 80) for n in (1, 5, 44)
+    ]
     late = changes.where("change_id % 2 = 0").union(spark.createDataFrame(stale, changes.schema))
     feed.deliver(changes.where("change_id % 4 != 0"), job)
     feed.deliver(late, job, crashing=True)
@@ -94,7 +104,9 @@ def test_every_manifest_of_a_growing_index_stays_valid(spark, odd, table, codebo
     feed.deliver(table("doc_vectors").where("edition != 'big'"), job, crashing=True)
 
     last = vectors.current_index(spark, feed.output)
-    expected = [pick(row, "doc_id cid cid_bucket lo scale code") for row in odd.sql(DECODED_POSTINGS)]
+    expected = [
+        pick(row, "doc_id cid cid_bucket lo scale code") for row in odd.sql(DECODED_POSTINGS)
+    ]
     assert_rows(last.postings(), expected, "doc_id")
     assert open_index(spark, first.manifest_path).postings().count() == first.ntotal < last.ntotal
     assert read_appended(spark, feed.output, "quarantine", "reason string").count() == 12
@@ -104,9 +116,12 @@ def test_each_batch_is_absorbed_by_the_centres_that_it_began_with(spark, odd, ta
     def job(stream, output):
         return vectors.update_centroids(stream, table("root_centroids"), output)
 
-    totals, absorbed = unit([root["centroid"] for root in odd.rows("root_centroids")]), np.zeros(6, int)
+    totals = unit([root["centroid"] for root in odd.rows("root_centroids")])
+    absorbed = np.zeros(len(totals), int)
     for late in (False, True):
-        feed.deliver(table("doc_vectors").where((F.col("doc_id") > 2**38) == late), job, crashing=late)
+        feed.deliver(
+            table("doc_vectors").where((F.col("doc_id") > 2**38) == late), job, crashing=late
+        )
         points = [v for key, v in odd.usable("doc_vectors").items() if (key > 2**38) == late]
         owners = distances(points, totals).argmin(axis=1)
         np.add.at(totals, owners, points)
@@ -143,7 +158,8 @@ def test_a_late_request_updates_its_utc_hour_and_a_copy_does_not(spark, encoder,
     with setting(spark, "spark.sql.session.timeZone", "Asia/Kathmandu"):
         feed.deliver(requests(1, 60_000), job)
         feed.deliver(requests(1, 59), job, crashing=True)
-    bucket = select_probes(embed_queries(requests(1), encoder, encoder.manifest), codebook, 1).first()
+    query = embed_queries(requests(1), encoder, encoder.manifest)
+    bucket = select_probes(query, codebook, 1).first()
     expected = [
         {"hour_start": START + timedelta(hours=hours), "cid_bucket": bucket.cid_bucket}
         | {"probes": count, "requests": count, "clusters": 1}
@@ -158,11 +174,14 @@ def test_a_package_is_announced_once_when_its_last_file_arrives(spark, table, fe
     manifest = F.col("file_path").endswith("index/manifest.json")
     feed.deliver(objects.where(~last & ~manifest), uploads.watch_uploads)
     feed.deliver(objects.where(manifest), uploads.watch_uploads)
-    assert uploads.readiness(spark, feed.output).select("intact_files", "ready").collect() == [(3, False)] * 2
+    waiting = uploads.readiness(spark, feed.output).select("intact_files", "ready")
+    assert waiting.collect() == [(3, False)] * 2
     assert uploads.announcements(spark, feed.output).count() == 0
 
     arrival = START + timedelta(days=900)
-    feed.deliver(objects.where(last).withColumn("modified_at", F.lit(arrival)), uploads.watch_uploads, True)
+    feed.deliver(
+        objects.where(last).withColumn("modified_at", F.lit(arrival)), uploads.watch_uploads, True
+    )
     announced = [{"manifest_path": "busy/r0/index/manifest.json", "ready_at": arrival}]
     assert_rows(uploads.announcements(spark, feed.output), announced, "manifest_path")
     progress = uploads.readiness(spark, feed.output).select("listed_files", "intact_files", "ready")
@@ -186,4 +205,6 @@ def test_an_upsert_table_folds_its_parts_and_keeps_the_newest_rows(spark, feed):
 def test_output_that_is_ahead_of_its_checkpoint_is_an_error(spark, feed):
     storage.write_json(f"{feed.output}/batches/v000001/commit.json", {"batch-id": 7, "state": {}})
     with pytest.raises(StreamingQueryException, match="has batch 7"):
-        feed.deliver(spark.range(1), lambda stream, to: commit_each_batch(stream, to, lambda *_: {}))
+        feed.deliver(
+            spark.range(1), lambda stream, to: commit_each_batch(stream, to, lambda *_: {})
+        )
