@@ -13,8 +13,9 @@ from nearlake.functions.batches import ColumnLike, column
 def evaluated_once(**columns: Column) -> Column:
     """Select costly `columns` so that later filters read their values.
 
-    Spark pushes a filter below a plain projection by repeating the expressions in it. It cannot
-    do that with the output of a generator, and this one yields exactly one row.
+    Spark pushes a filter, also one that it infers from a join, below a plain projection by
+    repeating the expressions in it. It cannot do that with the output of a generator, and this one
+    yields exactly one row.
     """
     return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
 

@@ -20,7 +20,7 @@ class JoinLimits:
     broadcast_queries: int = 16_384
     cell_queries: int = 32_768
     cell_candidates: int = 131_072
-    cell_pairs: int = 1 << 30
+    cell_pairs: int = 1 << 31
 
     def for_queries_of(self, dimension: int, clusters: int) -> "JoinLimits":
         """Lower limits for queries that are unusually wide or name unusually many clusters."""

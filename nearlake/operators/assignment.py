@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from nearlake.errors import require_positive
 from nearlake.functions.batches import ColumnLike, arrow_function, to_lists, to_matrix, to_struct
+from nearlake.functions.expressions import evaluated_once
 from nearlake.functions.geometry import rank_centres, tile_rows, unit_rows
 from nearlake.functions.lvq import CODE_SCHEMA, quantize
 from nearlake.functions.vectors import is_usable
@@ -65,7 +66,7 @@ def assign_clusters(vectors: DataFrame, codebook: Codebook, column: str = "embed
     """Replace each usable vector by its ``cid``, ``cid_bucket`` and ``distance``."""
     return (
         vectors.where(is_usable(column, codebook.dimension))
-        .withColumn("_leaf", nearest_leaf(codebook, column))
+        .select("*", evaluated_once(_leaf=nearest_leaf(codebook, column)))
         .select("*", "_leaf.*")
         .drop(column, "_leaf")
     )
@@ -79,7 +80,7 @@ def encode_postings(
     root_probes: int | None = None,
 ) -> DataFrame:
     """The posting of each of some vectors that are known to be usable."""
-    encoded = vectors.select(*key, posting(codebook, column, root_probes).alias("_posting"))
+    encoded = vectors.select(*key, evaluated_once(_posting=posting(codebook, column, root_probes)))
     return encoded.select(*key, "_posting.*")
 
 

@@ -89,7 +89,7 @@ def reconcile_stages(
 ) -> DataFrame:
     """One row for each key on which a document table and its vector table disagree.
 
-    Both tables' other columns come along, apart from the vector, which is judged before the
+    Both tables' other columns come along, apart from the vector, which is checked before the
     shuffle. With `expected_rows`, any other row count is an error.
     """
     counts = {"document_rows": documents.count(), "vector_rows": vectors.count()}
@@ -97,7 +97,7 @@ def reconcile_stages(
         require_count(counts["document_rows"], expected_rows, "the document table")
         require_count(counts["vector_rows"], expected_rows, "the vector table")
 
-    judged = vectors.withColumn("_usable", is_usable(column, dimension)).drop(column)
+    checked = vectors.withColumn("_usable", is_usable(column, dimension)).drop(column)
     problem = (
         F.when(F.col("_usable").isNull(), "no_vector")
         .when(F.col("_document").isNull(), "no_document")
@@ -105,7 +105,7 @@ def reconcile_stages(
     )
     return (
         documents.withColumn("_document", F.lit(True))
-        .join(judged, key, "full")
+        .join(checked, key, "full")
         .withColumn("problem", problem)
         .where(F.col("problem").isNotNull())
         .withColumns({name: F.lit(rows).cast("bigint") for name, rows in counts.items()})

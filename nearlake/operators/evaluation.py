@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearlake.functions.encoding import embedding
-from nearlake.functions.expressions import constant_array
+from nearlake.functions.expressions import constant_array, evaluated_once
 from nearlake.functions.lvq import CODE_COLUMNS, lvq8_error
 from nearlake.functions.text import render_input
 from nearlake.functions.vectors import DIMENSION, cosine_distance, is_usable, pack
@@ -198,12 +198,12 @@ def title_reachability(
     documents: DataFrame, encoder: Encoder, codebook: Codebook, nprobe: int
 ) -> DataFrame:
     """Whether a search for each document's own title would probe the document's cluster."""
+    vectors = evaluated_once(
+        document=embedding(encoder, render_input(), packed=True),
+        query=embedding(encoder, "title", packed=True),
+    )
     return (
-        documents.select(
-            "doc_id",
-            embedding(encoder, render_input(), packed=True).alias("document"),
-            embedding(encoder, "title", packed=True).alias("query"),
-        )
+        documents.select("doc_id", vectors)
         .select(
             "doc_id",
             "query",

@@ -58,9 +58,9 @@ def _posting_checks(index: Index, vectors: DataFrame, column: str) -> DataFrame:
         "wrong_bucket": F.col("_misfiled"),
         "stale_code": gap > allowed,
     }
-    judged = postings.join(source, index.key, "full").withColumns(verdicts)
+    by_key = postings.join(source, index.key, "full").withColumns(verdicts)
     counts = [
         F.struct(F.lit(name), F.count(name).alias("checked"), F.count_if(name).alias("faults"))
         for name in verdicts
     ]
-    return judged.agg(F.array(*counts).alias("checks")).select(F.inline("checks"))
+    return by_key.agg(F.array(*counts).alias("checks")).select(F.inline("checks"))

@@ -1,4 +1,4 @@
-"""A lookup join that reads little for few rows, and stays balanced when a few keys hold most."""
+"""Joins that move little for few keys, and stay balanced when a few keys hold most rows."""
 
 from collections.abc import Sequence
 
@@ -16,6 +16,12 @@ _BUSIEST_KEYS = 1000
 _MAX_BROADCAST_KEYS = 1_000_000
 
 
+def without_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of `table` that match none of `keys`. It is only shuffled if the keys are many."""
+    few = keys.count() <= _MAX_BROADCAST_KEYS
+    return table.join(F.broadcast(keys) if few else keys, keys.columns, "left_anti")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

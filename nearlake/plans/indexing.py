@@ -24,6 +24,7 @@ from nearlake.operators.checks import (
 )
 from nearlake.operators.clustering import require_cluster_count, take_census
 from nearlake.operators.hierarchy import STANDARD_NLIST, standard_nlist, train_codebooks
+from nearlake.operators.joins import without_keys
 from nearlake.runtime import cached
 from nearlake.sources.index import (
     MANIFEST_NAME,
@@ -53,9 +54,9 @@ def screened(
 
     The other rows are written to `quarantine` with a ``reason``; without one they are an error.
     """
-    judged = vectors.select(*key, column, evaluated_once(reason=vector_verdict(column, dimension)))
+    checked = vectors.select(*key, column, evaluated_once(reason=vector_verdict(column, dimension)))
     usable = F.col("reason") == USABLE
-    staged = judged.withColumns(
+    staged = checked.withColumns(
         {"_value": convert(F.when(usable, F.col(column))), column: F.when(~usable, F.col(column))}
     )
     with cached(staged):
@@ -188,7 +189,7 @@ def refresh_index(
     `change_set` has a row for each key that changes: its new vector, or null to remove it. All
     other postings are carried over as they are, so their vectors are not needed.
     """
-    carried = index.postings().join(change_set.select(*index.key), index.key, "left_anti")
+    carried = without_keys(index.postings(), change_set.select(*index.key))
     vectors = change_set.dropna(subset=[column])
     require_usable(vectors, column, index.codebook.dimension)
     fresh = encode_postings(vectors, index.codebook, index.key, column)

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from nearlake import storage
+from nearlake.errors import CheckFailed
 from nearlake.functions.encoding import embedding
 from nearlake.models.encoder import Encoder
 from nearlake.operators.packages import SOURCE_MANIFEST
@@ -53,6 +54,8 @@ def record_model(encoder: Encoder, folder: str, probes: DataFrame | None = None)
 def describe_table(table: DataFrame, folder: str, rows: int, key: str = "doc_id") -> dict[str, Any]:
     """The part of a source manifest that describes the ``documents.parquet`` in `folder`."""
     stored = storage.data_files(storage.join(folder, DOCUMENTS))
+    if not stored:
+        raise CheckFailed(f"found no documents in {folder}; on a cluster, paths need their scheme")
     paths = path_table(table.sparkSession, list(stored))
     hashed = paths.select("path", file_digest("path").alias("digest")).select("path", "digest.*")
     return {

@@ -70,10 +70,10 @@ def register_vectors(
     Both are partitions of one table, so the export is read once.
     """
     verdict = vector_verdict(column, dimension)
-    judged = vectors.select("*", evaluated_once(reason=verdict))
+    checked = vectors.select("*", evaluated_once(reason=verdict))
     accepted = F.col("reason").isin(USABLE, ZERO)
     valid = F.when(accepted, F.col(column))
-    table = judged.withColumns(
+    table = checked.withColumns(
         {
             "norm": l2_norm(valid),
             column: F.coalesce(l2_normalize(valid), F.col(column).cast("array<float>")),

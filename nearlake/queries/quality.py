@@ -31,7 +31,8 @@ def tune_nprobe(spark: SparkSession, data_dir: str) -> DataFrame:
     queries = read_table(spark, data_dir, "eval_queries")
     codebook = service_codebook(spark, data_dir)
     vectors = keyed_vectors(spark, data_dir, "doc_vectors")
-    true_pairs, placement = exact_search(queries, vectors), assign_clusters(vectors, codebook)
+    true_pairs = materialize(exact_search(queries, vectors))
+    placement = materialize(assign_clusters(vectors, codebook).select("doc_id", "cid"))
     return evaluation.tune_nprobe(queries, true_pairs, placement, codebook, _RECALL_TARGETS)
 
 

@@ -184,7 +184,7 @@ def assert_rows(frame, expected, key: str, tolerance: float = 1e-12) -> None:
             assert _same(got[name], wanted[name], tolerance), (name, got[name], wanted)
 
 
-def judge_hits(hits, queries: dict, vectors: dict, names: str, k=10, skip_self=False) -> list[bool]:
+def check_hits(hits, queries: dict, vectors: dict, names: str, k=10, skip_self=False) -> list[bool]:
     """Assert that every query has `k` ranked hits; say of each if it is as near as a true hit."""
     query_name, hit_name = names.split()
     by_query, places = grouped(hits, query_name), {key: n for n, key in enumerate(vectors)}

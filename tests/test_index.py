@@ -18,7 +18,7 @@ from nearlake.plans.searching import vector_search
 from nearlake.sources.editions import open_edition_indexes
 from nearlake.sources.index import open_index, write_index
 from nearlake.sources.postings import write_postings
-from tests.brute_force import assert_rows, judge_hits, rows_of
+from tests.brute_force import assert_rows, check_hits, rows_of
 from tests.helpers import planted, snapshot, vector_table
 
 MATRIX = planted(12, 50)
@@ -159,7 +159,7 @@ def test_calibration_holds_for_queries_that_it_has_not_seen(spark, trained):
     probing = calibrate(trained, queries.where("query_id % 2 = 0"), recall=0.95)
     hits = rows_of(search_index(trained, queries.where("query_id % 2 = 1"), probing))
     unseen = dict(list(enumerate(points))[1::2])
-    assert np.mean(judge_hits(hits, unseen, dict(enumerate(MATRIX)), "query_id doc_id")) >= 0.93
+    assert np.mean(check_hits(hits, unseen, dict(enumerate(MATRIX)), "query_id doc_id")) >= 0.93
     assert np.mean([hit["probes"] for hit in hits]) < trained.codebook.nlist / 4
 
 
@@ -239,7 +239,7 @@ def test_editions_resume_open_alone_and_are_searched_across_waves(spark, folder)
         "edition", F.lit(None).cast("string")
     )
     hits = rows_of(editions.search_edition_indexes(indexes, queries, wave_leaves=15))
-    good = judge_hits(
+    good = check_hits(
         hits, dict(enumerate(MATRIX[::20])), dict(enumerate(MATRIX)), "query_id doc_id"
     )
     assert np.mean(good) >= 0.9

@@ -17,7 +17,7 @@ from tests.brute_force import (
     distances,
     encode,
     grouped,
-    judge_hits,
+    check_hits,
     nearest,
     pick,
     rows_of,
@@ -191,7 +191,7 @@ def test_title_reachability(spark, tables):
 
 def test_semantic_search(spark, tables):
     hits = rows_of(searches.semantic_search(spark, tables.folder))
-    good = judge_hits(hits, tables.request_vectors, tables.document_vectors, "request_id doc_id")
+    good = check_hits(hits, tables.request_vectors, tables.document_vectors, "request_id doc_id")
     assert np.mean(good) >= 0.9
     for hit in hits:
         document = tables.documents[hit["doc_id"]]

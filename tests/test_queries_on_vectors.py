@@ -17,7 +17,7 @@ from tests.brute_force import (
     clusters_of,
     distances,
     grouped,
-    judge_hits,
+    check_hits,
     pick,
     rows_of,
     share_nearest_to_own_mean,
@@ -164,7 +164,7 @@ def test_split_hot_clusters(spark, tables):
 def test_vector_search(spark, tables):
     hits = rows_of(searches.vector_search(spark, tables.folder))
     queries, vectors = tables.usable("query_vectors"), tables.usable("doc_vectors")
-    assert np.mean(judge_hits(hits, queries, vectors, "query_id doc_id")) >= 0.9
+    assert np.mean(check_hits(hits, queries, vectors, "query_id doc_id")) >= 0.9
     for hit in hits:
         document = tables.documents.get(hit["doc_id"], {"title": None, "url": None})
         assert pick(hit, "title url") == pick(document, "title url")
@@ -173,13 +173,13 @@ def test_vector_search(spark, tables):
 def test_related_documents(spark, tables):
     hits = rows_of(searches.related_documents(spark, tables.folder))
     vectors = tables.usable("doc_vectors")
-    assert np.mean(judge_hits(hits, vectors, vectors, "doc_id neighbor_id", skip_self=True)) >= 0.9
+    assert np.mean(check_hits(hits, vectors, vectors, "doc_id neighbor_id", skip_self=True)) >= 0.9
 
 
 def test_index_any_vectors(spark, tables):
     hits = rows_of(searches.index_any_vectors(spark, tables.folder))
     vectors = tables.usable("embeddings", 64)
-    assert np.mean(judge_hits(hits, vectors, vectors, "vec_id hit_id", k=5)) >= 0.9
+    assert np.mean(check_hits(hits, vectors, vectors, "vec_id hit_id", k=5)) >= 0.9
     assert {(hit["dimension"], hit["ntotal"]) for hit in hits} == {(64, len(vectors))}
 
 
@@ -197,7 +197,7 @@ def test_search_edition_indexes(spark, tables):
             d: v for d, v in tables.usable("doc_vectors").items() if edition in (None, homes[d])
         }
         assert scope or not own
-        good[edition is None] += judge_hits(own, queries, scope, "query_id doc_id") if scope else []
+        good[edition is None] += check_hits(own, queries, scope, "query_id doc_id") if scope else []
     assert all(np.mean(verdicts) >= 0.9 for verdicts in good.values() if verdicts)
 
 
