@@ -38,6 +38,7 @@ LEARNED_DECIMALS = 9
 # With the sample rate above, a seeding task holds about 10,000 vectors at most.
 _CENTRES_PER_TASK = 256
 _SEEDING_ITERATIONS = 12
+_DIRECTION_DECIMALS = 4
 _TASKS_PER_CORE = 2
 # Up to this many partial sums go straight to the application instead of through a shuffle.
 _DIRECT_SUM_VALUES = 1 << 23
@@ -125,6 +126,15 @@ def thin(points: DataFrame, distinct: np.ndarray, centres: np.ndarray, seed: int
     return points.where(drawn).select("_group", "_vector")
 
 
+def distinct_directions(sample: DataFrame) -> DataFrame:
+    """One point for all copies of a vector, also those that differ from it only in length."""
+
+    def direction(vectors: pa.Array) -> pa.Array:
+        return to_packed(unit_rows(to_matrix(vectors)).round(_DIRECTION_DECIMALS) + 0.0)
+
+    return sample.withColumn("_vector", arrow_function(direction, "binary", "_vector")).distinct()
+
+
 def seed_centres(sample: DataFrame, counts: np.ndarray, seed: int, fallback: np.ndarray) -> Centres:
     """Starting centres from a `thin` sample. A group with many centres is seeded by many tasks.
 
@@ -253,7 +263,7 @@ def train_centroids(
         census = take_census(points)
         counts = np.minimum(census.rows, k) if allow_fewer else np.array([k])
         require_cluster_count("k", counts[0], census.rows[0])
-        sample = thin(points, census.distinct, counts, seed).distinct()
+        sample = distinct_directions(thin(points, census.distinct, counts, seed))
         seeds = seed_centres(sample, counts, seed, np.ones((1, dimension)))
         centres, counted = settle(points, seeds, tolerance, max_passes)
     learned = {

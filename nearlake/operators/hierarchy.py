@@ -24,6 +24,7 @@ from nearlake.operators.clustering import (
     SAMPLE_PER_CENTRE,
     Census,
     as_points,
+    distinct_directions,
     require_cluster_count,
     seed_centres,
     settle,
@@ -98,7 +99,8 @@ def train_codebooks(
     nlists = np.asarray(nlists)
     root_counts = np.ceil(np.sqrt(nlists)).astype(np.int64)
     cores = points.sparkSession.sparkContext.defaultParallelism
-    with cached(thin(points, census.distinct, nlists, seed).distinct().coalesce(cores)) as sample:
+    drawn = distinct_directions(thin(points, census.distinct, nlists, seed))
+    with cached(drawn.coalesce(cores)) as sample:
         sampled = np.minimum(census.distinct, SAMPLE_PER_CENTRE * nlists)
         for_roots = thin(sample, sampled, root_counts, seed + 1)
         roots = seed_centres(for_roots, root_counts, seed, np.ones((len(nlists), dimension)))

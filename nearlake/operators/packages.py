@@ -24,12 +24,9 @@ from nearlake.functions.json_values import (
     parse_json_file,
     same_json,
 )
+from nearlake.layout import FORMAT_VERSION, MANIFEST_NAME, POSTINGS_MANIFEST, SOURCE_MANIFEST
 from nearlake.operators.checks import require_none
 from nearlake.operators.joins import lookup
-from nearlake.sources.index import FORMAT_VERSION, MANIFEST_NAME
-
-SOURCE_MANIFEST = "source-manifest.json"
-POSTINGS_MANIFEST = f"ivf_postings/{MANIFEST_NAME}"
 
 
 def is_package(manifest: Column | str) -> Column:

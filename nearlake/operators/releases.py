@@ -14,19 +14,19 @@ from nearlake.functions.json_values import (
     parse_json_file,
     same_json,
 )
+from nearlake.layout import (
+    INDEX_FOLDER,
+    INDEX_MANIFEST,
+    MODEL_FOLDER,
+    MODEL_MANIFEST,
+    SOURCE_MANIFEST,
+)
 from nearlake.operators.joins import lookup
 from nearlake.operators.ordering import number_rows
-from nearlake.operators.packages import SOURCE_MANIFEST, is_package
+from nearlake.operators.packages import is_package
 
 RELEASE = ("site", "release_name")
 
-# Where the parts of a release lie.
-DOCUMENTS = "documents.parquet"
-INDEX_FOLDER = "index"
-INDEX_MANIFEST = f"{INDEX_FOLDER}/manifest.json"
-MODEL_FOLDER = "models/encoder"
-MODEL_MANIFEST = "model.json"
-
 
 def _located(files: DataFrame) -> DataFrame:
     parts = F.split("file_path", "/", 3)

@@ -21,12 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearlake import storage
 from nearlake.errors import CheckFailed, OutputExists, require_positive
+from nearlake.layout import (
+    INDEX_FOLDER,
+    INDEX_MANIFEST,
+    MANIFEST_NAME,
+    MODEL_FOLDER,
+    SOURCE_MANIFEST,
+)
 from nearlake.models.encoder import BATCH_SIZE, Encoder
 from nearlake.operators.checks import require_count
 from nearlake.operators.clustering import require_cluster_count
 from nearlake.operators.hierarchy import standard_nlist
-from nearlake.operators.packages import SOURCE_MANIFEST
-from nearlake.operators.releases import INDEX_FOLDER, INDEX_MANIFEST, MODEL_FOLDER
 from nearlake.plans.documents import build_documents
 from nearlake.plans.indexing import create_index
 from nearlake.plans.manifests import describe_table, record_model
@@ -34,7 +39,7 @@ from nearlake.plans.publishing import copy_listed_files
 from nearlake.plans.searching import semantic_search
 from nearlake.plans.vectors import write_embeddings
 from nearlake.runtime import spread
-from nearlake.sources.index import MANIFEST_NAME, Index, open_index
+from nearlake.sources.index import Index, open_index
 from nearlake.sources.model_files import load_encoder
 from nearlake.sources.tables import SCHEMAS
 from nearlake.sources.versions import Version, Versions

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from nearlake import storage
 from nearlake.errors import CheckFailed, require_positive
+from nearlake.layout import DOCUMENTS, QUARANTINE
 from nearlake.operators.changes import apply_changes, next_doc_id, surviving
 from nearlake.operators.checks import require_none
 from nearlake.operators.documents import DOCUMENT_COLUMNS, assign_doc_ids, candidate_documents
 from nearlake.operators.ordering import take_first
-from nearlake.operators.releases import DOCUMENTS
 from nearlake.runtime import cached
 from nearlake.sources.corpus import CORPUS_COLUMNS
-from nearlake.sources.tables import QUARANTINE, write_lookup_table, write_table
+from nearlake.sources.tables import write_lookup_table, write_table
 from nearlake.sources.versions import Versions
 
 # A build of the first N documents reads at most max(2 * N, N + 10,000) articles.

@@ -7,6 +7,7 @@ go through the same passes side by side, in *waves* whose codebooks fit in one b
 
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import replace
 from functools import reduce
 
@@ -16,14 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearlake import storage
+from nearlake.errors import Mismatch
 from nearlake.functions.batches import arrow_function, offsets_of, to_matrix, to_struct
 from nearlake.functions.expressions import constant_array, constant_at, position_in
 from nearlake.functions.geometry import unit_rows
 from nearlake.functions.lvq import quantize
 from nearlake.functions.vectors import DIMENSION, is_usable, pack
+from nearlake.layout import MANIFEST_NAME, POSTINGS_FOLDER
 from nearlake.models.centres import GROUPED_SLICE_ROWS, Centres
 from nearlake.models.codebook import MAX_LEAVES, Codebook
-from nearlake.models.probing import LeafMap
+from nearlake.models.probing import LeafMap, Probing
 from nearlake.operators.assignment import POSTING_SCHEMA
 from nearlake.operators.clustering import Census, distinct_vectors, require_cluster_count
 from nearlake.operators.hierarchy import standard_nlist, train_codebooks
@@ -37,13 +40,7 @@ from nearlake.operators.search import (
 )
 from nearlake.runtime import cached, collect_bounded, share
 from nearlake.sources.editions import EditionIndexes, finished_editions
-from nearlake.sources.index import (
-    MANIFEST_NAME,
-    key_fields,
-    schema_of,
-    write_codebook,
-    write_manifest,
-)
+from nearlake.sources.index import key_fields, schema_of, write_codebook, write_manifest
 from nearlake.sources.postings import (
     PostingFiles,
     describe_posting_files,
@@ -83,8 +80,13 @@ def index_per_edition(
     Editions whose index is already finished in `root` are skipped, so a failed run can be repeated.
     """
     spark, fields = vectors.sparkSession, key_fields(vectors, [by, *key])
-    finished = constant_array(list(finished_editions(spark, root)), "string")
-    pending = vectors.where(~F.array_contains(finished, F.col(by)) & is_usable(column, dimension))
+    finished = finished_editions(spark, root)
+    for index in finished.values():
+        if (index.key_schema, index.settings["dimension"]) != (schema_of(fields), dimension):
+            raise Mismatch(f"{index.manifest_path} has another key or dimension")
+
+    is_done = F.array_contains(constant_array(list(finished), "string"), F.col(by))
+    pending = vectors.where(~is_done & is_usable(column, dimension))
     with cached(pending.select(by, *key, pack(column).alias("_vector"))) as packed:
         sizes = packed.groupBy(by).agg(F.count("*").alias("rows"), distinct_vectors())
         sizes = collect_bounded(sizes, MAX_EDITIONS, "the list of editions")
@@ -94,13 +96,15 @@ def index_per_edition(
         for leaves, count in zip(nlists, rows):
             require_cluster_count("nlist", leaves, count)
 
-        for wave in _waves(nlists, wave_leaves):
+        waves = list(_waves(nlists, wave_leaves))
+        for wave in waves:
             points = packed.withColumn("_group", position_in(editions[wave], by))
             points = points.where(F.col("_group").isNotNull())
             census = Census(rows[wave], np.minimum(rows[wave], distinct[wave]))
-            trained = train_codebooks(points, census, nlists[wave], dimension, seed)
-            codebooks = {name: book.as_stored() for name, book in zip(editions[wave], trained)}
-            _write_wave(points, codebooks, root, [by, *key])
+            with cached(points) if len(waves) > 1 else nullcontext():
+                trained = train_codebooks(points, census, nlists[wave], dimension, seed)
+                codebooks = {name: book.as_stored() for name, book in zip(editions[wave], trained)}
+                _write_wave(points, codebooks, root, [by, *key])
     return EditionIndexes(spark, fields, finished_editions(spark, root))
 
 
@@ -129,7 +133,7 @@ def _write_wave(
     bounds, dimension = offsets_of([book.nlist for book in books]), books[0].dimension
     # A folder of this attempt's own keeps it apart from what a failed one may have left.
     attempt = uuid.uuid4().hex[:12]
-    folders = {"index": constant_at(slugs, "string", "_group"), "ivf_postings": F.lit(attempt)}
+    folders = {"index": constant_at(slugs, "string", "_group"), POSTINGS_FOLDER: F.lit(attempt)}
     with cached(_encode_wave(points, books, key)) as postings:
         counts = postings.groupBy("_slot").count().toArrow()
         cluster_rows = np.zeros(bounds[-1], np.int64)
@@ -138,7 +142,7 @@ def _write_wave(
         write_sorted(placed, root, key, cluster_rows, dimension, folders=list(folders))
 
     homes = [storage.join(root, f"index={slug}") for slug in slugs]
-    paths = [list(storage.data_files(f"{home}/ivf_postings={attempt}")) for home in homes]
+    paths = [list(storage.data_files(f"{home}/{POSTINGS_FOLDER}={attempt}")) for home in homes]
     described = describe_posting_files(points.sparkSession, [p for own in paths for p in own])
     entries = {entry["path"]: entry for entry in described}
     for group, (edition, home) in enumerate(zip(codebooks, homes)):
@@ -152,6 +156,7 @@ def _write_wave(
 def search_edition_indexes(
     indexes: EditionIndexes,
     queries: DataFrame,
+    probing: Probing | int | None = None,
     k: int = DEFAULT_K,
     *,
     query_key: Sequence[str] = ("query_id",),
@@ -162,21 +167,25 @@ def search_edition_indexes(
     """Search the index of each query's edition, or all of them where its edition is null.
 
     Hits have the `query_key`, the indexes' key with the hit's edition, ``distance`` and ``rank``.
+    Without `probing`, each wave is first calibrated to `recall` on a sample of the queries.
     """
     if not indexes.members:
         schema = f"{queries.select(*query_key).schema.toDDL()}, {schema_of(indexes.key_fields)}"
         return empty_table(indexes.spark, f"{schema}, distance double, rank int")
     members, answers = list(indexes.members.items()), []
-    everywhere = F.col("_scope") == LeafMap.EVERYWHERE
     for part in _waves([index.settings["nlist"] for _, index in members], wave_leaves):
         wave = replace(indexes, members=dict(members[part]))
         scope = F.when(F.isnull(wave.by), LeafMap.EVERYWHERE).otherwise(wave.scope())
         asking = queries.select(*query_key, column, scope.alias("_scope")).dropna(subset=["_scope"])
-        sample = sample_queries(asking.where(everywhere), query_key).union(
-            sample_queries(asking.where(~everywhere), query_key)
-        )
-        probing = calibrate(wave, sample, k, recall, column=column)
-        answers.append(search_index(wave, asking, probing, k, column=column).drop("probes"))
+        own = probing or calibrate(wave, _both_kinds(asking, query_key), k, recall, column=column)
+        answers.append(search_index(wave, asking, own, k, column=column).drop("probes"))
     if len(answers) == 1:
         return answers[0]
     return top_k(reduce(DataFrame.unionByName, answers), k, query_key, ["distance", *indexes.key])
+
+
+def _both_kinds(queries: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A sample of the queries with an edition and one of those without, however rare they are."""
+    everywhere = F.col("_scope") == LeafMap.EVERYWHERE
+    samples = (sample_queries(queries.where(kind), key) for kind in (everywhere, ~everywhere))
+    return reduce(DataFrame.union, samples)

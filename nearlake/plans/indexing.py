@@ -13,6 +13,7 @@ from nearlake.errors import BadOptions, Mismatch, require_positive
 from nearlake.functions.expressions import evaluated_once
 from nearlake.functions.lvq import CODE_COLUMNS, lvq8_decode
 from nearlake.functions.vectors import DIMENSION, USABLE, pack, vector_verdict
+from nearlake.layout import MANIFEST_NAME, QUARANTINE
 from nearlake.models.codebook import Codebook
 from nearlake.operators.assignment import encode_postings, posting
 from nearlake.operators.checks import (
@@ -27,7 +28,6 @@ from nearlake.operators.hierarchy import STANDARD_NLIST, standard_nlist, train_c
 from nearlake.operators.joins import without_keys
 from nearlake.runtime import cached
 from nearlake.sources.index import (
-    MANIFEST_NAME,
     Index,
     index_settings,
     key_fields,
@@ -35,7 +35,7 @@ from nearlake.sources.index import (
     require_no_index,
     write_index,
 )
-from nearlake.sources.tables import QUARANTINE, write_table
+from nearlake.sources.tables import write_table
 
 # Beyond the standard size, a new vector is only compared with the leaves of this many roots.
 _ROOT_PROBES = 8

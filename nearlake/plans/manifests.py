@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame
 from nearlake import storage
 from nearlake.errors import CheckFailed
 from nearlake.functions.encoding import embedding
+from nearlake.layout import DOCUMENTS, FORMAT_VERSION, MODEL_FOLDER, MODEL_MANIFEST, SOURCE_MANIFEST
 from nearlake.models.encoder import Encoder
-from nearlake.operators.packages import SOURCE_MANIFEST
-from nearlake.operators.releases import DOCUMENTS, MODEL_FOLDER, MODEL_MANIFEST
 from nearlake.runtime import collect_bounded
 from nearlake.sources.files import file_digest, path_table
-from nearlake.sources.index import FORMAT_VERSION, key_fields
+from nearlake.sources.index import key_fields
 from nearlake.sources.model_files import save_encoder
 from nearlake.sources.postings import relative_entries
 from nearlake.sources.tables import ROW_GROUP_ROWS, write_lookup_table

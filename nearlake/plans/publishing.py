@@ -12,11 +12,11 @@ from nearlake import storage
 from nearlake.errors import OutputExists
 from nearlake.functions.expressions import evaluated_once
 from nearlake.functions.json_values import json_list
+from nearlake.layout import MANIFEST_NAME, POSTINGS_MANIFEST
 from nearlake.operators.checks import require_none
-from nearlake.operators.packages import POSTINGS_MANIFEST, in_package, manifest_entries, packages
+from nearlake.operators.packages import in_package, manifest_entries, packages
 from nearlake.runtime import materialize
-from nearlake.sources.files import below, file_digest, inventory, write_files
-from nearlake.sources.index import MANIFEST_NAME
+from nearlake.sources.files import below, file_digest, folder_inventory, inventory, write_files
 
 # An empty, "." or ".." segment could lead a copy out of its package's folder.
 _UNSAFE_PATH = r"(\A|/)\.{0,2}(/|\z)"
@@ -45,9 +45,21 @@ def publish_packages(objects: DataFrame, destination: str) -> PublishedPackages:
     What to copy is decided on paths alone. Manifests are copied last, so a reader of the
     destination never sees a package before its files.
     """
+    files = materialize(inventory(objects).drop("sha256"))
+    return _publish(files, objects.select("file_path", "payload"), destination)
+
+
+def publish_folder(spark: SparkSession, folder: str, destination: str) -> PublishedPackages:
+    """`publish_packages` for the packages below a real folder, whose files are streamed."""
+    files = materialize(folder_inventory(spark, folder).drop("sha256"))
+    sources = files.select("file_path", below(folder, "file_path").alias("source"))
+    return _publish(files, sources, destination)
+
+
+def _publish(files: DataFrame, contents: DataFrame, destination: str) -> PublishedPackages:
+    """`contents` gives the ``payload`` or the ``source`` of each file in the inventory `files`."""
     if storage.entries(destination):
         raise OutputExists(f"{destination} is not empty")
-    files = materialize(inventory(objects).select("file_path", "modified_at", "content"))
     needs = materialize(_needed_files(files))
     failures = needs.where(~F.col("stored") & F.col("required")).select(
         "manifest_path", F.col("relative_path").alias("absent_path")
@@ -57,7 +69,8 @@ def publish_packages(objects: DataFrame, destination: str) -> PublishedPackages:
     copies = copies.withColumn("target", target)
 
     is_manifest = F.col("relative_path") == MANIFEST_NAME
-    write_files(copies.where(~is_manifest).join(objects, "file_path").select("target", "payload"))
+    data = copies.where(~is_manifest).select("file_path", "target")
+    write_files(data.join(contents, "file_path").drop("file_path"))
     manifests = copies.where(is_manifest)
     write_files(manifests.join(files, "file_path").select("target", F.expr("content AS payload")))
     return PublishedPackages(copies.select("manifest_path", "relative_path", "target"), failures)

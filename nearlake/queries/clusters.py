@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nearlake.operators import assignment, clustering, health, hierarchy, splitting
 from nearlake.operators.joins import lookup
-from nearlake.queries.inputs import keyed_vectors, service_codebook
+from nearlake.queries.inputs import keyed_vectors, service_codebook, vectors_to_index
 from nearlake.runtime import scratch_path
 from nearlake.sources import codebook_tables
 from nearlake.sources.tables import read_table
@@ -15,13 +15,13 @@ _ROOT_COUNT = 32
 
 def train_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirty-two cluster centres learned from the vectors, with their size and tightness."""
-    vectors = keyed_vectors(spark, data_dir, "doc_vectors")
+    vectors = vectors_to_index(spark, data_dir)
     return clustering.train_centroids(vectors, _ROOT_COUNT, allow_fewer=True)
 
 
 def refine_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored roots after ten k-means steps on the current vectors, and how far they moved."""
-    vectors = keyed_vectors(spark, data_dir, "doc_vectors")
+    vectors = vectors_to_index(spark, data_dir)
     return clustering.refine_centroids(vectors, read_table(spark, data_dir, "root_centroids"))
 
 
@@ -33,7 +33,7 @@ def allocate_leaf_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """A newly learned codebook of the standard size: its leaves under their roots."""
-    return hierarchy.build_hierarchy(keyed_vectors(spark, data_dir, "doc_vectors"))
+    return hierarchy.build_hierarchy(vectors_to_index(spark, data_dir))
 
 
 def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_hot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's piece after overfull leaves are split; the enlarged codebook is stored."""
-    vectors = keyed_vectors(spark, data_dir, "doc_vectors")
+    vectors = vectors_to_index(spark, data_dir)
     split = splitting.split_hot_clusters(vectors, service_codebook(spark, data_dir))
     leaves, roots = split.codebook.to_tables(spark)
     codebook_tables.write_centroids(roots, leaves, scratch_path(spark, "codebook"))

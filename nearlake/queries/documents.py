@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from nearlake.operators import checks, search
 from nearlake.operators import documents as cleaning
-from nearlake.plans import documents as building
 from nearlake.plans import manifests
+from nearlake.plans import documents as building
 from nearlake.queries.inputs import service_encoder
-from nearlake.runtime import scratch_path
+from nearlake.runtime import scratch_path, spread
 from nearlake.sources.corpus import describe_dump
 from nearlake.sources.tables import read_table, table_path
 
@@ -34,7 +34,7 @@ def audit_article_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole dump as a written document table, densely numbered in source order."""
-    articles = read_table(spark, data_dir, "articles")
+    articles = spread(read_table(spark, data_dir, "articles"))
     return building.build_documents(articles, scratch_path(spark, "documents")).documents
 
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from nearlake import storage
 from nearlake.functions.text import render_input
+from nearlake.layout import MODEL_MANIFEST
 from nearlake.operators import embedding
 from nearlake.operators.changes import apply_changes
 from nearlake.operators.documents import candidate_documents
-from nearlake.operators.releases import MODEL_MANIFEST
 from nearlake.operators.requests import typed_requests
 from nearlake.plans.manifests import record_model
 from nearlake.plans.vectors import write_change_set, write_embeddings

@@ -8,8 +8,14 @@ from nearlake.operators.changes import DELETE, INSERT, apply_changes
 from nearlake.operators.embedding import embed_documents
 from nearlake.plans import dataset, editions, indexing
 from nearlake.plans.vectors import write_change_set
-from nearlake.queries.inputs import keyed_vectors, service_codebook, service_encoder, service_index
-from nearlake.runtime import scratch_path
+from nearlake.queries.inputs import (
+    keyed_vectors,
+    service_codebook,
+    service_encoder,
+    service_index,
+    vectors_to_index,
+)
+from nearlake.runtime import scratch_path, spread
 from nearlake.sources.corpus import describe_dump
 from nearlake.sources.index import open_index
 from nearlake.sources.postings import folder_of
@@ -44,7 +50,7 @@ def postings_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def create_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings of an index of the standard size that is trained on the vectors themselves."""
-    keyed_vectors(spark, data_dir, "doc_vectors").createOrReplaceTempView("exported_vectors")
+    vectors_to_index(spark, data_dir).createOrReplaceTempView("exported_vectors")
     folder = scratch_path(spark, "index")
     index = indexing.create_index("exported_vectors", folder, column="embedding", key=["doc_id"])
     return index.postings()
@@ -64,7 +70,7 @@ def audit_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_per_edition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings of a separately trained index for every edition, with that index's size."""
-    vectors = read_table(spark, data_dir, "doc_vectors")
+    vectors = spread(read_table(spark, data_dir, "doc_vectors"))
     indexes = editions.index_per_edition(vectors, scratch_path(spark, "editions"))
     postings = indexes.stored_postings().join(F.broadcast(indexes.catalog()), "edition")
     return postings.select("edition", "doc_id", "nlist", "cid", "lo", "scale", "code")
@@ -103,7 +109,7 @@ def refresh_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the whole dump as a searchable dataset, and list each document with its posting."""
     published = dataset.build_dataset(
-        read_table(spark, data_dir, "articles"),
+        spread(read_table(spark, data_dir, "articles")),
         service_encoder(spark, data_dir),
         work=scratch_path(spark, "work"),
         output=scratch_path(spark, "dataset"),

@@ -1,11 +1,11 @@
-"""The model, codebook and stored index that several of the ready-made jobs start from."""
+"""The model, codebook, vectors and index that several of the ready-made jobs start from."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nearlake.models.codebook import Codebook
 from nearlake.models.encoder import Encoder
 from nearlake.plans.indexing import index_with_codebook
-from nearlake.runtime import scratch_path
+from nearlake.runtime import scratch_path, spread
 from nearlake.sources.index import Index
 from nearlake.sources.model_files import encoder_from_table
 from nearlake.sources.tables import read_table
@@ -28,8 +28,12 @@ def keyed_vectors(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name).drop("edition")
 
 
+def vectors_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``doc_vectors``, prepared for a job that goes over them several times."""
+    return spread(keyed_vectors(spark, data_dir, "doc_vectors"))
+
+
 def service_index(spark: SparkSession, data_dir: str) -> Index:
     """A new index of ``doc_vectors`` under the stored codebook."""
-    vectors = keyed_vectors(spark, data_dir, "doc_vectors")
-    codebook = service_codebook(spark, data_dir)
+    vectors, codebook = vectors_to_index(spark, data_dir), service_codebook(spark, data_dir)
     return index_with_codebook(vectors, codebook, scratch_path(spark, "index"))

@@ -7,7 +7,13 @@ from nearlake.operators import evaluation
 from nearlake.operators.assignment import assign_clusters, encode_postings, select_probes
 from nearlake.operators.search import exact_search
 from nearlake.plans import tuning
-from nearlake.queries.inputs import SERVICE_NPROBE, keyed_vectors, service_codebook, service_encoder
+from nearlake.queries.inputs import (
+    SERVICE_NPROBE,
+    keyed_vectors,
+    service_codebook,
+    service_encoder,
+    vectors_to_index,
+)
 from nearlake.queries.searches import semantic_search
 from nearlake.runtime import materialize, scratch_path, spread
 from nearlake.sources.tables import read_table
@@ -38,7 +44,7 @@ def tune_nprobe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sweep_nlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indexes with several numbers of leaves, compared by cost and size at equal recall."""
-    vectors = keyed_vectors(spark, data_dir, "doc_vectors")
+    vectors = vectors_to_index(spark, data_dir)
     queries = read_table(spark, data_dir, "eval_queries")
     return tuning.sweep_nlist(vectors, queries, scratch_path(spark, "sweep"))
 

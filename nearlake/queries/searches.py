@@ -20,6 +20,7 @@ from nearlake.queries.inputs import (
     service_codebook,
     service_encoder,
     service_index,
+    vectors_to_index,
 )
 from nearlake.queries.vectors import lvq8_encode
 from nearlake.runtime import materialize, scratch_path, spread
@@ -104,7 +105,7 @@ def widening_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train an index, answer every query vector through it, and store the hits with their links."""
-    index = _trained_index(keyed_vectors(spark, data_dir, "doc_vectors"))
+    index = _trained_index(vectors_to_index(spark, data_dir))
     links = read_table(spark, data_dir, "live_documents").select("doc_id", "title", "url")
     queries = keyed_vectors(spark, data_dir, "query_vectors")
     probing = searching.tune_for_vectors(index, queries)
@@ -129,7 +130,7 @@ def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest other documents of every document, stored for lookup by its id."""
     vectors = keyed_vectors(spark, data_dir, "doc_vectors")
-    related = searching.related_documents(_trained_index(vectors), vectors)
+    related = searching.related_documents(_trained_index(spread(vectors)), vectors)
     lists = related.select("doc_id", "rank", "neighbor_id", "distance")
     path, rows = scratch_path(spark, "related"), ROW_GROUP_ROWS * search.DEFAULT_K
     return write_lookup_table(lists, path, ["doc_id", "rank"], row_group_rows=rows)
@@ -137,7 +138,7 @@ def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_edition_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index each edition apart, and search a query's own edition, or all if it names none."""
-    vectors = read_table(spark, data_dir, "doc_vectors")
+    vectors = spread(read_table(spark, data_dir, "doc_vectors"))
     indexes = editions.index_per_edition(vectors, scratch_path(spark, "editions"))
     hits = editions.search_edition_indexes(indexes, read_table(spark, data_dir, "query_vectors"))
     return hits.select(*_HIT_COLUMNS, "edition")

@@ -6,7 +6,7 @@ from nearlake.functions import lvq
 from nearlake.functions.vectors import is_usable
 from nearlake.operators import checks, evaluation
 from nearlake.plans import vectors as storing
-from nearlake.queries.inputs import keyed_vectors
+from nearlake.queries.inputs import vectors_to_index
 from nearlake.runtime import scratch_path
 from nearlake.sources.tables import read_table
 
@@ -18,7 +18,7 @@ def check_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def register_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed vectors at unit length, stored and registered as ``unit_vectors``."""
-    vectors = keyed_vectors(spark, data_dir, "doc_vectors")
+    vectors = vectors_to_index(spark, data_dir)
     stored = storing.register_vectors(vectors, "unit_vectors", scratch_path(spark, "vectors"))
     return stored.select("doc_id", "norm", "embedding")
 

@@ -12,8 +12,9 @@ from nearlake import storage
 from nearlake.errors import CheckFailed
 from nearlake.functions.batches import offsets_of
 from nearlake.functions.expressions import constant_at, position_in
+from nearlake.layout import MANIFEST_NAME
 from nearlake.models.probing import LeafMap
-from nearlake.sources.index import MANIFEST_NAME, Index, open_index, schema_of
+from nearlake.sources.index import Index, open_index, schema_of
 from nearlake.sources.postings import files_holding, in_clusters, read_posting_files
 
 

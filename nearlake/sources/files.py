@@ -147,4 +147,7 @@ def write_files(files: DataFrame) -> None:
             storage.write_blocks(row["target"], blocks)
         return iter(())
 
+    if "source" in files.columns:
+        # Spark would size these tasks by the paths, not by the files that they stand for.
+        files = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "target")
     map_batches(files, write, "target string").write.format("noop").mode("append").save()

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from nearlake import storage
 from nearlake.errors import BadOptions, CheckFailed, Mismatch, OutputExists, TooLarge
 from nearlake.functions.lvq import CODE_COLUMNS, CODE_SCHEMA
+from nearlake.layout import FORMAT_VERSION, MANIFEST_NAME
 from nearlake.models.codebook import MAX_LEAVES, Codebook
 from nearlake.models.probing import LeafMap
 from nearlake.sources.postings import (
@@ -32,9 +33,6 @@ from nearlake.sources.postings import (
     write_postings,
 )
 
-FORMAT_VERSION = 1
-MANIFEST_NAME = "manifest.json"
-
 ROOTS_SCHEMA = "root_id bigint, cid_begin bigint, cid_end bigint, centroid array<float>"
 LEAVES_SCHEMA = f"cid bigint, cid_bucket bigint, {CODE_SCHEMA}"
 

@@ -14,6 +14,7 @@ from nearlake import storage
 from nearlake.functions.batches import ColumnLike
 from nearlake.functions.expressions import is_among
 from nearlake.functions.lvq import CODE_COLUMNS, CODE_SCHEMA
+from nearlake.layout import POSTINGS_FOLDER
 from nearlake.models.codebook import Codebook
 from nearlake.operators.checks import require_count
 from nearlake.sources.files import file_digest, parquet_footer, path_table
@@ -54,7 +55,7 @@ def write_postings(
     codebook: Codebook,
     key: Sequence[str],
     *,
-    name: str = "ivf_postings",
+    name: str = POSTINGS_FOLDER,
     target_file_bytes: int = TARGET_FILE_BYTES,
 ) -> PostingFiles:
     """Write `postings` to a new folder `name` of an index, one subfolder per bucket.

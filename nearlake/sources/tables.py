@@ -29,7 +29,6 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
 }
 
-QUARANTINE = "quarantine"
 ROW_GROUP_ROWS = 128
 
 _LOOKUP_PAGE_BYTES = 16 << 10

@@ -7,11 +7,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from nearlake import storage
 from nearlake.functions.encoding import embedding
 from nearlake.functions.text import render_input
+from nearlake.layout import QUARANTINE
 from nearlake.models.encoder import Encoder
 from nearlake.operators.changes import LIVE, latest_changes, page_states
 from nearlake.operators.documents import assign_doc_ids, candidate_documents
 from nearlake.operators.embedding import embed_documents
-from nearlake.sources.tables import QUARANTINE, SCHEMAS, write_lookup_table, write_table
+from nearlake.sources.tables import SCHEMAS, write_lookup_table, write_table
 from nearlake.streaming.commits import State, UpsertTable, commit_each_batch, read_appended
 
 PAGES = UpsertTable(

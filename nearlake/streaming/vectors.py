@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from nearlake import storage
 from nearlake.functions.batches import to_lists, to_matrix
 from nearlake.functions.geometry import unit_rows
+from nearlake.layout import POSTINGS_FOLDER, QUARANTINE
 from nearlake.models.centres import Centres
 from nearlake.models.codebook import Codebook, collect_roots
 from nearlake.operators.assignment import posting
@@ -17,7 +18,6 @@ from nearlake.operators.clustering import as_points, tally
 from nearlake.plans.indexing import screened
 from nearlake.sources.index import Index, key_fields, open_index, write_codebook, write_manifest
 from nearlake.sources.postings import PostingFiles, write_postings
-from nearlake.sources.tables import QUARANTINE
 from nearlake.streaming.commits import State, commit_each_batch, committed_state
 
 _EMPTY_MANIFEST = "manifest-v000000.json"
@@ -51,7 +51,7 @@ def index_vectors(
     def write(batch: DataFrame, folder: str, state: State) -> State:
         path = storage.join(output, state.get("manifest", _EMPTY_MANIFEST))
         previous = Index(spark, path, storage.read_json(path))
-        name = storage.join(storage.relative(folder, output), "ivf_postings")
+        name = storage.join(storage.relative(folder, output), POSTINGS_FOLDER)
         quarantine = storage.join(folder, QUARANTINE)
         with screened(batch, key, column, dimension, encode, quarantine) as encoded:
             postings = encoded.select(*key, "_value.*")

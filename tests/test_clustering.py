@@ -75,8 +75,9 @@ def test_many_centres_are_seeded_by_several_tasks(spark):
         (planted(4, 5), 20, 20),
         (np.vstack([planted(1, 1), -planted(1, 1)]), 1, 1),
         (np.vstack([planted(1, 2000, noise=0), planted(20, 10, seed=1)]), 20, 20),
+        (np.vstack([np.outer(range(1, 2001), planted(1, 1)), planted(20, 10, seed=1)]), 20, 20),
     ],
-    ids=["all copies", "one leaf", "a leaf each", "opposites", "mostly copies"],
+    ids=["all copies", "one leaf", "a leaf each", "opposites", "mostly copies", "rescaled copies"],
 )
 def test_degenerate_tables_still_give_a_whole_codebook(spark, matrix, nlist, occupied):
     leaves = rows_of(build_hierarchy(vector_table(spark, matrix), nlist, dimension=16))

@@ -227,6 +227,9 @@ def test_editions_resume_open_alone_and_are_searched_across_waves(spark, folder)
     editions.index_per_edition(vectors, folder, dimension=16, wave_leaves=10)
     assert before.items() <= snapshot(folder).items()
 
+    with pytest.raises(Mismatch, match="dimension"):
+        editions.index_per_edition(vectors, folder, dimension=8)
+
     indexes = open_edition_indexes(spark, folder)
     nlists = {row.edition: row.nlist for row in indexes.catalog().collect()}
     assert nlists == {"big": 13, "a/b": 5, "A/b": 5, "": 5}

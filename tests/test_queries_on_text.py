@@ -14,10 +14,10 @@ from nearlake.queries.documents_sql import (
 from tests.brute_force import (
     assert_rows,
     assert_sound_clustering,
+    check_hits,
     distances,
     encode,
     grouped,
-    check_hits,
     nearest,
     pick,
     rows_of,

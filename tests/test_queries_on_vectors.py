@@ -14,10 +14,10 @@ from tests.brute_force import (
     assert_rows,
     assert_sound_clustering,
     assert_sound_split,
+    check_hits,
     clusters_of,
     distances,
     grouped,
-    check_hits,
     pick,
     rows_of,
     share_nearest_to_own_mean,

@@ -8,9 +8,9 @@ import pytest
 from nearlake import storage
 from nearlake.errors import CheckFailed, OutputExists
 from nearlake.operators import packages, releases
-from nearlake.plans.publishing import copy_listed_files, publish_packages
+from nearlake.plans.publishing import copy_listed_files, publish_folder, publish_packages
 from nearlake.queries.store import STANDARD_SETTINGS
-from nearlake.queries.store_sql import FILE_DIGESTS, PACKAGE_CATALOG
+from nearlake.queries.store_sql import FILE_DIGESTS, PACKAGE_CATALOG, PUBLISHED_FILES
 from nearlake.sources.files import folder_inventory, inventory
 from nearlake.sources.tables import SCHEMAS
 from tests.brute_force import assert_rows
@@ -38,6 +38,8 @@ def test_a_real_folder_gives_the_same_answers_as_the_table(spark, odd, folder):
     key = "site release_name relative_path"
     assert_rows(releases.describe_files(files), odd.sql(FILE_DIGESTS), key)
     assert_rows(packages.find_indexes(files), odd.sql(PACKAGE_CATALOG), "manifest_path")
+    copies = publish_folder(spark, folder, f"{folder}-copies").read_back()
+    assert_rows(copies, odd.sql(PUBLISHED_FILES), "manifest_path relative_path")
 
 
 def test_missing_changed_and_unlisted_files_are_told_apart(spark):
