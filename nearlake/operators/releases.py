@@ -145,8 +145,9 @@ def _file_claims() -> Column:
         values = {"is_weights": F.lit(is_weights), "path": path, "size": size, "sha256": sha256}
         return F.struct(*(value.alias(name) for name, value in values.items()))
 
+    single = json_member("source", "object")
     documents = F.transform(
-        F.coalesce(json_list("source", "objects"), F.array(json_member("source", "object"))),
+        F.coalesce(F.when(single.isNull(), json_list("source", "objects")), F.array(single)),
         lambda entry: claim(
             False,
             json_string(entry, "path"),

@@ -26,6 +26,7 @@ from nearlake.runtime import collect_bounded, materialize, share
 DEFAULT_K = 10
 DEFAULT_RECALL = 0.97
 CALIBRATION_QUERIES = 512
+NEAR_COPY_DISTANCE = 0.001
 
 
 class Searchable(Protocol):
@@ -164,6 +165,8 @@ def calibrate(
 
     How many clusters are enough depends on the data and ranges from a handful to most of them, so
     it is measured: one scan of the codes finds the true hits, and their leaves' depth decides.
+    Where all hits of a query are near copies of it, any other near copies will do as well, so such
+    a query does not have to read through the whole crowd.
     """
     if not 0 < recall <= 1:
         raise BadOptions(f"recall must lie in (0, 1], got {recall}")
@@ -186,7 +189,10 @@ def calibrate(
         return Probing(len(leaf_map.cids), min_postings=k)
 
     points, scopes = unit_rows(to_matrix(queries["_vector"])), queries["scope"].to_numpy()
-    depths, gaps = leaf_map.depths(points, scopes, hits["row"].to_numpy(), hits["cid"].to_numpy())
+    owners = hits["row"].to_numpy()
+    depths, gaps = leaf_map.depths(points, scopes, owners, hits["cid"].to_numpy())
+    in_a_crowd = ~np.isin(owners, owners[hits["distance"].to_numpy() > NEAR_COPY_DISTANCE])
+    depths[in_a_crowd] = depths[in_a_crowd].clip(max=k)
     # Queries with and without a scope have to reach the target each on their own.
     kinds = positions_by_value(hits["scope"].to_numpy() == LeafMap.EVERYWHERE)
     fits = [Probing.reaching(recall, depths[kind], gaps[kind]) for _, kind in kinds]
@@ -202,13 +208,15 @@ def rerank(
     query_key: Sequence[str] = ("query_id",),
     key: Sequence[str] = ("doc_id",),
     column: str = "embedding",
+    dimension: int = DIMENSION,
 ) -> DataFrame:
     """The best `k` of each query's shortlist by true distance; its old rank is ``coded_rank``."""
     pairs = materialize(shortlist.select(*query_key, *key, F.col("rank").alias("coded_rank")))
+    asked = _as_queries(queries, column, dimension).select(*query_key, "_vector")
     scored = (
         lookup(pairs, vectors.select(*key, F.col(column).alias("_stored")), key)
-        .join(queries.select(*query_key, F.col(column).alias("_asked")), list(query_key))
-        .select(*pairs.columns, cosine_distance("_asked", "_stored").alias("distance"))
+        .join(asked, list(query_key))
+        .select(*pairs.columns, cosine_distance("_vector", "_stored").alias("distance"))
     )
     return top_k(scored, k, query_key, ["distance", *key])
 

@@ -167,12 +167,3 @@ def write_parquet(path: str, table: pa.Table) -> dict[str, Any]:
     buffer = pa.BufferOutputStream()
     pq.write_table(table, buffer, compression="zstd", use_dictionary=False)
     return write_bytes(path, buffer.getvalue().to_pybytes())
-
-
-def move(source: str, target: str) -> None:
-    """Rename a file or folder to a path that is still free."""
-    if exists(target):
-        raise OutputExists(f"{target} already exists")
-    system, location = locate(target)
-    system.create_dir(parent(location))
-    system.move(locate(source)[1], location)

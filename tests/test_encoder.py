@@ -19,7 +19,7 @@ from nearlake.models.onnx_file import Node, token_model_file
 from nearlake.models.tokenizer import TextTokenizer, word_piece_definition
 from nearlake.operators import embedding
 from nearlake.plans.manifests import record_model
-from nearlake.plans.vectors import write_embeddings
+from nearlake.plans.vectors import embed_with_transformer
 from nearlake.sources.model_files import load_encoder
 from tests.brute_force import assert_rows, rows_of, unit
 
@@ -74,9 +74,9 @@ def test_a_saved_model_runs_on_onnx_runtime_with_the_same_results(table, encoder
     assert storage.digest([weights])["sha256"] == manifest["onnx-sha256"]
 
     expected = rows_of(embedding.embed_documents(table("live_documents"), encoder))
-    assert_rows(
-        write_embeddings(table("live_documents"), loaded, f"{folder}/v"), expected, "doc_id"
-    )
+    model, path = f"{folder}/models/encoder", f"{folder}/vectors"
+    written = embed_with_transformer(table("live_documents"), model, path, pinned=manifest)
+    assert_rows(written, expected, "doc_id")
 
 
 def test_a_folder_with_a_plain_vocabulary_and_a_model_of_three_inputs(folder):

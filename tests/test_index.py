@@ -246,3 +246,30 @@ def test_editions_resume_open_alone_and_are_searched_across_waves(spark, folder)
         hits, dict(enumerate(MATRIX[::20])), dict(enumerate(MATRIX)), "query_id doc_id"
     )
     assert np.mean(good) >= 0.9
+
+
+def test_a_crowd_of_near_copies_does_not_make_its_queries_read_all_of_it(spark, folder):
+    matrix = np.vstack([planted(1, 2400, 64, noise=0.01, seed=9), planted(100, 24, 64)])
+    index = indexing.create_index(vector_table(spark, matrix), folder, dimension=64)
+    queries = vector_table(spark, matrix[::12], "query_id")
+    hits = rows_of(search_index(index, queries, calibrate(index, queries)))
+    good = check_hits(
+        hits, dict(enumerate(matrix[::12])), dict(enumerate(matrix)), "query_id doc_id"
+    )
+    assert np.mean(good) >= 0.97 and max(hit["probes"] for hit in hits) <= 10
+
+
+def test_every_leaf_is_described_even_if_it_is_empty(stored):
+    leaves = stored.describe_leaves().orderBy("cid").collect()
+    assert [leaf.postings for leaf in leaves] == stored.posting_files.cluster_rows.tolist()
+    assert {leaf.min_doc_id for leaf in leaves if leaf.postings == 0} == {None}
+
+
+def test_a_corpus_without_usable_vectors_gives_no_hits(table, folder):
+    nothing, queries = table("doc_vectors").where("embedding IS NULL"), table("query_vectors")
+    with pytest.raises(BadOptions):
+        indexing.create_index(nothing, f"{folder}/refused")
+    index = indexing.create_index(nothing, f"{folder}/empty", allow_empty=True)
+    assert vector_search(index, queries, calibrate(index, queries)).count() == 0
+    indexes = editions.index_per_edition(nothing, f"{folder}/editions")
+    assert editions.search_edition_indexes(indexes, queries).count() == 0
