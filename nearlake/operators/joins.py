@@ -14,6 +14,7 @@ ROWS_PER_SLICE = 200_000
 # A key outside the busiest 1,000 holds about a thousandth of the rows at most, and needs no help.
 _BUSIEST_KEYS = 1000
 _MAX_BROADCAST_KEYS = 1_000_000
+_MAX_SMALL_LOOKING_ROWS = 10_000_000
 
 
 def without_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
@@ -48,6 +49,12 @@ def lookup(
         elif total <= _MAX_BROADCAST_KEYS:
             table = table.join(F.broadcast(keys), key, "left_semi")
 
+    crowded = sum(busiest["_rows"].to_pylist()) > rows_per_slice
+    if crowded and total <= _MAX_SMALL_LOOKING_ROWS:
+        # Repeated keys compress so well that Spark might broadcast the rows. The few tasks that
+        # read those keys from the table would then produce most of the result.
+        table = table.hint("merge")
+
     hot = busiest.filter(pc.field("_rows") > rows_per_slice)
     if hot.num_rows == 0:
         return rows.join(table, key, how)

@@ -172,7 +172,7 @@ def calibrate(
         raise BadOptions(f"recall must lie in (0, 1], got {recall}")
     leaf_map, scope = index.leaf_map, _scope_of(sample)
     all_scopes = F.sequence(F.lit(0), F.lit(len(leaf_map.scopes) - 2))
-    own_scopes = F.when(scope == LeafMap.EVERYWHERE, all_scopes).otherwise(F.array(scope))
+    own_scopes = F.when(scope >= 0, F.array(scope)).otherwise(all_scopes)
     asking = _as_queries(sample, column, leaf_map.centres.shape[1]).select(
         "_vector",
         scope.alias("scope"),

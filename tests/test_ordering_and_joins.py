@@ -80,3 +80,12 @@ def test_a_lookup_of_few_keys_filters_the_scan(spark, table, capsys):
     found = lookup(hits, table("live_documents"), ["doc_id"])
     assert found.count() == 2
     assert "In(doc_id, [0,2147483648])" in plan_of(found, capsys)
+
+
+def test_crowded_keys_are_not_all_answered_by_the_task_that_stores_them(spark, scattered):
+    rows = materialize(spark.range(3000).selectExpr("id", "id % 100 AS key"))
+    one_file = materialize(spark.range(0, 50_000, 1, 1).selectExpr("id AS key", "hex(id) AS v"))
+    joined = lookup(rows, one_file, ["key"], rows_per_slice=1000)
+    by_task = joined.groupBy(F.spark_partition_id()).agg(F.count("id").alias("load"), F.max("v"))
+    loads = [task.load for task in by_task.collect()]
+    assert sum(loads) == 3000 and max(loads) <= 1000
