@@ -40,6 +40,7 @@ _CENTRES_PER_TASK = 256
 _SEEDING_ITERATIONS = 12
 _DIRECTION_DECIMALS = 4
 _TASKS_PER_CORE = 2
+_PARTITIONS_PER_TASK = 32
 # Up to this many partial sums go straight to the application instead of through a shuffle.
 _DIRECT_SUM_VALUES = 1 << 23
 _SUMS_SCHEMA = "slot bigint, sums binary"
@@ -142,7 +143,7 @@ def seed_centres(sample: DataFrame, counts: np.ndarray, seed: int, fallback: np.
     """
     offsets, tasks = offsets_of(counts), -(-counts // _CENTRES_PER_TASK)
 
-    def fit(key, rows):
+    def fit(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         group, task = (part.as_py() for part in key)
         slots = np.arange(offsets[group] + task, offsets[group + 1], tasks[group])
         vectors = unit_rows(to_matrix(rows.sort_by("_draw")["_vector"])).astype(np.float32)
@@ -199,9 +200,10 @@ def tally(points: DataFrame, levels: Sequence[Level], dimension: int) -> Tally:
     def merge_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _occupied(_add_up(batches, shape))
 
-    # Every task emits a sum for every slot, so the tasks are kept few however large the table is.
+    # Every task emits a sum for every slot, so on a large table each task takes many partitions.
     cores = points.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(points.rdd.getNumPartitions(), _TASKS_PER_CORE * cores))
+    partitions = points.rdd.getNumPartitions()
+    tasks = max(1, min(partitions, _TASKS_PER_CORE * cores), partitions // _PARTITIONS_PER_TASK)
     merged = points.select("_group", "_vector").coalesce(tasks)
     partial = map_batches(merged, sum_points, _SUMS_SCHEMA)
     if tasks * shape[0] * shape[1] > _DIRECT_SUM_VALUES:

@@ -90,14 +90,21 @@ def allocate_leaf_quotas(
 
 
 def train_codebooks(
-    points: DataFrame, census: Census, nlists: Sequence[int], dimension: int, seed: int = 0
+    points: DataFrame,
+    census: Census,
+    nlists: Sequence[int],
+    dimension: int,
+    seed: int = 0,
+    rows_per_root: int = 1,
 ) -> list[Codebook]:
     """A codebook of `nlists[g]` leaves for each group of the cached `points`, all trained at once.
 
-    Leaves are shared out by *distinct* vectors: a million copies of one vector need one leaf.
+    There are as many roots as the square root of that, but at most one for every `rows_per_root`
+    points. They share the leaves by *distinct* vectors: a million copies of one need one leaf.
     """
     nlists = np.asarray(nlists)
-    root_counts = np.ceil(np.sqrt(nlists)).astype(np.int64)
+    most_roots = (census.rows / rows_per_root).clip(min=1)
+    root_counts = np.ceil(np.minimum(np.sqrt(nlists), most_roots)).astype(np.int64)
     cores = points.sparkSession.sparkContext.defaultParallelism
     drawn = distinct_directions(thin(points, census.distinct, nlists, seed))
     with cached(drawn.coalesce(cores)) as sample:

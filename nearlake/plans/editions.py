@@ -51,6 +51,8 @@ from nearlake.sources.tables import empty_table
 
 MAX_EDITIONS = 100_000
 _EDITIONS_PER_WAVE = 512
+# Every root gets a folder, so many small editions would otherwise make a great many tiny files.
+_ROWS_PER_ROOT = 4096
 
 
 def _waves(leaves: Sequence[int], max_leaves: int) -> Iterator[slice]:
@@ -102,7 +104,9 @@ def index_per_edition(
             points = points.where(F.col("_group").isNotNull())
             census = Census(rows[wave], np.minimum(rows[wave], distinct[wave]))
             with cached(points) if len(waves) > 1 else nullcontext():
-                trained = train_codebooks(points, census, nlists[wave], dimension, seed)
+                trained = train_codebooks(
+                    points, census, nlists[wave], dimension, seed, _ROWS_PER_ROOT
+                )
                 codebooks = {name: book.as_stored() for name, book in zip(editions[wave], trained)}
                 _write_wave(points, codebooks, root, [by, *key])
     return EditionIndexes(spark, fields, finished_editions(spark, root))

@@ -111,16 +111,19 @@ def create_index(
     strict: bool = False,
     allow_empty: bool = False,
     seed: int = 0,
+    spark: SparkSession | None = None,
 ) -> Index:
     """Train and write a cosine index with 8-bit codes over a vector table, or the name of one.
 
-    `nlist` is the number of leaves, or a function of the number of usable vectors. Unusable ones
-    go to ``quarantine`` in `folder`, or fail a `strict` build. Having none that is usable is an
-    error too, unless `allow_empty`. If `folder` already holds an index with the same settings and
-    `model`, that one is returned; any other is an error.
+    A name is looked up in `spark`, by default the active session. `nlist` is the number of leaves,
+    or a function of the number of usable vectors. Unusable ones go to ``quarantine`` in `folder`,
+    or fail a `strict` build. Having none that is usable is an error too, unless `allow_empty`.
+
+    If `folder` already holds an index with the same settings and `model`, that one is returned;
+    any other is an error.
     """
     if isinstance(vectors, str):
-        vectors = SparkSession.active().table(vectors)
+        vectors = (spark or SparkSession.active()).table(vectors)
     fields = key_fields(vectors, key)
     if not callable(nlist):
         require_positive(nlist=nlist)

@@ -78,8 +78,9 @@ def _publish(files: DataFrame, contents: DataFrame, destination: str) -> Publish
 
 def _needed_files(files: DataFrame) -> DataFrame:
     """Each path of each package, whether it is ``required`` and whether it is ``stored``."""
-    no_postings = json_list("manifest", "postings", "files").isNull()
-    own_manifest = F.when(~no_postings, F.lit(MANIFEST_NAME))
+    # A member that is missing shows up as a null path, which no stored file matches.
+    has_postings = json_list("manifest", "postings", "files").isNotNull()
+    own_manifest = F.when(has_postings, F.lit(MANIFEST_NAME))
     required = F.array_distinct(F.array_append(manifest_entries()["path"], own_manifest))
     named = packages(files).select("manifest_path", evaluated_once(paths=required))
     with_optional = F.array_union("paths", F.lit([POSTINGS_MANIFEST]))

@@ -52,8 +52,9 @@ def create_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings of an index of the standard size that is trained on the vectors themselves."""
     vectors_to_index(spark, data_dir).createOrReplaceTempView("exported_vectors")
     folder = scratch_path(spark, "index")
-    index = indexing.create_index("exported_vectors", folder, column="embedding", key=["doc_id"])
-    return index.postings()
+    return indexing.create_index(
+        "exported_vectors", folder, column="embedding", key=["doc_id"], spark=spark
+    ).postings()
 
 
 def retrain_index(spark: SparkSession, data_dir: str) -> DataFrame:

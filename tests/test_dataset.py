@@ -11,6 +11,7 @@ from nearlake.operators import packages, releases
 from nearlake.plans import dataset as building
 from nearlake.plans.dataset import DatasetBuild, build_dataset, open_dataset
 from nearlake.plans.searching import semantic_search
+from nearlake.plans.vectors import write_embeddings
 from nearlake.runtime import materialize
 from nearlake.sources.files import folder_inventory
 from nearlake.sources.index import index_settings
@@ -113,6 +114,22 @@ def test_a_publish_that_fails_midway_shows_nothing_and_can_be_repeated(
     assert first.documents.count() == second.index.postings().count() == 60
 
 
+def test_a_build_that_stopped_within_a_stage_redoes_only_from_there(build, folder, monkeypatch):
+    def write_half_and_stop(documents, *rest):
+        write_embeddings(documents.where("doc_id < 30"), *rest)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(building, "write_embeddings", write_half_and_stop)
+        replace(build, work=folder).publish(f"{folder}/output")
+    assert not storage.exists(f"{folder}/output")
+
+    resumed = replace(build, work=folder, run="second")
+    postings = resumed.publish(f"{folder}/output").index.postings()
+    assert sorted(row.doc_id for row in postings.collect()) == list(range(60))
+    assert _runs(resumed) == ["first", "second", "second"]
+
+
 def test_a_stage_that_lost_rows_is_not_reused(build, folder):
     fresh = replace(build, work=folder)
     damaged = next(iter(storage.data_files(fresh.embeddings.path(building.EMBEDDINGS))))
