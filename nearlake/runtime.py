@@ -5,7 +5,7 @@ import tempfile
 import uuid
 import weakref
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -51,32 +51,52 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return storage.join(shared_folder(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def _note_scratch(path: str) -> str:
+    if (made := _scratch_tables.get()) is not None:
+        made.append(path)
+    return path
+
+
+def temporary_path(spark: SparkSession, label: str) -> str:
+    """A `scratch_path` that goes when the enclosing `scratch_scope`, if there is one, ends."""
+    return _note_scratch(scratch_path(spark, label))
+
+
+def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into a scratch table, for a costly result that is read several times.
 
     The table outlives lost executors, and its true size guides Spark's choice of joins.
     """
-    spark = frame.sparkSession
-    path = scratch_path(spark, "table")
-    frame.write.parquet(path)
-    if (made := _scratch_tables.get()) is not None:
-        made.append(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _write_and_read(frame, temporary_path(frame.sparkSession, "table"))
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the tables that `materialize` makes in this block once it ends.
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch tables and checkpoints that are made in this block once it ends.
 
-    Use it around work that writes its results, so that a long-running application stays tidy.
+    Use it around work that writes its results, so that a long-running application stays tidy. It
+    gives a `materialize` of its own, for a result that must outlive the block.
     """
     made: list[str] = []
+    kept: list[str] = []
+
+    def keep(frame: DataFrame) -> DataFrame:
+        kept.append(scratch_path(frame.sparkSession, "table"))
+        return _write_and_read(frame, kept[-1])
+
     outer = _scratch_tables.set(made)
     try:
-        yield
+        yield keep
     finally:
         _scratch_tables.reset(outer)
-        for path in made:
+        for path in kept:
+            _note_scratch(path)
+        for path in filter(storage.exists, made):
             system, location = storage.locate(path)
             system.delete_dir(location)
 
@@ -84,7 +104,9 @@ def scratch_scope() -> Iterator[None]:
 def pin(frame: DataFrame) -> DataFrame:
     """Checkpoint `frame`, which freezes its partitions and the order of rows within them."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    pinned = frame.checkpoint()
+    _note_scratch(pinned._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return pinned
 
 
 @contextmanager
