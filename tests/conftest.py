@@ -12,6 +12,12 @@ from tests.odd_tables import write_odd_tables
 ODD_TABLES = "built-in odd tables"
 
 
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
@@ -42,7 +48,7 @@ def odd(tmp_path_factory):
 def tables(request):
     if request.param == ODD_TABLES:
         return request.getfixturevalue("odd")
-    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], request.param))
+    return Tables(data_folder(request.param))
 
 
 @pytest.fixture(scope="session")
