@@ -21,13 +21,15 @@ from nearlake import storage
 from nearlake.errors import BadOptions, TooLarge
 from nearlake.functions.batches import ColumnLike, offsets_of, to_lists, to_struct
 from nearlake.llm.merging import MergeTable
-from nearlake.llm.texts import sliced_function, valid_text
+from nearlake.llm.texts import python_values, sliced_function, valid_text
 from nearlake.runtime import share
 
 MAX_VOCABULARY_BYTES = 64 << 20
 
 # The word pattern that a ByteLevel step stands for when it has ``use_regex`` set.
 _BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The word pattern of vocabularies that drop white space. None of its words holds or looks at any.
+_SPACELESS_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _SQUEEZE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
@@ -55,7 +57,10 @@ def _steps(section: dict | None, members: str) -> list[dict]:
 
 
 class _WordSplitter:
-    """Normalizes a text and cuts it into the words within which tokens merge."""
+    """Normalizes a text and cuts it into the words within which tokens merge.
+
+    If it `drops_spaces`, it still gives each line feed as a word, so that lines can be told apart.
+    """
 
     def __init__(self, definition: dict):
         self.steps = []
@@ -73,6 +78,11 @@ class _WordSplitter:
                 self.pattern = regex.compile(words)
             case other:
                 raise BadOptions(f"unsupported pre-tokenizer: {other}")
+        added = "".join(token["content"] for token in definition["added_tokens"])
+        self.drops_spaces = self.pattern.pattern == _SPACELESS_WORDS and not re.search(r"\s", added)
+        if self.drops_spaces:
+            self.steps = [step for step in self.steps if step != "Replace"]
+            self.pattern = regex.compile(rf"{_SPACELESS_WORDS}|\n")
 
     def words(self, text: str) -> list[str]:
         if not text.isascii() and not all(map(_is_settled, set(_BEYOND_LATIN.findall(text)))):
@@ -136,8 +146,21 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The token ids of each of some texts, none of them null."""
+        if not self.splitter.drops_spaces:
+            return self._encode_whole(texts.to_pylist())
+        # What stands between two spaces encodes the same anywhere, so each such chunk is done once.
+        chunks = pc.ascii_split_whitespace(texts)
+        coded = chunks.flatten().dictionary_encode()
+        lines = "\n".join([*python_values(coded.dictionary), ""])
+        ids = self._encode_whole([lines]).values.to_numpy()
+        ends_line = ids == self.last_byte[ord("\n")]
+        counts = np.diff(np.flatnonzero(ends_line), prepend=-1) - 1
+        by_chunk = to_lists(ids[~ends_line], counts).take(coded.indices)
+        return pa.ListArray.from_arrays(by_chunk.offsets.take(chunks.offsets), by_chunk.values)
+
+    def _encode_whole(self, texts: list[str]) -> pa.Array:
         words, word_offsets, added = [], [0], {}
-        for text in texts.to_pylist():
+        for text in texts:
             for place, part in enumerate(self.added_pattern.split(text)):
                 if place % 2:
                     added[len(words)] = self.added[part]

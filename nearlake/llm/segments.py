@@ -23,7 +23,7 @@ import xxhash
 
 from nearlake.errors import BadOptions
 from nearlake.functions.batches import offsets_of
-from nearlake.llm.texts import distinct, scramble
+from nearlake.llm.texts import distinct, python_values, scramble
 
 _BAND_GROWTH = Fraction(7, 5)
 # Segments beyond the necessary ones leave a choice, so that long lists can be avoided.
@@ -39,7 +39,8 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     """
     split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts)))
     coded = split.flatten().cast(pa.binary()).dictionary_encode()
-    vocabulary = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64)
+    digests = map(xxhash.xxh3_64_intdigest, python_values(coded.dictionary))
+    vocabulary = np.fromiter(digests, np.uint64, len(coded.dictionary))
     hashes, blank = vocabulary[coded.indices.to_numpy()], xxhash.xxh3_64_intdigest(b"")
 
     runs = [hashes]

@@ -79,6 +79,11 @@ def sliced_function(
     return F.arrow_udf(evaluate, return_type)(argument)
 
 
+def python_values(values: pa.Array) -> list:
+    """``to_pylist`` for many short strings, without making an Arrow scalar of each."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it."""
     starts = np.ones(len(values), bool)
