@@ -30,6 +30,8 @@ ORDERS = (1, 2, 3, 4)
 _LETTER = r"\p{L}"
 # Regression outputs lie near 0 and 1. Times this, their softmax reads as a confidence.
 _SHARPNESS = 10.0
+# Multiples of this add up exactly in single precision, so no score depends on the text's batch.
+_WEIGHT_STEP = 2.0**-13
 _EXCERPT_LENGTHS = (16, 32, 64, 128)
 _MAX_LANDMARK_NGRAMS = 1 << 22
 _FITTING_TASKS = 8
@@ -149,7 +151,8 @@ def fit_languages(
     coefficients = np.linalg.solve(system, moments) / _norms(basis)[:, None]
     features, places = np.unique(basis.features, return_inverse=True)
     weights = [np.bincount(places, of_language[basis.rows]) for of_language in coefficients.T]
-    return LanguageModel(tuple(sizes), features, np.column_stack(weights))
+    on_grid = np.round(np.column_stack(weights) / _WEIGHT_STEP) * _WEIGHT_STEP
+    return LanguageModel(tuple(sizes), features, on_grid.astype(np.float32))
 
 
 def identify_language(text: ColumnLike, model: LanguageModel) -> Column:

@@ -37,7 +37,7 @@ class Presence:
         place = np.full(FEATURES, len(columns), np.int32)
         place[columns] = np.arange(len(columns))
         block = np.zeros((self.height, len(columns) + 1), np.float32)
-        block[self.rows, place[self.features]] = 1
+        block.ravel()[self.rows * np.intp(block.shape[1]) + place.take(self.features)] = 1
         return block[:, :-1]
 
     def used(self) -> np.ndarray:
