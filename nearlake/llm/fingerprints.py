@@ -16,8 +16,9 @@ from nearlake.functions.batches import ColumnLike, column
 from nearlake.functions.expressions import constant_array, evaluated_once
 from nearlake.llm.texts import free_names
 
-# What a k-mer is made of. Scripts without spaces count by character, and long words by piece.
-WORDS = r"[\x{e00}-\x{eff}\x{2e80}-\x{9fff}]|[^\x00-\x20\x{e00}-\x{eff}\x{2e80}-\x{9fff}]{1,24}"
+# What a k-mer is made of. Long words count by piece. The scripts from Thai onwards, among which are
+# those without spaces, count by character.
+WORDS = r"[!-\x{dff}]{1,24}|[^\x00-\x20]"
 CHARACTERS = r"(?s)."
 
 # A k-mer is one number, its hash above its position, so that plain arrays are sorted.
