@@ -1,4 +1,4 @@
-"""The errors that jobs raise on purpose."""
+"""The errors and warnings that jobs raise on purpose."""
 
 
 class NearlakeError(Exception):
@@ -25,6 +25,14 @@ class TooLarge(NearlakeError):
     """A table that every task needs a copy of exceeds its size bound."""
 
 
+class NotSettled(UserWarning):
+    """Training reached its limit of passes while the centres were still moving."""
+
+
+class OutgrownIndex(UserWarning):
+    """A corpus needs more leaves than one index can have, so its searches read more postings."""
+
+
 def require_positive(**options: int) -> None:
     """Raise `BadOptions` for the first option that is zero or negative."""
     for name, value in options.items():

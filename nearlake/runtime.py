@@ -21,6 +21,7 @@ from nearlake.errors import BadOptions, TooLarge
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _TASKS_PER_SPLIT = 8
+_INCOMPRESSIBLE = {"compression": "none", "parquet.enable.dictionary": "false"}
 
 _scratch_tables: ContextVar[list[str] | None] = ContextVar("scratch_tables", default=None)
 _has_library: weakref.WeakSet[SparkContext] = weakref.WeakSet()
@@ -46,6 +47,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` on Spark's default file system if it has no scheme, so `storage` agrees on it."""
+    context = spark.sparkContext
+    given = context._jvm.org.apache.hadoop.fs.Path(path)
+    full = given.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(given).toString()
+    return path if full.startswith("file:") else full
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path in the shared folder."""
     return storage.join(shared_folder(spark), f"{label}-{uuid.uuid4().hex[:12]}")
@@ -62,8 +71,8 @@ def temporary_path(spark: SparkSession, label: str) -> str:
     return _note_scratch(scratch_path(spark, label))
 
 
-def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
+def _write_and_read(frame: DataFrame, path: str, **layout: str) -> DataFrame:
+    frame.write.options(**layout).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -96,9 +105,24 @@ def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
         _scratch_tables.reset(outer)
         for path in kept:
             _note_scratch(path)
-        for path in filter(storage.exists, made):
-            system, location = storage.locate(path)
-            system.delete_dir(location)
+        for path in made:
+            _remove_scratch(path)
+
+
+def _remove_scratch(path: str) -> None:
+    if storage.exists(path):
+        system, location = storage.locate(path)
+        system.delete_dir(location)
+
+
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """A scratch table for the length of the block, for vectors too many to cache on executors."""
+    path = scratch_path(frame.sparkSession, "vectors")
+    try:
+        yield _write_and_read(frame, path, **_INCOMPRESSIBLE)
+    finally:
+        _remove_scratch(path)
 
 
 def pin(frame: DataFrame) -> DataFrame:

@@ -43,6 +43,27 @@ def test_a_scope_removes_only_its_own_tables(spark):
     assert outside.count() == 3
 
 
+def test_a_scope_frees_its_checkpoints_and_hands_on_what_it_keeps(spark):
+    shared = runtime.shared_folder(spark)
+    before = set(storage.entries(shared))
+    with runtime.scratch_scope():
+        with runtime.scratch_scope() as keep:
+            kept = keep(runtime.pin(spark.range(3)))
+        assert len(set(storage.entries(shared)) - before) == 1 and kept.count() == 3
+    assert set(storage.entries(shared)) <= before
+
+
+def test_a_path_without_a_scheme_lies_on_the_default_file_system(spark, tmp_path):
+    assert runtime.qualified(spark, "/store/a b") == "/store/a b"
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.site.link./store", tmp_path.as_uri())
+    hadoop.set("fs.defaultFS", "viewfs://site")
+    try:
+        assert runtime.qualified(spark, "/store/a b") == "viewfs://site/store/a b"
+    finally:
+        hadoop.set("fs.defaultFS", "file:///")
+
+
 def test_a_table_beyond_its_bound_is_refused_and_not_cut(spark):
     assert runtime.collect_bounded(spark.range(5), 5, "five").num_rows == 5
     with pytest.raises(TooLarge):
