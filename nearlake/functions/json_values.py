@@ -4,7 +4,7 @@ Spark's own casts are lenient: they read ``"1"`` as a number and ``1`` as a stri
 audit has to tell those apart, so every getter here gives null for a value of another JSON type.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from nearlake.functions.batches import ColumnLike, column
@@ -21,7 +21,11 @@ def parse_json_file(payload: ColumnLike) -> Column:
 
     Spark's parser ignores what follows the first value. Reading the text as the head of an array
     that must go on with the text's own hash, and then end, rejects such trailing content.
+
+    Of a member that an object repeats, the last value counts. Spark has only a setting of the
+    session for that, which this turns on.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.try_validate_utf8(column(payload).cast("string"))
     seal = F.sha2(payload, 256)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))

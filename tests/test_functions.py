@@ -152,6 +152,7 @@ def test_decoding_is_within_half_a_step_and_gives_the_coded_distance(spark):
 def test_a_json_file_is_exactly_one_value(spark):
     broken = [b"", b'{"a": 1', b'{"a": 1} x', b'{"a": 1}, "x"', b'{"a": 1}]', b'"\xff"', b"[NaN]"]
     cases = [(b' {"b": [1],\n"a": null}\n', '{"a":null,"b":[1]}')] + [(b, None) for b in broken]
+    cases += [(b'{"a": 1, "b": {"c": 2, "c": 3}, "a": 4}', '{"a":4,"b":{"c":3}}')]
     _assert_cases(spark, json_values.json_text(json_values.parse_json_file("x")), cases, "binary")
 
 
