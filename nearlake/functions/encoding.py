@@ -18,7 +18,7 @@ def token_ids(encoder: Encoder, text: ColumnLike) -> Column:
     tokenizer = share(encoder.tokenizer)
 
     def tokenize(texts: pa.Array) -> pa.Array:
-        rows = [tokenizer.value.ids(text) for text in texts.to_pylist()]
+        rows = tokenizer.value.batch_ids(texts.to_pylist())
         return to_lists(np.concatenate(rows), np.array([len(row) for row in rows]))
 
     return arrow_function(tokenize, "array<bigint>", text)
@@ -45,6 +45,16 @@ def embedding(
     return arrow_function(embed, return_type, text, slice_rows=max(_TEXTS_PER_SLICE, batch_size))
 
 
+def token_embedding(encoder: Encoder, ids: ColumnLike) -> Column:
+    """The `embedding` of the text that has these `token_ids`."""
+    shared = share(encoder)
+
+    def embed_ids(rows: pa.Array) -> pa.Array:
+        return to_lists(shared.value.encode_ids(rows.to_numpy(zero_copy_only=False)))
+
+    return arrow_function(embed_ids, "array<float>", ids)
+
+
 def token_states(
     encoder: Encoder, input_ids: ColumnLike, mask: ColumnLike, batch_size: int = BATCH_SIZE
 ) -> Column:

@@ -88,14 +88,17 @@ class OnnxModel:
 
 @dataclass(frozen=True, eq=False)
 class Encoder:
-    """Turns texts into unit vectors. `repository` and `revision` only label its manifest."""
+    """Turns texts into unit vectors.
+
+    `repository` and `revision` only label its manifest. Without a revision, its files give one.
+    """
 
     tokenizer: TextTokenizer
     model: TokenModel
     dimension: int = DIMENSION
     max_length: int = MAX_TOKENS
     repository: str = "local"
-    revision: str = "unversioned"
+    revision: str | None = None
     onnx_file: str = "onnx/weights.onnx"
 
     def __post_init__(self):
@@ -120,8 +123,12 @@ class Encoder:
         return states.sum(axis=1) / np.count_nonzero(mask, axis=1).clip(min=1)[:, None]
 
     def encode(self, texts: Sequence[str], batch_size: int = BATCH_SIZE) -> np.ndarray:
-        """One unit vector per text. Texts of like length share a batch, to save on padding."""
-        bodies = [self.tokenizer.ids(text)[: self.max_length - 2] for text in texts]
+        """One unit vector per text."""
+        return self.encode_ids(self.tokenizer.batch_ids(texts), batch_size)
+
+    def encode_ids(self, texts: Sequence[np.ndarray], batch_size: int = BATCH_SIZE) -> np.ndarray:
+        """`encode` for tokenized texts. Those of like length share a batch, to save on padding."""
+        bodies = [ids[: self.max_length - 2] for ids in texts]
         by_length = np.argsort([len(body) for body in bodies], kind="stable")
         pooled = np.empty((len(texts), self.dimension))
         for start in range(0, len(texts), batch_size):
@@ -143,13 +150,15 @@ class Encoder:
     @cached_property
     def manifest(self) -> dict[str, Any]:
         """What pins this encoder: its files' hashes and how token states become a vector."""
+        files = self.model.to_onnx(), self.tokenizer.definition.encode()
+        weights, tokenizer = (storage.digest([content])["sha256"] for content in files)
         return {
             "repository": self.repository,
-            "revision": self.revision,
+            "revision": self.revision or storage.digest([(weights + tokenizer).encode()])["sha256"],
             "runtime": "onnx",
             "onnx-file": self.onnx_file,
-            "onnx-sha256": storage.digest([self.model.to_onnx()])["sha256"],
-            "tokenizer-sha256": storage.digest([self.tokenizer.definition.encode()])["sha256"],
+            "onnx-sha256": weights,
+            "tokenizer-sha256": tokenizer,
             "dimension": self.dimension,
             "max-length": self.max_length,
             "pooling": "attention-mask-mean",

@@ -2,10 +2,9 @@
 
 import json
 from collections.abc import Mapping, Sequence
-from functools import lru_cache
 
 import numpy as np
-from tokenizers import Tokenizer, models, normalizers, pre_tokenizers, processors
+from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers, processors
 
 from nearlake.errors import CheckFailed
 
@@ -18,7 +17,16 @@ SPECIAL_TOKENS = {
     "mask_token": "[MASK]",
 }
 
-_CACHED_WORDS = 1 << 18
+# The classes of characters that BERT's tokenization drops, and those that are a word on their own.
+_INVISIBLE = r"(?![\t\n\r])[\x{fffd}\p{Cc}\p{Cf}\p{Co}]"
+_STANDS_ALONE = r"[\p{P}\p{Unified_Ideograph}!-/:-@\[-`{-~]"
+# Unicode 16 moved U+1171E to another class. It is named so that no version changes a token.
+_NONSPACING_MARK = r"[\p{Mn}\x{1171e}]"
+
+# Together these keep the remembered words below 100 MB, and usually below 30.
+_CACHED_WORDS = 1 << 17
+_CACHED_WORD_LENGTH = 24
+_ENCODED_AT_ONCE = 256
 
 
 class TextTokenizer:
@@ -41,7 +49,7 @@ class TextTokenizer:
         self._engine.no_truncation()
         self._engine.no_padding()
         self._by_word = _keeps_words_apart(json.loads(definition))
-        self._word_ids = lru_cache(_CACHED_WORDS)(self._packed_ids)
+        self._known_words: dict[str, bytes] = {}
         self.pad_id = self._special_id("pad_token")
         self.unknown_id = self._special_id("unk_token")
         self.start_id = self._special_id("cls_token")
@@ -51,22 +59,41 @@ class TextTokenizer:
         return TextTokenizer, (self.definition, self.special_tokens, self._renumbering)
 
     def ids(self, text: str) -> np.ndarray:
-        """The ids of all tokens of `text`, without the enclosing start and end tokens.
+        """The ids of all tokens of `text`, without the enclosing start and end tokens."""
+        return self.batch_ids([text])[0]
+
+    def batch_ids(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The `ids` of each text.
 
-        Words repeat far more than texts do, so where it is safe each word is tokenized once and
-        then remembered. That is over ten times faster than tokenizing every text afresh.
+        Words repeat far more than texts do, so where it is safe each word is tokenized once, and
+        remembered if it is short. That is over ten times faster than tokenizing every text afresh.
         """
         if not self._by_word:
-            return np.frombuffer(self._packed_ids(text), np.int64)
-        words = text.replace("\n", " ").split(" ")
-        return np.frombuffer(b"".join(map(self._word_ids, words)), np.int64)
+            return self._encode(texts)
+        if len(self._known_words) > _CACHED_WORDS:
+            self._known_words = {}
+        known, rows = self._known_words, [text.replace("\n", " ").split(" ") for text in texts]
+        new = list(set().union(*rows).difference(known))
+        known.update(zip(new, (ids.tobytes() for ids in self._encode(new))))
+        found = [np.frombuffer(b"".join(map(known.get, words)), np.int64) for words in rows]
+        for word in new:
+            if len(word) > _CACHED_WORD_LENGTH:
+                del known[word]
+        return found
 
     def _renumbered(self, ids: Sequence[int]) -> np.ndarray:
         ids = np.array(ids, np.int64)
         return ids if self._renumbering is None else self._renumbering[ids]
 
-    def _packed_ids(self, text: str) -> bytes:
-        return self._renumbered(self._engine.encode(text, add_special_tokens=False).ids).tobytes()
+    def _encode(self, texts: Sequence[str]) -> list[np.ndarray]:
+        batches = (
+            texts[at : at + _ENCODED_AT_ONCE] for at in range(0, len(texts), _ENCODED_AT_ONCE)
+        )
+        return [
+            self._renumbered(encoding.ids)
+            for batch in batches
+            for encoding in self._engine.encode_batch_fast(batch, add_special_tokens=False)
+        ]
 
     def _special_id(self, role: str) -> int:
         token_id = self._engine.token_to_id(self.special_tokens[role])
@@ -75,15 +102,41 @@ class TextTokenizer:
         return int(self._renumbered([token_id])[0])
 
 
+def _use_current_unicode(engine: Tokenizer) -> Tokenizer:
+    """Give `engine` BERT's uncased steps, without the outdated tables of the package's own."""
+    engine.normalizer = normalizers.Sequence(
+        [
+            normalizers.Replace(Regex(_INVISIBLE), ""),
+            normalizers.NFD(),
+            normalizers.Replace(Regex(_NONSPACING_MARK), ""),
+            normalizers.Lowercase(),
+        ]
+    )
+    alone = pre_tokenizers.Split(Regex(_STANDS_ALONE), "isolated")
+    engine.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), alone])
+    return engine
+
+
 def _keeps_words_apart(definition: dict) -> bool:
     """Whether no token can span, or depend on, the space between two words."""
-    steps = [(definition.get(step) or {}).get("type") for step in ("normalizer", "pre_tokenizer")]
+    names = ("normalizer", "pre_tokenizer")
+    current = json.loads(_use_current_unicode(Tokenizer(models.WordPiece())).to_str())
+    kinds = [(definition.get(name) or {}).get("type") for name in names]
+    is_bert = kinds == ["BertNormalizer", "BertPreTokenizer"] or all(
+        definition.get(name) == current[name] for name in names
+    )
     added = "".join(token["content"] for token in definition.get("added_tokens", ()))
-    return steps == ["BertNormalizer", "BertPreTokenizer"] and not {" ", "\n"} & set(added)
+    return is_bert and not {" ", "\n"} & set(added)
+
 
+def word_piece_definition(
+    vocabulary: Sequence[str], lowercase: bool = True, *, current_unicode: bool = False
+) -> str:
+    """The ``tokenizer.json`` of a BERT tokenizer whose ids are positions in `vocabulary`.
 
-def word_piece_definition(vocabulary: Sequence[str], lowercase: bool = True) -> str:
-    """The ``tokenizer.json`` of a BERT tokenizer whose ids are positions in `vocabulary`."""
+    A trained model needs the character classes that it was trained with. `current_unicode` is for
+    other uncased models: it also knows the marks, format characters and punctuation added since.
+    """
     ids = {token: position for position, token in enumerate(vocabulary)}
     if absent := [token for token in SPECIAL_TOKENS.values() if token not in ids]:
         raise CheckFailed(f"the vocabulary lacks {absent}")
@@ -93,4 +146,4 @@ def word_piece_definition(vocabulary: Sequence[str], lowercase: bool = True) ->
     engine.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
     engine.post_processor = processors.BertProcessing((end, ids[end]), (start, ids[start]))
     engine.add_special_tokens(list(SPECIAL_TOKENS.values()))
-    return engine.to_str()
+    return (_use_current_unicode(engine) if current_unicode else engine).to_str()

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from nearlake.errors import require_positive
 from nearlake.functions.batches import ColumnLike
-from nearlake.functions.encoding import embedding, pooled_states, token_ids, token_states
+from nearlake.functions.encoding import (
+    embedding,
+    pooled_states,
+    token_embedding,
+    token_ids,
+    token_states,
+)
 from nearlake.functions.expressions import holds
 from nearlake.functions.text import INPUT_TEMPLATE, render_input
 from nearlake.models.encoder import BATCH_SIZE, Encoder
@@ -86,6 +92,15 @@ def embed_queries(
     return queries.withColumn("embedding", embedding(encoder, text, packed=packed)).drop(text)
 
 
+def embed_tokens(
+    tokens: DataFrame, encoder: Encoder, recorded_model: Mapping[str, Any] | None
+) -> DataFrame:
+    """`embed_queries` for rows that `tokenize` has already been through."""
+    encoder.require_match(recorded_model)
+    body = F.slice("input_ids", 2, F.size("input_ids") - 2)
+    return tokens.withColumn("embedding", token_embedding(encoder, body))
+
+
 def token_budget(documents: DataFrame, encoder: Encoder, by: str = "edition") -> DataFrame:
     """For each group, how many tokens the length limit cuts off and the vocabulary misses."""
     tokens = F.size("_ids")

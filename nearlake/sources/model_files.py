@@ -24,7 +24,7 @@ def encoder_from_table(tokens: DataFrame, **labels: Any) -> Encoder:
     rows = tokens.select("token_id", "token", "weights")
     table = collect_bounded(rows, MAX_VOCABULARY, "the vocabulary").sort_by("token_id")
     token_ids = np.asarray(table["token_id"], np.int64)
-    definition = word_piece_definition(table["token"].to_pylist())
+    definition = word_piece_definition(table["token"].to_pylist(), current_unicode=True)
     weights = to_matrix(table["weights"]).astype(np.float32)
     return Encoder(
         TextTokenizer(definition, renumbering=token_ids),

@@ -1,6 +1,9 @@
 """Tokenizers, models and model folders."""
 
 import json
+import sys
+import tracemalloc
+import unicodedata
 from dataclasses import replace
 from pathlib import Path
 
@@ -44,6 +47,26 @@ def test_remembering_words_does_not_change_the_tokens(parts):
     assert TOKENIZER.ids("".join(parts)).tolist() == whole.ids
 
 
+def test_every_mark_format_character_and_punctuation_follows_its_class(odd, encoder):
+    classes = ("M", "P", "Z", "Cc", "Cf", "Sm", "Sk", "Sc", "Lu")
+    everything = map(chr, range(sys.maxunicode + 1))
+    special = [c for c in everything if unicodedata.category(c).startswith(classes)]
+    texts = [f"bal{c}tusk {c}" for c in [*special, "\ue000", "\ufffd", "\U0002b820", "\U00030000"]]
+    found = encoder.tokenizer.batch_ids(texts)
+    expected = ([odd.model.ids[token] for token in odd.model.all_tokens(text)] for text in texts)
+    assert [ascii(t) for t, ids, wanted in zip(texts, found, expected) if list(ids) != wanted] == []
+
+
+def test_long_texts_without_spaces_are_not_remembered():
+    tokenizer = TextTokenizer(TOKENIZER.definition)
+    tracemalloc.start()
+    for batch in range(8):
+        tokenizer.batch_ids([f"{batch}{row}" + "漢" * 1600 for row in range(20)])
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 100_000
+
+
 def test_a_token_with_a_space_in_it_is_still_found():
     engine = Tokenizer.from_str(TOKENIZER.definition)
     engine.add_tokens(["a cafe"])
