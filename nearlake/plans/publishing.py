@@ -9,14 +9,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearlake import storage
-from nearlake.errors import OutputExists
+from nearlake.errors import CheckFailed, OutputExists
 from nearlake.functions.expressions import evaluated_once
 from nearlake.functions.json_values import json_list
 from nearlake.layout import MANIFEST_NAME, POSTINGS_MANIFEST
-from nearlake.operators.checks import require_none
 from nearlake.operators.packages import in_package, manifest_entries, packages
 from nearlake.runtime import materialize
-from nearlake.sources.files import below, file_digest, folder_inventory, inventory, write_files
+from nearlake.sources.files import (
+    below,
+    copy_files,
+    file_digest,
+    folder_inventory,
+    inventory,
+    write_files,
+)
 
 # An empty, "." or ".." segment could lead a copy out of its package's folder.
 _UNSAFE_PATH = r"(\A|/)\.{0,2}(/|\z)"
@@ -119,7 +125,8 @@ def copy_listed_files(
         for source, target, entries in folders
         for entry in entries
     ]
-    copies = spark.createDataFrame(pa.Table.from_pylist(rows))
-    write_files(copies.select("source", "target"))
-    damaged = copies.where(file_digest("target")["sha256"] != F.col("sha256")).select("source")
-    require_none(damaged, "files differ from what their manifest records")
+    if rows:
+        copies = copy_files(spark.createDataFrame(pa.Table.from_pylist(rows)))
+        damaged = copies.where(F.col("copied") != F.col("sha256"))
+        if example := damaged.agg(F.min("source")).first()[0]:
+            raise CheckFailed(f"files differ from what their manifest records, such as {example}")

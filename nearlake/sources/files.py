@@ -15,8 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearlake import storage
+from nearlake.errors import CheckFailed
 from nearlake.functions.batches import ColumnLike, arrow_function, map_batches, slices
+from nearlake.functions.expressions import evaluated_once
 
+_DIRECT_LOOKUPS = 100
 _LISTING = pa.schema(
     {
         "file_path": pa.string(),
@@ -134,6 +137,39 @@ def _is_json() -> Column:
     return F.col("file_path").endswith(".json")
 
 
+def require_files(spark: SparkSession, paths: Sequence[str], lister: str) -> None:
+    """Fail if one of the `paths` that `lister` names is absent. Many are looked up by tasks."""
+
+    def is_absent(some: pa.Array) -> pa.Array:
+        return pa.array([not storage.exists(path) for path in some.to_pylist()])
+
+    if len(paths) <= _DIRECT_LOOKUPS:
+        absent = [path for path in paths if not storage.exists(path)]
+    else:
+        missing = path_table(spark, paths).where(arrow_function(is_absent, "boolean", "path"))
+        absent = missing.limit(1).toArrow()["path"].to_pylist()
+    if absent:
+        raise CheckFailed(f"{lister} lists absent files, such as {absent[0]}")
+
+
+def copy_files(files: DataFrame) -> DataFrame:
+    """Copy each ``source`` to its ``target`` when evaluated, adding the SHA-256 as ``copied``.
+
+    Bytes are hashed on their way, so each is read once.
+    """
+
+    def copy_one(source: str, target: str) -> str:
+        return storage.write_blocks(target, storage.read_blocks(source))["sha256"]
+
+    def copy(sources: pa.Array, targets: pa.Array) -> pa.Array:
+        return pa.array(map(copy_one, sources.to_pylist(), targets.to_pylist()))
+
+    dealt = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "target")
+    return dealt.select(
+        "*", evaluated_once(copied=arrow_function(copy, "string", "source", "target"))
+    )
+
+
 def write_files(files: DataFrame) -> None:
     """Write each row's ``target`` file from its ``payload`` bytes or from its ``source`` file.
 

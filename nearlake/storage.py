@@ -23,6 +23,7 @@ from nearlake.errors import OutputExists
 
 BLOCK_BYTES = 8 << 20
 
+_WRITE_BUFFER_BYTES = 1 << 16
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?P<host>//[^/]*)?(?P<path>/.*)?", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -138,29 +139,41 @@ def digest(blocks: Iterable[bytes]) -> dict[str, Any]:
     return {"size": size, "sha256": checksum.hexdigest()}
 
 
-def write_blocks(path: str, blocks: Iterable[bytes]) -> None:
-    """Write a file that appears whole or not at all, so that a retried task can repeat it."""
+def write_blocks(path: str, blocks: Iterable[bytes]) -> dict[str, Any]:
+    """Write a file and return its `digest`.
+
+    It appears whole or not at all, so that a retried task can repeat it.
+    """
     system, location = locate(path)
     draft = join(parent(location), f".draft-{uuid.uuid4().hex}")
     system.create_dir(parent(location))
-    with system.open_output_stream(draft, compression=None) as target:
-        for block in blocks:
-            target.write(block)
+
+    def written() -> Iterator[bytes]:
+        with system.open_output_stream(draft, None, _WRITE_BUFFER_BYTES) as target:
+            for block in blocks:
+                target.write(block)
+                yield block
+
+    content = digest(written())
     system.move(draft, location)
+    return content
 
 
-def write_bytes(path: str, content: bytes) -> dict[str, Any]:
-    """Write a new file and return its `digest`; an existing one is never replaced."""
+def _write_new(path: str, blocks: Iterable[bytes]) -> dict[str, Any]:
     if exists(path):
         raise OutputExists(f"{path} already exists")
-    write_blocks(path, [content])
-    return digest([content])
+    return write_blocks(path, blocks)
+
+
+def write_bytes(path: str, content: bytes) -> dict[str, Any]:
+    """Write a new file and return its `digest`; an existing one is never replaced."""
+    return _write_new(path, [content])
 
 
 def write_json(path: str, value: Any) -> dict[str, Any]:
-    """Write a manifest with sorted keys, so that equal manifests are equal files."""
-    text = json.dumps(value, sort_keys=True, indent=1, allow_nan=False)
-    return write_bytes(path, f"{text}\n".encode())
+    """Stream a manifest into a new file, with sorted keys so that equal ones are equal files."""
+    pieces = json.JSONEncoder(sort_keys=True, indent=1, allow_nan=False).iterencode(value)
+    return _write_new(path, map(str.encode, itertools.chain(pieces, "\n")))
 
 
 def write_parquet(path: str, table: pa.Table) -> dict[str, Any]:
