@@ -44,6 +44,17 @@ def is_among(name: str, integers: Sequence[int] | np.ndarray) -> Column:
     return F.expr(f"`{name}` IN ({', '.join(str(int(value)) for value in integers)})")
 
 
+def is_near(name: str, integers: np.ndarray, max_ranges: int = 64) -> Column:
+    """A few ranges that hold all of many `integers` and leave out the widest gaps between them."""
+    values = np.unique(integers)
+    if len(values) == 0:
+        return F.lit(False)
+    gaps = np.diff(values.astype(np.float64))
+    widest = np.argsort(-gaps, kind="stable")[: max_ranges - 1]
+    runs = np.split(values, np.sort(widest[gaps[widest] > 1]) + 1)
+    return F.expr(" OR ".join(f"`{name}` >= {run[0]} AND `{name}` <= {run[-1]}" for run in runs))
+
+
 def holds(condition: Column) -> Column:
     """`condition`, with unknown counted as false."""
     return F.coalesce(condition, F.lit(False))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from nearlake import storage
 from nearlake.functions.batches import ColumnLike
-from nearlake.functions.expressions import is_among
+from nearlake.functions.expressions import is_among, is_near
 from nearlake.functions.lvq import CODE_COLUMNS, CODE_SCHEMA
 from nearlake.layout import POSTINGS_FOLDER
 from nearlake.models.codebook import Codebook
@@ -49,6 +49,13 @@ class PostingFiles:
         return PostingFiles(self.files + other.files, self.cluster_rows + other.cluster_rows)
 
 
+def count_by_leaf(postings: DataFrame, codebook: Codebook) -> np.ndarray:
+    counts = postings.groupBy("cid").count().toArrow()
+    cluster_rows = np.zeros(codebook.nlist, np.int64)
+    cluster_rows[np.searchsorted(codebook.cids, counts["cid"])] = counts["count"]
+    return cluster_rows
+
+
 def write_postings(
     postings: DataFrame,
     folder: str,
@@ -62,10 +69,7 @@ def write_postings(
 
     They are read three times, to count, to sample and to write, so cache them if they are costly.
     """
-    counts = postings.groupBy("cid").count().toArrow()
-    cluster_rows = np.zeros(codebook.nlist, np.int64)
-    cluster_rows[np.searchsorted(codebook.cids, counts["cid"])] = counts["count"]
-
+    cluster_rows = count_by_leaf(postings, codebook)
     path = storage.join(folder, storage.unused_name(folder, name))
     write_sorted(postings, path, key, cluster_rows, codebook.dimension, target_file_bytes)
     entries = describe_posting_files(postings.sparkSession, list(storage.data_files(path)))
@@ -161,4 +165,4 @@ def in_clusters(postings: DataFrame, cids: np.ndarray) -> DataFrame:
     if len(cids) <= _MAX_FILTER_VALUES:
         return postings.where(is_among("cid", cids))
     wanted = postings.sparkSession.createDataFrame(pa.table({"cid": cids}))
-    return postings.join(F.broadcast(wanted), "cid", "left_semi")
+    return postings.where(is_near("cid", cids)).join(F.broadcast(wanted), "cid", "left_semi")
