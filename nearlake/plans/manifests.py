@@ -1,18 +1,19 @@
 """The manifests that pin a release's model and its document table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import Any
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructType
 
 from nearlake import storage
-from nearlake.errors import CheckFailed
+from nearlake.errors import CheckFailed, Mismatch
 from nearlake.functions.encoding import embedding
 from nearlake.layout import DOCUMENTS, FORMAT_VERSION, MODEL_FOLDER, MODEL_MANIFEST, SOURCE_MANIFEST
 from nearlake.models.encoder import Encoder
-from nearlake.runtime import collect_bounded
-from nearlake.sources.files import file_digest, path_table
+from nearlake.sources.files import file_digest, parquet_footer, path_table
 from nearlake.sources.index import key_fields
 from nearlake.sources.model_files import save_encoder
 from nearlake.sources.postings import relative_entries
@@ -23,40 +24,60 @@ PARITY_TOLERANCE = 0.002
 PROBE_DECIMALS = 8
 STANDARD_PROBE = "Every runtime must turn this sentence into the same vector."
 
-_MAX_PROBES = 50_000
+_PROBES_FOLDER = "parity-probes"
+_PROBE_SCHEMA = "id bigint, `max-absolute-error` double, text string, vector array<double>"
 
 
-def _probe(text: str, vector: Sequence[float]) -> dict[str, Any]:
-    values = np.round(np.asarray(vector, np.float64), PROBE_DECIMALS).tolist()
-    return {"text": text, "vector": values, "max-absolute-error": PARITY_TOLERANCE}
+def model_manifest(encoder: Encoder) -> dict[str, Any]:
+    """What pins `encoder`, with a standard parity probe."""
+    vector = encoder.encode([STANDARD_PROBE])[0].astype(np.float64).round(PROBE_DECIMALS).tolist()
+    probe = {"text": STANDARD_PROBE, "vector": vector, "max-absolute-error": PARITY_TOLERANCE}
+    return encoder.manifest | {"parity-probe": probe}
 
 
-def model_manifest(encoder: Encoder, probes: DataFrame | None = None) -> dict[str, Any]:
-    """What pins `encoder`, with a standard parity probe and further `probes` of ``id, text``."""
-    standard = _probe(STANDARD_PROBE, encoder.encode([STANDARD_PROBE])[0])
-    manifest = encoder.manifest | {"parity-probe": standard}
-    if probes is not None:
-        embedded = probes.fillna("", ["text"]).withColumn("vector", embedding(encoder, "text"))
-        rows = collect_bounded(embedded, _MAX_PROBES, "the probe table").sort_by("id").to_pylist()
-        manifest["parity-probes"] = [{"id": r["id"]} | _probe(r["text"], r["vector"]) for r in rows]
-    return manifest
+def replay_probe(encoder: Encoder, manifest: Mapping[str, Any]) -> None:
+    """Refuse an `encoder` that, on this runtime, strays from the manifest's parity probe."""
+    probe = manifest["parity-probe"]
+    found, recorded = encoder.encode([probe["text"]])[0], np.array(probe["vector"], np.float64)
+    error = np.abs(found - recorded).max() if found.shape == recorded.shape else np.inf
+    if not error <= probe["max-absolute-error"]:
+        raise Mismatch(f"the model is off by {error:.3g} on its parity probe")
 
 
 def record_model(encoder: Encoder, folder: str, probes: DataFrame | None = None) -> dict[str, Any]:
-    """Write the model's files and then its manifest into a release `folder`."""
-    manifest = model_manifest(encoder, probes)
+    """Write the model's files and then its manifest into a release `folder`.
+
+    Any number of further `probes`, of ``id`` and ``text``, are embedded and written by tasks, as
+    JSON lines in a folder that the manifest names.
+    """
+    manifest = model_manifest(encoder)
     save_encoder(encoder, storage.join(folder, MODEL_FOLDER))
+    if probes is not None:
+        vector = F.transform("vector", lambda value: F.round(value.cast("double"), PROBE_DECIMALS))
+        embedded = probes.fillna("", ["text"]).withColumn("vector", embedding(encoder, "text"))
+        rows = embedded.select("id", F.lit(PARITY_TOLERANCE), "text", vector)
+        named = rows.toDF(*StructType.fromDDL(_PROBE_SCHEMA).names)
+        named.write.json(storage.join(folder, _PROBES_FOLDER))
+        manifest["parity-probes"] = {"path": _PROBES_FOLDER}
     storage.write_json(storage.join(folder, MODEL_MANIFEST), manifest)
     return manifest
 
 
+def recorded_probes(spark: SparkSession, folder: str) -> DataFrame:
+    """The further probes that the model manifest in a release `folder` names."""
+    listed = storage.read_json(storage.join(folder, MODEL_MANIFEST))["parity-probes"]
+    return spark.read.json(storage.join(folder, listed["path"]), _PROBE_SCHEMA, mode="FAILFAST")
+
+
 def describe_table(table: DataFrame, folder: str, rows: int, key: str = "doc_id") -> dict[str, Any]:
     """The part of a source manifest that describes the ``documents.parquet`` in `folder`."""
     stored = storage.data_files(storage.join(folder, DOCUMENTS))
     if not stored:
         raise CheckFailed(f"found no documents in {folder}; on a cluster, paths need their scheme")
     paths = path_table(table.sparkSession, list(stored))
-    hashed = paths.select("path", file_digest("path").alias("digest")).select("path", "digest.*")
+    read = paths.withColumns({"digest": file_digest("path"), "footer": parquet_footer("path", key)})
+    ends = ("min", "max") if isinstance(table.schema[key].dataType, IntegralType) else ()
+    hashed = read.select("path", "digest.*", *(read["footer"][e].alias(f"{e}-key") for e in ends))
     return {
         "format-version": FORMAT_VERSION,
         "rows": rows,

@@ -10,18 +10,12 @@ from nearlake.operators import embedding
 from nearlake.operators.changes import apply_changes
 from nearlake.operators.documents import candidate_documents
 from nearlake.operators.requests import typed_requests
-from nearlake.plans.manifests import record_model
+from nearlake.plans.manifests import record_model, recorded_probes
 from nearlake.plans.vectors import write_change_set, write_embeddings
 from nearlake.queries.inputs import service_encoder
 from nearlake.runtime import scratch_path, spread
 from nearlake.sources.tables import read_table
 
-_MODEL_MANIFEST_SCHEMA = (
-    "dimension int, `max-length` int, pooling string, normalize boolean, `input-template` string,"
-    "`onnx-sha256` string,"
-    "`parity-probes` array<struct<id bigint, vector array<double>, `max-absolute-error` double>>"
-)
-
 
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The token ids that the model reads of each document, and whether any were cut off."""
@@ -53,8 +47,9 @@ def embed_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     record_model(encoder, release)
     recorded = storage.read_json(storage.join(release, MODEL_MANIFEST))
     requests = typed_requests(read_table(spark, data_dir, "search_requests"))
-    counted = embedding.tokenize(requests, encoder, "query_text")
-    embedded = embedding.embed_queries(counted, encoder, recorded)
+    embedded = embedding.embed_tokens(
+        embedding.tokenize(requests, encoder, "query_text"), encoder, recorded
+    )
     return embedded.select("request_id", "tokens", "embedding")
 
 
@@ -76,18 +71,17 @@ def record_model_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     release = scratch_path(spark, "model")
     probes = read_table(spark, data_dir, "benchmark").withColumnRenamed("item_id", "id")
     record_model(service_encoder(spark, data_dir), release, probes)
-    path = storage.join(release, MODEL_MANIFEST)
-    manifest = spark.read.json(path, _MODEL_MANIFEST_SCHEMA, multiLine=True)
-    return manifest.select("*", F.inline("parity-probes")).selectExpr(
-        "id AS item_id",
-        "vector AS probe_vector",
-        "dimension",
-        "`max-length` AS max_length",
-        "pooling",
-        "normalize AS normalized",
-        "`max-absolute-error` AS max_absolute_error",
-        "`input-template` AS input_template",
-        "`onnx-sha256` AS weights_sha256",
+    manifest = storage.read_json(storage.join(release, MODEL_MANIFEST))
+    return recorded_probes(spark, release).select(
+        F.col("id").alias("item_id"),
+        F.col("vector").alias("probe_vector"),
+        F.lit(manifest["dimension"]).alias("dimension"),
+        F.lit(manifest["max-length"]).alias("max_length"),
+        F.lit(manifest["pooling"]).alias("pooling"),
+        F.lit(manifest["normalize"]).alias("normalized"),
+        F.col("max-absolute-error").alias("max_absolute_error"),
+        F.lit(manifest["input-template"]).alias("input_template"),
+        F.lit(manifest["onnx-sha256"]).alias("weights_sha256"),
     )
 
 
