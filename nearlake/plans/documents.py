@@ -12,12 +12,12 @@ from nearlake.operators.changes import apply_changes, next_doc_id, surviving
 from nearlake.operators.checks import require_none
 from nearlake.operators.documents import DOCUMENT_COLUMNS, assign_doc_ids, candidate_documents
 from nearlake.operators.ordering import take_first
-from nearlake.runtime import cached
+from nearlake.runtime import cached, scratch_scope
 from nearlake.sources.corpus import CORPUS_COLUMNS
 from nearlake.sources.tables import write_lookup_table, write_table
 from nearlake.sources.versions import Versions
 
-# A build of the first N documents reads at most max(2 * N, N + 10,000) articles.
+# A preview of N documents reads at most max(2 * N, N + 10,000) articles.
 _READ_AHEAD_FACTOR = 2
 _READ_AHEAD_ROWS = 10_000
 
@@ -48,10 +48,8 @@ def build_documents(
     articles = articles.select(order_by, *CORPUS_COLUMNS)
     if rows is not None:
         require_positive(rows=rows)
-        considered = max(_READ_AHEAD_FACTOR * rows, rows + _READ_AHEAD_ROWS)
-        articles = take_first(articles, considered, order_by)
 
-    with cached(candidate_documents(articles)) as candidates:
+    with scratch_scope(), cached(candidate_documents(articles)) as candidates:
         numbered, found = assign_doc_ids(candidates, order_by)
         bad_ids = candidates.where(F.col("page_id").isNull()).drop("page_id")
         if rows is not None:
@@ -63,12 +61,22 @@ def build_documents(
         if strict:
             require_none(bad_ids.select(order_by, "id"), "articles have an id that is no number")
         quarantine = write_table(bad_ids, storage.join(folder, QUARANTINE))
+        candidates.unpersist()
 
-    path, table = storage.join(folder, DOCUMENTS), numbered.select(*DOCUMENT_COLUMNS)
-    documents = write_lookup_table(table, path, expected_rows=found, already_sorted=True)
+        path, table = storage.join(folder, DOCUMENTS), numbered.select(*DOCUMENT_COLUMNS)
+        documents = write_lookup_table(table, path, expected_rows=found, already_sorted=True)
     return DocumentTable(documents, found, quarantine)
 
 
+def preview_documents(
+    articles: DataFrame, folder: str, rows: int, *, order_by: str = "source_order"
+) -> DocumentTable:
+    """`build_documents` from the head of a dump alone; it fails if too few there qualify."""
+    require_positive(rows=rows)
+    head = take_first(articles, max(_READ_AHEAD_FACTOR * rows, rows + _READ_AHEAD_ROWS), order_by)
+    return build_documents(head, folder, rows, order_by=order_by)
+
+
 def merge_article_changes(documents: DataFrame, changes: DataFrame, root: str) -> DocumentTable:
     """Write `documents` after `changes`, with each one's ``outcome``, as a new version in `root`.
 

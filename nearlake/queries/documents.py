@@ -42,7 +42,7 @@ def build_first_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A document table of a fixed size: 100,000 rows, or half as many as a smaller dump has."""
     articles = read_table(spark, data_dir, "articles")
     rows = max(1, min(_STANDARD_ROWS, articles.count() // 2))
-    return building.build_documents(articles, scratch_path(spark, "documents"), rows).documents
+    return building.preview_documents(articles, scratch_path(spark, "documents"), rows).documents
 
 
 def merge_article_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from nearlake.functions.batches import ColumnLike
 from nearlake.operators.checks import require_none
 from nearlake.operators.joins import lookup
 from nearlake.operators.ordering import running_total
-from nearlake.runtime import cached
-from nearlake.sources.files import parquet_footer, path_table
+from nearlake.runtime import cached, qualified
+from nearlake.sources.files import file_digest, parquet_footer, path_table
 
 CORPUS_COLUMNS = ("id", "title", "url", "text")
 
@@ -73,10 +73,22 @@ def _unescape(text: ColumnLike) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def describe_dump(path: str) -> dict[str, str]:
-    """The origin of a dump. Its ``revision`` changes when a file is added, removed or rewritten."""
-    listing = (
-        f"{storage.relative(name, path)} {info.size} {info.mtime_ns}\n".encode()
-        for name, info in storage.data_files(path).items()
-    )
-    return {"repository": path, "revision": storage.digest(listing)["sha256"]}
+def describe_dump(
+    path: str, repository: str | None = None, revision: str | None = None
+) -> dict[str, str]:
+    """The origin of a dump, by default named after its path.
+
+    A `revision` that is not given is derived by tasks from the files' bytes and their paths within
+    the dump. A copy in another place or of another time therefore has the same one.
+    """
+    if revision is None:
+        spark = SparkSession.active()
+        path = qualified(spark, path)
+        name = F.substr("path", F.lit(len(storage.join(path, "")) + 1))
+        entry = F.sha2(F.concat_ws(" ", name, file_digest("path")["sha256"]), 256).alias("entry")
+        # Sums do not depend on the order in which tasks finish, and need no list of all files.
+        lanes = (F.conv(F.substring("entry", at, 16), 16, 10) for at in (1, 17, 33, 49))
+        entries = path_table(spark, list(storage.data_files(path))).select(entry)
+        sums = entries.agg(*(F.sum(lane.cast("decimal(28)")) for lane in lanes)).first()
+        revision = storage.digest(f"{total} ".encode() for total in sums)["sha256"]
+    return {"repository": repository or path, "revision": revision}

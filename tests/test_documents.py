@@ -1,5 +1,6 @@
 """Building, merging and reading document tables."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,11 +12,13 @@ from nearlake import storage
 from nearlake.errors import BadOptions, CheckFailed
 from nearlake.operators.checks import check_row_count, check_vectors, reconcile_stages
 from nearlake.operators.documents import candidate_documents
-from nearlake.plans.documents import build_documents, merge_article_changes
-from nearlake.plans.manifests import describe_source
+from nearlake.operators.search import lookup_documents
+from nearlake.plans.documents import build_documents, merge_article_changes, preview_documents
+from nearlake.plans.manifests import describe_source, describe_table
 from nearlake.plans.vectors import register_vectors
 from nearlake.sources.corpus import describe_dump, scan_corpus
-from nearlake.sources.tables import SCHEMAS
+from nearlake.sources.keyed_files import KeyedFiles
+from nearlake.sources.tables import SCHEMAS, write_lookup_table
 from tests.brute_force import assert_rows, rows_of
 from tests.helpers import plan_of, setting, snapshot
 from tests.odd_tables import START
@@ -73,10 +76,10 @@ def _numbered_articles(spark, count: int, titled: str):
     ).withColumn("text", F.lit(LEAD))
 
 
-def test_a_build_of_the_first_rows_reads_only_so_far(spark, folder):
-    assert build_documents(_numbered_articles(spark, 10_005, "id >= 10000"), folder, 1).rows == 1
+def test_a_preview_reads_only_so_far(spark, folder):
+    assert preview_documents(_numbered_articles(spark, 10_005, "id >= 10000"), folder, 1).rows == 1
     with pytest.raises(CheckFailed, match="found 0"):
-        build_documents(_numbered_articles(spark, 10_005, "id >= 10001"), f"{folder}-2", 1)
+        preview_documents(_numbered_articles(spark, 10_005, "id >= 10001"), f"{folder}-2", 1)
 
 
 def test_documents_are_laid_out_for_lookups(spark, folder):
@@ -173,3 +176,24 @@ def test_registering_vectors_quarantines_the_malformed_with_a_reason(spark, tabl
     reasons = dict(spark.table("exported_quarantine").groupBy("reason").count().collect())
     assert reasons == {"missing": 1, "wrong_dimension": 3, "null_value": 3, "not_finite": 3}
     assert spark.table("exported").count() == 302 - 10
+
+
+def test_a_copy_of_a_dump_has_its_revision(spark, folder):
+    _write_shard(f"{folder}/dump", "a.parquet", range(3))
+    copy = shutil.copytree(f"{folder}/dump", f"{folder}/elsewhere", copy_function=shutil.copyfile)
+    assert describe_dump(copy, "name") == describe_dump(f"{folder}/dump/", "name")
+    assert describe_dump(copy, "name", "given") == {"repository": "name", "revision": "given"}
+
+
+def test_fetching_thousands_of_keys_skips_the_files_that_hold_none(spark, folder, capsys):
+    rows = spark.range(0, 40_000, 1, 8).selectExpr("id AS doc_id", "hex(id) AS text")
+    written = write_lookup_table(rows, f"{folder}/documents.parquet", already_sorted=True)
+    entries = describe_table(written, folder, 40_000)["objects"]
+    for entry in entries[2:7]:
+        Path(folder, entry["path"]).write_bytes(b"deliberately overwritten by this test")
+
+    hits = spark.range(3000, 7000).union(spark.range(39_000, 40_001)).toDF("doc_id")
+    stored = KeyedFiles(spark, folder, entries, "doc_id bigint, text string").holding(hits)
+    found = lookup_documents(hits, stored)
+    assert len(stored.inputFiles()) == 3 and len(found.collect()) == 5000
+    assert "GreaterThanOrEqual(doc_id,39000)" in plan_of(found, capsys)
