@@ -18,6 +18,7 @@ class JoinLimits:
     """What one task may be given. At 384 dimensions each side of a cell is about 50 MB."""
 
     broadcast_queries: int = 16_384
+    broadcast_label_bytes: int = 32 << 20
     cell_queries: int = 32_768
     cell_candidates: int = 131_072
     cell_pairs: int = 1 << 31

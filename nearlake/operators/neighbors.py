@@ -42,12 +42,15 @@ def nearest_neighbors(
 ) -> DataFrame:
     """Each query's `k` nearest candidates in its clusters, with ``distance`` and ``rank``.
 
-    Ties go to the lower candidate `key`. The queries are counted first. A few are broadcast, and
+    Ties go to the lower candidate `key`. The queries are measured first. A few are broadcast, and
     candidates are scored where they are read; many are shuffled to meet their candidates. Both
     ways give the same rows.
     """
     require_positive(k=k)
-    if queries.limit(limits.broadcast_queries + 1).count() <= limits.broadcast_queries:
+    labels = F.octet_length(F.to_json(F.struct(F.lit(0), *carried(queries.columns))))
+    first = queries.select(labels.alias("bytes")).limit(limits.broadcast_queries + 1)
+    rows, label_bytes = first.agg(F.count("*"), F.sum("bytes")).first()
+    if rows <= limits.broadcast_queries and (label_bytes or 0) <= limits.broadcast_label_bytes:
         return broadcast_neighbors(queries.toArrow(), queries.schema, read_clusters, key, k)
     return _shuffled_neighbors(queries, read_clusters, key, k, limits)
 

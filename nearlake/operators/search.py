@@ -1,6 +1,8 @@
 """Searching with a whole table of queries: exactly, over all codes, or through an index."""
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 from typing import Protocol
 
 import numpy as np
@@ -9,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nearlake.errors import BadOptions
+from nearlake.errors import BadOptions, require_positive
 from nearlake.functions.batches import arrow_function, positions_by_value, to_lists, to_matrix
 from nearlake.functions.expressions import hash_fraction
 from nearlake.functions.geometry import tile_rows, unit_rows
 from nearlake.functions.lvq import CODE_COLUMNS
+from nearlake.functions.scoring import carried
 from nearlake.functions.vectors import DIMENSION, cosine_distance, pack
 from nearlake.models.grid import JoinLimits
 from nearlake.models.probing import LeafMap, Probing
@@ -28,6 +31,11 @@ DEFAULT_RECALL = 0.97
 CALIBRATION_QUERIES = 512
 NEAR_COPY_DISTANCE = 0.001
 
+# With fewer probes or hits than these, an outer half that adds nothing is too often just chance.
+_FEWEST_PROBES = 12
+_TELLING_HITS = 10
+_DEEPENING = 4
+
 
 class Searchable(Protocol):
     """One index, or several that are searched as one."""
@@ -111,10 +119,85 @@ def _as_candidates(index: Searchable, cids: np.ndarray | None = None) -> DataFra
     return index.postings(cids).select(*index.key, F.col("cid").alias("_cluster"), *CODE_COLUMNS)
 
 
+def _with_clusters(asking: DataFrame, leaf_map: LeafMap, probing: Probing) -> DataFrame:
+    """Add or replace the ``_clusters`` that each query probes, nearest first."""
+    shared = share(leaf_map)
+
+    def choose_clusters(vectors: pa.Array, scopes: pa.Array) -> pa.Array:
+        cids = shared.value.probed(unit_rows(to_matrix(vectors)), scopes.to_numpy(), probing)
+        return to_lists(np.concatenate(cids), np.array([len(own) for own in cids]))
+
+    arguments, rows = ("_vector", _scope_of(asking)), tile_rows(len(leaf_map.cids))
+    clusters = arrow_function(choose_clusters, "array<bigint>", *arguments, slice_rows=rows)
+    return asking.withColumn("_clusters", clusters)
+
+
+def _probe(
+    index: Searchable, asking: DataFrame, nprobe: int, k: int, limits: JoinLimits
+) -> DataFrame:
+    """The hits of queries `_with_clusters`, each with its leaf as ``_cid``."""
+    leaves, dimension = index.leaf_map.centres.shape
+    return nearest_neighbors(
+        asking.withColumn("probes", F.size("_clusters")).drop("_scope"),
+        lambda cids: _as_candidates(index, cids).withColumn("_cid", F.col("_cluster")),
+        index.key,
+        k,
+        limits.for_queries_of(dimension, min(nprobe, leaves)),
+    )
+
+
+def _unsettled(asking: DataFrame, hits: DataFrame, nprobe: int, depth: int) -> DataFrame:
+    """The queries that have leaves left, and to whose hits the outer half of their probes added.
+
+    If all hits are about equally near, as in a crowd of near copies, more of them gain nothing.
+    """
+    names = [name for name in carried(asking.columns) if name != "_scope"]
+    found = hits.groupBy(F.struct(*names).alias("_query")).agg(
+        F.collect_list("_cid").alias("_found"),
+        (F.max("distance") - F.min("distance") > NEAR_COPY_DISTANCE).alias("_varied"),
+    )
+    outer_half = F.slice("_clusters", nprobe // 2 + 1, F.size("_clusters"))
+    gaining = F.col("_varied") & F.arrays_overlap(outer_half, "_found")
+    open_ended = (F.size("_clusters") >= nprobe) & (F.size("_found") == depth)
+    joined = asking.join(found, F.struct(*names) == F.col("_query"))
+    return joined.where(open_ended & gaining).select(*asking.columns)
+
+
+def _deepening_search(
+    index: Searchable, asking: DataFrame, k: int, limits: JoinLimits
+) -> DataFrame:
+    """Probe the square root of the leaves, and four times as many for queries that are unsettled.
+
+    Each query decides from its own hits, so it gets the same ones alone as among any others.
+    """
+    leaves, depth, answers = len(index.leaf_map.cids), max(k, _TELLING_HITS), []
+    nprobe = max(_FEWEST_PROBES, math.ceil(math.sqrt(leaves)))
+
+    def prepared(queries: DataFrame, probes: int) -> DataFrame:
+        return materialize(
+            _with_clusters(queries, index.leaf_map, Probing(probes, math.inf, depth))
+        )
+
+    asking = prepared(asking, nprobe)
+    while nprobe < leaves:
+        hits = materialize(_probe(index, asking, nprobe, depth, limits))
+        # A last step to all leaves is cheaper than one more pass for the few that would be left.
+        deeper = leaves if 2 * _DEEPENING * nprobe > leaves else _DEEPENING * nprobe
+        asking, nprobe = prepared(_unsettled(asking, hits, nprobe, depth), deeper), deeper
+        if asking.isEmpty():
+            break
+        query = F.struct(*(name for name in asking.columns if name in hits.columns))
+        again = asking.select(query.alias("_query"))
+        answers.append(hits.join(again, query == F.col("_query"), "left_anti"))
+    else:
+        hits = _probe(index, asking, nprobe, depth, limits)
+    return reduce(DataFrame.unionByName, answers, hits).where(F.col("rank") <= k)
+
+
 def search_index(
     index: Searchable,
     queries: DataFrame,
-    probing: Probing | int,
+    probing: Probing | int | None = None,
     k: int = DEFAULT_K,
     *,
     column: str = "embedding",
@@ -123,27 +206,22 @@ def search_index(
 ) -> DataFrame:
     """Each query's `k` nearest postings among the leaves that it probes, by coded distance.
 
+    Without `probing`, a query probes further for as long as that still improves its hits.
+
     Hits have the queries' other columns, which must tell them apart, the number of ``probes``,
     the index's key, ``distance`` and ``rank``. Only the probed leaves are read. Unusable queries,
     such as those of another dimension, give no rows, or fail the search if it is `strict`.
     """
-    probing = probing if isinstance(probing, Probing) else Probing(probing)
-    leaves, dimension = index.leaf_map.centres.shape
+    require_positive(k=k)
+    dimension = index.leaf_map.centres.shape[1]
     if strict:
         require_usable(queries, column, dimension)
-    leaf_map = share(index.leaf_map)
-
-    def choose_clusters(vectors: pa.Array, scopes: pa.Array) -> pa.Array:
-        cids = leaf_map.value.probed(unit_rows(to_matrix(vectors)), scopes.to_numpy(), probing)
-        return to_lists(np.concatenate(cids), np.array([len(own) for own in cids]))
-
-    clusters = arrow_function(
-        choose_clusters, "array<bigint>", column, _scope_of(queries), slice_rows=tile_rows(leaves)
-    )
-    asking = _as_queries(queries, column, dimension).withColumn("_clusters", clusters)
-    asking = asking.withColumn("probes", F.size("_clusters")).drop(column, "_scope")
-    limits = limits.for_queries_of(dimension, min(probing.nprobe, leaves))
-    return nearest_neighbors(asking, lambda cids: _as_candidates(index, cids), index.key, k, limits)
+    asking = _as_queries(queries, column, dimension).drop(column)
+    if probing is None:
+        return _deepening_search(index, asking, k, limits).drop("_cid")
+    probing = probing if isinstance(probing, Probing) else Probing(probing)
+    asking = _with_clusters(asking, index.leaf_map, probing)
+    return _probe(index, asking, probing.nprobe, k, limits).drop("_cid")
 
 
 def sample_queries(
@@ -163,8 +241,8 @@ def calibrate(
 ) -> Probing:
     """The cheapest probing that finds a share `recall` of the true hits of some sample queries.
 
-    How many clusters are enough depends on the data and ranges from a handful to most of them, so
-    it is measured: one scan of the codes finds the true hits, and their leaves' depth decides.
+    No search needs this. It is for services that want one pass of a known cost: one scan of all
+    codes finds the true hits, and their leaves' depth decides.
     Where all hits of a query are near copies of it, any other near copies will do as well, so such
     a query does not have to read through the whole crowd.
     """

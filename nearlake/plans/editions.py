@@ -31,14 +31,8 @@ from nearlake.operators.assignment import POSTING_SCHEMA
 from nearlake.operators.clustering import Census, distinct_vectors, require_cluster_count
 from nearlake.operators.hierarchy import standard_nlist, train_codebooks
 from nearlake.operators.ordering import top_k
-from nearlake.operators.search import (
-    DEFAULT_K,
-    DEFAULT_RECALL,
-    calibrate,
-    sample_queries,
-    search_index,
-)
-from nearlake.runtime import cached, collect_bounded, share
+from nearlake.operators.search import DEFAULT_K, search_index
+from nearlake.runtime import cached, collect_bounded, share, staged
 from nearlake.sources.editions import EditionIndexes, finished_editions
 from nearlake.sources.index import key_fields, schema_of, write_codebook, write_manifest
 from nearlake.sources.postings import (
@@ -51,8 +45,6 @@ from nearlake.sources.tables import empty_table
 
 MAX_EDITIONS = 100_000
 _EDITIONS_PER_WAVE = 512
-# Every root gets a folder, so many small editions would otherwise make a great many tiny files.
-_ROWS_PER_ROOT = 4096
 
 
 def _waves(leaves: Sequence[int], max_leaves: int) -> Iterator[slice]:
@@ -89,7 +81,7 @@ def index_per_edition(
 
     is_done = F.array_contains(constant_array(list(finished), "string"), F.col(by))
     pending = vectors.where(~is_done & is_usable(column, dimension))
-    with cached(pending.select(by, *key, pack(column).alias("_vector"))) as packed:
+    with staged(pending.select(by, *key, pack(column).alias("_vector"))) as packed:
         sizes = packed.groupBy(by).agg(F.count("*").alias("rows"), distinct_vectors())
         sizes = collect_bounded(sizes, MAX_EDITIONS, "the list of editions")
         sizes = sizes.sort_by([("rows", "ascending"), (by, "ascending")])
@@ -103,10 +95,8 @@ def index_per_edition(
             points = packed.withColumn("_group", position_in(editions[wave], by))
             points = points.where(F.col("_group").isNotNull())
             census = Census(rows[wave], np.minimum(rows[wave], distinct[wave]))
-            with cached(points) if len(waves) > 1 else nullcontext():
-                trained = train_codebooks(
-                    points, census, nlists[wave], dimension, seed, _ROWS_PER_ROOT
-                )
+            with (staged if len(waves) > 1 else nullcontext)(points) as points:
+                trained = train_codebooks(points, census, nlists[wave], dimension, seed)
                 codebooks = {name: book.as_stored() for name, book in zip(editions[wave], trained)}
                 _write_wave(points, codebooks, root, [by, *key])
     return EditionIndexes(spark, fields, finished_editions(spark, root))
@@ -165,13 +155,11 @@ def search_edition_indexes(
     *,
     query_key: Sequence[str] = ("query_id",),
     column: str = "embedding",
-    recall: float = DEFAULT_RECALL,
     wave_leaves: int = MAX_LEAVES,
 ) -> DataFrame:
     """Search the index of each query's edition, or all of them where its edition is null.
 
     Hits have the `query_key`, the indexes' key with the hit's edition, ``distance`` and ``rank``.
-    Without `probing`, each wave is first calibrated to `recall` on a sample of the queries.
     """
     if not indexes.members:
         schema = f"{queries.select(*query_key).schema.toDDL()}, {schema_of(indexes.key_fields)}"
@@ -181,15 +169,7 @@ def search_edition_indexes(
         wave = replace(indexes, members=dict(members[part]))
         scope = F.when(F.isnull(wave.by), LeafMap.EVERYWHERE).otherwise(wave.scope())
         asking = queries.select(*query_key, column, scope.alias("_scope")).dropna(subset=["_scope"])
-        own = probing or calibrate(wave, _both_kinds(asking, query_key), k, recall, column=column)
-        answers.append(search_index(wave, asking, own, k, column=column).drop("probes"))
+        answers.append(search_index(wave, asking, probing, k, column=column).drop("probes"))
     if len(answers) == 1:
         return answers[0]
     return top_k(reduce(DataFrame.unionByName, answers), k, query_key, ["distance", *indexes.key])
-
-
-def _both_kinds(queries: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A sample of the queries with an edition and one of those without, however rare they are."""
-    everywhere = F.col("_scope") == LeafMap.EVERYWHERE
-    samples = (sample_queries(queries.where(kind), key) for kind in (everywhere, ~everywhere))
-    return reduce(DataFrame.union, samples)

@@ -1,11 +1,10 @@
 """Whole searches: from a table of texts or vectors to ranked documents.
 
-A search reads only the clusters that its probing chooses. Finding the probing that reaches a given
-recall is a separate step, because it scans all codes once: tune when an index is built, and reuse
-the result for every search of it.
+A search reads only the clusters that it probes, and by default each query finds out for itself how
+many those should be. A fixed probing saves passes. Tuning one to a given recall scans all codes
+once, so do that when an index is built, and reuse the result for every search of it.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -28,6 +27,7 @@ from nearlake.operators.search import (
 from nearlake.plans.indexing import create_index
 from nearlake.runtime import materialize
 from nearlake.sources.index import Index
+from nearlake.sources.keyed_files import KeyedFiles
 
 
 def index_documents(documents: DataFrame, encoder: Encoder, folder: str) -> Index:
@@ -87,19 +87,14 @@ def vector_search(
     column: str = "embedding",
     strict: bool = False,
 ) -> DataFrame:
-    """Each query vector's `k` nearest keys, with ``distance`` and ``rank``.
-
-    Without `probing`, a query reads the square root of the number of leaves.
-    """
-    if probing is None:
-        probing = Probing(math.ceil(math.sqrt(index.settings["nlist"])), min_postings=k)
+    """Each query vector's `k` nearest keys, with ``distance`` and ``rank``."""
     queries = queries.select(*query_key, column)
     return search_index(index, queries, probing, k, column=column, strict=strict).drop("probes")
 
 
 def semantic_search(
     index: Index,
-    documents: DataFrame,
+    documents: DataFrame | KeyedFiles,
     encoder: Encoder,
     requests: DataFrame,
     probing: Probing | int | None = None,
@@ -113,22 +108,22 @@ def semantic_search(
     `encoder` must be the model that the index records.
     """
     queries = _embedded(requests, encoder, index, query_key, text)
-    hits = vector_search(index, queries, probing, k, query_key=query_key)
-    return lookup_documents(materialize(hits), documents, index.key)
+    hits = materialize(vector_search(index, queries, probing, k, query_key=query_key))
+    stored = documents.holding(hits) if isinstance(documents, KeyedFiles) else documents
+    return lookup_documents(hits, stored, index.key)
 
 
 def related_documents(
     index: Index,
     vectors: DataFrame,
     k: int = DEFAULT_K,
-    recall: float = DEFAULT_RECALL,
+    probing: Probing | int | None = None,
     *,
     column: str = "embedding",
 ) -> DataFrame:
     """For each vector of an index with one key column: its `k` nearest others, ``neighbor_id``."""
     (key,) = index.key
     queries = vectors.select(F.col(key).alias("_own"), column)
-    probing = tune_for_vectors(index, queries, k + 1, recall, query_key=["_own"], column=column)
     hits = vector_search(index, queries, probing, k + 1, query_key=["_own"], column=column)
     others = hits.where(F.col(key) != F.col("_own")).select(
         F.col("_own").alias(key), F.col(key).alias("neighbor_id"), "distance"

@@ -17,8 +17,9 @@ from nearlake.models.probing import Probing
 from nearlake.operators.assignment import probes
 from nearlake.operators.requests import typed_requests
 from nearlake.operators.search import DEFAULT_K
-from nearlake.plans.searching import semantic_search, tune_for_texts
+from nearlake.plans.searching import semantic_search
 from nearlake.sources.index import Index
+from nearlake.sources.keyed_files import KeyedFiles
 from nearlake.sources.tables import write_table
 from nearlake.streaming.commits import State, UpsertTable, commit_each_batch, read_appended
 
@@ -31,37 +32,27 @@ CLUSTER_LOAD = UpsertTable(
 _ANSWER_SCHEMA = (
     "request_id bigint, rank int, doc_id bigint, distance double, title string, url string"
 )
-# Stand-in queries deserve a wider safety margin than real ones.
-_TITLE_RECALL = 0.985
-
-
-def probing_for_titles(
-    index: Index, documents: DataFrame, encoder: Encoder, k: int = DEFAULT_K
-) -> Probing:
-    """Calibrate before any request has arrived, taking titles as examples of short searches."""
-    return tune_for_texts(
-        index, encoder, documents, k, _TITLE_RECALL, query_key=index.key, text="title"
-    )
 
 
 def answer_requests(
     requests: DataFrame,
     index: Index,
-    documents: DataFrame,
+    documents: DataFrame | KeyedFiles,
     encoder: Encoder,
     output: str,
-    probing: Probing | int,
+    probing: Probing | int | None = None,
     k: int = DEFAULT_K,
 ) -> DataStreamWriter:
     """Append each new request's `k` best documents to `answers`.
 
-    `probing` is fixed for the whole stream, so equal searches get equal hits in every batch.
+    Hits depend on the request alone, so equal searches get equal ones in every batch. Given as
+    `KeyedFiles`, only the document files with a hit are read.
     """
     encoder.require_match(index.model)
-    links = documents.select(*index.key, "title", "url")
+    columns = ["request_id", "rank", *index.key, "distance", "title", "url"]
 
     def write(batch: DataFrame, folder: str, state: State) -> State:
-        hits = semantic_search(index, links, encoder, batch, probing, k)
+        hits = semantic_search(index, documents, encoder, batch, probing, k).select(*columns)
         write_table(hits, storage.join(folder, "answers"))
         return state
 
