@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -18,7 +18,7 @@ from nearlake import storage
 from nearlake.errors import Mismatch
 from nearlake.operators.ordering import top_k
 from nearlake.runtime import cached, scratch_scope
-from nearlake.sources.tables import empty_table, write_table
+from nearlake.sources.tables import SCAN_LAYOUT, empty_table
 from nearlake.sources.versions import Versions
 
 State = Mapping[str, Any]
@@ -26,6 +26,8 @@ State = Mapping[str, Any]
 # Takes a cached batch, the folder to write to and the previous batch's state; gives the new state.
 BatchWriter = Callable[[DataFrame, str, State], State]
 
+_BUCKET = "key_bucket"
+
 
 def _batches(output: str) -> Versions:
     return Versions(storage.join(output, "batches"))
@@ -65,7 +67,7 @@ def commit_each_batch(stream: DataFrame, output: str, write: BatchWriter) -> Dat
 def _read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
     if not folders:
         return empty_table(spark, schema)
-    return spark.read.schema(schema).parquet(*folders)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders)
 
 
 def read_appended(spark: SparkSession, output: str, name: str, schema: str) -> DataFrame:
@@ -80,20 +82,25 @@ class UpsertTable:
 
     Readers take each key's newest row. Every `fan_in`-th batch also folds in the parts since the
     last such batch, every `fan_in`-th of those the larger parts before, and so on. The table thus
-    stays in few parts, and a row is rewritten a logarithmic number of times.
+    stays in few parts, and a row is rewritten a logarithmic number of times. A part has a folder
+    for each of `buckets` ranges of the key's hash, so looking up few keys reads few of them.
     """
 
     name: str
     schema: str
     key: Sequence[str]
     fan_in: int = 8
+    buckets: int = 16
 
     def read(self, spark: SparkSession, output: str, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those with a key in `keys`."""
-        rows = self._read_parts(spark, output, committed_state(output).get(self.name, []))
-        if keys is not None:
-            rows = rows.join(keys.select(*self.key), list(self.key), "left_semi")
-        return self._newest(rows).drop("_part")
+        parts = committed_state(output).get(self.name, [])
+        if keys is None:
+            return self._newest(self._read_parts(spark, output, parts)).drop("_part")
+        (touched,) = keys.agg(F.collect_set(self._bucket())).first()
+        rows = self._read_parts(spark, output, parts, touched)
+        wanted = rows.join(keys.select(*self.key), list(self.key), "left_semi")
+        return self._newest(wanted).drop("_part")
 
     def upsert(self, rows: DataFrame, output: str, folder: str, state: State) -> State:
         """Write `rows` into a batch's `folder`, and return the state that commits them."""
@@ -108,12 +115,29 @@ class UpsertTable:
         if folded := parts[len(kept) :]:
             rows = self._newest(rows.unionByName(self._read_parts(spark, output, folded)))
         path = storage.join(folder, self.name)
-        write_table(rows, path)
-        written = {"number": number, "path": storage.relative(path, output)}
+        placed = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+        placed.write.options(**SCAN_LAYOUT).parquet(path, partitionBy=_BUCKET)
+        names = [name for name in storage.entries(path) if not storage.is_hidden(name)]
+        filled = [int(name.rpartition("=")[2]) for name in names]
+        written = {"number": number, "path": storage.relative(path, output), "buckets": filled}
         return {**state, self.name: [*kept, written]}
 
-    def _read_parts(self, spark: SparkSession, output: str, parts: Sequence[State]) -> DataFrame:
-        folders = [storage.join(output, part["path"]) for part in parts]
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets))
+
+    def _read_parts(
+        self,
+        spark: SparkSession,
+        output: str,
+        parts: Sequence[State],
+        buckets: Sequence[int] | None = None,
+    ) -> DataFrame:
+        folders = [
+            storage.join(output, part["path"], f"{_BUCKET}={bucket}")
+            for part in parts
+            for bucket in part["buckets"]
+            if buckets is None or bucket in buckets
+        ]
         return _read_folders(spark, folders, f"{self.schema}, _part bigint")
 
     def _newest(self, rows: DataFrame) -> DataFrame:

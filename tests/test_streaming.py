@@ -134,16 +134,15 @@ def test_each_batch_is_absorbed_by_the_centres_that_it_began_with(spark, odd, ta
 def test_a_request_is_answered_once_and_as_in_a_batch_search(spark, table, encoder, feed, folder):
     documents, requests = table("live_documents"), table("search_requests")
     index = index_documents(documents, encoder, folder)
-    probing = searches.probing_for_titles(index, documents, encoder)
 
     def job(stream, output):
-        return searches.answer_requests(stream, index, documents, encoder, output, probing)
+        return searches.answer_requests(stream, index, documents, encoder, output)
 
     feed.deliver(requests.where("request_id % 3 = 0"), job)
     feed.deliver(requests, job, crashing=True)
     feed.deliver(requests, job)
     answers = searches.answers(spark, feed.output)
-    at_once = semantic_search(index, documents, encoder, typed_requests(requests), probing=probing)
+    at_once = semantic_search(index, documents, encoder, typed_requests(requests))
     assert_rows(answers, rows_of(at_once.select(answers.columns)), "request_id rank")
 
 
@@ -200,6 +199,9 @@ def test_an_upsert_table_folds_its_parts_and_keeps_the_newest_rows(spark, feed):
         parts.append(len(committed_state(feed.output)["latest"]))
     assert parts == [1, 1, 2, 1, 2]
     assert dict(latest.read(spark, feed.output).collect()) == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 4}
+    one = latest.read(spark, feed.output, spark.range(5, 6).toDF("key"))
+    assert one.collect() == [(5, 4)]
+    assert len({uri.split("/")[-2] for uri in one.inputFiles()}) == 1
 
 
 def test_output_that_is_ahead_of_its_checkpoint_is_an_error(spark, feed):
