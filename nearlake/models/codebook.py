@@ -21,13 +21,17 @@ MAX_LEAVES = 65_536
 
 @dataclass(frozen=True, eq=False)
 class Codebook:
-    """Unit centres in id order. `buckets` holds the root id of each leaf."""
+    """Unit centres in id order. `buckets` holds the root id of each leaf.
+
+    It `is_coded` if its leaves are decoded 8-bit ones, which is all that an index stores.
+    """
 
     cids: np.ndarray
     buckets: np.ndarray
     leaves: np.ndarray
     root_ids: np.ndarray
     roots: np.ndarray
+    is_coded: bool = False
 
     def __post_init__(self):
         if not (np.isfinite(self.leaves).all() and np.isfinite(self.roots).all()):
@@ -67,6 +71,7 @@ class Codebook:
             unit_rows(restore(*(leaves[name] for name in CODE_COLUMNS))),
             np.asarray(roots["root_id"]),
             unit_rows(to_matrix(roots["centroid"])),
+            is_coded=True,
         )
 
     def to_tables(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
@@ -91,7 +96,7 @@ class Codebook:
 
     def as_stored(self) -> "Codebook":
         """The codebook as a reader of the index will see it, with leaves on their 8-bit grid."""
-        return replace(self, leaves=unit_rows(restore(**quantize(self.leaves))))
+        return replace(self, leaves=unit_rows(restore(**quantize(self.leaves))), is_coded=True)
 
     @cached_property
     def fingerprint(self) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from nearlake.errors import require_positive
 from nearlake.functions.batches import ColumnLike, arrow_function, to_lists, to_matrix, to_struct
 from nearlake.functions.expressions import evaluated_once
-from nearlake.functions.geometry import rank_centres, tile_rows, unit_rows
+from nearlake.functions.geometry import rank_centres, rounded, tile_rows, unit_rows
 from nearlake.functions.lvq import CODE_SCHEMA, quantize
 from nearlake.functions.vectors import is_usable
 from nearlake.models.centres import GROUPED_SLICE_ROWS
@@ -43,9 +43,11 @@ def leaf_rank(codebook: Codebook, vector: ColumnLike, cid: ColumnLike) -> Column
 
     def find_rank(vectors: pa.Array, cids: pa.Array) -> pa.Array:
         book = shared.value
-        order, _ = rank_centres(unit_rows(to_matrix(vectors)), book.leaves)
-        found = order == np.searchsorted(book.cids, cids.to_numpy())[:, None]
-        return pa.array(found.argmax(axis=1).astype(np.int32) + 1)
+        distances = rounded(1 - unit_rows(to_matrix(vectors)) @ book.leaves.T)
+        slots = np.searchsorted(book.cids, cids.to_numpy())[:, None]
+        own = np.take_along_axis(distances, slots, axis=1)
+        ahead = (distances < own) | (distances == own) & (np.arange(book.nlist) < slots)
+        return pa.array(ahead.sum(axis=1, dtype=np.int32) + 1)
 
     return arrow_function(find_rank, "int", vector, cid, slice_rows=tile_rows(codebook.nlist))
 

@@ -6,6 +6,7 @@ fitted to all points by passes in which centres are broadcast and only per-clust
 shuffled, so the points themselves never move and a crowded cluster costs nothing extra.
 """
 
+import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearlake.errors import BadOptions, TooLarge
+from nearlake.errors import BadOptions, NotSettled, TooLarge
 from nearlake.functions.batches import (
     arrow_function,
     map_batches,
@@ -127,13 +128,18 @@ def thin(points: DataFrame, distinct: np.ndarray, centres: np.ndarray, seed: int
     return points.where(drawn).select("_group", "_vector")
 
 
-def distinct_directions(sample: DataFrame) -> DataFrame:
-    """One point for all copies of a vector, also those that differ from it only in length."""
+def direction() -> Column:
+    """A point's unit vector, rounded so that it is equal for vectors that differ only in length."""
 
-    def direction(vectors: pa.Array) -> pa.Array:
+    def round_direction(vectors: pa.Array) -> pa.Array:
         return to_packed(unit_rows(to_matrix(vectors)).round(_DIRECTION_DECIMALS) + 0.0)
 
-    return sample.withColumn("_vector", arrow_function(direction, "binary", "_vector")).distinct()
+    return arrow_function(round_direction, "binary", "_vector")
+
+
+def distinct_directions(sample: DataFrame) -> DataFrame:
+    """One point for all that have the same `direction`."""
+    return sample.withColumn("_vector", direction()).distinct()
 
 
 def seed_centres(sample: DataFrame, counts: np.ndarray, seed: int, fallback: np.ndarray) -> Centres:
@@ -233,7 +239,8 @@ def settle(
 ) -> tuple[Centres, Tally]:
     """Move `centres` until another move would save at most `tolerance` of the total distance.
 
-    Returns them with their tally. `above` leads from the points' groups to those of `centres`.
+    Returns them with their tally, and warns with `NotSettled` if `max_passes` were too few. `above`
+    leads from the points' groups to those of `centres`.
     """
     dimension = centres.matrix.shape[1]
     counted = tally(points, [*above, centres], dimension)
@@ -242,6 +249,11 @@ def settle(
             break
         centres = centres.moved_to(counted.totals)
         counted = tally(points, [*above, centres], dimension)
+    if counted.possible_gain > tolerance:
+        gain = f"another would still lower the mean distance by {counted.possible_gain:.2%}"
+        warnings.warn(
+            NotSettled(f"training stopped after {max_passes} passes; {gain}"), stacklevel=2
+        )
     return centres, counted
 
 

@@ -1,10 +1,11 @@
 """Learning two-level codebooks: first the roots, then the leaves under each root.
 
-In a large codebook a vector is only compared with the roots and one root's leaves, so a training
-pass costs about twice the square root of what flat k-means would.
+Samples only give the starting centres. Both levels are fitted to all vectors, and the leaves are
+shared out by counts over all vectors, in the same way at every size.
 """
 
 import math
+import warnings
 from collections.abc import Sequence
 from dataclasses import replace
 from itertools import pairwise
@@ -12,7 +13,9 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from nearlake.errors import OutgrownIndex
 from nearlake.functions.batches import offsets_of, to_lists
 from nearlake.functions.geometry import nearest_centre
 from nearlake.functions.vectors import DIMENSION
@@ -24,6 +27,7 @@ from nearlake.operators.clustering import (
     SAMPLE_PER_CENTRE,
     Census,
     as_points,
+    direction,
     distinct_directions,
     require_cluster_count,
     seed_centres,
@@ -40,10 +44,7 @@ ROWS_PER_LEAF = 24
 STANDARD_NLIST = 4096
 
 _TOLERANCE = 0.015
-_MAX_PASSES = 6
-# Up to here, comparing a vector with all leaves is as quick as going through its root, and it
-# lets a leaf gather the vectors just across its root's border.
-_FLAT_LEAVES = 1024
+_MAX_PASSES = 20
 
 
 def standard_nlist(rows: int) -> int:
@@ -51,8 +52,15 @@ def standard_nlist(rows: int) -> int:
 
 
 def balanced_nlist(rows: int) -> int:
-    """A leaf count at which choosing clusters and scanning them cost a query about the same."""
-    return min(MAX_LEAVES, math.ceil(rows / ROWS_PER_LEAF), math.ceil(4 * math.sqrt(rows)))
+    """A leaf count at which choosing clusters and scanning them cost a query about the same.
+
+    From 268 million vectors on, that is more than an index can have, which `OutgrownIndex` reports.
+    """
+    wanted = min(math.ceil(rows / ROWS_PER_LEAF), math.ceil(4 * math.sqrt(rows)))
+    if wanted > MAX_LEAVES:
+        advice = f"{rows} vectors need {wanted} leaves but get {MAX_LEAVES}; index them in shards"
+        warnings.warn(OutgrownIndex(advice), stacklevel=2)
+    return min(MAX_LEAVES, wanted)
 
 
 def share_leaves(members: Sequence[int], nlist: int) -> np.ndarray:
@@ -89,29 +97,39 @@ def allocate_leaf_quotas(
     return vectors.sparkSession.createDataFrame(pa.table(quotas))
 
 
+def _distinct_members(points: DataFrame, roots: Centres) -> np.ndarray:
+    """How many different directions each root has among all `points`. Only hashes are shuffled."""
+    placed = points.select(slot_in(roots).alias("slot"), F.xxhash64(direction()).alias("direction"))
+    counts = placed.groupBy("slot").agg(F.count_distinct("direction")).toArrow()
+    members = np.zeros(len(roots.matrix), np.int64)
+    members[counts[0].to_numpy()] = counts[1]
+    return members
+
+
 def train_codebooks(
     points: DataFrame,
     census: Census,
     nlists: Sequence[int],
     dimension: int,
     seed: int = 0,
-    rows_per_root: int = 1,
+    through_roots: bool = False,
 ) -> list[Codebook]:
-    """A codebook of `nlists[g]` leaves for each group of the cached `points`, all trained at once.
+    """A codebook of `nlists[g]` leaves for each group of the staged `points`, all trained at once.
 
-    There are as many roots as the square root of that, but at most one for every `rows_per_root`
-    points. They share the leaves by *distinct* vectors: a million copies of one need one leaf.
+    There are as many roots as the square root of that. They share the leaves by *distinct*
+    vectors: a million copies of one need one leaf. With `through_roots`, a vector is only compared
+    with its root's leaves, which is approximate but costs the square root of comparing with all.
     """
     nlists = np.asarray(nlists)
-    most_roots = (census.rows / rows_per_root).clip(min=1)
-    root_counts = np.ceil(np.minimum(np.sqrt(nlists), most_roots)).astype(np.int64)
+    root_counts = np.ceil(np.sqrt(nlists)).astype(np.int64)
     cores = points.sparkSession.sparkContext.defaultParallelism
     drawn = distinct_directions(thin(points, census.distinct, nlists, seed))
     with cached(drawn.coalesce(cores)) as sample:
         sampled = np.minimum(census.distinct, SAMPLE_PER_CENTRE * nlists)
         for_roots = thin(sample, sampled, root_counts, seed + 1)
         roots = seed_centres(for_roots, root_counts, seed, np.ones((len(nlists), dimension)))
-        members = tally(sample, [roots], dimension).members
+        roots, _ = settle(points, roots, _TOLERANCE, _MAX_PASSES)
+        members = _distinct_members(points, roots)
         # Empty roots go, except that a group with no vectors at all keeps its first.
         members[roots.offsets[:-1]] += np.add.reduceat(members, roots.offsets[:-1]) == 0
         roots, members = roots.keeping(members > 0), members[members > 0]
@@ -123,7 +141,7 @@ def train_codebooks(
         leaves = seed_centres(by_root, np.concatenate(quotas), seed, roots.matrix)
 
     families, above = leaves.offsets[:-1], [roots]
-    if nlists.max() <= _FLAT_LEAVES:
+    if not through_roots:
         leaves, above = replace(leaves, counts=nlists), []
     leaves, counted = settle(points, leaves, _TOLERANCE, _MAX_PASSES, above)
     roots = roots.moved_to(np.add.reduceat(counted.totals, families))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from functools import reduce
 from typing import Any
 
@@ -24,9 +25,10 @@ from nearlake.operators.checks import (
     usable_rows,
 )
 from nearlake.operators.clustering import require_cluster_count, take_census
-from nearlake.operators.hierarchy import STANDARD_NLIST, standard_nlist, train_codebooks
+from nearlake.operators.hierarchy import standard_nlist, train_codebooks
 from nearlake.operators.joins import without_keys
-from nearlake.runtime import cached
+from nearlake.plans.publishing import copy_listed_files
+from nearlake.runtime import cached, qualified, staged
 from nearlake.sources.index import (
     Index,
     index_settings,
@@ -34,12 +36,16 @@ from nearlake.sources.index import (
     open_index,
     require_no_index,
     write_index,
+    write_manifest,
+)
+from nearlake.sources.postings import (
+    PostingFiles,
+    count_by_leaf,
+    read_posting_files,
+    write_postings,
 )
 from nearlake.sources.tables import write_table
 
-# Beyond the standard size, a new vector is only compared with the leaves of this many roots.
-_ROOT_PROBES = 8
-
 
 @contextmanager
 def screened(
@@ -50,22 +56,23 @@ def screened(
     convert: Callable[[Column], Column],
     quarantine: str | None,
 ) -> Iterator[DataFrame]:
-    """The `key` and the converted ``_value`` of each usable vector, cached, from a single scan.
+    """The `key` and the converted ``_value`` of each usable vector, from a single scan.
 
+    They are staged in the shared folder for the length of the block, not on the executors.
     The other rows are written to `quarantine` with a ``reason``; without one they are an error.
     """
     checked = vectors.select(*key, column, evaluated_once(reason=vector_verdict(column, dimension)))
     usable = F.col("reason") == USABLE
-    staged = checked.withColumns(
+    converted = checked.withColumns(
         {"_value": convert(F.when(usable, F.col(column))), column: F.when(~usable, F.col(column))}
     )
-    with cached(staged):
-        rejected = staged.where(~usable).drop("_value")
+    with staged(converted) as rows:
+        rejected = rows.where(~usable).drop("_value")
         if quarantine is None:
             require_none(rejected.drop(column), "unusable vectors")
         else:
             write_table(rejected, quarantine)
-        yield staged.where(usable).select(*key, "_value")
+        yield rows.where(usable).select(*key, "_value")
 
 
 def _quarantine_in(folder: str, strict: bool) -> str | None:
@@ -86,6 +93,7 @@ def index_with_codebook(
 
     Unusable vectors go to ``quarantine`` in `folder`, or fail a `strict` build.
     """
+    folder = qualified(vectors.sparkSession, folder)
     require_no_index(folder)
     if is_packed(vectors, column):
         with cached(encode_postings(vectors, codebook, key, column)) as postings:
@@ -111,6 +119,7 @@ def create_index(
     strict: bool = False,
     allow_empty: bool = False,
     seed: int = 0,
+    root_probes: int | None = None,
     spark: SparkSession | None = None,
 ) -> Index:
     """Train and write a cosine index with 8-bit codes over a vector table, or the name of one.
@@ -119,12 +128,15 @@ def create_index(
     or a function of the number of usable vectors. Unusable ones go to ``quarantine`` in `folder`,
     or fail a `strict` build. Having none that is usable is an error too, unless `allow_empty`.
 
+    Every vector goes to its nearest leaf, however many there are. `root_probes` trades that for
+    speed: training goes through the roots, and only the leaves of that many roots are compared.
+
     If `folder` already holds an index with the same settings and `model`, that one is returned;
     any other is an error.
     """
     if isinstance(vectors, str):
         vectors = (spark or SparkSession.active()).table(vectors)
-    fields = key_fields(vectors, key)
+    fields, folder = key_fields(vectors, key), qualified(vectors.sparkSession, folder)
     if not callable(nlist):
         require_positive(nlist=nlist)
 
@@ -143,15 +155,15 @@ def create_index(
         return _reuse(open_index(vectors.sparkSession, folder), wanted, model)
 
     if is_packed(vectors, column):
-        staged = cached(vectors.select(*key, F.col(column).alias("_value")))
+        usable = staged(vectors.select(*key, F.col(column).alias("_value")))
     else:
-        staged = screened(vectors, key, column, dimension, pack, _quarantine_in(folder, strict))
-    with staged as packed:
+        usable = screened(vectors, key, column, dimension, pack, _quarantine_in(folder, strict))
+    with usable as packed:
         points = packed.select(*key, F.lit(0).alias("_group"), F.col("_value").alias("_vector"))
         census = take_census(points)
         leaves = leaves_for(int(census.rows[0]))
-        (codebook,) = train_codebooks(points, census, [leaves], dimension, seed)
-        return index_points(points, codebook, folder, key, model)
+        (codebook,) = train_codebooks(points, census, [leaves], dimension, seed, bool(root_probes))
+        return index_points(points, codebook, folder, key, model, root_probes)
 
 
 def index_points(
@@ -160,18 +172,15 @@ def index_points(
     folder: str,
     key: Sequence[str],
     model: Mapping[str, Any] | None = None,
+    root_probes: int | None = None,
 ) -> Index:
     """Index the points that a codebook was trained on, by the 8-bit leaves that readers probe."""
     codebook = trained.as_stored()
-    postings = encode_postings(points, codebook, key, "_vector", _root_probes(codebook))
+    postings = encode_postings(points, codebook, key, "_vector", root_probes)
     with cached(postings):
         return write_index(postings, folder, codebook, key, model)
 
 
-def _root_probes(codebook: Codebook) -> int | None:
-    return _ROOT_PROBES if codebook.nlist > STANDARD_NLIST else None
-
-
 def _reuse(index: Index, wanted: Mapping[str, Any], model: Mapping[str, Any] | None) -> Index:
     stored, wanted = {**index.settings, "model": index.model}, {**wanted, "model": model}
     if differing := [name for name in stored | wanted if stored.get(name) != wanted.get(name)]:
@@ -179,27 +188,57 @@ def _reuse(index: Index, wanted: Mapping[str, Any], model: Mapping[str, Any] | N
     return index
 
 
+def _touched_files(index: Index, keys: DataFrame) -> list[dict[str, Any]]:
+    """The entries of the posting files that hold one of `keys`. Only key columns are read."""
+    places = index.postings(with_file=True).select(*index.key, F.substring_index("file", "/", -2))
+    names = {name for (name,) in places.join(keys, index.key).drop(*index.key).distinct().collect()}
+    return [e for e in index.posting_files.files if "/".join(e["path"].split("/")[-2:]) in names]
+
+
 def refresh_index(
     index: Index,
     change_set: DataFrame,
-    folder: str,
+    folder: str | None = None,
     *,
     column: str = "embedding",
     expected_rows: int | None = None,
 ) -> Index:
     """Write a new version of `index` under the same codebook, leaving the old one as it is.
 
-    `change_set` has a row for each key that changes: its new vector, or null to remove it. All
-    other postings are carried over as they are, so their vectors are not needed.
+    `change_set` has a row for each key that changes: its new vector, or null to remove it. Only
+    the files that hold such a key are rewritten. The others are copied to the new `folder`, or,
+    without one, shared: the version is then a further manifest beside the old.
     """
-    carried = without_keys(index.postings(), change_set.select(*index.key))
-    vectors = change_set.dropna(subset=[column])
-    require_usable(vectors, column, index.codebook.dimension)
-    fresh = encode_postings(vectors, index.codebook, index.key, column)
-    with cached(carried.unionByName(fresh)) as postings:
+    spark, codebook, home = index.spark, index.placing_codebook, storage.parent(index.manifest_path)
+    if folder is not None:
+        require_no_index(folder := qualified(spark, folder))
+    keys, vectors = change_set.select(*index.key), change_set.dropna(subset=[column])
+    require_usable(vectors, column, codebook.dimension)
+
+    touched = {entry["path"] for entry in _touched_files(index, keys)}
+    reread = read_posting_files(
+        spark, list(map(index.path, touched)), index.key_schema
+    ).drop("file")
+    untouched = PostingFiles(
+        [entry for entry in index.posting_files.files if entry["path"] not in touched],
+        index.posting_files.cluster_rows - count_by_leaf(reread, codebook),
+    )
+    fresh = encode_postings(vectors, codebook, index.key, column)
+    with cached(without_keys(reread, keys).unionByName(fresh)) as postings:
         if expected_rows is not None:
-            require_count(postings.count(), expected_rows, "the refreshed index")
-        return write_index(postings, folder, index.codebook, index.key, index.model)
+            rows = postings.count() + int(untouched.cluster_rows.sum())
+            require_count(rows, expected_rows, "the refreshed index")
+        listed = untouched + write_postings(postings, folder or home, codebook, index.key)
+
+    hierarchy, fields = index.manifest["hierarchy"], index.settings["source-key-fields"]
+    if folder is not None:
+        carried = [hierarchy["roots"], hierarchy["centroids"], *untouched.files]
+        copy_listed_files(spark, [(home, folder, carried)])
+    path = storage.join(folder or home, storage.unused_name(folder or home, "manifest", ".json"))
+    manifest = write_manifest(
+        path, codebook.dimension, fields, hierarchy, listed, embedding=index.model
+    )
+    return Index(spark, path, manifest, codebook)
 
 
 def retrain_index(
@@ -220,7 +259,7 @@ def retrain_index(
     (trained,) = train_codebooks(points, census, [leaves], index.settings["dimension"], seed)
 
     codebook = trained.as_stored()
-    placed = posting(codebook, lvq8_decode(), _root_probes(codebook))
+    placed = posting(codebook, lvq8_decode())
     moved = coded.withColumns({"cid": placed["cid"], "cid_bucket": placed["cid_bucket"]})
     with cached(moved) as postings:
         return write_index(postings, folder, codebook, index.key, index.model)
@@ -258,4 +297,5 @@ def compact_segments(
     """Write the result of `merge_segments` as one index; the segments stay as they are."""
     with cached(merge_segments(segments, documents).drop("copies")) as postings:
         first = segments[0]
-        return write_index(postings, folder, first.codebook, first.key, first.model)
+        codebook = replace(first.codebook, is_coded=all(s.is_placed_by_codes for s in segments))
+        return write_index(postings, folder, codebook, first.key, first.model)

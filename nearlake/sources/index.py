@@ -16,6 +16,7 @@ from functools import cached_property
 from typing import Any
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ from nearlake.functions.lvq import CODE_COLUMNS, CODE_SCHEMA
 from nearlake.layout import FORMAT_VERSION, MANIFEST_NAME
 from nearlake.models.codebook import MAX_LEAVES, Codebook
 from nearlake.models.probing import LeafMap
+from nearlake.runtime import qualified
+from nearlake.sources.files import require_files
 from nearlake.sources.postings import (
     PostingFiles,
     files_holding,
@@ -95,6 +98,18 @@ class Index:
         parts = map(self._codebook_path, ("roots", "centroids"))
         return Codebook.from_stored(*map(storage.read_parquet, parts))
 
+    @property
+    def is_placed_by_codes(self) -> bool:
+        """Whether the postings were assigned by the very 8-bit leaves that the package stores."""
+        return self.manifest["hierarchy"].get("assigned-by") == "lvq8"
+
+    @property
+    def placing_codebook(self) -> Codebook:
+        """The codebook that put the postings in their leaves, which new postings must use too."""
+        if self.exact_codebook is None and not self.is_placed_by_codes:
+            raise Mismatch(f"{self.manifest_path} must be opened with its full-precision codebook")
+        return self.codebook
+
     @cached_property
     def leaf_map(self) -> LeafMap:
         book, sizes = self.codebook, self.posting_files.cluster_rows
@@ -141,6 +156,7 @@ def open_index(spark: SparkSession, path: str, codebook: Codebook | None = None)
 
     Pass the full-precision `codebook` that it was built with to assign and probe by that.
     """
+    path = qualified(spark, path)
     manifest_path = path if path.endswith(".json") else storage.join(path, MANIFEST_NAME)
     manifest = storage.read_json(manifest_path)
     version = manifest.get("format-version") if isinstance(manifest, dict) else None
@@ -148,9 +164,7 @@ def open_index(spark: SparkSession, path: str, codebook: Codebook | None = None)
         raise CheckFailed(f"{manifest_path} has format version {version!r}, not {FORMAT_VERSION}")
 
     index = Index(spark, manifest_path, manifest, codebook)
-    stored = storage.files(storage.parent(manifest_path))
-    if absent := [entry["path"] for entry in index.files if entry["path"] not in stored]:
-        raise CheckFailed(f"{manifest_path} lists {len(absent)} absent files, such as {absent[0]}")
+    require_files(spark, [index.path(entry["path"]) for entry in index.files], manifest_path)
     if codebook is not None:
         index.require_codebook(codebook)
     return index
@@ -181,15 +195,22 @@ def index_settings(
     return settings if ntotal is None else settings | {"ntotal": int(ntotal)}
 
 
-def write_codebook(codebook: Codebook, folder: str) -> dict[str, Any]:
-    """Write a package's two codebook files, and return its manifest's ``hierarchy`` member."""
+def write_codebook(
+    codebook: Codebook, folder: str, coded_leaves: pa.Table | None = None
+) -> dict[str, Any]:
+    """Write a package's two codebook files, and return its manifest's ``hierarchy`` member.
+
+    A codebook that was decoded from `coded_leaves` is stored as exactly those.
+    """
+    roots, leaves = codebook.to_stored()
     hierarchy = {
         "root-count": len(codebook.root_ids),
         "cid-offsets": codebook.cid_offsets.tolist(),
         "centroid-encoding": "lvq8",
         "codebook-sha256": codebook.fingerprint,
+        "assigned-by": "lvq8" if codebook.is_coded else "full-precision",
     }
-    for part, table in zip(("roots", "centroids"), codebook.to_stored()):
+    for part, table in {"roots": roots, "centroids": coded_leaves or leaves}.items():
         name = storage.unused_name(folder, part, ".parquet")
         hierarchy[part] = {"path": name, **storage.write_parquet(storage.join(folder, name), table)}
     return hierarchy

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from nearlake import storage
-from nearlake.errors import BadOptions, CheckFailed
+from nearlake.errors import BadOptions, CheckFailed, NotSettled
 from nearlake.models.centres import Centres
 from nearlake.models.codebook import Codebook
 from nearlake.operators import clustering, splitting
@@ -139,3 +139,25 @@ def test_any_shape_of_hot_cluster_is_split_to_capacity(spark, matrix):
     split_rows = [row for row in rows if row["was_split"]]
     for cid, members in clusters_of(split_rows, vectors, "new_cid").items():
         assert np.allclose(split.codebook.leaves[cid], unit(np.sum(members, axis=0)))
+
+
+@pytest.mark.parametrize("nlist", [1025, 4097])
+def test_a_large_hierarchy_is_as_settled_as_a_small_one(spark, nlist):
+    points = unit(np.random.default_rng(nlist).normal(size=(3 * nlist, 16)).astype(np.float32))
+    table = build_hierarchy(vector_table(spark, points), nlist, dimension=16)
+    leaves = rows_of(table.orderBy("cid"))
+    centres = unit([leaf["centroid"] for leaf in leaves])
+    owners = np.concatenate([(part @ centres.T).argmax(axis=1) for part in np.split(points, 3)])
+    members, sums = np.bincount(owners, minlength=nlist), np.zeros_like(centres)
+    assert [leaf["members"] for leaf in leaves] == members.tolist() and np.mean(members > 0) >= 0.8
+    np.add.at(sums, owners, points)
+    now, moved = (len(points) - x.sum() for x in (sums * centres, np.linalg.norm(sums, axis=1)))
+    assert moved >= 0.9 * now
+    roots = list({leaf["root_id"]: leaf["root_centroid"] for leaf in leaves}.values())
+    assert distances(centres, roots).argmin(axis=1).tolist() == [leaf["root_id"] for leaf in leaves]
+
+
+def test_training_that_has_not_settled_says_so(spark):
+    vectors = vector_table(spark, np.random.default_rng(0).normal(size=(3000, 16)))
+    with pytest.warns(NotSettled, match="after 1 passes"):
+        clustering.train_centroids(vectors, 4, dimension=16, max_passes=1)

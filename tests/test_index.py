@@ -17,8 +17,8 @@ from nearlake.plans import editions, indexing
 from nearlake.plans.searching import vector_search
 from nearlake.sources.editions import open_edition_indexes
 from nearlake.sources.index import open_index, write_index
-from nearlake.sources.postings import write_postings
-from tests.brute_force import assert_rows, check_hits, rows_of
+from nearlake.sources.postings import files_holding, write_postings
+from tests.brute_force import assert_rows, check_hits, distances, rows_of, unit
 from tests.helpers import planted, snapshot, vector_table
 
 MATRIX = planted(12, 50)
@@ -273,3 +273,89 @@ def test_a_corpus_without_usable_vectors_gives_no_hits(table, folder):
     assert vector_search(index, queries, calibrate(index, queries)).count() == 0
     indexes = editions.index_per_edition(nothing, f"{folder}/editions")
     assert editions.search_edition_indexes(indexes, queries).count() == 0
+
+
+@pytest.mark.parametrize("nlist", [1025, 4097])
+def test_a_large_index_is_trained_and_filled_like_a_small_one(spark, folder, nlist):
+    matrix = np.float32(np.random.default_rng(nlist).normal(size=(4 * nlist, 16)))
+    index = indexing.create_index(vector_table(spark, matrix), folder, nlist=nlist, dimension=16)
+    postings, book = rows_of(index.postings().orderBy("doc_id")), index.codebook
+    parts = np.array_split(matrix, 16)
+    closest = np.concatenate([distances(part, book.leaves).argmin(axis=1) for part in parts])
+    assert [row["cid"] for row in postings] == closest.tolist()
+    assert len(set(closest)) >= 0.8 * nlist and len(book.roots) <= np.ceil(nlist**0.5)
+    sums = np.zeros_like(book.leaves)
+    np.add.at(sums, closest, unit(matrix))
+    used = np.unique(closest)
+    nearest_mean = np.concatenate([distances(part, sums[used]).argmin(axis=1) for part in parts])
+    assert np.mean(used[nearest_mean] == closest) >= 0.8
+
+
+def test_a_build_caches_no_table_of_all_vectors(spark, folder, monkeypatch):
+    frame, sizes = type(spark.range(0)), []
+    persist = frame.persist
+
+    def note_size(table):
+        if {"_vector", "_value", "embedding"} & set(table.columns):
+            sizes.append(table.count())
+        return persist(table)
+
+    monkeypatch.setattr(frame, "persist", note_size)
+    indexing.create_index(vector_table(spark, MATRIX), folder, nlist=2, dimension=16)
+    assert max(sizes) < len(MATRIX) / 4
+
+
+def test_a_query_finds_its_own_depth_whatever_the_other_queries(spark, folder):
+    rng = np.random.default_rng(3)
+    matrix = np.vstack([rng.normal(size=(2000, 64)), planted(20, 24, 64)]).astype(np.float32)
+    index = indexing.create_index(vector_table(spark, matrix), folder, dimension=64)
+    points = matrix[::40]
+    queries = vector_table(spark, points, "query_id")
+    hits = rows_of(search_index(index, queries))
+    good = check_hits(hits, dict(enumerate(points)), dict(enumerate(matrix)), "query_id doc_id")
+    assert np.mean(good) >= 0.95 and len({hit["probes"] for hit in hits}) > 1
+    for key in (0, len(points) - 1):
+        alone = search_index(index, queries.where(F.col("query_id") == key))
+        assert_rows(alone, [hit for hit in hits if hit["query_id"] == key], "rank")
+
+
+def test_a_search_never_opens_the_files_of_leaves_that_it_does_not_probe(spark, folder):
+    matrix = planted(200, 24, 64, noise=0.1)
+    index = indexing.create_index(vector_table(spark, matrix), folder, dimension=64)
+    probed = np.sort(np.argsort(distances(matrix[0], index.codebook.leaves), kind="stable")[:15])
+    entries = index.posting_files.files
+    unprobed = {entry["path"] for entry in entries} - set(files_holding(entries, probed))
+    for path in unprobed:
+        Path(index.path(path)).write_bytes(b"deliberately overwritten by this test")
+    hits = vector_search(open_index(spark, folder), vector_table(spark, matrix[:1], "query_id"))
+    assert len(unprobed) >= 3 and [row.doc_id < 24 for row in hits.collect()] == [True] * 10
+
+
+def test_refreshing_one_document_rewrites_only_its_file(spark, trained, folder):
+    first = open_index(spark, _copy(trained, folder))
+    before = snapshot(folder)
+    second = indexing.refresh_index(first, vector_table(spark, MATRIX[:1] * 2))
+    old, new = ({e["path"]: e["rows"] for e in i.posting_files.files} for i in (first, second))
+    (touched,) = old.keys() - new.keys()
+    assert sum(new[path] for path in new.keys() - old.keys()) == old[touched] < first.ntotal
+    reopened = open_index(spark, second.manifest_path)
+    assert_rows(reopened.postings(), rows_of(first.postings()), "doc_id")
+    assert before.items() <= snapshot(folder).items()
+
+
+def test_a_reopened_index_is_only_refreshed_with_the_codebook_that_filled_it(
+    spark, stored, codebook, folder
+):
+    removal = spark.createDataFrame([(0, None)], "doc_id bigint, embedding array<float>")
+    with pytest.raises(Mismatch, match="full-precision codebook"):
+        indexing.refresh_index(open_index(spark, stored.manifest_path), removal, folder)
+    reopened = open_index(spark, stored.manifest_path, codebook)
+    refreshed = indexing.refresh_index(reopened, removal, folder)
+    assert_rows(refreshed.postings(), rows_of(stored.postings().where("doc_id != 0")), "doc_id")
+
+
+def test_the_files_of_a_large_index_are_looked_up_by_tasks(spark, stored, folder, monkeypatch):
+    monkeypatch.setattr("nearlake.sources.files._DIRECT_LOOKUPS", 0)
+    assert open_index(spark, stored.manifest_path).ntotal == stored.ntotal
+    with pytest.raises(CheckFailed, match="absent"):
+        open_index(spark, _copy(stored, folder, leave_out=stored.files[-1]["path"]))
