@@ -12,7 +12,7 @@ from nearlake.operators.packages import verify_package_files
 from nearlake.operators.requests import typed_requests
 from nearlake.operators.search import DEFAULT_K
 from nearlake.plans.dataset import build_dataset, open_dataset
-from nearlake.runtime import materialize, scratch_scope
+from nearlake.runtime import materialize, qualified, scratch_scope
 from nearlake.sources.corpus import describe_dump, scan_corpus
 from nearlake.sources.files import folder_inventory
 from nearlake.sources.model_files import load_encoder
@@ -23,8 +23,12 @@ _SHOWN_ROWS = 100
 
 def _build(spark: SparkSession, dump: str, model: str, onnx_file: str | None, **options) -> None:
     """Publish a searchable dataset from a folder of Parquet files with id, title, url and text."""
-    articles, encoder = scan_corpus(spark, dump), load_encoder(model, onnx_file)
-    origin = describe_dump(dump)
+    labels = {
+        "repository": options.pop("model_name") or model, "revision": options.pop("model_revision")
+    }
+    encoder = load_encoder(qualified(spark, model), onnx_file, **labels)
+    origin = describe_dump(dump, options.pop("dump_name"), options.pop("dump_revision"))
+    articles = scan_corpus(spark, qualified(spark, dump))
     dataset = build_dataset(articles, encoder, origin=origin, order_by="ordinal", **options)
     print(json.dumps(dataset.summary()))
 
@@ -71,6 +75,9 @@ def _parser() -> argparse.ArgumentParser:
     build, search, verify = command(_build), command(_search), command(_verify)
     for name in ("dump", "model", "work", "output"):
         build.add_argument(name, help=f"the {name} folder")
+    for name in ("dump", "model"):
+        build.add_argument(f"--{name}-name", help=f"what to call the {name}; by default its path")
+        build.add_argument(f"--{name}-revision", help="by default a hash of its files")
     build.add_argument("--onnx-file", help="which graph to use, if the model folder has several")
     build.add_argument("--rows", type=int, help="keep exactly this many documents")
     build.add_argument("--nlist", type=int, help="the number of leaf clusters")

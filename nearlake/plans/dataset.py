@@ -20,12 +20,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from nearlake import storage
-from nearlake.errors import CheckFailed, OutputExists, require_positive
+from nearlake.errors import CheckFailed, Mismatch, OutputExists, require_positive
 from nearlake.layout import (
     INDEX_FOLDER,
     INDEX_MANIFEST,
     MANIFEST_NAME,
     MODEL_FOLDER,
+    MODEL_MANIFEST,
     SOURCE_MANIFEST,
 )
 from nearlake.models.encoder import BATCH_SIZE, Encoder
@@ -34,12 +35,13 @@ from nearlake.operators.clustering import require_cluster_count
 from nearlake.operators.hierarchy import standard_nlist
 from nearlake.plans.documents import build_documents
 from nearlake.plans.indexing import create_index
-from nearlake.plans.manifests import describe_table, record_model
+from nearlake.plans.manifests import describe_table, record_model, replay_probe
 from nearlake.plans.publishing import copy_listed_files
 from nearlake.plans.searching import semantic_search
 from nearlake.plans.vectors import write_embeddings
-from nearlake.runtime import spread
+from nearlake.runtime import qualified, spread
 from nearlake.sources.index import Index, open_index
+from nearlake.sources.keyed_files import KeyedFiles
 from nearlake.sources.model_files import load_encoder
 from nearlake.sources.tables import SCHEMAS
 from nearlake.sources.versions import Version, Versions
@@ -48,15 +50,20 @@ EMBEDDINGS = "embeddings.parquet"
 
 _EMBEDDINGS_SCHEMA = "doc_id bigint, embedding array<float>"
 
+_log = logging.getLogger(__name__)
+
+
+def _document_files(spark: SparkSession, version: Version) -> KeyedFiles:
+    return KeyedFiles(spark, version.folder, version.manifest["objects"], SCHEMAS["live_documents"])
+
 
 def _read_documents(spark: SparkSession, version: Version) -> DataFrame:
-    paths = [version.path(entry["path"]) for entry in version.manifest["objects"]]
-    return spark.read.schema(SCHEMAS["live_documents"]).parquet(*paths)
+    return _document_files(spark, version).all()
 
 
 @dataclass(frozen=True, eq=False)
 class Dataset:
-    """One published release."""
+    """One published release. Its parts are opened on first use, and refused if they do not fit."""
 
     spark: SparkSession
     release: Version
@@ -65,23 +72,40 @@ class Dataset:
     def rows(self) -> int:
         return self.release.manifest["rows"]
 
+    @property
+    def document_files(self) -> KeyedFiles:
+        return _document_files(self.spark, self.release)
+
     @cached_property
     def documents(self) -> DataFrame:
-        return _read_documents(self.spark, self.release)
+        return self.document_files.all()
 
     @cached_property
     def index(self) -> Index:
-        return open_index(self.spark, self.release.path(INDEX_MANIFEST))
+        """The index, which must have the documents' key and one posting for each of them."""
+        index = open_index(self.spark, self.release.path(INDEX_MANIFEST))
+        key = [self.release.manifest["key"]]
+        if (index.ntotal, index.settings["source-key-fields"]) != (self.rows, key):
+            raise Mismatch(f"{index.manifest_path} is not the index of its release's documents")
+        return index
 
     @cached_property
     def encoder(self) -> Encoder:
+        """The model, which must be the one in both manifests and reproduce their parity probe."""
         pinned = self.release.manifest["embedding"]
+        labels = {name: pinned[name] for name in ("repository", "revision")}
         folder = self.release.path(MODEL_FOLDER)
-        return load_encoder(folder, pinned["onnx-file"], pinned, max_length=pinned["max-length"])
+        encoder = load_encoder(
+            folder, pinned["onnx-file"], max_length=pinned["max-length"], **labels
+        )
+        for recorded in (pinned, storage.read_json(self.release.path(MODEL_MANIFEST))):
+            encoder.require_match(recorded)
+            replay_probe(encoder, recorded)
+        return encoder
 
     def search(self, requests: DataFrame, **options: Any) -> DataFrame:
         """`semantic_search` with this release's own index, documents and model."""
-        return semantic_search(self.index, self.documents, self.encoder, requests, **options)
+        return semantic_search(self.index, self.document_files, self.encoder, requests, **options)
 
     def summary(self) -> dict[str, Any]:
         """The number of published files, their bytes and the path of the index manifest."""
@@ -92,7 +116,7 @@ class Dataset:
 
 def open_dataset(spark: SparkSession, output: str) -> Dataset:
     """The newest finished release in `output`."""
-    release = Versions(output, SOURCE_MANIFEST).latest()
+    release = Versions(qualified(spark, output), SOURCE_MANIFEST).latest()
     if release is None:
         raise CheckFailed(f"no dataset is published in {output}")
     return Dataset(spark, release)
@@ -127,7 +151,7 @@ class DatasetBuild:
         return self.articles.sparkSession
 
     def versions_of(self, stage: str) -> Versions:
-        return Versions(storage.join(self.work, stage))
+        return Versions(storage.join(qualified(self.spark, self.work), stage))
 
     def _stage(
         self,
@@ -195,7 +219,7 @@ class DatasetBuild:
 
     def publish(self, output: str, force: bool = False) -> Dataset:
         """Finish the stages and publish them, without the full-precision embeddings."""
-        releases = Versions(output, SOURCE_MANIFEST)
+        releases = Versions(qualified(self.spark, output), SOURCE_MANIFEST)
         if not (force or releases.is_unused()):
             raise OutputExists(f"{output} is in use; force the build to publish over it")
         index = open_index(self.spark, self.index.path(INDEX_MANIFEST))
@@ -204,20 +228,22 @@ class DatasetBuild:
             name: value for name, value in self.documents.manifest.items() if name not in stamps
         }
 
-        folder = releases.begin()
-        index_folder = storage.join(folder, INDEX_FOLDER)
-        copies = [
-            (self.documents.folder, folder, table["objects"]),
-            (self.index.path(INDEX_FOLDER), index_folder, index.files),
-        ]
-        copy_listed_files(self.spark, copies)
-        selection = f"the first {table['rows']} documents by {self.order_by}"
-        provenance = {
-            "dataset": {**self.origin, "selection": selection},
-            "embedding": record_model(self.encoder, folder),
-        }
-        storage.write_json(storage.join(index_folder, MANIFEST_NAME), index.manifest)
-        return Dataset(self.spark, releases.commit(folder, table | provenance))
+        for remains in releases.unfinished():
+            _log.warning("%s is left from a publish that was killed; it can be removed", remains)
+        with releases.attempt() as folder:
+            index_folder = storage.join(folder, INDEX_FOLDER)
+            copies = [
+                (self.documents.folder, folder, table["objects"]),
+                (self.index.path(INDEX_FOLDER), index_folder, index.files),
+            ]
+            copy_listed_files(self.spark, copies)
+            selection = f"first {table['rows']} qualifying rows in pinned shard order"
+            provenance = {
+                "dataset": {**self.origin, "selection": selection},
+                "embedding": record_model(self.encoder, folder),
+            }
+            storage.write_json(storage.join(index_folder, MANIFEST_NAME), index.manifest)
+            return Dataset(self.spark, releases.commit(folder, table | provenance))
 
 
 def build_dataset(
@@ -241,5 +267,25 @@ def build_dataset(
     """
     build = DatasetBuild(articles, encoder, work, origin, rows, nlist, batch_size, order_by)
     dataset = build.publish(output, force)
-    logging.getLogger(__name__).info("published %s", dataset.summary())
+    _log.info("published %s", dataset.summary())
     return dataset
+
+
+def rebuild_dataset(
+    original: Dataset,
+    articles: DataFrame,
+    encoder: Encoder,
+    work: str,
+    output: str,
+    *,
+    origin: Mapping[str, str],
+    order_by: str = "source_order",
+) -> Dataset:
+    """Publish `original` again, from inputs that must have the revisions that it records."""
+    recorded, given = original.release.manifest, {"dataset": origin, "embedding": encoder.manifest}
+    if differing := [
+        name for name in given if given[name]["revision"] != recorded[name]["revision"]
+    ]:
+        raise Mismatch(f"{original.release.folder} records other revisions for {differing}")
+    sizes = {"rows": original.rows, "nlist": original.index.settings["nlist"]}
+    return build_dataset(articles, encoder, work, output, origin=origin, order_by=order_by, **sizes)

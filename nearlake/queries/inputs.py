@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearlake.models.codebook import Codebook
 from nearlake.models.encoder import Encoder
+from nearlake.plans.dataset import Dataset, build_dataset
 from nearlake.plans.indexing import index_with_codebook
 from nearlake.runtime import scratch_path, spread
-from nearlake.sources.index import Index
+from nearlake.sources.corpus import describe_dump
+from nearlake.sources.index import Index, open_index
 from nearlake.sources.model_files import encoder_from_table
-from nearlake.sources.tables import read_table
+from nearlake.sources.tables import read_table, table_path
 
 # The number of stored leaves that the service probes for a query.
 SERVICE_NPROBE = 32
@@ -34,6 +36,18 @@ def vectors_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def service_index(spark: SparkSession, data_dir: str) -> Index:
-    """A new index of ``doc_vectors`` under the stored codebook."""
+    """A new index of ``doc_vectors`` under the stored codebook, opened as a reader would."""
     vectors, codebook = vectors_to_index(spark, data_dir), service_codebook(spark, data_dir)
-    return index_with_codebook(vectors, codebook, scratch_path(spark, "index"))
+    written = index_with_codebook(vectors, codebook, scratch_path(spark, "index"))
+    return open_index(spark, written.manifest_path, codebook)
+
+
+def publish_articles(spark: SparkSession, data_dir: str, output: str) -> Dataset:
+    """A new dataset of all ``articles``."""
+    return build_dataset(
+        spread(read_table(spark, data_dir, "articles")),
+        service_encoder(spark, data_dir),
+        work=scratch_path(spark, "work"),
+        output=output,
+        origin=describe_dump(table_path(data_dir, "articles")),
+    )

@@ -13,10 +13,12 @@ from nearlake.operators.embedding import embed_documents
 from nearlake.operators.hierarchy import balanced_nlist
 from nearlake.operators.requests import popular_searches, typed_requests
 from nearlake.plans import editions, popular, searching
+from nearlake.plans.dataset import open_dataset
 from nearlake.plans.indexing import create_index
 from nearlake.queries.inputs import (
     SERVICE_NPROBE,
     keyed_vectors,
+    publish_articles,
     service_codebook,
     service_encoder,
     service_index,
@@ -108,8 +110,7 @@ def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     index = _trained_index(vectors_to_index(spark, data_dir))
     links = read_table(spark, data_dir, "live_documents").select("doc_id", "title", "url")
     queries = keyed_vectors(spark, data_dir, "query_vectors")
-    probing = searching.tune_for_vectors(index, queries)
-    hits = materialize(searching.vector_search(index, queries, probing))
+    hits = materialize(searching.vector_search(index, queries))
     titled = search.lookup_documents(hits, links, how="left")
     return write_table(titled.select(*_HIT_COLUMNS, "title", "url"), scratch_path(spark, "hits"))
 
@@ -121,12 +122,22 @@ def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
     written = searching.index_documents(spread(documents), encoder, scratch_path(spark, "index"))
     index = open_index(spark, written.manifest_path)
 
-    requests = spread(materialize(typed_requests(read_table(spark, data_dir, "search_requests"))))
-    probing = searching.tune_for_texts(index, encoder, requests)
-    hits = searching.semantic_search(index, documents, encoder, requests, probing)
+    requests = typed_requests(read_table(spark, data_dir, "search_requests"))
+    hits = searching.semantic_search(index, documents, encoder, requests)
     return hits.select("request_id", "rank", "doc_id", "distance", "title", "text", "url")
 
 
+def search_published_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the dump, then answer every typed search from the published folder alone."""
+    output = scratch_path(spark, "dataset")
+    publish_articles(spark, data_dir, output)
+    requests = typed_requests(read_table(spark, data_dir, "search_requests"))
+    hits = open_dataset(spark, output).search(requests)
+    return hits.select(
+        "request_id", "rank", "doc_id", "distance", "page_id", "title", "text", "url"
+    )
+
+
 def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest other documents of every document, stored for lookup by its id."""
     vectors = keyed_vectors(spark, data_dir, "doc_vectors")
@@ -150,8 +161,7 @@ def index_any_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     index = _trained_index(vectors, key=["vec_id"], column="embedding", dimension=64)
     dimension = index.settings["dimension"]
     queries = usable_rows(vectors, "embedding", dimension).toDF("query_id", "embedding")
-    probing = searching.tune_for_vectors(index, queries, k=5)
-    return searching.vector_search(index, queries, probing, k=5, strict=True).select(
+    return searching.vector_search(index, queries, k=5, strict=True).select(
         F.col("query_id").alias("vec_id"),
         "rank",
         F.col("vec_id").alias("hit_id"),

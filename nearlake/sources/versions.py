@@ -6,6 +6,7 @@ rename of a folder, so it is safe on object stores, and nothing published is eve
 
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -55,6 +56,26 @@ class Versions:
         """The folder for the next version. An unfinished one is left behind, never filled up."""
         return self._folder(max(self._numbers(), default=0) + 1)
 
+    @contextmanager
+    def attempt(self) -> Iterator[str]:
+        """`begin` a version, and remove the new folder again if the block fails to commit it.
+
+        Only a process that is killed leaves such a folder; `unfinished` lists those.
+        """
+        folder = self.begin()
+        system, location = storage.locate(folder)
+        system.create_dir(location)
+        try:
+            yield folder
+        finally:
+            if not storage.exists(storage.join(folder, self.manifest_name)):
+                system.delete_dir(location)
+
+    def unfinished(self) -> list[str]:
+        """The folders that were begun and never committed."""
+        folders = map(self._folder, reversed(self._numbers()))
+        return [f for f in folders if not storage.exists(storage.join(f, self.manifest_name))]
+
     def commit(self, folder: str, manifest: dict[str, Any]) -> Version:
         storage.write_json(storage.join(folder, self.manifest_name), manifest)
         return Version(folder, manifest)

@@ -1,5 +1,7 @@
 """The whole build: its options, its stages and what it publishes."""
 
+import json
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
@@ -137,3 +139,68 @@ def test_a_stage_that_lost_rows_is_not_reused(build, folder):
     with pytest.raises(CheckFailed, match="instead of 60"):
         replace(fresh, run="again").publish(f"{folder}/output")
     assert not storage.exists(f"{folder}/output")
+
+
+def test_a_failed_publish_discards_its_files_and_a_killed_one_is_reported(
+    build, folder, monkeypatch, caplog
+):
+    storage.write_bytes(f"{folder}/v000001/documents.parquet/part", b"left by a killed run")
+    before = snapshot(folder)
+    monkeypatch.setattr(building, "record_model", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        build.publish(folder)
+    assert snapshot(folder) == before and list(storage.entries(folder)) == ["v000001"]
+    assert f"{folder}/v000001 is left" in caplog.text
+
+
+def test_a_sized_build_reads_as_far_into_the_dump_as_it_must(spark, encoder, folder):
+    articles = spark.range(30_000).selectExpr(
+        "id AS source_order",
+        "string(id)",
+        "if(id % 3 = 0, 'bal', '') AS title",
+        "'u' AS url",
+        "repeat('tusk ', 20 + int(id % 7)) AS text",
+    )
+    places = f"{folder}/work", f"{folder}/output"
+    published = build_dataset(articles, encoder, *places, origin=ORIGIN, rows=10_000, nlist=4)
+    assert published.documents.count() == published.index.ntotal == 10_000
+
+
+@pytest.mark.parametrize(
+    "file, member, change, complaint",
+    [
+        ("model.json", "parity-probe", {"text": "bal tusk"}, "parity probe"),
+        ("source-manifest.json", "embedding", {"onnx-sha256": "0"}, "onnx-sha256"),
+        ("index/manifest.json", "embedding", {"max-length": 9}, "max-length"),
+        ("index/manifest.json", "index", {"ntotal": 59}, "not the index"),
+    ],
+)
+def test_a_release_whose_parts_do_not_fit_is_not_searched(
+    spark, site, folder, file, member, change, complaint
+):
+    path = Path(shutil.copytree(site, folder), "v000001", file)
+    manifest = json.loads(path.read_text())
+    path.write_text(json.dumps(manifest | {member: manifest[member] | change}))
+    requests = spark.createDataFrame([(1, "bal")], "request_id bigint, query_text string")
+    with pytest.raises(Mismatch, match=complaint):
+        open_dataset(spark, folder).search(requests)
+
+
+def test_a_rebuild_needs_the_recorded_revisions(spark, build, site, folder):
+    original, places = open_dataset(spark, site), (f"{folder}/work", f"{folder}/output")
+    negated = replace(build.encoder.model, weights=-build.encoder.model.weights)
+    others = [(build.encoder, ORIGIN | {"revision": "2"})]
+    for encoder, origin in [*others, (replace(build.encoder, model=negated), ORIGIN)]:
+        with pytest.raises(Mismatch, match="other revisions"):
+            building.rebuild_dataset(original, build.articles, encoder, *places, origin=origin)
+    assert not storage.exists(folder)
+
+    articles = build.articles.repartition(3)
+    again = building.rebuild_dataset(original, articles, build.encoder, *places, origin=ORIGIN)
+    assert sorted(again.index.postings().collect()) == sorted(original.index.postings().collect())
+
+
+def test_a_damaged_stage_file_is_noticed_while_it_is_copied(spark, build, folder):
+    entries = [entry | {"sha256": "0"} for entry in build.documents.manifest["objects"]]
+    with pytest.raises(CheckFailed, match="differ"):
+        building.copy_listed_files(spark, [(build.documents.folder, folder, entries)])

@@ -198,6 +198,14 @@ def test_semantic_search(spark, tables):
         assert pick(hit, "title text url") == pick(document, "title text url")
 
 
+def test_search_published_release(spark, tables):
+    hits = rows_of(searches.search_published_release(spark, tables.folder))
+    built = {row["doc_id"]: row for row in tables.sql(DOCUMENT_TABLE)}
+    vectors = {key: tables.model.embed_document(row) for key, row in built.items()}
+    assert np.mean(check_hits(hits, tables.request_vectors, vectors, "request_id doc_id")) >= 0.9
+    assert all(built[hit["doc_id"]].items() <= hit.items() for hit in hits)
+
+
 def test_opened_document_ranks(spark, tables):
     hits = rows_of(searches.semantic_search(spark, tables.folder))
     ranks, days = {(hit["request_id"], hit["doc_id"]): hit["rank"] for hit in hits}, {}
