@@ -6,20 +6,20 @@ from pyspark.sql import functions as F
 from nearlake.operators import index_audit
 from nearlake.operators.changes import DELETE, INSERT, apply_changes
 from nearlake.operators.embedding import embed_documents
-from nearlake.plans import dataset, editions, indexing
+from nearlake.plans import editions, indexing, repair
 from nearlake.plans.vectors import write_change_set
 from nearlake.queries.inputs import (
     keyed_vectors,
+    publish_articles,
     service_codebook,
     service_encoder,
     service_index,
     vectors_to_index,
 )
 from nearlake.runtime import scratch_path, spread
-from nearlake.sources.corpus import describe_dump
 from nearlake.sources.index import open_index
 from nearlake.sources.postings import folder_of
-from nearlake.sources.tables import read_table, table_path
+from nearlake.sources.tables import read_table
 
 _LISTED_FILES_SCHEMA = "postings struct<files array<struct<`cid-bucket` bigint, size bigint>>>"
 
@@ -69,11 +69,19 @@ def audit_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_audit.audit_index(index, keyed_vectors(spark, data_dir, "doc_vectors"))
 
 
+def repair_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postings of a damaged index after repair, each with the stored posting that it keeps."""
+    parts = (read_table(spark, data_dir, f"stored_{n}") for n in ("postings", "files", "leaves"))
+    vectors = vectors_to_index(spark, data_dir)
+    repaired = repair.repair_index(*parts, vectors, scratch_path(spark, "index"))
+    return repaired.index.postings().join(repaired.kept, "doc_id", "left")
+
+
 def index_per_edition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings of a separately trained index for every edition, with that index's size."""
     vectors = spread(read_table(spark, data_dir, "doc_vectors"))
     indexes = editions.index_per_edition(vectors, scratch_path(spark, "editions"))
-    postings = indexes.stored_postings().join(F.broadcast(indexes.catalog()), "edition")
+    postings = indexes.stored_postings().join(indexes.catalog(), "edition")
     return postings.select("edition", "doc_id", "nlist", "cid", "lo", "scale", "code")
 
 
@@ -109,11 +117,5 @@ def refresh_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the whole dump as a searchable dataset, and list each document with its posting."""
-    published = dataset.build_dataset(
-        spread(read_table(spark, data_dir, "articles")),
-        service_encoder(spark, data_dir),
-        work=scratch_path(spark, "work"),
-        output=scratch_path(spark, "dataset"),
-        origin=describe_dump(table_path(data_dir, "articles")),
-    )
+    published = publish_articles(spark, data_dir, scratch_path(spark, "dataset"))
     return published.documents.join(published.index.postings().drop("code"), "doc_id")

@@ -24,6 +24,11 @@ SCHEMAS = {
     "root_centroids": "root_id bigint, centroid array<float>",
     "leaf_centroids": "cid bigint, root_id bigint, centroid array<float>",
     "store_objects": "file_path string, modified_at timestamp, payload binary",
+    "stored_postings": "posting_id bigint, file_id bigint, doc_id bigint, cid bigint, lo float, "
+    "scale float, code binary",
+    "stored_files": "file_id bigint, cid_bucket bigint, row_count bigint, min_cid bigint, "
+    "max_cid bigint",
+    "stored_leaves": "cid bigint, cid_bucket bigint, lo float, scale float, code binary",
     "documents": "doc_id bigint, text string, source string",
     "embeddings": "vec_id bigint, embedding array<float>",
     "benchmark": "item_id bigint, text string",
