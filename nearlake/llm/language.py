@@ -137,11 +137,11 @@ def fit_languages(
     """
     require_positive(texts_per_language=texts_per_language, landmarks=landmarks, ridge=ridge)
     rows = labelled.select(valid_text(text).alias("text"), F.col(label).alias("label"))
-    rows = rows.where(F.col("label").isNotNull() & F.col("text").rlike(_LETTER))
-    sizes = class_sizes(rows)
+    rows = rows.dropna()
     with scratch_scope():
-        sample = materialize(sample_per_class(rows, sizes, texts_per_language))
-        if sample.isEmpty():
+        lettered = rows.where(F.col("text").rlike(_LETTER))
+        sample = materialize(sample_per_class(lettered, class_sizes(rows), texts_per_language))
+        if not (sizes := class_sizes(sample)):
             return LanguageModel((), np.empty(0, np.int64), np.empty((0, 0)))
         basis = _choose_landmarks(sample, max(landmarks, 2 * len(sizes)))
         gram, moments = np.hsplit(_normal_equations(sample, basis, list(sizes)), [basis.height])
@@ -176,7 +176,12 @@ def keep_languages(
     min_score: float = 0.5,
     text: str = "text",
 ) -> DataFrame:
-    """The unchanged rows that are in one of `languages`, by default any that the model knows."""
+    """The unchanged rows that are in one of `languages`, by default any that the model knows.
+
+    A model that knows none can by default only reject the texts without a letter.
+    """
+    if languages is None and not model.languages:
+        return docs.where(F.col(text).rlike(_LETTER))
     (name,) = free_names(docs, "language")
     wanted = list(model.languages if languages is None else languages)
     accepted = F.col(name)["lang"].isin(wanted) & (F.col(name)["score"] >= min_score)

@@ -36,7 +36,9 @@ def test_presence_does_not_depend_on_windows(monkeypatch, within_words):
 
 
 def test_sample_is_bounded_and_ignores_partitioning(spark):
-    rows = spark.range(5000).select("id", F.when(F.col("id") < 7, "a").otherwise("b").alias("label"))
+    rows = spark.range(5000).select(
+        "id", F.when(F.col("id") < 7, "a").otherwise("b").alias("label")
+    )
     sizes = training.class_sizes(rows)
     first, second = (training.sample_per_class(r, sizes, 50) for r in (rows, rows.repartition(3)))
     assert training.class_sizes(first) == {"a": 7, "b": 50}
@@ -45,7 +47,9 @@ def test_sample_is_bounded_and_ignores_partitioning(spark):
 
 def test_held_out_is_a_fifth_by_checksum(spark):
     expected = [zlib.crc32(str(key).encode()) % 5 == 0 for key in range(-5, 40)]
-    assert values(spark, training.held_out("id"), [(k,) for k in range(-5, 40)], "id long") == expected
+    assert values(
+        spark, training.held_out("id"), [(k,) for k in range(-5, 40)], "id long"
+    ) == expected
 
 
 @pytest.fixture(scope="module")
@@ -71,7 +75,9 @@ def test_languages_of_new_and_odd_texts(spark, languages):
 
 
 def test_language_filter_keeps_rows_unchanged(spark, languages):
-    docs = text_table(spark, ["kaki tomo", "kaki tomo", "дане вишо", None, "42", "漢字"], [1, 1, 2, 3, 4, 5])
+    docs = text_table(
+        spark, ["kaki tomo", "kaki tomo", "дане вишо", None, "42", "漢字"], [1, 1, 2, 3, 4, 5]
+    )
     assert language.keep_languages(docs, languages).collect() == docs.collect()[:3]
     assert language.keep_languages(docs, languages, ["cc"]).collect() == docs.collect()[2:3]
     assert language.keep_languages(docs.limit(0), languages).collect() == []
@@ -81,6 +87,8 @@ def test_no_labels_leave_every_language_undetermined(spark):
     model = language.fit_languages(spark.createDataFrame([], "text string, lang string"))
     guess = language.identify_language("text", model)
     assert values(spark, guess, [("word",)], "text string") == [("und", 0)]
+    kept = language.keep_languages(text_table(spark, ["word", "42", None]), model)
+    assert [row["text"] for row in kept.collect()] == ["word"]
 
 
 def test_language_job_is_accurate_on_held_out_documents(spark, corpus):
