@@ -102,7 +102,9 @@ def exact_top_k(
         for batch in batches:
             for page, block in zip(batch["page_content"], batch["block_content"]):
                 ids, asked = _unpacked(block)
-                hits = ApproximationFile(*_unpacked(page)).search(asked, k, ids if skip_own else None)
+                hits = ApproximationFile(*_unpacked(page)).search(
+                    asked, k, ids if skip_own else None
+                )
                 columns = {"query_id": ids[hits.queries], "vec_id": hits.ids, "score": hits.scores}
                 yield pa.record_batch(columns)
 
@@ -113,10 +115,7 @@ def exact_top_k(
     blocks, block_count = _blocks(usable(queries), "block", lambda *both: both, block_components)
     pages = pages.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))))
     blocks = blocks.withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(page_count - 1))))
-    cell, cells = F.col("page") * block_count + F.col("block"), page_count * block_count
-    pages = pages.select(cell.alias("cell"), "page_content").repartition(cells, "cell")
-    blocks = blocks.select(cell.alias("cell"), "block_content").repartition(cells, "cell")
-    grid = pages.join(blocks.hint("merge"), "cell")
+    grid = pages.join(blocks.hint("merge"), ["page", "block"])
     hits = map_batches(grid, search, f"query_id bigint, vec_id bigint, score {number}")
     ranked = top_k(hits, k, ["query_id"], [F.desc("score"), "vec_id"])
     return ranked.select("query_id", "rank", "vec_id", "score")
