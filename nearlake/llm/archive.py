@@ -55,7 +55,9 @@ def store_records(
     Which copy of a payload to store is decided on the digests alone. Payloads are written first, so
     a run that stops never leaves a header without its payload.
     """
-    rows = records.select(F.struct(*key).alias("origin"), "header", utf8_bytes("payload").alias("payload"))
+    rows = records.select(
+        F.struct(*key).alias("origin"), "header", utf8_bytes("payload").alias("payload")
+    )
     rows = rows.withColumns({"address": _address("payload"), "sha1": sha1_base32("payload")})
     verified = _checked(F.col("address"), _matches_its_header(), "wrong payload digest in")
     with scratch_scope():

@@ -46,7 +46,7 @@ def _byte_alphabet() -> list[str]:
 
 @cache
 def _is_settled(character: str) -> bool:
-    """Whether Python and ``tokenizers`` treat a character alike, whatever their Unicode versions."""
+    """Whether Python and ``tokenizers`` treat a character alike, in any Unicode version."""
     category = unicodedata.category(character)
     composes = category[0] == "M" or unicodedata.decomposition(character)
     return (unicodedata.ucd_3_2_0.category(character) if composes else category) != "Cn"
@@ -182,7 +182,9 @@ class Vocabulary:
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids."""
         flat = ids.flatten().fill_null(-1).to_numpy()
-        tokens = self.spellings.take(pa.array(flat, mask=(flat < 0) | (flat >= len(self.spellings))))
+        tokens = self.spellings.take(
+            pa.array(flat, mask=(flat < 0) | (flat >= len(self.spellings)))
+        )
         known_before = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))
         counts = np.diff(known_before[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
         joined = pc.binary_join(to_lists(tokens.drop_null(), counts), self.separator)

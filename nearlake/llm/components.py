@@ -2,12 +2,17 @@
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearlake.runtime import materialize, scratch_scope
 
 
+def _priority(node: str, turn: int) -> Column:
+    """The first pass goes by the ids themselves, which folds a star around its lowest node."""
+    return F.xxhash64(node, F.lit(turn)) if turn else F.col(node)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of each ``node`` on an edge; `edges` has the integer columns ``a``, ``b``.
 
@@ -22,11 +27,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges = materialize(ordered.where(F.col("a") < F.col("b")).distinct())
             if edges.isEmpty():
                 break
-            # The first pass goes by the ids themselves, which folds a star around its lowest node.
-            a_wins = F.xxhash64("a", F.lit(turn)) < F.xxhash64("b", F.lit(turn)) if turn else F.lit(True)
+            a_wins = _priority("a", turn) < _priority("b", turn)
             target = F.when(a_wins, F.col("a")).otherwise(F.col("b")).alias("target")
             offers = edges.select(F.explode(F.array("a", "b")).alias("node"), target)
-            best = F.min_by("target", F.xxhash64("target", F.lit(turn)) if turn else "target")
+            best = F.min_by("target", _priority("target", turn))
             moves.append(move := materialize(offers.groupBy("node").agg(best.alias("component"))))
             moved = edges.join(move.toDF("a", "new_a"), "a").join(move.toDF("b", "new_b"), "b")
             edges = moved.select("new_a", "new_b").toDF("a", "b")

@@ -1,4 +1,4 @@
-"""Transducers that undo common disguises of identifiers, and remember where everything came from."""
+"""Transducers that undo common disguises of identifiers, and keep track of source offsets."""
 
 import re
 import unicodedata

@@ -5,8 +5,9 @@ filter, `nearlake.llm.screening` counts its lists, and `nearlake.llm.verificatio
 candidates on their whole sets, in which a shingle is a 64-bit hash.
 
 Words are cut at ASCII white space, with A to Z lowered. A text with fewer words than a shingle is
-one shingle. A null or blank text has none and is linked with nothing, not even its like. Keys may be
-null or repeat: every row is a document. Other columns are not read, and no table is too small.
+one shingle. A null or blank text has none and is linked with nothing, not even its like. Keys may
+be null or repeat: every row is a document. Texts count whole at any length, other columns are not
+read, and an empty table gives empty results.
 """
 
 from dataclasses import dataclass
@@ -55,14 +56,18 @@ def _probing_sets(suspects: DataFrame, texts: DataFrame, scheme: Scheme) -> Data
             for rows in bounded_runs(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
                 part = batch[rows]
                 sets = shingle_sets(part["text"], scheme.words)
-                probes = map(scheme.probe_keys, sets, hash_rows(part["shared"]), hash_rows(part["counts"]))
+                probes = map(
+                    scheme.probe_keys, sets, hash_rows(part["shared"]), hash_rows(part["counts"])
+                )
                 lists = {"shingles": hash_lists(sets), "probes": hash_lists(list(probes))}
                 yield pa.record_batch({n: part[n] for n in ("set_id", "rank", "size")} | lists)
 
     own_share = F.floor(127 * (1 - F.size("shared") / F.col("segments")))
     rank = F.shiftleft(own_share, 56) + F.shiftrightunsigned("check", 8)
     wanted = materialize(
-        suspects.select("set_id", rank.alias("rank"), "size", "shared", "counts", "repeated", "first.*")
+        suspects.select(
+            "set_id", rank.alias("rank"), "size", "shared", "counts", "repeated", "first.*"
+        )
     )
     found = lookup(wanted.drop("key"), texts.drop("key"), _ROW)
     if not wanted.where("repeated").isEmpty():
@@ -84,7 +89,9 @@ class _Candidates:
         texts = docs.select(F.col(key), valid_text(text), *row_key(_ROW, key, text).values())
         texts = texts.toDF("key", "text", *_ROW)
         rows = profile(texts, scheme)
-        distinct_rows = rows.where(F.col("size") > 0).groupBy(*DIGEST, "size", "segments", "must_share", "key", *_ROW).count()
+        distinct_rows = rows.where(F.col("size") > 0).groupBy(
+            *DIGEST, "size", "segments", "must_share", "key", *_ROW
+        ).count()
         classes = distinct_rows.groupBy(*DIGEST, "size", "segments", "must_share").agg(
             _first_row(), (F.max("count") > 1).alias("repeated")
         )
@@ -103,7 +110,9 @@ class _Candidates:
         return lookup(self.rows, by_class, DIGEST, "left")
 
 
-def _group_rows(docs: DataFrame, key: str, text: str, scheme: Scheme, block_shingles: int) -> DataFrame:
+def _group_rows(
+    docs: DataFrame, key: str, text: str, scheme: Scheme, block_shingles: int
+) -> DataFrame:
     """Each row with the ``first`` row of its component, which is null for a row without words.
 
     Every set is first compared with its pivot alone. That connects most of a crowd in linear time,
@@ -111,7 +120,9 @@ def _group_rows(docs: DataFrame, key: str, text: str, scheme: Scheme, block_shin
     """
     found = _Candidates.find(docs, key, text, scheme)
     shingles = found.sets.select("set_id", "size", "shingles")
-    beside_pivot = lookup(found.by_pivot(), shingles.toDF("pivot", "pivot_size", "pivot_shingles"), ["pivot"])
+    beside_pivot = lookup(
+        found.by_pivot(), shingles.toDF("pivot", "pivot_size", "pivot_shingles"), ["pivot"]
+    )
     overlap = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("bigint")
     linked = scheme.are_similar(overlap, F.col("size"), F.col("pivot_size"))
     members = materialize(
@@ -132,7 +143,9 @@ def _group_rows(docs: DataFrame, key: str, text: str, scheme: Scheme, block_shin
     labelled = members.join(components, "label", "left").select("set_id", "component", "label")
     placed = found.classes.join(labelled, "set_id", "left")
     placed = materialize(
-        placed.select(*DIGEST, "first", F.coalesce("component", "label", "set_id").alias("component"))
+        placed.select(
+            *DIGEST, "first", F.coalesce("component", "label", "set_id").alias("component")
+        )
     )
     firsts = placed.groupBy("component").agg(F.min("first").alias("first"))
     return found.for_each_row(lookup(placed.drop("first"), firsts, ["component"]))
@@ -179,10 +192,14 @@ def similar_pairs(
     with scratch_scope() as keep:
         found = _Candidates.find(docs, key, text, scheme)
         members = found.by_pivot().toDF("set_id", "group").join(found.sets, "set_id")
-        members = materialize(members.select("set_id", "size", "group", F.col("set_id").alias("label")))
+        members = materialize(
+            members.select("set_id", "size", "group", F.col("set_id").alias("label"))
+        )
         links = verified_links(found.sets, found.met, members, scheme, False, block_shingles)
         for end in links.columns:
-            links = links.join(found.classes.select("set_id", "first.key").toDF(end, f"key_{end}"), end)
+            links = links.join(
+                found.classes.select("set_id", "first.key").toDF(end, f"key_{end}"), end
+            )
         pairs = links.select(F.least("key_a", "key_b"), F.greatest("key_a", "key_b")).distinct()
         rows = found.for_each_row(found.classes.select(*DIGEST, "first"))
         membership = rows.select("key", F.coalesce("first.key", "key")).toDF(key, "class_id")

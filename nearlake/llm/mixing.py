@@ -111,10 +111,13 @@ def _solve_cutoffs(candidates: DataFrame, missing: np.ndarray) -> np.ndarray:
         bins = (
             candidates.where(in_play)
             .groupBy("place", digit.alias("digit"))
-            .agg(F.sum("size").alias("tokens"), (F.min("priority") < F.max("priority")).alias("mixed"))
+            .agg(
+                F.sum("size").alias("tokens"),
+                (F.min("priority") < F.max("priority")).alias("mixed"),
+            )
         )
-        before = F.sum("tokens").over(Window.partitionBy("place").orderBy("digit")) - F.col("tokens")
-        reached = bins.withColumn("before", before).where(
+        so_far = F.sum("tokens").over(Window.partitionBy("place").orderBy("digit"))
+        reached = bins.withColumn("before", so_far - F.col("tokens")).where(
             F.col("before") <= constant_at(np.maximum(missing, 0), "double", "place")
         )
         last = F.max(F.struct("digit", "before", "tokens", "mixed"))
@@ -129,7 +132,9 @@ def _solve_cutoffs(candidates: DataFrame, missing: np.ndarray) -> np.ndarray:
     return cutoffs
 
 
-def _join_sources(frame: DataFrame, source: str, sources: list[str | None], place: str) -> DataFrame:
+def _join_sources(
+    frame: DataFrame, source: str, sources: list[str | None], place: str
+) -> DataFrame:
     """Add each row's `place` among the at most `MAX_SOURCES` `sources`."""
     name = f"{place}_name"
     names = F.from_json(F.lit(json.dumps(sources)), "array<string>")
@@ -139,7 +144,7 @@ def _join_sources(frame: DataFrame, source: str, sources: list[str | None], plac
 
 @dataclass(frozen=True)
 class MixPlan:
-    """For each source: its tokens, its target, its tilt, and the priority up to which it rounds up."""
+    """For each source: its tokens, target and tilt, and the priority up to which it rounds up."""
 
     sources: list[str | None]
     sizes: np.ndarray
@@ -224,7 +229,9 @@ def mix_sources(
 ) -> DataFrame:
     """The rows of `docs`, each as many times as `plan_mix` decides, with sizes counted in words."""
     with scratch_scope():
-        plan = plan_mix(measure(docs, word_count(text), key, source), weights, budget, max_rate, seed)
+        plan = plan_mix(
+            measure(docs, word_count(text), key, source), weights, budget, max_rate, seed
+        )
     share, copy = free_names(docs, "share", "copy")
     shared = plan.with_shares(docs, word_count(text), share, key, source)
     each_copy = F.explode(F.array_repeat(F.lit(0), F.col(share)["copies"]))

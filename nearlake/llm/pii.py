@@ -21,7 +21,9 @@ KINDS = ("email", "ip", "card", "phone")
 
 _SPANS = "array<struct<kind: string, start: int, end: int, disguised: boolean>>"
 _ARROW_SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "disguised": pa.bool_()})
+    pa.struct(
+        {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "disguised": pa.bool_()}
+    )
 )
 
 _NAME_CHARACTER = "[A-Za-z0-9._%+-]"

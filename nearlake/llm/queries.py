@@ -104,7 +104,9 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def listed(spans: Column) -> Column:
         parts = ("kind", "start", "end")
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", *(s[p] for p in parts))), ",")
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", *(s[p] for p in parts))), ","
+        )
 
     def count_of(kind: str) -> Column:
         return F.size(F.filter(overt, lambda span: span["kind"] == kind)).cast("bigint")

@@ -79,8 +79,8 @@ class _LongLists:
     """The longest lists, with a lower bound on each one's length. They are never gathered."""
 
     def __init__(self, profiles: DataFrame):
-        counts = profiles.select(F.explode("common").alias("signature")).groupBy("signature").count()
-        long = materialize(counts.where(F.col("count") >= _LONG_LIST))
+        seen = profiles.select(F.explode("common").alias("signature"))
+        long = materialize(seen.groupBy("signature").count().where(F.col("count") >= _LONG_LIST))
         if long.count() > _MAX_LONG_LISTS:
             long = long.orderBy(F.desc("count")).limit(_MAX_LONG_LISTS)
         signatures, lengths = (column.to_numpy() for column in long.toArrow().columns)
@@ -103,12 +103,16 @@ def _shared_signatures(texts: DataFrame, profiles: DataFrame, scheme: Scheme) ->
             signatures = signatures.view(np.int64)
             routes = np.where(long_lists.value.length(signatures) > 0, owners, signatures >> 1)
             rows = []
-            for bucket, places in positions_by_value((routes % buckets).astype(np.min_scalar_type(buckets))):
+            for bucket, places in positions_by_value(
+                (routes % buckets).astype(np.min_scalar_type(buckets))
+            ):
                 firsts = np.flatnonzero(run_starts(owners[places]))
                 packed = signatures[places], owners[places[firsts]], firsts.astype(np.int32)
                 rows.append([bucket, *(array.tobytes() for array in packed)])
             if rows:
-                yield pa.record_batch(list(zip(*rows)), ["bucket", "signatures", "owners", "firsts"])
+                yield pa.record_batch(
+                    list(zip(*rows)), ["bucket", "signatures", "owners", "firsts"]
+                )
 
     def count(table: pa.Table) -> pa.Table:
         signatures, owners = [], []
@@ -116,16 +120,24 @@ def _shared_signatures(texts: DataFrame, profiles: DataFrame, scheme: Scheme) ->
             signatures.append(np.frombuffer(row["signatures"], np.int64))
             counts = np.diff(np.frombuffer(row["firsts"], np.int32), append=len(signatures[-1]))
             owners.append(np.repeat(np.frombuffer(row["owners"], np.int64), counts))
-        entries = pd.DataFrame({"owner": np.concatenate(owners), "signature": np.concatenate(signatures)})
+        entries = pd.DataFrame(
+            {"owner": np.concatenate(owners), "signature": np.concatenate(signatures)}
+        )
         entries["count"] = long_lists.value.length(entries["signature"])
         entries = entries[entries["signature"].duplicated(keep=False) | (entries["count"] > 0)]
         entries = entries.drop_duplicates()
-        lengths = np.maximum(entries["count"], entries.groupby("signature")["owner"].transform("size"))
-        return pa.Table.from_pandas(entries.assign(count=lengths)[lengths > 1], preserve_index=False)
+        lengths = np.maximum(
+            entries["count"], entries.groupby("signature")["owner"].transform("size")
+        )
+        return pa.Table.from_pandas(
+            entries.assign(count=lengths)[lengths > 1], preserve_index=False
+        )
 
     packing = "bucket bigint, signatures binary, owners binary, firsts binary"
     packed = map_batches(texts.select("text"), deal, packing)
-    return packed.groupBy("bucket").applyInArrow(count, "owner bigint, signature bigint, count bigint")
+    return packed.groupBy("bucket").applyInArrow(
+        count, "owner bigint, signature bigint, count bigint"
+    )
 
 
 def screen(texts: DataFrame, profiles: DataFrame, classes: DataFrame, scheme: Scheme) -> DataFrame:

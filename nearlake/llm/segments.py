@@ -1,10 +1,10 @@
 """The pigeonhole filter for Jaccard similarity on a partitioned universe of shingles.
 
 Similar sets differ in few shingles. Hash all shingles into segments, and give each segment of a set
-a level of 0, 1 or 2, such that the levels sum to more than that number: in some segment, any similar
-set then differs by less than the level (Deng, Li, Wen and Feng, "An Efficient Partition Based Method
-for Exact Set Similarity Joins", 2015). Level 1 looks up the segment itself; level 2 also finds the
-segments with one shingle more or less, through one-deletion neighbourhoods.
+a level of 0, 1 or 2, such that the levels sum to more than that number: in some segment, any
+similar set then differs by less than the level (Deng, Li, Wen and Feng, "An Efficient Partition
+Based Method for Exact Set Similarity Joins", 2015). Level 1 looks up the segment itself; level 2
+also finds the segments with one shingle more or less, through one-deletion neighbourhoods.
 
 Sets are sorted arrays of 64-bit shingle hashes. A pair is looked for in the size band of its
 smaller set, and all sets of a band are cut into the same segments.
@@ -140,7 +140,9 @@ class Scheme:
         own = cut(shingles, self.visits(len(shingles))[0])
         return np.concatenate([own.signatures, own.neighbourhood(shingles) ^ _DELETED])
 
-    def probe_keys(self, shingles: np.ndarray, shared: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    def probe_keys(
+        self, shingles: np.ndarray, shared: np.ndarray, counts: np.ndarray
+    ) -> np.ndarray:
         """The cheapest keys that find every similar set which is no larger.
 
         `shared` has the signatures that other sets have too, and `counts` how many sets have each.

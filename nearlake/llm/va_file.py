@@ -137,4 +137,6 @@ class ApproximationFile(NamedTuple):
             finished.append(best[~active[asker[best]]])
             best = best[active[asker[best]]]
         hits = np.concatenate(finished)
-        return Hits(asker[hits], self.ids[row[hits]], scores[hits], int((unread - offsets[:-1]).sum()))
+        return Hits(
+            asker[hits], self.ids[row[hits]], scores[hits], int((unread - offsets[:-1]).sum())
+        )

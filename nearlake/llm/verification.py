@@ -32,7 +32,8 @@ def _probed_keys(sets: DataFrame) -> np.ndarray:
     key = F.col("key")
     bits = F.expr("shiftleft(1L, int(key >> 8 & 63)) | shiftleft(1L, int(key >> 14 & 63))")
     word = F.shiftright(key, 20).bitwiseAND(_FILTER_WORDS - 1)
-    filled = sets.select(F.explode("probes").alias("key")).groupBy(word).agg(F.bit_or(bits)).toArrow()
+    keys = sets.select(F.explode("probes").alias("key"))
+    filled = keys.groupBy(word).agg(F.bit_or(bits)).toArrow()
     words = np.zeros(_FILTER_WORDS, np.int64)
     words[filled[0].to_numpy()] = filled[1].to_numpy()
     return words.view(np.uint64)
@@ -97,14 +98,18 @@ def _links_among(members: pa.StructArray, scheme: Scheme, spanning: bool) -> Ite
         others = others[(answers[others[:, None], words] & asks[one, words]).any(axis=1)]
         words = np.flatnonzero(holds[one])
         common = np.bitwise_count(holds[others[:, None], words] & holds[one, words])
-        similar = others[scheme.are_similar(common.sum(axis=1, dtype=np.int64), size, sizes[others])]
+        similar = others[
+            scheme.are_similar(common.sum(axis=1, dtype=np.int64), size, sizes[others])
+        ]
         if not spanning:
             yield from ((labels[one], other) for other in labels[similar])
         elif len(similar):
             united = labels[np.append(similar, one)]
             labels[np.isin(labels, united)] = united.min()
     if spanning:
-        yield from {pair for pair in zip(labels, members.field("label").to_numpy()) if pair[0] != pair[1]}
+        yield from {
+            pair for pair in zip(labels, members.field("label").to_numpy()) if pair[0] != pair[1]
+        }
 
 
 def _group_pairs(met: DataFrame, members: DataFrame) -> DataFrame:
@@ -139,10 +144,14 @@ def verified_links(
     open_groups = pairs.select(F.explode(F.array(*pairs.columns)).alias("group")).distinct()
     blocks_needed = F.ceil(F.sum(F.col("size") + _SET_OVERHEAD) / block_shingles).alias("blocks")
     counts = materialize(members.groupBy("group").agg(blocks_needed).join(open_groups, "group"))
-    placed = members.join(counts, "group").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
+    placed = members.join(counts, "group").withColumn(
+        "block", F.pmod(F.xxhash64("set_id"), "blocks")
+    )
     filled = lookup(materialize(placed), sets.select("set_id", "shingles", "probes"), ["set_id"])
     blocks = materialize(
-        filled.groupBy("group", "block").agg(F.collect_list(F.struct("label", "shingles", "probes")))
+        filled.groupBy("group", "block").agg(
+            F.collect_list(F.struct("label", "shingles", "probes"))
+        )
     )
 
     tiles = pairs
@@ -151,12 +160,18 @@ def verified_links(
         tiles = tiles.join(counts.toDF(f"group_{side}", "blocks"), f"group_{side}")
         tiles = tiles.withColumn(f"block_{side}", every_block).drop("blocks")
     first, second = F.struct("group_a", "block_a"), F.struct("group_b", "block_b")
-    ends = F.array_distinct(F.array(*(end.cast("struct<group: bigint, block: bigint>") for end in (first, second))))
-    tiles = tiles.where(first <= second).select(F.xxhash64(first, second).alias("tile"), F.inline(ends))
+    ends = F.array_distinct(
+        F.array(*(end.cast("struct<group: bigint, block: bigint>") for end in (first, second)))
+    )
+    tiles = tiles.where(first <= second).select(
+        F.xxhash64(first, second).alias("tile"), F.inline(ends)
+    )
     loaded = materialize(tiles).join(blocks.toDF("group", "block", "members"), ["group", "block"])
 
     def verify(batches):
-        rows = (row for batch in batches for row in zip(batch["tile"].to_pylist(), batch["members"]))
+        rows = (
+            row for batch in batches for row in zip(batch["tile"].to_pylist(), batch["members"])
+        )
         for _, tile in itertools.groupby(rows, key=lambda row: row[0]):
             together = pa.concat_arrays([block.values for _, block in tile])
             if links := list(_links_among(together, scheme, spanning)):

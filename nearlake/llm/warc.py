@@ -40,7 +40,9 @@ def sha1_base32(payload: ColumnLike) -> Column:
     hexadecimal = F.sha1(payload)
     groups = (F.conv(F.substring(hexadecimal, start, 10), 16, 32) for start in (1, 11, 21, 31))
     digits = F.concat(*(F.lpad(group, 8, "0") for group in groups))
-    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    return F.translate(
+        digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+    )
 
 
 def header_field(name: str, header: ColumnLike = "header") -> Column:
@@ -59,7 +61,9 @@ def _lines(first: str, fields: dict[str, Column | str]) -> Column:
 def _record_id(page_id: Column, url: Column, address: Column) -> Column:
     """A name-based UUID, so that a rerun or a retried task writes the same record."""
     name = F.md5(F.concat_ws(" ", page_id.cast("string"), url, address))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    return F.regexp_replace(
+        name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>"
+    )
 
 
 def _revisits(captures: DataFrame, min_bytes: int) -> DataFrame:
@@ -198,7 +202,9 @@ def _read_file(path: str) -> Iterator[pa.RecordBatch]:
     with storage.open_file(path) as source:
         content = pa.CompressedInputStream(source, "gzip") if path.endswith(".gz") else source
         rows, size = [], 0
-        for ordinal, (header, payload) in enumerate(parse_records(io.BufferedReader(content), path)):
+        for ordinal, (header, payload) in enumerate(
+            parse_records(io.BufferedReader(content), path)
+        ):
             rows.append({"file": path, "ordinal": ordinal, "header": header, "payload": payload})
             if (size := size + len(header) + len(payload)) >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows)

@@ -68,7 +68,9 @@ def test_odd_texts(spark):
     texts = [None, "", "one", "one", "two", "漢字" * 9, "漢字" * 9 + "かな", "x" * 300_000]
     found = fingerprints_of(spark, [*texts, long, long + " ka ku" * 20_000])
     assert found[0] == found[1] and found[2] == found[3]
-    assert len({tuple(hashes) for hashes in found}) == 8 and {len(hashes) for hashes in found} == {64}
+    assert len({tuple(hashes) for hashes in found}) == 8 and {
+        len(hashes) for hashes in found
+    } == {64}
     assert fingerprints_of(spark, []) == []
 
 

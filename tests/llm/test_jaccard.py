@@ -82,8 +82,12 @@ def test_components_match_brute_force(spark, monkeypatch, threshold, words):
     texts = awkward_texts()
     sets = [shingles(text, words) for text in texts]
     labels = smallest_reachable(len(texts), true_links(sets, threshold))
-    found = jaccard.similarity_components(text_table(spark, texts), threshold, words, block_shingles=9000)
-    assert sorted(map(tuple, found.collect())) == list(zip(itertools.count(), map(len, sets), labels))
+    found = jaccard.similarity_components(
+        text_table(spark, texts), threshold, words, block_shingles=9000
+    )
+    assert sorted(map(tuple, found.collect())) == list(
+        zip(itertools.count(), map(len, sets), labels)
+    )
 
 
 def test_pairs_and_membership_hold_every_link(spark):
@@ -92,7 +96,9 @@ def test_pairs_and_membership_hold_every_link(spark):
     classes = [sets.index(own) if own else n for n, own in enumerate(sets)]
     membership, pairs = jaccard.similar_pairs(text_table(spark, texts), 0.7, 2, block_shingles=9000)
     assert sorted(map(tuple, membership.collect())) == list(enumerate(classes))
-    between_classes = [(a, b) for a, b in true_links(sets, 0.7) if (classes[a], classes[b]) == (a, b)]
+    between_classes = [
+        (a, b) for a, b in true_links(sets, 0.7) if (classes[a], classes[b]) == (a, b)
+    ]
     assert sorted(map(tuple, pairs.collect())) == between_classes
 
 

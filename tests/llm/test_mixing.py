@@ -34,7 +34,8 @@ def test_rates_are_tilts_that_meet_the_targets_and_copies_come_close(spark, budg
 
     shares = shares_of(docs)
     assert shares["copies"].equals(shares_of(docs.repartition(5))["copies"])
-    assert ((shares["copies"] - shares["rate"]).abs() < 1).all() and shares["rate"].max() <= max_rate
+    assert ((shares["copies"] - shares["rate"]).abs() < 1).all()
+    assert shares["rate"].max() <= max_rate
     by_source = shares.groupby("source", dropna=False)
     assert by_source["target"].first().sum() == pytest.approx(budget * shares["size"].sum())
     for _, own in by_source:

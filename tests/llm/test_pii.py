@@ -42,13 +42,15 @@ def texts_of(*pieces):
 @settings(max_examples=1500, deadline=None)
 @given(texts_of(*"a@._+- (0", "b.c", "x@y.z", "1.2.", "256", "4111 1111", "+1 555", " at ", "é"))
 def test_overt_spans_are_those_of_the_plain_patterns(text):
-    assert [span[:3] for span in pii.find_spans(text) if not span.disguised] == list(overt_spans(text))
+    overt = [span[:3] for span in pii.find_spans(text) if not span.disguised]
+    assert overt == list(overt_spans(text))
 
 
 @settings(max_examples=1500, deadline=None)
-@given(texts_of(*"a._+- ", " at ", " AT ", "_at_", "[at]", " dot ", "(.)", "one", "fünf ", "a.b", "two."))
+@given(texts_of(*"a._+- ", *" at | AT |_at_|[at]| dot |(.)|one|fünf |a.b|two.".split("|")))
 def test_a_text_without_a_clue_has_no_span(text):
-    assert pc.match_substring_regex(pa.scalar(text), disguises.CLUE).as_py() or not pii.find_spans(text)
+    has_clue = pc.match_substring_regex(pa.scalar(text), disguises.CLUE).as_py()
+    assert has_clue or not pii.find_spans(text)
 
 
 @pytest.mark.parametrize(
@@ -69,7 +71,9 @@ def test_a_text_without_a_clue_has_no_span(text):
 )
 def test_disguised_spans_cover_exactly_their_source(kind, disguised):
     text = f"👋 ﬃ one two​ [dot] ; {disguised} ; nine…"
-    found = [(span.kind, text[span.start : span.end], span.disguised) for span in pii.find_spans(text)]
+    found = [
+        (span.kind, text[span.start : span.end], span.disguised) for span in pii.find_spans(text)
+    ]
     assert found == [(kind, disguised, True)]
 
 
@@ -87,7 +91,9 @@ def test_ordinary_text_is_left_alone(text):
 
 
 def test_columns_on_null_repeated_and_very_long_texts(spark):
-    hostile = ["a" * 300_000 + "@", "1" * 300_000 + ".1.1.1", "+1" + " " * 300_000, "a at " * 60_000]
+    hostile = [
+        "a" * 300_000 + "@", "1" * 300_000 + ".1.1.1", "+1" + " " * 300_000, "a at " * 60_000
+    ]
     texts = [None, "", "to a@b.org", "to a@b.org", "1@10.0.0.1 or c [at] d.org!", *hostile]
     docs = text_table(spark, [*texts, "word " * 300_000 + "+1 202 555 0143"])
     rows = docs.select(pii.redact("text"), pii.personal_data("text")).collect()
@@ -102,5 +108,7 @@ def test_job_lists_the_overt_spans(spark, corpus):
     for doc in pq.read_table(f"{corpus}/documents.parquet").to_pylist():
         row, spans = found[doc["doc_id"]], list(overt_spans(doc["text"] or ""))
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
-        assert (row["spans"], row["base_sha256"]) == (listed, hashlib.sha256(listed.encode()).hexdigest())
+        assert (row["spans"], row["base_sha256"]) == (
+            listed, hashlib.sha256(listed.encode()).hexdigest()
+        )
         assert all(row[f"n_{kind}"] == listed.count(kind) for kind in pii.KINDS)

@@ -34,9 +34,15 @@ def test_each_stage_takes_effect_on_odd_rows(spark):
     assert ids(known) == Counter([*range(60), 0, 100, None])
     assert ids(distinct) == ids(masked) == Counter([*range(60), None])
     (changed,) = {row["text"] for row in masked} - {row["text"] for row in distinct}
-    assert changed.endswith(" [EMAIL]") and all(row["n_chars"] == len(row["text"]) for row in masked)
-    assert Counter(row["source"] for row in mixed) == {"source0": 40, "source1": 17, "source2": 33, None: 2}
-    expected = bpe.load_vocabulary(queries.VOCABULARY).encode(pa.array(row["text"] for row in mixed))
+    assert changed.endswith(" [EMAIL]") and all(
+        row["n_chars"] == len(row["text"]) for row in masked
+    )
+    assert Counter(row["source"] for row in mixed) == {
+        "source0": 40, "source1": 17, "source2": 33, None: 2
+    }
+    expected = bpe.load_vocabulary(queries.VOCABULARY).encode(
+        pa.array(row["text"] for row in mixed)
+    )
     assert sorted(row["token_ids"] for row in encoded) == sorted(expected.to_pylist())
 
 

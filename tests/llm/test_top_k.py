@@ -1,7 +1,6 @@
 import math
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -30,7 +29,9 @@ def test_a_page_finds_the_true_hits(seed, rows, bits, spread):
     ids, vectors = rng.permutation(rows), rng.integers(-spread, spread + 1, (rows, seed % 4 + 1))
     hits = ApproximationFile.build(ids, vectors, bits).search(vectors, 4, ids)
     listed = list(zip(ids.tolist(), vectors.tolist()))
-    expected = [(query, key, score) for query, _, key, score in brute_force(listed, listed, 4, True)]
+    expected = [
+        (query, key, score) for query, _, key, score in brute_force(listed, listed, 4, True)
+    ]
     assert sorted(zip(ids[hits.queries], hits.ids, hits.scores)) == sorted(expected)
 
 

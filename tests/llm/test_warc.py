@@ -70,8 +70,12 @@ def test_small_payloads_are_never_revisited(spark):
 
 def test_foreign_records_are_stored_once_and_restored_exactly(spark, tmp_path, folder):
     http = b"WARC-Type: response\r\nContent-Type: application/http;msgtype=response\r\n"
-    first = [record(b"X-Odd:\xff\r\n folded\r\n", b"\0body"), record(http, b"HTTP/1.0 200\n\n\0body")]
-    second = [record(http, b"HTTP/1.1 404\r\n\r\n\0body"), record(http, b"no end"), record(b"", b"")]
+    first = [
+        record(b"X-Odd:\xff\r\n folded\r\n", b"\0body"), record(http, b"HTTP/1.0 200\n\n\0body")
+    ]
+    second = [
+        record(http, b"HTTP/1.1 404\r\n\r\n\0body"), record(http, b"no end"), record(b"", b"")
+    ]
     for name, records in (("first", first), ("second", second)):
         archive.store_records(crawl(spark, tmp_path / name, b"".join(records)), folder)
     stored = archive.read_payloads(spark, folder).collect()
