@@ -18,7 +18,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents that have no letter, or are not likely in any one labelled language.
 
     The languages are learned from ``lang``, but only the text decides, so unlabelled documents can
-    stay. Without any label no language is known, and nothing stays.
+    stay. Without any label, only the documents without a letter go.
     """
     return language.keep_languages(spread(docs), language.fit_languages(docs))
 
@@ -32,7 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace overt and disguised personal data by tags, and recount ``n_chars``. Null stays null."""
+    """Replace overt and disguised personal data by tags and recount ``n_chars``; null stays."""
     masked = spread(docs).withColumn("text", F.when(F.isnotnull("text"), pii.redact("text")))
     return masked.withColumn("n_chars", F.length("text").cast("bigint"))
 
@@ -44,7 +44,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids`` and ``n_tokens``; a null text has none."""
-    encoded = spread(docs).withColumn("token_ids", bpe.encode("text", bpe.load_vocabulary(VOCABULARY)))
+    encoded = spread(docs).withColumn(
+        "token_ids", bpe.encode("text", bpe.load_vocabulary(VOCABULARY))
+    )
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint")).drop("text")
 
 
