@@ -29,13 +29,14 @@ def lookup(
     key: Sequence[str],
     how: str = "inner",
     rows_per_slice: int = ROWS_PER_SLICE,
+    sorted_by_key: bool = False,
 ) -> DataFrame:
     """Inner or left join `rows` to a `table` that has only a few rows for each key.
 
     The keys of `rows` are counted first, so it should be cheap to read again. If they are few, the
-    table is narrowed to them before anything is shuffled, and its scan to their ranges. Keys with
-    more than `rows_per_slice` rows are salted over several tasks, and only their table rows are
-    repeated.
+    table is narrowed to them before anything is shuffled, and if it is `sorted_by_key` its scan
+    skips the gaps between them. Keys with more than `rows_per_slice` rows are salted over several
+    tasks, and only their table rows are repeated.
     """
     key = list(key)
     keys = rows.select(*key).dropna()
@@ -48,8 +49,9 @@ def lookup(
             for name in key:
                 table = table.where(is_among(name, pc.unique(busiest[name]).to_pylist()))
         elif total <= _MAX_BROADCAST_KEYS:
-            wanted = keys.select(key[0]).toArrow()[0].to_numpy()
-            table = table.where(is_near(key[0], wanted)).join(F.broadcast(keys), key, "left_semi")
+            if sorted_by_key:
+                table = table.where(is_near(key[0], keys.toArrow()[0].to_numpy()))
+            table = table.join(F.broadcast(keys), key, "left_semi")
 
     crowded = sum(busiest["_rows"].to_pylist()) > rows_per_slice
     if crowded and total <= _MAX_SMALL_LOOKING_ROWS:

@@ -303,4 +303,4 @@ def lookup_documents(
     hits: DataFrame, documents: DataFrame, key: Sequence[str] = ("doc_id",), how: str = "inner"
 ) -> DataFrame:
     """Add the documents' columns to `hits`, last of all, so that no search step carries text."""
-    return lookup(hits, documents, key, how)
+    return lookup(hits, documents, key, how, sorted_by_key=True)

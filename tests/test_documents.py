@@ -123,9 +123,11 @@ def test_the_source_manifest_describes_the_files_on_storage(table, encoder, fold
     path = describe_source(table("live_documents"), folder, {"repository": "tests"}, encoder)
     manifest = storage.read_json(path)
     assert list(manifest) == sorted(manifest) and manifest["dataset"] == {"repository": "tests"}
+    files = storage.data_files(f"{folder}/documents.parquet")
     assert manifest["objects"] == [
-        {"path": storage.relative(file, folder), **storage.digest([Path(file).read_bytes()])}
-        for file in storage.data_files(f"{folder}/documents.parquet")
+        {"path": storage.relative(file, folder), "min-key": min(keys), "max-key": max(keys)}
+        | storage.digest([Path(file).read_bytes()])
+        for file, keys in ((file, pq.read_table(file)["doc_id"].to_pylist()) for file in files)
     ]
     encoder.require_match(manifest["embedding"])
 
