@@ -98,8 +98,8 @@ def _solve_tilts(
     raise CheckFailed(f"the rates have not settled after {_MAX_NEWTON_STEPS} steps")
 
 
-def _solve_cutoffs(candidates: DataFrame, missing: np.ndarray) -> np.ndarray:
-    """For each source, the priority below which the documents' sizes sum closest to `missing`.
+def _solve_cutoffs(candidates: DataFrame, missing: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each source, the priority below which all documents fit in `missing`, and what is left.
 
     It is found digit by digit from histograms, so no source is ever sorted.
     """
@@ -125,11 +125,21 @@ def _solve_cutoffs(candidates: DataFrame, missing: np.ndarray) -> np.ndarray:
         for place, edge in reached.groupBy("place").agg(last).collect():
             missing[place] -= edge["before"]
             undecided[place] = edge["mixed"]
-            taken = not edge["mixed"] and 2 * missing[place] >= edge["tokens"]
-            cutoffs[place] += (edge["digit"] + taken) << shift
+            cutoffs[place] += edge["digit"] << shift
         if not undecided.any():
             break
-    return cutoffs
+    return cutoffs, missing
+
+
+def _find_closers(candidates: DataFrame, cutoffs: np.ndarray, missing: np.ndarray) -> np.ndarray:
+    """For each source, the priority of the further document that best fills `missing`, or -1."""
+    gap, closers = constant_at(missing, "double", "place"), np.full(len(missing), -1)
+    left_out = candidates.where(F.col("priority") >= constant_at(cutoffs, "bigint", "place"))
+    misses = left_out.groupBy("place", "priority").agg(F.abs(F.sum("size") - gap).alias("miss"))
+    best = F.min(F.struct("miss", "priority"))["priority"]
+    for place, priority in misses.where(F.col("miss") < gap).groupBy("place").agg(best).collect():
+        closers[place] = priority
+    return closers
 
 
 def _join_sources(
@@ -144,13 +154,14 @@ def _join_sources(
 
 @dataclass(frozen=True)
 class MixPlan:
-    """For each source: its tokens, target and tilt, and the priority up to which it rounds up."""
+    """For each source: its tokens, target and tilt, and the priorities that it rounds up."""
 
     sources: list[str | None]
     sizes: np.ndarray
     targets: np.ndarray
     tilts: np.ndarray
     cutoffs: np.ndarray
+    closers: np.ndarray
     max_rate: int
     seed: int
 
@@ -162,7 +173,8 @@ class MixPlan:
         placed = _join_sources(docs, source, self.sources, place)
         rate = _rate(constant_at(self.tilts, "double", place), F.col(tokens), self.max_rate)
         priority = _priority(rate, hash_fraction(self.seed, key, tokens))
-        extra = F.when(priority < constant_at(self.cutoffs, "bigint", place), 1).otherwise(0)
+        cutoff, closer = (constant_at(own, "bigint", place) for own in (self.cutoffs, self.closers))
+        extra = F.when((priority < cutoff) | (priority == closer), 1).otherwise(0)
         share = F.struct(
             F.col(tokens).alias("size"),
             constant_at(self.sizes, "bigint", place).alias("source_size"),
@@ -212,8 +224,9 @@ def plan_mix(
         priority = _priority(rate, hash_fraction(seed, "key", "size")).alias("priority")
         rated = materialize(placed.select("place", "size", F.floor(rate).alias("sure"), priority))
         (certain,) = _sums_by_source(rated, len(sources), F.col("sure") * F.col("size"))
-        cutoffs = _solve_cutoffs(rated, targets - certain)
-    return MixPlan(sources, sizes, targets, tilts, cutoffs, max_rate, seed)
+        cutoffs, missing = _solve_cutoffs(rated, targets - certain)
+        closers = _find_closers(rated, cutoffs, missing)
+    return MixPlan(sources, sizes, targets, tilts, cutoffs, closers, max_rate, seed)
 
 
 def mix_sources(
