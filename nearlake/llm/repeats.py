@@ -65,7 +65,7 @@ def _hash_halves(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _anchor_runs(contents: pa.Array, length: int, anchor_length: int) -> pa.Array:
-    """For each text, the runs of passages with one ``anchor``: their bytes and its ``uses``.
+    """For each text, the runs of positions whose passages have one ``anchor``, and its ``uses``.
 
     A run is split every `_STRETCH_BYTES`, which bounds the size of a piece.
     """
@@ -88,7 +88,7 @@ def _anchor_runs(contents: pa.Array, length: int, anchor_length: int) -> pa.Arra
         anchors = hashes[smallest[moves] & _PLACE_MASK].view(np.int64)
         firsts = np.flatnonzero(run_starts(anchors) | on_border[moves])
         starts = origin + moves[firsts]
-        ends = np.append(starts[1:], origin + len(smallest)) + length - 1
+        ends = np.append(starts[1:], origin + len(smallest))
         texts = np.searchsorted(offsets, starts, "right") - 1
         uses = np.diff(firsts, append=len(moves))
         found = np.stack([texts, anchors[firsts], starts - offsets[texts], ends - offsets[texts], uses])
@@ -115,7 +115,10 @@ def _cut(content: Column, start: Column, end: Column) -> Column:
 
 
 def _pieces(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
-    """The parts of `texts` that may hold a repeated passage: ``home``, ``offset``, ``content``."""
+    """The parts of `texts` that may hold a repeated passage: ``home``, ``offset``, ``content``.
+
+    Pieces may overlap, but no passage lies whole in two of them, or it could pass for its own twin.
+    """
 
     def find_anchors(contents):
         return _anchor_runs(contents, length, anchor_length)
@@ -132,7 +135,7 @@ def _pieces(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
         parts = keep(_united(routed, *_TEXT, "stretch", "home"))
 
     def piece(span: Column) -> Column:
-        content = _cut(F.col("content"), span["start"], span["end"])
+        content = _cut(F.col("content"), span["start"], span["end"] + length - 1)
         return F.struct(span["start"].alias("offset"), content.alias("content"))
 
     pieces = lookup(parts, texts, _TEXT).select(*_TEXT, "home", F.inline(F.transform("spans", piece)))
