@@ -108,10 +108,20 @@ def merge(shards: Sequence[np.ndarray], depth: int) -> Merge:
             keys, jump, reached = keys << _SYMBOL_BITS | first[jump], following[jump], reached + 1
 
 
-def repeated_spans(
+class Passages(NamedTuple):
+    """Runs of overlapping substrings, each as three rows: string, start and end.
+
+    `distinct` has one occurrence of every substring, so it can stand for all in a further merge.
+    """
+
+    repeated: np.ndarray
+    distinct: np.ndarray
+
+
+def find_passages(
     strings: Sequence[bytes], copies: np.ndarray, length: int, shards: int
-) -> list[np.ndarray]:
-    """String, start and end of the runs of `length`-byte substrings that occur more than once.
+) -> Passages:
+    """The substrings of `length` bytes that occur more than once, and one of each kind.
 
     Merged rows with a common prefix of that length form an interval, which is repeated if its rows
     weigh 2 or more. A row weighs as much as its string has `copies`.
@@ -126,16 +136,19 @@ def repeated_spans(
     numbers = np.concatenate(dealt)
     sizes = np.array([len(strings[number]) + 1 for number in numbers])
     string_starts = offsets_of(sizes)
-    room = np.repeat(string_starts[1:] - 1, sizes) - np.arange(string_starts[-1])
-    weights = np.repeat(copies[numbers], sizes) * (room >= length)
+    has_room = np.repeat(string_starts[1:] - 1, sizes) - np.arange(string_starts[-1]) >= length
+
+    def runs_at(positions: np.ndarray) -> np.ndarray:
+        chosen = np.zeros(len(has_room), bool)
+        chosen[positions] = True
+        start, end = np.flatnonzero(np.diff(chosen & has_room, prepend=False)).reshape(-1, 2).T
+        owner = np.searchsorted(string_starts, start, "right") - 1
+        origin = string_starts[owner]
+        return np.array([numbers[owner], start - origin, end - origin + length - 1], np.int32)
 
     shard_starts = offsets_of([len(shard.symbols) for shard in transforms])
     positions = np.concatenate([s.positions + at for s, at in zip(transforms, shard_starts)])
-    suffix_array, intervals = positions[interleave], np.cumsum(common < length)
-    repeated = np.empty(len(positions), bool)
-    repeated[suffix_array] = (np.bincount(intervals, weights[suffix_array]) > 1)[intervals]
-
-    run_start, run_end = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
-    owner = np.searchsorted(string_starts, run_start, "right") - 1
-    origin = string_starts[owner]
-    return [numbers[owner], run_start - origin, run_end - origin + length - 1]
+    suffix_array, intervals = positions[interleave], np.flatnonzero(common < length)
+    weights = np.add.reduceat(np.repeat(copies[numbers], sizes)[suffix_array], intervals)
+    repeated = suffix_array[np.repeat(weights > 1, np.diff(intervals, append=len(common)))]
+    return Passages(runs_at(repeated), runs_at(suffix_array[intervals]))

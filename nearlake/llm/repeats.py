@@ -9,8 +9,10 @@ No machine holds a suffix array of a corpus, so the corpus is first cut into ind
 3. Tasks merge the Burrows-Wheeler transforms of a home's pieces, as in `nearlake.llm.bwt`, and
    read the repeated intervals off the common prefixes.
 
-A home too large for a task is solved by the same steps with longer anchors, which cut off more of
-what differs around a much-quoted passage. Hashes only route; bytes decide what is repeated.
+A home too large for a task is merged in several *lots*. Each hands on one occurrence of each of its
+passages to the same steps with longer anchors, which cut off more of what differs around a
+much-quoted text. At last the anchor is the passage itself, and a home holds nothing but parts of
+its own stretch. Hashes only route; bytes decide what is repeated.
 """
 
 import math
@@ -39,6 +41,7 @@ from nearlake.runtime import materialize, scratch_scope
 MAX_LENGTH = 1 << 16
 
 _TEXT = ["row", "variant"]
+_PIECE = ["home", "piece"]
 _STRETCH_BYTES = 1 << 14
 _HASHED_AT_A_TIME = 1 << 16
 _PLACE_MASK = np.uint64((1 << 18) - 1)
@@ -91,7 +94,9 @@ def _anchor_runs(contents: pa.Array, length: int, anchor_length: int) -> pa.Arra
         ends = np.append(starts[1:], origin + len(smallest))
         texts = np.searchsorted(offsets, starts, "right") - 1
         uses = np.diff(firsts, append=len(moves))
-        found = np.stack([texts, anchors[firsts], starts - offsets[texts], ends - offsets[texts], uses])
+        found = np.stack(
+            [texts, anchors[firsts], starts - offsets[texts], ends - offsets[texts], uses]
+        )
         runs.append(found[:, starts <= last_starts[texts]])
 
     texts, anchor, *others = np.hstack(runs)
@@ -131,46 +136,62 @@ def _pieces(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
         homes = runs.groupBy("anchor").agg(
             F.min(F.xxhash64(*_TEXT, "stretch")).alias("home"), F.sum("uses").alias("total")
         )
-        routed = runs.join(homes.where(F.col("total") > 1), "anchor")
+        routed = lookup(runs, materialize(homes.where(F.col("total") > 1)), ["anchor"])
         parts = keep(_united(routed, *_TEXT, "stretch", "home"))
 
     def piece(span: Column) -> Column:
         content = _cut(F.col("content"), span["start"], span["end"] + length - 1)
         return F.struct(span["start"].alias("offset"), content.alias("content"))
 
-    pieces = lookup(parts, texts, _TEXT).select(*_TEXT, "home", F.inline(F.transform("spans", piece)))
+    pieces = lookup(parts, texts, _TEXT).select(
+        *_TEXT, "home", F.inline(F.transform("spans", piece))
+    )
     return pieces.withColumn("piece", F.xxhash64("content"))
 
 
-def _whole_homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup pieces that come in the order of their homes, so that no home is cut in two."""
+def _whole_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup pieces that come in the order of their ``lot``, so that none is cut in two."""
     waiting = []
     for batch in batches:
         table = pa.Table.from_batches([*waiting, batch])
-        starts = np.flatnonzero(run_starts(table["home"].to_numpy()))
+        starts = np.flatnonzero(run_starts(table["lot"].to_numpy()))
         sizes = np.diff(offsets_of(pc.binary_length(table["content"]).to_numpy())[starts])
-        for homes in bounded_runs(sizes, _MERGED_AT_A_TIME):
-            yield table[starts[homes.start] : starts[homes.stop]]
+        for lots in bounded_runs(sizes, _MERGED_AT_A_TIME):
+            yield table[starts[lots.start] : starts[lots.stop]]
         waiting = table[starts[-1] :].to_batches()
     if waiting:
         yield pa.Table.from_batches(waiting)
 
 
-def _merge_homes(pieces: DataFrame, total_bytes: int, length: int) -> DataFrame:
-    """The repeated spans of distinct `pieces`, each of which stands for some ``copies``."""
+def _merge_lots(pieces: DataFrame, total_bytes: int, length: int) -> DataFrame:
+    """The spans of distinct `pieces` that are repeated within their ``lot``; ``content`` is null.
+
+    A lot that is only ``partial`` also gives one occurrence of each passage, with its content.
+    """
 
     def merge_transforms(batches):
-        for table in _whole_homes(batches):
+        for table in _whole_lots(batches):
             contents = table["content"].to_pylist()
             shards = max(_SHARDS, 4 * sum(map(len, contents)) // bwt.MAX_SHARD_SYMBOLS)
-            owners, starts, ends = bwt.repeated_spans(contents, table["copies"].to_numpy(), length, shards)
-            spans = {"start": starts.astype(np.int32), "end": ends.astype(np.int32)}
-            yield pa.record_batch({name: table[name].to_numpy()[owners] for name in _TEXT} | spans)
+            found = bwt.find_passages(contents, table["copies"].to_numpy(), length, shards)
+            onward = found.distinct[:, table["partial"].to_numpy()[found.distinct[0]]]
+            owners, starts, ends = np.hstack([found.repeated, onward])
+            cuts = [None] * found.repeated.shape[1] + [contents[n][a:b] for n, a, b in onward.T]
+            spans = {"start": starts, "end": ends, "content": pa.array(cuts, pa.binary())}
+            yield pa.record_batch({name: table[name].to_numpy()[owners] for name in _PIECE} | spans)
 
     cores = pieces.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, math.ceil(total_bytes / _TASK_BYTES))
-    dealt = pieces.repartition(tasks, "home").sortWithinPartitions("home", F.length("content"))
-    return map_batches(dealt, merge_transforms, "row bigint, variant bigint, start int, end int")
+    dealt = pieces.repartition(tasks, "lot").sortWithinPartitions("lot", F.length("content"))
+    schema = "home bigint, piece bigint, start int, end int, content binary"
+    return materialize(map_batches(dealt, merge_transforms, schema))
+
+
+def _in_wholes(parts: DataFrame, spans: DataFrame, part: list[str], whole: list[str]) -> DataFrame:
+    """Move the `spans` of `parts` to the wholes from which those were cut at an ``offset``."""
+    found = lookup(parts.select(*whole, *part, "offset"), materialize(_united(spans, *part)), part)
+    shifted = ((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end"))
+    return found.select(*whole, "offset", F.inline("spans")).select(*whole, *shifted)
 
 
 def _repeated_spans(
@@ -179,25 +200,26 @@ def _repeated_spans(
     """Rows of ``start`` and ``end``, maybe overlapping, that cover the repeats of `texts`."""
     anchor_length, *longer = anchor_lengths
     pieces = materialize(_pieces(texts, length, anchor_length))
-    alike = pieces.groupBy("home", "piece", "content").agg(F.count("*").alias("copies"))
-    alike = materialize(alike).withColumns({"row": F.col("home"), "variant": F.col("piece")})
-
+    alike = materialize(pieces.groupBy(*_PIECE, "content").agg(F.count("*").alias("copies")))
     sizes = alike.groupBy("home").agg(F.sum(F.length("content")).alias("bytes"))
     total, largest = sizes.agg(F.sum("bytes"), F.max("bytes")).fillna(0).first()
     if largest <= home_bytes or not longer:
-        spans = _merge_homes(alike, total, length)
-    else:
-        crowded = materialize(sizes.where(F.col("bytes") > home_bytes).select("home"))
-        crowd = materialize(alike.join(crowded, "home", "left_semi").repartition("piece"))
-        twice = crowd.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(2)))))
-        spans = _merge_homes(alike.join(crowded, "home", "left_anti"), total, length).union(
-            _repeated_spans(twice.select(*_TEXT, "content"), length, longer, home_bytes)
-        )
-
-    by_piece = materialize(_united(spans, *_TEXT).toDF("home", "piece", "spans"))
-    found = lookup(pieces.drop("content"), by_piece, ["home", "piece"])
-    shifted = ((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end"))
-    return found.select(*_TEXT, "offset", F.inline("spans")).select(*_TEXT, *shifted)
+        lots = alike.withColumns({"lot": F.col("home"), "partial": F.lit(False)})
+        return _in_wholes(pieces, _merge_lots(lots, total, length), _PIECE, _TEXT)
+
+    crowded = materialize(sizes.where(F.col("bytes") > home_bytes))
+    lot = F.xxhash64("home", F.pmod("piece", F.ceil(F.col("bytes") / home_bytes)))
+    lots = alike.join(crowded, "home", "left")
+    merged = _merge_lots(
+        lots.withColumns({"lot": lot, "partial": F.isnotnull("bytes")}), total, length
+    )
+    onward = merged.where(F.isnotnull("content")).withColumns(
+        {"row": F.xxhash64("home", "start"), "variant": F.col("piece"), "offset": F.col("start")}
+    )
+    across = _repeated_spans(onward.select(*_TEXT, "content"), length, longer, home_bytes)
+    within = merged.where(F.isnull("content")).drop("content")
+    spans = within.union(_in_wholes(onward, across, _TEXT, _PIECE))
+    return _in_wholes(pieces, spans, _PIECE, _TEXT)
 
 
 def _without_spans(content: Column, spans: Column) -> Column:
@@ -234,7 +256,9 @@ def remove_repeats(
     anchor_lengths = sorted({math.ceil(length * share) for share in (1 / 3, 15 / 16, 1)})
     with scratch_scope() as keep:
         long_enough = texts.where(F.length("content") >= length)
-        found = keep(_united(_repeated_spans(long_enough, length, anchor_lengths, home_bytes), *_TEXT))
+        found = keep(
+            _united(_repeated_spans(long_enough, length, anchor_lengths, home_bytes), *_TEXT)
+        )
 
     joined = keyed.join(found.toDF(*names, spans), names, "left").withColumns(
         {spans: F.coalesce(spans, F.array()), content: utf8_bytes(text)}

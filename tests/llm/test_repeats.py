@@ -12,11 +12,17 @@ from nearlake.llm import bwt, queries
 from nearlake.llm.repeats import remove_repeats
 from tests.llm.corpora import edited, prose, text_table
 
-STRINGS = st.lists(st.lists(st.sampled_from(b"\0a\xff"), max_size=40).map(bytes), min_size=1, max_size=7)
+STRINGS = st.lists(
+    st.lists(st.sampled_from(b"\0a\xff"), max_size=40).map(bytes), min_size=1, max_size=7
+)
+
+
+def windows_of(string, length):
+    return [string[at : at + length] for at in range(len(string) - length + 1)]
 
 
 def repeated_bytes(strings, length):
-    windows = [[s[at : at + length] for at in range(len(s) - length + 1)] for s in strings]
+    windows = [windows_of(string, length) for string in strings]
     counts = Counter(window for own in windows for window in own)
     masks = [np.zeros(len(string), bool) for string in strings]
     for mask, own in zip(masks, windows):
@@ -52,9 +58,12 @@ def test_merged_transforms_equal_the_transform_of_all_strings(first, second):
 def test_repeated_spans_match_brute_force(strings, length, shards, first_twice):
     copies = np.array([1 + first_twice] + [1] * (len(strings) - 1))
     masks = [np.zeros(len(string), bool) for string in strings]
-    for owner, start, end in zip(*bwt.repeated_spans(strings, copies, length, shards)):
+    found = bwt.find_passages(strings, copies, length, shards)
+    for owner, start, end in found.repeated.T:
         masks[owner][start:end] = True
     assert all(map(np.array_equal, masks, repeated_bytes(strings + strings[:first_twice], length)))
+    kept = [w for owner, a, b in found.distinct.T for w in windows_of(strings[owner][a:b], length)]
+    assert sorted(kept) == sorted({w for string in strings for w in windows_of(string, length)})
 
 
 @pytest.mark.parametrize("length, home_bytes", [(400, 1 << 20), (48, 1500)])
@@ -84,7 +93,9 @@ def test_empty_table(spark):
 def test_job_matches_brute_force(spark, small_corpus):
     docs = pq.read_table(f"{small_corpus}/documents.parquet").to_pydict()
     expected = set()
-    for key, text, (spans, kept) in zip(docs["doc_id"], docs["text"], brute_force(docs["text"], 400)):
+    for key, text, (spans, kept) in zip(
+        docs["doc_id"], docs["text"], brute_force(docs["text"], 400)
+    ):
         size = len((text or "").encode())
         expected.add((key, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
     assert set(map(tuple, queries.cut_repeated_passages(spark, small_corpus).collect())) == expected
