@@ -148,13 +148,15 @@ class Scheme:
         `shared` has the signatures that other sets have too, and `counts` how many sets have each.
         Level 1 costs the others on that list. Level 2 costs as many again, as an estimate of the
         neighbouring lists, and one for each key that it adds. Taking the cheapest steps is optimal.
+        Segments of one shingle or none never get level 2, as they neighbour on unrelated sets.
         """
         order = np.argsort(shared)
         keys = []
         for visit in self.visits(len(shingles)):
             segments = cut(shingles, visit)
             others = np.maximum(values_at(shared[order], counts[order], segments.signatures) - 1, 0)
-            costs = np.concatenate([others, others + segments.sizes + 1])
+            deeper = np.where(segments.sizes > 1, others + segments.sizes + 1, np.inf)
+            costs = np.concatenate([others, deeper])
             steps = np.argsort(costs, kind="stable")[: visit.from_smaller + 1]
             levels = np.bincount(steps % visit.segments, minlength=visit.segments)
             keys += [

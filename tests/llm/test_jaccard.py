@@ -76,6 +76,15 @@ def test_allocation_avoids_long_lists_through_neighbourhoods():
     assert not np.intersect1d(probes, crowded).size
 
 
+def test_allocation_does_not_meet_unrelated_sets_through_empty_segments():
+    rng, scheme = np.random.default_rng(0), Scheme(Fraction(4, 5), 5)
+    one, *unrelated = np.sort(rng.integers(0, 2**64, (50, 600), np.uint64))
+    signatures, indexed = scheme.signatures(one), np.hstack(list(map(scheme.index_keys, unrelated)))
+    crowded = np.union1d(signatures[::3], np.intersect1d(signatures, indexed))
+    probes = scheme.probe_keys(one, crowded, np.full(len(crowded), 10_000))
+    assert not np.intersect1d(probes, indexed).size
+
+
 @pytest.mark.parametrize("threshold, words", [(0.9, 3), (0.8, 5)])
 def test_components_match_brute_force(spark, monkeypatch, threshold, words):
     monkeypatch.setattr(screening, "_LONG_LIST", 20)
