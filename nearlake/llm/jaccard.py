@@ -39,9 +39,16 @@ _ROW = ["row", "variant"]
 _SETS = "set_id bigint, rank bigint, size bigint, shingles array<bigint>, probes array<bigint>"
 
 
-def _first_row():
-    """The row with the smallest key, null last."""
-    return F.min(F.struct(F.isnull("key").alias("unknown"), "key", *_ROW)).alias("first")
+def _classes(rows: DataFrame) -> DataFrame:
+    """A ``set_id`` for each distinct set, with its ``first`` row: the smallest key, null last.
+
+    A class is ``repeated`` if some of its rows are equal in key and text.
+    """
+    of_set = [*DIGEST, "size", "segments", "must_share"]
+    first = F.min(F.struct(F.isnull("key").alias("unknown"), "key", *_ROW)).alias("first")
+    distinct_rows = rows.where(F.col("size") > 0).groupBy(*of_set, "key", *_ROW).count()
+    classes = distinct_rows.groupBy(*of_set).agg(first, (F.max("count") > 1).alias("repeated"))
+    return materialize(classes.withColumn("set_id", F.monotonically_increasing_id()))
 
 
 def _probing_sets(suspects: DataFrame, texts: DataFrame, scheme: Scheme) -> DataFrame:
@@ -56,10 +63,9 @@ def _probing_sets(suspects: DataFrame, texts: DataFrame, scheme: Scheme) -> Data
             for rows in bounded_runs(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
                 part = batch[rows]
                 sets = shingle_sets(part["text"], scheme.words)
-                probes = map(
-                    scheme.probe_keys, sets, hash_rows(part["shared"]), hash_rows(part["counts"])
-                )
-                lists = {"shingles": hash_lists(sets), "probes": hash_lists(list(probes))}
+                shared, counts = hash_rows(part["shared"]), hash_rows(part["counts"])
+                probes = list(map(scheme.probe_keys, sets, shared, counts))
+                lists = {"shingles": hash_lists(sets), "probes": hash_lists(probes)}
                 yield pa.record_batch({n: part[n] for n in ("set_id", "rank", "size")} | lists)
 
     own_share = F.floor(127 * (1 - F.size("shared") / F.col("segments")))
@@ -89,13 +95,7 @@ class _Candidates:
         texts = docs.select(F.col(key), valid_text(text), *row_key(_ROW, key, text).values())
         texts = texts.toDF("key", "text", *_ROW)
         rows = profile(texts, scheme)
-        distinct_rows = rows.where(F.col("size") > 0).groupBy(
-            *DIGEST, "size", "segments", "must_share", "key", *_ROW
-        ).count()
-        classes = distinct_rows.groupBy(*DIGEST, "size", "segments", "must_share").agg(
-            _first_row(), (F.max("count") > 1).alias("repeated")
-        )
-        classes = materialize(classes.withColumn("set_id", F.monotonically_increasing_id()))
+        classes = _classes(rows)
         with scratch_scope() as keep:
             sets = keep(_probing_sets(screen(texts, rows, classes, scheme), texts, scheme))
             met = keep(meetings(sets, scheme))
@@ -110,31 +110,27 @@ class _Candidates:
         return lookup(self.rows, by_class, DIGEST, "left")
 
 
-def _group_rows(
-    docs: DataFrame, key: str, text: str, scheme: Scheme, block_shingles: int
-) -> DataFrame:
-    """Each row with the ``first`` row of its component, which is null for a row without words.
+def _compare_with_pivots(found: _Candidates, scheme: Scheme) -> DataFrame:
+    """Split each pivot's sets into a ``group`` that is similar to it, and a group that is not.
 
-    Every set is first compared with its pivot alone. That connects most of a crowd in linear time,
-    and only what is not yet connected is compared further.
+    The former take the pivot as their ``label``. That connects most of a crowd in linear time.
     """
-    found = _Candidates.find(docs, key, text, scheme)
     shingles = found.sets.select("set_id", "size", "shingles")
-    beside_pivot = lookup(
-        found.by_pivot(), shingles.toDF("pivot", "pivot_size", "pivot_shingles"), ["pivot"]
-    )
+    of_pivot = shingles.toDF("pivot", "pivot_size", "pivot_shingles")
+    pairs = lookup(found.by_pivot(), of_pivot, ["pivot"]).join(shingles, "set_id")
     overlap = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("bigint")
     linked = scheme.are_similar(overlap, F.col("size"), F.col("pivot_size"))
-    members = materialize(
-        beside_pivot.join(shingles, "set_id")
-        .withColumn("linked", linked)
-        .select(
-            "set_id",
-            "size",
-            (2 * F.col("pivot") + F.col("linked").cast("int")).alias("group"),
-            F.when(F.col("linked"), F.col("pivot")).otherwise(F.col("set_id")).alias("label"),
-        )
-    )
+    group = (2 * F.col("pivot") + F.col("linked").cast("int")).alias("group")
+    label = F.when(F.col("linked"), F.col("pivot")).otherwise(F.col("set_id")).alias("label")
+    return materialize(pairs.withColumn("linked", linked).select("set_id", "size", group, label))
+
+
+def _group_rows(
+    docs: DataFrame, key: str, text: str, scheme: Scheme, block_shingles: int
+) -> DataFrame:
+    """Each row with the ``first`` row of its component, which is null for a row without words."""
+    found = _Candidates.find(docs, key, text, scheme)
+    members = _compare_with_pivots(found, scheme)
     links = verified_links(found.sets, found.met, members, scheme, True, block_shingles)
     pivots = members.select(F.col("label").alias("set_id")).distinct()
     links = links.union(members.join(pivots, "set_id").select("set_id", "label"))
@@ -142,11 +138,8 @@ def _group_rows(
     components = connected_components(links).toDF("label", "component")
     labelled = members.join(components, "label", "left").select("set_id", "component", "label")
     placed = found.classes.join(labelled, "set_id", "left")
-    placed = materialize(
-        placed.select(
-            *DIGEST, "first", F.coalesce("component", "label", "set_id").alias("component")
-        )
-    )
+    component = F.coalesce("component", "label", "set_id").alias("component")
+    placed = materialize(placed.select(*DIGEST, "first", component))
     firsts = placed.groupBy("component").agg(F.min("first").alias("first"))
     return found.for_each_row(lookup(placed.drop("first"), firsts, ["component"]))
 
@@ -192,14 +185,11 @@ def similar_pairs(
     with scratch_scope() as keep:
         found = _Candidates.find(docs, key, text, scheme)
         members = found.by_pivot().toDF("set_id", "group").join(found.sets, "set_id")
-        members = materialize(
-            members.select("set_id", "size", "group", F.col("set_id").alias("label"))
-        )
+        members = materialize(members.selectExpr("set_id", "size", "group", "set_id AS label"))
         links = verified_links(found.sets, found.met, members, scheme, False, block_shingles)
+        keys = found.classes.select("set_id", "first.key")
         for end in links.columns:
-            links = links.join(
-                found.classes.select("set_id", "first.key").toDF(end, f"key_{end}"), end
-            )
+            links = links.join(keys.toDF(end, f"key_{end}"), end)
         pairs = links.select(F.least("key_a", "key_b"), F.greatest("key_a", "key_b")).distinct()
         rows = found.for_each_row(found.classes.select(*DIGEST, "first"))
         membership = rows.select("key", F.coalesce("first.key", "key")).toDF(key, "class_id")

@@ -13,6 +13,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nearlake.functions.batches import map_batches, positions_by_value, to_struct
 from nearlake.llm.segments import Scheme, shingle_sets
@@ -96,23 +97,21 @@ def _shared_signatures(texts: DataFrame, profiles: DataFrame, scheme: Scheme) ->
     cores = texts.sparkSession.sparkContext.defaultParallelism
     buckets = max(cores, math.ceil((total or 0) / _BUCKET_ENTRIES))
     long_lists = share(_LongLists(profiles))
+    # Entries travel packed: each owner once, with the place of its first signature.
+    packing = StructType.fromDDL("bucket bigint, signatures binary, owners binary, firsts binary")
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for values in (part for batch in batches for part in bounded_slices(batch["text"])):
             signatures, owners = _entries(shingle_sets(values, scheme.words), scheme)
             signatures = signatures.view(np.int64)
             routes = np.where(long_lists.value.length(signatures) > 0, owners, signatures >> 1)
-            rows = []
-            for bucket, places in positions_by_value(
-                (routes % buckets).astype(np.min_scalar_type(buckets))
-            ):
+            routes, rows = (routes % buckets).astype(np.min_scalar_type(buckets)), []
+            for bucket, places in positions_by_value(routes):
                 firsts = np.flatnonzero(run_starts(owners[places]))
                 packed = signatures[places], owners[places[firsts]], firsts.astype(np.int32)
                 rows.append([bucket, *(array.tobytes() for array in packed)])
             if rows:
-                yield pa.record_batch(
-                    list(zip(*rows)), ["bucket", "signatures", "owners", "firsts"]
-                )
+                yield pa.record_batch(list(zip(*rows)), packing.names)
 
     def count(table: pa.Table) -> pa.Table:
         signatures, owners = [], []
@@ -120,24 +119,16 @@ def _shared_signatures(texts: DataFrame, profiles: DataFrame, scheme: Scheme) ->
             signatures.append(np.frombuffer(row["signatures"], np.int64))
             counts = np.diff(np.frombuffer(row["firsts"], np.int32), append=len(signatures[-1]))
             owners.append(np.repeat(np.frombuffer(row["owners"], np.int64), counts))
-        entries = pd.DataFrame(
-            {"owner": np.concatenate(owners), "signature": np.concatenate(signatures)}
-        )
+        entries = pd.DataFrame({"owner": np.hstack(owners), "signature": np.hstack(signatures)})
         entries["count"] = long_lists.value.length(entries["signature"])
         entries = entries[entries["signature"].duplicated(keep=False) | (entries["count"] > 0)]
         entries = entries.drop_duplicates()
-        lengths = np.maximum(
-            entries["count"], entries.groupby("signature")["owner"].transform("size")
-        )
-        return pa.Table.from_pandas(
-            entries.assign(count=lengths)[lengths > 1], preserve_index=False
-        )
+        counted_here = entries.groupby("signature")["owner"].transform("size")
+        entries = entries.assign(count=np.maximum(entries["count"], counted_here))
+        return pa.Table.from_pandas(entries[entries["count"] > 1], preserve_index=False)
 
-    packing = "bucket bigint, signatures binary, owners binary, firsts binary"
-    packed = map_batches(texts.select("text"), deal, packing)
-    return packed.groupBy("bucket").applyInArrow(
-        count, "owner bigint, signature bigint, count bigint"
-    )
+    by_bucket = map_batches(texts.select("text"), deal, packing).groupBy("bucket")
+    return by_bucket.applyInArrow(count, "owner bigint, signature bigint, count bigint")
 
 
 def screen(texts: DataFrame, profiles: DataFrame, classes: DataFrame, scheme: Scheme) -> DataFrame:

@@ -37,9 +37,8 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         found = _ngrams(texts)
-        return _sigmoid(
-            self.bias + np.bincount(found.rows, self.weights[found.features], len(texts))
-        )
+        evidence = np.bincount(found.rows, self.weights[found.features], len(texts))
+        return _sigmoid(self.bias + evidence)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -139,16 +138,12 @@ def fit_toxicity(
     """
     require_positive(texts_per_class=texts_per_class, max_features=max_features, penalty=penalty)
     marks = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).dropna()
-    marks = marks.where(F.col("label").isin(0, 1)).withColumn(
-        "label", F.col("label").cast("string")
-    )
+    marks = marks.where(F.col("label").isin(0, 1)).select("key", F.col("label").cast("string"))
     chosen = F.broadcast(sample_per_class(marks, class_sizes(marks), texts_per_class))
     texts = docs.select(F.col(key).alias("key"), valid_text(text).alias("text")).join(chosen, "key")
     weights = np.zeros(FEATURES, np.float32)
     with scratch_scope():
-        sample = materialize(
-            texts.select("text", (F.col("label") == "1").alias("toxic")).distinct()
-        )
+        sample = materialize(texts.selectExpr("text", "label = '1' AS toxic").distinct())
         if sample.isEmpty():
             return ToxicityModel(weights, -np.inf)
         features, ratios = _telling_features(_count_ngrams(spread(sample)), max_features)

@@ -40,8 +40,8 @@ def _probed_keys(sets: DataFrame) -> np.ndarray:
 
 
 def _may_be_probed(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    word = words[keys >> 20 & _FILTER_WORDS - 1]
-    return keys[word >> (keys >> 8 & 63) & word >> (keys >> 14 & 63) & 1 == 1]
+    bits = (1 << (keys >> 8 & 63)) | (1 << (keys >> 14 & 63))
+    return keys[(words[(keys >> 20) % _FILTER_WORDS] & bits) == bits]
 
 
 def meetings(sets: DataFrame, scheme: Scheme) -> DataFrame:
@@ -85,7 +85,8 @@ def _bit_rows(rows: list[np.ndarray], columns: np.ndarray) -> np.ndarray:
 
 def _links_among(members: pa.StructArray, scheme: Scheme, spanning: bool) -> Iterator[tuple]:
     """Pairs of labels of similar sets. If `spanning`, only enough to connect the same sets."""
-    labels = members.field("label").to_numpy().copy()
+    given_labels = members.field("label").to_numpy()
+    labels = given_labels.copy()
     sets, probes = hash_rows(members.field("shingles")), hash_rows(members.field("probes"))
     sizes = np.array([len(shingles) for shingles in sets])
     asked, shingles = pd.unique(np.concatenate(probes)), pd.Index(np.concatenate(sets))
@@ -97,19 +98,16 @@ def _links_among(members: pa.StructArray, scheme: Scheme, spanning: bool) -> Ite
         words = np.flatnonzero(asks[one])
         others = others[(answers[others[:, None], words] & asks[one, words]).any(axis=1)]
         words = np.flatnonzero(holds[one])
-        common = np.bitwise_count(holds[others[:, None], words] & holds[one, words])
-        similar = others[
-            scheme.are_similar(common.sum(axis=1, dtype=np.int64), size, sizes[others])
-        ]
+        common = holds[others[:, None], words] & holds[one, words]
+        overlaps = np.bitwise_count(common).sum(axis=1, dtype=np.int64)
+        similar = others[scheme.are_similar(overlaps, size, sizes[others])]
         if not spanning:
             yield from ((labels[one], other) for other in labels[similar])
         elif len(similar):
             united = labels[np.append(similar, one)]
             labels[np.isin(labels, united)] = united.min()
     if spanning:
-        yield from {
-            pair for pair in zip(labels, members.field("label").to_numpy()) if pair[0] != pair[1]
-        }
+        yield from {(new, old) for new, old in zip(labels, given_labels) if new != old}
 
 
 def _group_pairs(met: DataFrame, members: DataFrame) -> DataFrame:
@@ -127,6 +125,27 @@ def _group_pairs(met: DataFrame, members: DataFrame) -> DataFrame:
     return materialize(pairs.select(*groups).toDF("group_a", "group_b").distinct())
 
 
+def _blocks(sets: DataFrame, members: DataFrame, counts: DataFrame) -> DataFrame:
+    """One row of ``members`` for each ``block`` of the groups that have a number in `counts`."""
+    block = F.pmod(F.xxhash64("set_id"), "blocks")
+    placed = materialize(members.join(counts, "group").withColumn("block", block))
+    filled = lookup(placed, sets.select("set_id", "shingles", "probes"), ["set_id"])
+    gathered = F.collect_list(F.struct("label", "shingles", "probes")).alias("members")
+    return materialize(filled.groupBy("group", "block").agg(gathered))
+
+
+def _tiles(pairs: DataFrame, counts: DataFrame) -> DataFrame:
+    """A ``tile`` for each pair of blocks of two paired groups, as a row for each of its blocks."""
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    ends = []
+    for group, block in (("group_a", "block_a"), ("group_b", "block_b")):
+        pairs = pairs.join(counts.toDF(group, "blocks"), group)
+        pairs = pairs.withColumn(block, every_block).drop("blocks")
+        ends.append(F.struct(F.col(group).alias("group"), F.col(block).alias("block")))
+    tile, blocks = F.xxhash64(*ends).alias("tile"), F.array_distinct(F.array(*ends))
+    return materialize(pairs.where(ends[0] <= ends[1]).select(tile, F.inline(blocks)))
+
+
 def verified_links(
     sets: DataFrame,
     met: DataFrame,
@@ -140,42 +159,18 @@ def verified_links(
     `members` gives each set that `met` another its ``size``, a ``group`` and a ``label``. Sets with
     one label are known to be connected, and are not compared.
     """
-    pairs = _group_pairs(met, members)
-    open_groups = pairs.select(F.explode(F.array(*pairs.columns)).alias("group")).distinct()
-    blocks_needed = F.ceil(F.sum(F.col("size") + _SET_OVERHEAD) / block_shingles).alias("blocks")
-    counts = materialize(members.groupBy("group").agg(blocks_needed).join(open_groups, "group"))
-    placed = members.join(counts, "group").withColumn(
-        "block", F.pmod(F.xxhash64("set_id"), "blocks")
-    )
-    filled = lookup(materialize(placed), sets.select("set_id", "shingles", "probes"), ["set_id"])
-    blocks = materialize(
-        filled.groupBy("group", "block").agg(
-            F.collect_list(F.struct("label", "shingles", "probes"))
-        )
-    )
-
-    tiles = pairs
-    for side in "ab":
-        every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-        tiles = tiles.join(counts.toDF(f"group_{side}", "blocks"), f"group_{side}")
-        tiles = tiles.withColumn(f"block_{side}", every_block).drop("blocks")
-    first, second = F.struct("group_a", "block_a"), F.struct("group_b", "block_b")
-    ends = F.array_distinct(
-        F.array(*(end.cast("struct<group: bigint, block: bigint>") for end in (first, second)))
-    )
-    tiles = tiles.where(first <= second).select(
-        F.xxhash64(first, second).alias("tile"), F.inline(ends)
-    )
-    loaded = materialize(tiles).join(blocks.toDF("group", "block", "members"), ["group", "block"])
 
     def verify(batches):
-        rows = (
-            row for batch in batches for row in zip(batch["tile"].to_pylist(), batch["members"])
-        )
+        rows = (row for part in batches for row in zip(part["tile"].to_pylist(), part["members"]))
         for _, tile in itertools.groupby(rows, key=lambda row: row[0]):
             together = pa.concat_arrays([block.values for _, block in tile])
             if links := list(_links_among(together, scheme, spanning)):
                 yield pa.record_batch(list(np.array(links).T.copy()), ["a", "b"])
 
+    pairs = _group_pairs(met, members)
+    open_groups = pairs.select(F.explode(F.array(*pairs.columns)).alias("group")).distinct()
+    blocks_needed = F.ceil(F.sum(F.col("size") + _SET_OVERHEAD) / block_shingles).alias("blocks")
+    counts = materialize(members.groupBy("group").agg(blocks_needed).join(open_groups, "group"))
+    loaded = _tiles(pairs, counts).join(_blocks(sets, members, counts), ["group", "block"])
     dealt = loaded.select("tile", "members").repartition("tile").sortWithinPartitions("tile")
     return map_batches(dealt, verify, "a bigint, b bigint")

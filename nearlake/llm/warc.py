@@ -201,10 +201,8 @@ def parse_records(stream: BinaryIO, name: str) -> Iterator[tuple[bytes, bytes]]:
 def _read_file(path: str) -> Iterator[pa.RecordBatch]:
     with storage.open_file(path) as source:
         content = pa.CompressedInputStream(source, "gzip") if path.endswith(".gz") else source
-        rows, size = [], 0
-        for ordinal, (header, payload) in enumerate(
-            parse_records(io.BufferedReader(content), path)
-        ):
+        records, rows, size = parse_records(io.BufferedReader(content), path), [], 0
+        for ordinal, (header, payload) in enumerate(records):
             rows.append({"file": path, "ordinal": ordinal, "header": header, "payload": payload})
             if (size := size + len(header) + len(payload)) >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows)
