@@ -137,15 +137,17 @@ def _pieces(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
             F.min(F.xxhash64(*_TEXT, "stretch")).alias("home"), F.sum("uses").alias("total")
         )
         routed = lookup(runs, materialize(homes.where(F.col("total") > 1)), ["anchor"])
-        parts = keep(_united(routed, *_TEXT, "stretch", "home"))
+        parts = _united(routed.repartition(*_TEXT), *_TEXT, "stretch", "home")
+        # One row for each text, or the join would copy a long text once for each of its parts.
+        part = F.struct("home", "start", "end")
+        by_text = parts.select(*_TEXT, "home", F.inline("spans")).groupBy(*_TEXT)
+        wanted = keep(by_text.agg(F.collect_list(part).alias("parts")))
 
-    def piece(span: Column) -> Column:
-        content = _cut(F.col("content"), span["start"], span["end"] + length - 1)
-        return F.struct(span["start"].alias("offset"), content.alias("content"))
+    def piece(part: Column) -> Column:
+        content = _cut(F.col("content"), part["start"], part["end"] + length - 1).alias("content")
+        return F.struct(part["home"].alias("home"), part["start"].alias("offset"), content)
 
-    pieces = lookup(parts, texts, _TEXT).select(
-        *_TEXT, "home", F.inline(F.transform("spans", piece))
-    )
+    pieces = lookup(wanted, texts, _TEXT).select(*_TEXT, F.inline(F.transform("parts", piece)))
     return pieces.withColumn("piece", F.xxhash64("content"))
 
 
@@ -242,8 +244,9 @@ def remove_repeats(
 
     A byte is repeated if `length` bytes around it also start at another place in any text, its own
     included. Every occurrence goes, so equal texts and repeated rows lose everything, unless they
-    are shorter than `length`. Matches never cross texts. A null text is empty, and `key` may be
-    null or repeat. ``kept`` is binary, as a cut may split a character.
+    are shorter than `length`. Matches never cross texts. A null text is empty, `key` may be
+    null or repeat, and an empty table stays empty. ``kept`` is binary, as a cut may split a
+    character.
 
     Homes of more than `home_bytes` are split further, which changes no result.
     """
