@@ -43,31 +43,39 @@ def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_PAYLOADS).parquet(path)
 
 
+def _new_payloads(rows: DataFrame, headers: DataFrame, held: DataFrame) -> DataFrame:
+    """One copy of each payload that is not `held`.
+
+    If every row has an ``origin`` of its own, the digests alone decide and no payload is shuffled.
+    """
+    addresses = headers.select("address", "origin")
+    if not addresses.groupBy("origin").count().where("count > 1").isEmpty():
+        return rows.dropDuplicates(["address"]).join(held, "address", "left_anti")
+    firsts = addresses.groupBy("address").agg(F.min("origin").alias("origin"))
+    needed = firsts.join(held, "address", "left_anti")
+    surplus = materialize(addresses.select("origin").join(needed, "origin", "left_anti"))
+    return without_keys(rows, surplus)
+
+
 def store_records(
     records: DataFrame, folder: str, key: Sequence[str] = ("file", "ordinal")
 ) -> None:
     """Add records to the archive in `folder`, which need not exist yet; one writer at a time.
 
-    The `key` columns must tell the rows apart, as those of `read_warc` do, and are kept with the
-    headers; other columns are not. A null payload is empty. Records with equal bytes all stay. A
+    The `key` columns, which may be null or repeat, are kept with the headers; other columns are
+    not. A null payload is empty. Records with equal bytes all stay, and an empty table adds none. A
     payload that contradicts its ``WARC-Payload-Digest`` fails the job before anything is added.
 
-    Which copy of a payload to store is decided on the digests alone. Payloads are written first, so
-    a run that stops never leaves a header without its payload.
+    Payloads are written first, so a run that stops never leaves a header without its payload.
     """
-    rows = records.select(
-        F.struct(*key).alias("origin"), "header", utf8_bytes("payload").alias("payload")
-    )
+    rows = records.select(F.struct(*key), "header", utf8_bytes("payload"))
+    rows = rows.toDF("origin", "header", "payload")
     rows = rows.withColumns({"address": _address("payload"), "sha1": sha1_base32("payload")})
     verified = _checked(F.col("address"), _matches_its_header(), "wrong payload digest in")
     with scratch_scope():
         headers = materialize(rows.select("origin", "header", verified.alias("address")))
-        addresses = headers.select("address", "origin")
         held = read_payloads(records.sparkSession, folder).select("address")
-        firsts = addresses.groupBy("address").agg(F.min("origin").alias("origin"))
-        needed = firsts.join(held, "address", "left_anti")
-        surplus = materialize(addresses.select("origin").join(needed, "origin", "left_anti"))
-        payloads = without_keys(rows, surplus).select("address", "payload")
+        payloads = _new_payloads(rows, headers, held).select("address", "payload")
         for name, table in (("payloads", payloads), ("headers", headers)):
             table.write.options(**SCAN_LAYOUT).mode("append").parquet(storage.join(folder, name))
 

@@ -162,7 +162,8 @@ def write_warc(records: DataFrame, folder: str, level: int = 1) -> None:
     """Write a new folder with a ``.warc.gz`` file for each partition, one gzip member a record.
 
     A file appears whole or not at all, and a retried task replaces its own. Sort the partitions
-    first if the order of records matters.
+    first if the order of records matters. A null payload is empty, and a row without a header is no
+    record and is left out.
     """
     if storage.exists(folder):
         raise OutputExists(f"{folder} already exists")
@@ -178,7 +179,7 @@ def write_warc(records: DataFrame, folder: str, level: int = 1) -> None:
             storage.write_blocks(storage.join(folder, name), itertools.chain([first], members))
         yield from ()
 
-    rows = records.select("header", utf8_bytes("payload"))
+    rows = records.where(F.isnotnull("header")).select("header", utf8_bytes("payload"))
     map_batches(rows, write, "nothing int").write.format("noop").mode("append").save()
     storage.write_bytes(storage.join(folder, "_SUCCESS"), b"")
 

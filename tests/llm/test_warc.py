@@ -84,6 +84,15 @@ def test_foreign_records_are_stored_once_and_restored_exactly(spark, tmp_path, f
     assert [row["header"] + row["payload"] + warc.RECORD_END for row in rows] == first + second
 
 
+def test_null_and_repeated_keys_store_each_payload_once(spark, folder):
+    rows = [(1, b"a", b"x"), (1, b"a", b"x"), (1, b"b", b"y"), (None, None, None)]
+    records = with_clashes(spark.createDataFrame(rows, "n int, header binary, payload binary"))
+    archive.store_records(records, folder, ["n"])
+    assert archive.read_payloads(spark, folder).count() == 3
+    restored = map(tuple, archive.restore_records(spark, folder).collect())
+    assert Counter(restored) == Counter([*rows[:3], (None, None, b"")])
+
+
 # These records are damaged on purpose.
 @pytest.mark.parametrize(
     "content, complaint",
