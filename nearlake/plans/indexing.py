@@ -291,11 +291,16 @@ def merge_segments(segments: Sequence[Index], documents: DataFrame | None = None
     return merged.join(documents.select(*first.key), first.key)
 
 
+def write_merged(merged: DataFrame, segments: Sequence[Index], folder: str) -> Index:
+    """Write the stored or cached result of `merge_segments` as one index."""
+    first = segments[0]
+    codebook = replace(first.codebook, is_coded=all(s.is_placed_by_codes for s in segments))
+    return write_index(merged.drop("copies"), folder, codebook, first.key, first.model)
+
+
 def compact_segments(
     segments: Sequence[Index], folder: str, documents: DataFrame | None = None
 ) -> Index:
-    """Write the result of `merge_segments` as one index; the segments stay as they are."""
-    with cached(merge_segments(segments, documents).drop("copies")) as postings:
-        first = segments[0]
-        codebook = replace(first.codebook, is_coded=all(s.is_placed_by_codes for s in segments))
-        return write_index(postings, folder, codebook, first.key, first.model)
+    """Merge `segments` into one new index; they stay as they are."""
+    with staged(merge_segments(segments, documents)) as merged:
+        return write_merged(merged, segments, folder)
