@@ -1,6 +1,6 @@
 """Toxicity scores from a linear classifier on character n-grams with naive Bayes scaling.
 
-A feature is the presence of an n-gram of 3 to 6 characters within a word, times the logarithm of
+A feature is the presence of an n-gram of 4 to 8 characters within a word, times the logarithm of
 how much more often toxic texts contain it than clean ones (Wang and Manning, "Baselines and
 Bigrams", 2012). A logistic regression weighs those features. No weight is negative, so no amount
 of harmless text can hide an insult.
@@ -21,7 +21,7 @@ from nearlake.llm.texts import bounded_slices, sliced_function, valid_text
 from nearlake.llm.training import class_sizes, sample_per_class
 from nearlake.runtime import materialize, scratch_scope, share, spread
 
-ORDERS = (3, 4, 5, 6)
+ORDERS = (4, 5, 6, 7, 8)
 
 # The G-test statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
@@ -128,7 +128,7 @@ def fit_toxicity(
     label: str = "toxic",
     *,
     texts_per_class: int = 10_000,
-    max_features: int = 8192,
+    max_features: int = 16_384,
     penalty: float = 5.0,
 ) -> ToxicityModel:
     """Learn from the whole texts of at most `texts_per_class` rows labelled 1, and as many with 0.
