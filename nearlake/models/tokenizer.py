@@ -1,6 +1,7 @@
 """Text to token ids, through the ``tokenizers`` package."""
 
 import json
+import os
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -45,6 +46,8 @@ class TextTokenizer:
         self.definition = definition
         self.special_tokens = dict(special_tokens)
         self._renumbering = renumbering
+        # The other cores belong to other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._engine = Tokenizer.from_str(definition)
         self._engine.no_truncation()
         self._engine.no_padding()
