@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearlake.functions.batches import ColumnLike, column, offsets_of, to_lists
@@ -16,6 +16,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 2 << 20
 SLICE_ROWS = 4096
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 7 * SLICE_BYTES // 2
+
 
 def valid_text(text: ColumnLike) -> Column:
     """The text with null as empty, and U+FFFD for bytes that are not UTF-8."""
@@ -68,7 +71,13 @@ def sliced_function(
     argument: ColumnLike,
     max_size: int = SLICE_BYTES,
 ) -> Column:
-    """Apply `kernel` to `bounded_slices`, so that its memory does not follow Spark's batches."""
+    """Apply `kernel` to `bounded_slices`, so that its memory does not follow Spark's batches.
+
+    Those are made smaller too, unless the session has set their size itself: by default, each task
+    holds several copies of up to 64 MB outside the heap.
+    """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, None) or _BATCH_BYTES)
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
