@@ -27,6 +27,7 @@ _DIGITS = {name: str(n) for names in _DIGIT_NAMES for n, name in enumerate(names
 _DIGIT = f"(?:{'|'.join(_DIGITS)})"
 _AT = "(?:at|arroba|arobase)"
 _DOT = "(?:dot|punkt|punto)"
+_PLUS = "(?:plus|más)"
 
 # In RE2 syntax. Every identifier needs an at sign or several digits. A text without a match has
 # neither, also after `undisguise`, and no character that could fold into a part of them.
@@ -117,6 +118,7 @@ _CASCADE = (
     Transducer(r"[^\x00-\x7fÀ-ÿ]", lambda match: _fold(match[0])),
     Transducer(rf"(?i){_bracketed(f'(?:{_AT}|@)')}| (?:{_AT}|@) |_{_AT}_", _at_sign),
     Transducer(rf"(?i){_bracketed(f'(?:{_DOT}|[.])')}| {_DOT} |_{_DOT}_", lambda _: "."),
+    Transducer(rf"(?i)\b{_PLUS} (?={_DIGIT}\b)|[(\[{{<] ?{_PLUS} ?[)\]}}>] ?", lambda _: "+"),
     Transducer(
         rf"(?ai)\b({_DIGIT}|FÜNF|ZÉRO)\b(?:[ ,-]{{1,2}}(?=(?:{_DIGIT}|FÜNF|ZÉRO)\b))?",
         lambda match: _DIGITS[match[1].lower()],
@@ -125,7 +127,7 @@ _CASCADE = (
 
 
 def undisguise(text: str) -> tuple[str, Callable[[int, int], tuple[int, int]]]:
-    """Fold homoglyphs, then spelled or bracketed at signs and dots, then spelled digits.
+    """Fold homoglyphs, then a spelled or bracketed "at", "dot" or "plus", then spelled digits.
 
     Returns the plain text, and a function from a span of it to the source characters behind it.
     """

@@ -66,6 +66,8 @@ def test_a_text_without_a_clue_has_no_span(text):
         ("ip", "192[.]0[.]2[.]５"),
         ("card", "four one one one 1111 １１１１ ١١١١"),
         ("phone", "+vier neun, drei null, FÜNF fünf fünf 0 1 2"),
+        ("phone", "plus one two zero two five five five zero one four three"),
+        ("phone", "[plus] 1 202 555 0143"),
         ("phone", "＋1 (202) 555–01­𝟒𝟑"),
     ],
 )
@@ -82,6 +84,7 @@ def test_disguised_spans_cover_exactly_their_source(kind, disguised):
     [
         "Look at example.org for one or two dot plots.",
         "We met at noon. At five, six of us left.",
+        "Two plus two is four, and 5 plus 120 000 000 is more.",
         "Version 1.2.3 of 2024, order 4111 1111 1111 1112, host 1.2.3.256.",
         "Он сказал: «пора».",
     ],
