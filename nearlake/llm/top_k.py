@@ -1,7 +1,8 @@
 """Exact top-k search by inner product, for a table of queries against a table of vectors.
 
 The vectors become pages of bounded size, each a vector-approximation file, and the queries become
-blocks. Every block meets every page once, in a task that passes on only k hits for each query.
+blocks. A task takes a *tile* of a few pages and a few blocks, and passes on only k hits for each
+query. Every block meets every page in exactly one tile.
 """
 
 import io
@@ -10,19 +11,22 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from nearlake.errors import BadOptions, require_positive
-from nearlake.functions.batches import map_batches
-from nearlake.llm.va_file import ApproximationFile
+from nearlake.llm.va_file import ApproximationFile, Hits, search_pages
 from nearlake.operators.ordering import top_k
 from nearlake.runtime import ship_library
 
 BLOCK_COMPONENTS = 1 << 20
 
 _MIN_BLOCK_ROWS = 1024
+_TILE_SIDE = 8
+_TILES_PER_CORE = 4
+# For signed integers and for floats: the types that they travel in, and last the one to compute in.
+_WIDTHS = {"i": (np.int8, np.int16, np.int32, np.int64), "f": (np.float32, np.float64)}
 
 
 def is_complete(vector: str) -> Column:
@@ -39,13 +43,26 @@ def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
     return matrix
 
 
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        copies = (values.astype(width) for width in _WIDTHS.get(values.dtype.kind, ()))
+        return next((copy for copy in copies if np.array_equal(copy, values)), values)
+
+
+def _packed(arrays: Sequence[np.ndarray]) -> bytes:
+    """The arrays as bytes, each in the narrowest type that holds its values exactly."""
+    content = io.BytesIO()
+    np.savez(content, *map(_narrowed, arrays))
+    return content.getvalue()
+
+
 def _unpacked(content: pa.BinaryScalar) -> list[np.ndarray]:
-    return list(np.load(io.BytesIO(content.as_py())).values())
+    arrays = np.load(io.BytesIO(content.as_py())).values()
+    return [array.astype(_WIDTHS.get(array.dtype.kind, [array.dtype])[-1]) for array in arrays]
 
 
 def _blocks(
     rows: DataFrame,
-    name: str,
     arrays: Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]],
     block_components: int,
 ) -> tuple[DataFrame, int]:
@@ -56,13 +73,29 @@ def _blocks(
     blocks = max(1, needed, min(cores, count // _MIN_BLOCK_ROWS))
 
     def pack(key: tuple, table: pa.Table) -> pa.Table:
-        content = io.BytesIO()
-        np.savez(content, *arrays(table["id"].to_numpy(), _matrix(table["vector"])))
-        return pa.table({name: [key[0].as_py()], f"{name}_content": [content.getvalue()]})
+        content = _packed(arrays(table["id"].to_numpy(), _matrix(table["vector"])))
+        return pa.table({"number": [key[0].as_py()], "content": [content]})
 
     ship_library()
-    dealt = rows.withColumn(name, F.pmod(F.xxhash64("id", "vector"), F.lit(blocks)))
-    return dealt.groupBy(name).applyInArrow(pack, f"{name} bigint, {name}_content binary"), blocks
+    dealt = rows.withColumn("number", F.pmod(F.xxhash64("id", "vector"), F.lit(blocks)))
+    return dealt.groupBy("number").applyInArrow(pack, "number bigint, content binary"), blocks
+
+
+def _tiles(
+    pages: DataFrame, page_count: int, blocks: DataFrame, block_count: int
+) -> PandasCogroupedOps:
+    """Deal the pages onto shelves and the blocks into lanes; each shelf and lane make a tile."""
+    wanted = _TILES_PER_CORE * pages.sparkSession.sparkContext.defaultParallelism
+    lanes = math.ceil(block_count / _TILE_SIDE)
+    shelves = max(math.ceil(page_count / _TILE_SIDE), min(page_count, wanted // lanes))
+
+    def by_tile(parts: DataFrame, first: Column, count: int, step: int) -> GroupedData:
+        tiles = F.sequence(first, first + (count - 1) * step, F.lit(step)).cast("array<int>")
+        dealt = parts.select(F.explode(tiles).alias("tile"), "content")
+        return dealt.repartitionById(shelves * lanes, "tile").groupBy("tile")
+
+    shelf, lane = F.col("number") % shelves, F.col("number") % lanes
+    return by_tile(pages, shelf * lanes, lanes, 1).cogroup(by_tile(blocks, lane, shelves, lanes))
 
 
 def exact_top_k(
@@ -98,24 +131,24 @@ def exact_top_k(
             F.col(column).cast(f"array<{number}>").alias("vector"),
         )
 
-    def search(batches):
-        for batch in batches:
-            for page, block in zip(batch["page_content"], batch["block_content"]):
-                ids, asked = _unpacked(block)
-                hits = ApproximationFile(*_unpacked(page)).search(
-                    asked, k, ids if skip_own else None
-                )
-                columns = {"query_id": ids[hits.queries], "vec_id": hits.ids, "score": hits.scores}
-                yield pa.record_batch(columns)
-
     def approximate(ids, matrix):
         return ApproximationFile.build(ids, matrix, bits)
 
-    pages, page_count = _blocks(usable(vectors), "page", approximate, block_components)
-    blocks, block_count = _blocks(usable(queries), "block", lambda *both: both, block_components)
-    pages = pages.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))))
-    blocks = blocks.withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(page_count - 1))))
-    grid = pages.join(blocks.hint("merge"), ["page", "block"])
-    hits = map_batches(grid, search, f"query_id bigint, vec_id bigint, score {number}")
+    def search_block(shelf: pa.Table, block: pa.BinaryScalar) -> Hits:
+        ids, asked = _unpacked(block)
+        files = (ApproximationFile(*_unpacked(page)) for page in shelf["content"])
+        hits = search_pages(files, asked, k, ids if skip_own else None)
+        return hits._replace(queries=ids[hits.queries])
+
+    def search_tile(shelf: pa.Table, lane: pa.Table) -> pa.Table:
+        if shelf.num_rows == 0 or lane.num_rows == 0:
+            return pa.table({})
+        hits = Hits.joined(search_block(shelf, block) for block in lane["content"])
+        return pa.table({"query_id": hits.queries, "vec_id": hits.ids, "score": hits.scores})
+
+    pages, page_count = _blocks(usable(vectors), approximate, block_components)
+    blocks, block_count = _blocks(usable(queries), lambda *both: both, block_components)
+    tiles = _tiles(pages, page_count, blocks, block_count)
+    hits = tiles.applyInArrow(search_tile, f"query_id bigint, vec_id bigint, score {number}")
     ranked = top_k(hits, k, ["query_id"], [F.desc("score"), "vec_id"])
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -5,6 +5,7 @@ numbers (Weber, Schek and Blott, 1998). The cells bound a vector's score from bo
 negated score as distance, the highest possible score is the lower bound on the distance.
 """
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,17 @@ class Hits(NamedTuple):
     scores: np.ndarray
     reads: int
 
+    @classmethod
+    def joined(cls, parts: Iterable["Hits"]) -> "Hits":
+        *columns, reads = zip(*parts)
+        return cls(*map(np.concatenate, columns), sum(reads))
+
+    def best(self, k: int) -> "Hits":
+        """Each query's `k` best hits, by query and then by rank."""
+        order = np.lexsort((self.ids, -self.scores, self.queries))
+        kept = order[_places_in_runs(self.queries[order]) < k]
+        return Hits(self.queries[kept], self.ids[kept], self.scores[kept], self.reads)
+
 
 def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Row by row. Integer products are exact, and stop at the ends of the 64-bit range."""
@@ -75,8 +87,18 @@ class ApproximationFile(NamedTuple):
         earlier_copies[by_kind] = _places_in_runs(kinds[by_kind])
         return cls(ids, cells, low, high, earlier_copies, vectors)
 
-    def search(self, queries: np.ndarray, k: int, own_ids: np.ndarray | None = None) -> Hits:
-        """The `k` best vectors for each query, other than any with its id in `own_ids`."""
+    def search(
+        self,
+        queries: np.ndarray,
+        k: int,
+        own_ids: np.ndarray | None = None,
+        floors: np.ndarray | None = None,
+    ) -> Hits:
+        """The `k` best vectors for each query, other than any with its id in `own_ids`.
+
+        Vectors that cannot reach the query's score in `floors` are neither read nor returned.
+        """
+        floors = np.full(len(queries), -np.inf) if floors is None else floors
         width = self.vectors.shape[1]
         queries = np.pad(queries[:, :width], [(0, 0), (0, max(0, width - queries.shape[1]))])
         # A later copy loses the tie to at least k earlier ones that are not the query itself.
@@ -90,21 +112,23 @@ class ApproximationFile(NamedTuple):
             estimates, errors = block.astype(float) @ middles.T, abs(block.astype(float)) @ radii.T
             if own_ids is not None:
                 estimates[own_ids[start : start + step, None] == self.ids[rows]] = -np.inf
-            asker, place, bound = self._scan(estimates, errors, k)
+            asker, place, bound = self._scan(estimates, errors, floors[start : start + step], k)
             hits = self._refine(block, asker, rows[place], bound, k)
             found.append(hits._replace(queries=hits.queries + start))
-        *columns, reads = zip(*found)
-        return Hits(*map(np.concatenate, columns), sum(reads))
+        return Hits.joined(found)
 
-    def _scan(self, estimates: np.ndarray, errors: np.ndarray, k: int) -> list[np.ndarray]:
+    def _scan(
+        self, estimates: np.ndarray, errors: np.ndarray, floors: np.ndarray, k: int
+    ) -> list[np.ndarray]:
         """Query, column and best possible score of all pairs that k others do not surely beat.
 
         They come by query, then from the most promising on.
         """
-        kth = max(0, estimates.shape[1] - k)
-        assured = np.partition(estimates - errors, kth, axis=1)[:, kth, None]
+        if np.isneginf(floors).any():
+            kth = max(0, estimates.shape[1] - k)
+            floors = np.maximum(floors, np.partition(estimates - errors, kth, axis=1)[:, kth])
         best_case = estimates + errors
-        asker, place = np.nonzero((best_case >= assured) & (best_case > -np.inf))
+        asker, place = np.nonzero((best_case >= floors[:, None]) & (best_case > -np.inf))
         bound = best_case[asker, place]
         bound = np.floor(bound) if self.vectors.dtype == np.int64 else bound
         order = np.lexsort((-bound, asker))
@@ -140,3 +164,22 @@ class ApproximationFile(NamedTuple):
         return Hits(
             asker[hits], self.ids[row[hits]], scores[hits], int((unread - offsets[:-1]).sum())
         )
+
+
+def search_pages(
+    pages: Iterable[ApproximationFile],
+    queries: np.ndarray,
+    k: int,
+    own_ids: np.ndarray | None = None,
+) -> Hits:
+    """`ApproximationFile.search` over one or more pages, of which only one is open at a time.
+
+    A query's kth score so far is its floor on the next page, so each page has fewer vectors read.
+    """
+    best, floors = [], np.full(len(queries), -np.inf)
+    for page in pages:
+        hits = Hits.joined([*best, page.search(queries, k, own_ids, floors)]).best(k)
+        best, kth = [hits], _places_in_runs(hits.queries) == k - 1
+        # A large integer may round up as a double, which would shut out a tie.
+        floors[hits.queries[kth]] = np.nextafter(hits.scores[kth].astype(float), -np.inf)
+    return best[0]

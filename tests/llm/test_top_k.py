@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from nearlake.llm.top_k import exact_top_k
-from nearlake.llm.va_file import ApproximationFile
+from nearlake.llm.va_file import ApproximationFile, search_pages
 from tests.llm.corpora import with_clashes
 
 
@@ -35,6 +35,29 @@ def test_a_page_finds_the_true_hits(seed, rows, bits, spread):
     assert sorted(zip(ids[hits.queries], hits.ids, hits.scores)) == sorted(expected)
 
 
+def paged(ids, vectors, count, bits=6):
+    return [ApproximationFile.build(ids[n::count], vectors[n::count], bits) for n in range(count)]
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.integers(0, 999), st.integers(5, 60), st.integers(1, 8), st.sampled_from([1, 3, 10**9]))
+def test_floors_from_earlier_pages_lose_no_hit_and_no_tie(seed, rows, bits, spread):
+    rng = np.random.default_rng(seed)
+    ids, kinds = rng.permutation(rows), rng.integers(-spread, spread + 1, (9, seed % 4 + 1))
+    vectors = kinds[rng.integers(0, len(kinds), rows)]
+    hits = search_pages(paged(ids, vectors, 5, bits), vectors, 4, ids)
+    listed = list(zip(ids.tolist(), vectors.tolist()))
+    expected = [(query, *hit) for query, _, *hit in brute_force(listed, listed, 4, True)]
+    assert sorted(zip(ids[hits.queries], hits.ids, hits.scores)) == sorted(expected)
+
+
+def test_floors_from_earlier_pages_save_most_reads():
+    vectors = np.random.default_rng(0).normal(size=(8000, 32))
+    pages, queries = paged(np.arange(8000), vectors, 8), vectors[::40]
+    apart = sum(page.search(queries, 10).reads for page in pages)
+    assert search_pages(pages, queries, 10).reads < apart / 2
+
+
 def test_few_vectors_are_read_even_in_a_crowd_of_copies():
     vectors = np.random.default_rng(0).normal(size=(6000, 32))
     vectors[:2000], vectors[2000] = vectors[0], 0
@@ -53,6 +76,15 @@ def test_blocks_and_pages_give_the_true_hits_with_ties_and_odd_rows(spark):
     assert sorted(map(tuple, hits.collect())) == brute_force(usable, asked, 7, True)
 
 
+def test_full_tiles_with_components_of_every_width(spark):
+    rng = np.random.default_rng(2)
+    limits = rng.choice([2**7, 2**15, 2**31, 2**40], 200, p=[0.85, 0.05, 0.05, 0.05])
+    stored = [(n, rng.integers(-limit, limit, 2).tolist()) for n, limit in enumerate(limits)]
+    asked = list(enumerate(rng.integers(-128, 128, (80, 2)).tolist()))
+    hits = exact_top_k(table(spark, stored), table(spark, asked), 30, block_components=8)
+    assert sorted(map(tuple, hits.collect())) == brute_force(stored, asked, 30, False)
+
+
 def test_floats_short_tables_and_empty_tables(spark):
     usable = [(1, [0.5, 1.0]), (2, [-2.0, 0.25])]
     vectors = table(spark, [*usable, (3, [math.nan, 1.0]), (4, [1.0, -math.inf])], "float")
