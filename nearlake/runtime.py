@@ -14,6 +14,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark import Broadcast, SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegralType, StringType
 
 from nearlake import storage
 from nearlake.errors import BadOptions, TooLarge
@@ -146,12 +147,15 @@ def spread(table: DataFrame) -> DataFrame:
     """Prepare a stored table for costly work per row.
 
     Spark splits files by bytes, which leaves cores idle on a small table that is slow to process.
-    Only such a table is repartitioned; a large one is never shuffled for this.
+    Only such a table is repartitioned, by its first column of integers or strings; a large one is
+    never shuffled for this.
     """
     cores, splits = table.sparkSession.sparkContext.defaultParallelism, table.rdd.getNumPartitions()
     if splits == 0 or 2 * splits > cores:
         return table
-    return table.repartition(min(cores, _TASKS_PER_SPLIT * splits), table.columns[0])
+    keys = [f.name for f in table.schema if isinstance(f.dataType, IntegralType | StringType)]
+    quoted = (f"`{name.replace('`', '``')}`" for name in keys[:1])
+    return table.repartition(min(cores, _TASKS_PER_SPLIT * splits), *quoted)
 
 
 def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> pa.Table:
