@@ -30,6 +30,8 @@ ORDERS = (1, 2, 3, 4)
 _LETTER = r"\p{L}"
 # Regression outputs lie near 0 and 1. Times this, their softmax reads as a confidence.
 _SHARPNESS = 10.0
+# The fixed output of "none of these languages". A text that is like no landmark has lower ones.
+_NONE_OF_THEM = 0.25
 # Multiples of this add up exactly in single precision, so no score depends on the text's batch.
 _WEIGHT_STEP = 2.0**-13
 _EXCERPT_LENGTHS = (16, 32, 64, 128)
@@ -54,7 +56,8 @@ class LanguageModel:
         if self.languages:
             presence = ngram_presence(texts, ORDERS)
             outputs = presence.times(self.features, self.weights) / _norms(presence)[:, None]
-            odds = np.exp(_SHARPNESS * (outputs - outputs.max(axis=1, keepdims=True)))
+            rivals = np.pad(outputs, [(0, 0), (0, 1)], constant_values=_NONE_OF_THEM)
+            odds = np.exp(_SHARPNESS * (rivals - outputs.max(axis=1, keepdims=True)))
             lettered = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
             best = np.where(lettered, outputs.argmax(axis=1), len(self.languages))
             score = np.where(lettered, 1 / odds.sum(axis=1), 0).round(6)
@@ -159,7 +162,8 @@ def identify_language(text: ColumnLike, model: LanguageModel) -> Column:
     """A struct of a whole text's likeliest ``lang`` and a ``score`` from 0 to 1.
 
     A null text, one without a letter, and any text under a model without languages get ``und``
-    and 0. Ties go to the language that sorts first.
+    and 0. Ties go to the language that sorts first. A text in an unknown script scores low, even
+    if the model knows only one language; an unknown language in a known script may pass for one.
     """
     shared = share(model)
 

@@ -83,6 +83,14 @@ def test_language_filter_keeps_rows_unchanged(spark, languages):
     assert language.keep_languages(docs.limit(0), languages).collect() == []
 
 
+def test_a_model_of_one_language_still_rejects_other_scripts(spark):
+    rng = random.Random(2)
+    rows = [(prose(rng, rng.randint(3, 90)), "aa") for _ in range(40)]
+    model = language.fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    docs = text_table(spark, [prose(rng, 4), prose(rng, 500), prose(rng, 30, "cc")])
+    assert language.keep_languages(docs, model).collect() == docs.collect()[:2]
+
+
 def test_no_labels_leave_every_language_undetermined(spark):
     model = language.fit_languages(spark.createDataFrame([], "text string, lang string"))
     guess = language.identify_language("text", model)
