@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline
 from nearlake.llm import bpe, queries
@@ -46,6 +47,26 @@ def test_each_stage_takes_effect_on_odd_rows(spark):
     assert sorted(row["token_ids"] for row in encoded) == sorted(expected.to_pylist())
 
 
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("language_id", {3: 2}),
+        ("jaccard_join", {None: 2, 1: 1, 2: 1, 3: 1}),
+        ("pii", {None: 2, 1: 1, 2: 1, 3: 2}),
+        ("mix_sources", {None: 2, 1: 1, 2: 1, 3: 2}),
+        ("bpe_encode", {None: 2, 1: 1, 2: 1, 3: 2}),
+    ],
+)
+def test_a_stage_takes_rows_that_no_earlier_stage_has_cleaned(spark, name, kept):
+    long = (3, prose(random.Random(0), 100_000), "aa", "source", -1)
+    rows = [(None,) * 5, (None,) * 5, (1, "", "aa", "", 0), (2, " \n", None, None, 2), long, long]
+    docs = with_clashes(spark.createDataFrame(rows, DOCUMENTS).coalesce(1))
+    docs = materialize(docs.selectExpr("map('a', 1) AS `meta.data`", "*", "1 AS token_ids"))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "unused").collect()
+    assert Counter(row["doc_id"] for row in result) == kept
+    assert all(row["meta.data"] == {"a": 1} and row["size"] == "extra" for row in result)
+
+
 def test_an_empty_corpus_runs_through(spark, folder):
     spark.createDataFrame([], DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
     result = corpus_pipeline.run(spark, folder)
