@@ -30,7 +30,7 @@ from nearlake.functions.geometry import add_rows, rounded, row_dots, row_norms,
 from nearlake.functions.vectors import DIMENSION, is_usable, pack
 from nearlake.models.centres import GROUPED_SLICE_ROWS, Centres, Level, Tree
 from nearlake.models.codebook import MAX_LEAVES, collect_roots
-from nearlake.runtime import cached, share, ship_library
+from nearlake.runtime import share, ship_library, staged
 
 SAMPLE_PER_CENTRE = 40
 # Learned centres tell distances apart as finely as floating-point noise allows.
@@ -273,7 +273,7 @@ def train_centroids(
     The result depends on the vectors and `seed`, not on their order or partitioning. With
     `allow_fewer`, a table of fewer than `k` vectors gets one centre for each.
     """
-    with cached(as_points(vectors, column, dimension)) as points:
+    with staged(as_points(vectors, column, dimension)) as points:
         census = take_census(points)
         counts = np.minimum(census.rows, k) if allow_fewer else np.array([k])
         require_cluster_count("k", counts[0], census.rows[0])
@@ -298,7 +298,7 @@ def refine_centroids(
     """
     root_ids, stored = collect_roots(roots)
     centres, dimension = Centres.of_one_group(stored), stored.shape[1]
-    with cached(as_points(vectors, column, dimension)) as points:
+    with staged(as_points(vectors, column, dimension)) as points:
         counted = tally(points, [centres], dimension)
         for _ in range(iterations):
             moved = centres.moved_to(counted.totals)

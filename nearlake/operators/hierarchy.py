@@ -37,7 +37,7 @@ from nearlake.operators.clustering import (
     tally,
     thin,
 )
-from nearlake.runtime import cached
+from nearlake.runtime import cached, staged
 
 # The standard index has a leaf for every 24 vectors, up to 4,096 leaves.
 ROWS_PER_LEAF = 24
@@ -173,7 +173,7 @@ def build_hierarchy(
     seed: int = 0,
 ) -> DataFrame:
     """Learn a codebook and describe each leaf: its root's range, both centres and its members."""
-    with cached(as_points(vectors, column, dimension)) as points:
+    with staged(as_points(vectors, column, dimension)) as points:
         census = take_census(points)
         nlist = standard_nlist(census.rows[0]) if nlist is None else nlist
         require_cluster_count("nlist", nlist, census.rows[0])

@@ -31,7 +31,7 @@ from nearlake.operators.clustering import (
     thin,
 )
 from nearlake.operators.ordering import running_total
-from nearlake.runtime import cached, materialize, share
+from nearlake.runtime import materialize, share, staged
 
 _TOLERANCE = 0.0002
 _MAX_PASSES = 10
@@ -84,7 +84,7 @@ def split_hot_clusters(
     usable = vectors.where(is_usable(column, codebook.dimension))
     points = usable.select(*key, F.lit(0).alias("_group"), F.col(column).alias("_vector"))
     by_leaf = {"_group": slot_in(Centres.of_one_group(codebook.leaves)), "_vector": pack("_vector")}
-    with cached(points.withColumns(by_leaf)) as points:
+    with staged(points.withColumns(by_leaf)) as points:
         census = take_census(points, codebook.nlist)
         capacity = capacity(int(census.rows.sum())) if callable(capacity) else capacity
         require_positive(capacity=capacity)
@@ -128,7 +128,7 @@ def _cut_into_slabs(
     """Cuts that leave at most `capacity` vectors in a slab, unless they share one position."""
     sizes = np.where(members > capacity, members, 0)
     widths = -(-members // (-(-members // capacity)).clip(min=1))
-    with cached(hot.select(slot_in(centres).alias("_group"), "_vector")) as by_piece:
+    with staged(hot.select(slot_in(centres).alias("_group"), "_vector")) as by_piece:
         points = by_piece.where(constant_at(sizes > 0, "boolean", "_group"))
         axes = _Slabs(_main_directions(points, centres, seed), [])
         shared = share(axes)

@@ -19,7 +19,7 @@ from nearlake.operators.evaluation import tune_nprobe
 from nearlake.operators.hierarchy import standard_nlist, train_codebooks
 from nearlake.operators.search import exact_search
 from nearlake.plans.indexing import index_points
-from nearlake.runtime import cached, materialize
+from nearlake.runtime import materialize, staged
 
 _STANDARD_FACTORS = (1 / 8, 1 / 2, 1, 2)
 
@@ -42,8 +42,8 @@ def sweep_nlist(
     """
     queries = queries.select("query_id", "embedding")
     usable = vectors.where(is_usable("embedding", dimension))
-    points = usable.select("doc_id", F.lit(0).alias("_group"), pack("embedding").alias("_vector"))
-    with cached(points):
+    packed = usable.select("doc_id", F.lit(0).alias("_group"), pack("embedding").alias("_vector"))
+    with staged(packed) as points:
         census = take_census(points)
         rows = int(census.rows[0])
         if nlists is None:
