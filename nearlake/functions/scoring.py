@@ -17,6 +17,7 @@ from nearlake.functions.geometry import (
     rough_doubt,
     rounded,
     row_dots,
+    row_norms,
     tiles,
     unit_rows,
 )
@@ -34,25 +35,63 @@ def carried(names: Iterable[str]) -> list[str]:
 
 @dataclass(frozen=True, eq=False)
 class QueryBatch:
-    """The queries that a task answers. Only the table travels; a worker derives the rest."""
+    """The queries that a task answers. Only the fields travel; a worker derives the rest.
+
+    Their ``_clusters`` are lists, or bitmaps of `cids` if those are given.
+    """
 
     table: pa.Table
+    cids: np.ndarray | None = None
+
+    @cached_property
+    def _vectors(self) -> np.ndarray:
+        return np.concatenate([to_matrix(part["_vector"]) for part in self._slices()])
 
     @cached_property
-    def points(self) -> np.ndarray:
-        return unit_rows(to_matrix(self.table["_vector"]))
+    def _norms(self) -> np.ndarray:
+        norms = np.concatenate([row_norms(to_matrix(part["_vector"])) for part in self._slices()])
+        return np.where(norms > 0, norms, 1)[:, None]
+
+    def _slices(self) -> Iterator[pa.RecordBatch]:
+        return slices(self.table.to_batches())
+
+    def points(self, rows: np.ndarray) -> np.ndarray:
+        """Some of the queries at unit length, in double precision."""
+        return self._vectors[rows] / self._norms[rows]
 
     @cached_property
     def rough_points(self) -> np.ndarray:
-        return self.points.astype(np.float32)
+        return np.divide(self._vectors, self._norms, out=np.empty(self._vectors.shape, np.float32))
 
     @cached_property
-    def askers(self) -> dict[int, np.ndarray]:
-        """The rows that ask for each cluster."""
+    def _listed(self) -> dict[int, np.ndarray]:
         clusters = self.table["_clusters"].combine_chunks()
         owners, wanted = list_owners(clusters), positions_by_value(clusters.flatten().to_numpy())
         return {cluster: owners[positions] for cluster, positions in wanted}
 
+    @cached_property
+    def _bytes(self) -> np.ndarray:
+        """The bitmaps with a column for each query, so that one cluster's bits lie together."""
+        columns, start = np.empty(((len(self.cids) + 7) // 8, self.table.num_rows), np.uint8), 0
+        for part in self._slices():
+            columns[:, start : start + part.num_rows] = to_matrix(part["_clusters"], "u1").T
+            start += part.num_rows
+        return columns
+
+    @cached_property
+    def wanted(self) -> np.ndarray:
+        """The clusters that any query asks for, in ascending order."""
+        if self.cids is None:
+            return np.array(list(self._listed), np.int64)
+        return self.cids[np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(self._bytes, axis=1)))]
+
+    def askers(self, cluster: int) -> np.ndarray:
+        """The rows that ask for `cluster`."""
+        if self.cids is None:
+            return self._listed.get(cluster, np.empty(0, np.int64))
+        byte, bit = divmod(int(self.cids.searchsorted(cluster)), 8)
+        return np.flatnonzero(self._bytes[byte] & (128 >> bit) > 0)
+
 
 class _Pairs:
     """The distances between the queries and one slice of candidates."""
@@ -62,7 +101,7 @@ class _Pairs:
             self.vectors = unit_rows(to_matrix(candidates["_vector"]))
         else:
             self.vectors = restore(*(candidates[name] for name in CODE_COLUMNS))
-        require_same_dimension(queries.points, self.vectors)
+        require_same_dimension(queries.rough_points, self.vectors)
         # Half the squared distance from a unit query q to v is (1 + v.v) / 2 - q.v, and for a
         # unit v that is the cosine distance.
         self.baselines = (1 + row_dots(self.vectors, self.vectors)) / 2
@@ -74,13 +113,13 @@ class _Pairs:
         return np.subtract(self.baselines[span].astype(np.float32), dots, out=dots)
 
     def exact(self, rows: np.ndarray, span: slice) -> np.ndarray:
-        return rounded(self.baselines[span] - self.queries.points[rows] @ self.vectors[span].T)
+        return rounded(self.baselines[span] - self.queries.points(rows) @ self.vectors[span].T)
 
     def exact_at(self, rows: np.ndarray, members: np.ndarray) -> np.ndarray:
         dots = np.empty(len(rows))
         for start in range(0, len(rows), _PAIRS_PER_RESCORING):
             part = slice(start, start + _PAIRS_PER_RESCORING)
-            dots[part] = row_dots(self.queries.points[rows[part]], self.vectors[members[part]])
+            dots[part] = row_dots(self.queries.points(rows[part]), self.vectors[members[part]])
         return rounded(self.baselines[members] - dots)
 
 
@@ -88,7 +127,7 @@ class _Leaders:
     """Each query's `k` smallest rough distances so far."""
 
     def __init__(self, queries: QueryBatch, k: int):
-        count, dimension = queries.points.shape
+        count, dimension = queries.rough_points.shape
         self.best = np.full((count, k), np.inf, np.float32)
         self.k, self.doubt = k, np.float32(rough_doubt(dimension))
 
@@ -142,16 +181,16 @@ def best_hits(
     queries: QueryBatch, batches: Iterable[pa.RecordBatch], key: Sequence[str], k: int
 ) -> Iterator[pa.Table]:
     """The candidates in `batches` that can be among a query's best `k`: one table, or none."""
-    if not queries.askers:
+    if len(queries.wanted) == 0:
         return
-    leaders, dimension, kept = _Leaders(queries, k), queries.points.shape[1], []
+    leaders, dimension, kept = _Leaders(queries, k), queries.rough_points.shape[1], []
     for batch in slices(batches, _CANDIDATES_PER_SLICE):
         batch = _without_surplus_copies(batch, key, k)
         pairs = _Pairs(queries, batch)
         found = [
             leaders.admit(pairs, rows, slice(members[0], members[-1] + 1))
             for cluster, members in positions_by_value(batch["_cluster"].to_numpy())
-            for rows in tiles(queries.askers.get(cluster, ()), len(members) + dimension)
+            for rows in tiles(queries.askers(cluster), len(members) + dimension)
         ]
         if not found:
             continue

@@ -43,6 +43,8 @@ class Grid:
     and a query to every slice of its lane, so each pair meets in exactly one cell.
     """
 
+    CELLS_PER_CORE = 2
+
     first_clusters: np.ndarray
     slices: np.ndarray
     lanes: np.ndarray

@@ -13,7 +13,6 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -29,7 +28,6 @@ from nearlake.runtime import materialize, share
 # Gives the candidates of the listed clusters. It may add others, which are then ignored.
 ClusterReader = Callable[[np.ndarray], DataFrame]
 
-_CELLS_PER_CORE = 2
 _TRIPS_TYPE = "array<struct<_cell int, _clusters array<bigint>>>"
 
 
@@ -47,26 +45,41 @@ def nearest_neighbors(
     ways give the same rows.
     """
     require_positive(k=k)
+    if are_few(queries, limits):
+        return broadcast_neighbors(queries.toArrow(), queries.schema, read_clusters, key, k)
+    return _shuffled_neighbors(queries, read_clusters, key, k, limits)
+
+
+def are_few(queries: DataFrame, limits: JoinLimits) -> bool:
+    """Whether `queries` is small enough to be broadcast."""
     labels = F.octet_length(F.to_json(F.struct(F.lit(0), *carried(queries.columns))))
     first = queries.select(labels.alias("bytes")).limit(limits.broadcast_queries + 1)
     rows, label_bytes = first.agg(F.count("*"), F.sum("bytes")).first()
-    if rows <= limits.broadcast_queries and (label_bytes or 0) <= limits.broadcast_label_bytes:
-        return broadcast_neighbors(queries.toArrow(), queries.schema, read_clusters, key, k)
-    return _shuffled_neighbors(queries, read_clusters, key, k, limits)
+    return rows <= limits.broadcast_queries and (label_bytes or 0) <= limits.broadcast_label_bytes
+
+
+def by_cell(frame: DataFrame, grid: Grid) -> GroupedData:
+    """`frame` grouped by ``_cell``, with a task for each."""
+    return frame.repartitionById(grid.cells, "_cell").groupBy("_cell")
 
 
 def broadcast_neighbors(
-    queries: pa.Table, schema: StructType, read_clusters: ClusterReader, key: Sequence[str], k: int
+    queries: pa.Table,
+    schema: StructType,
+    read_clusters: ClusterReader,
+    key: Sequence[str],
+    k: int,
+    cids: np.ndarray | None = None,
 ) -> DataFrame:
-    """`nearest_neighbors` for a table of queries that is known to be small."""
-    candidates = read_clusters(np.unique(pc.list_flatten(queries["_clusters"]).to_numpy()))
-    shared = share(QueryBatch(queries))
+    """`nearest_neighbors` for a small table of queries; see `QueryBatch` for `cids`."""
+    candidates = read_clusters(QueryBatch(queries, cids).wanted)
+    shared = share(QueryBatch(queries, cids))
 
     def score_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for hits in best_hits(shared.value, batches, key, k):
             yield from hits.to_batches()
 
-    scored = map_batches(candidates, score_candidates, _hit_schema(schema, candidates.schema))
+    scored = map_batches(candidates, score_candidates, hit_schema(schema, candidates.schema))
     return top_k(scored, k, carried(schema.names), ["distance", *key])
 
 
@@ -81,7 +94,7 @@ def _shuffled_neighbors(
     demand = dict(demand.collect())
     candidates = read_clusters(np.array(sorted(demand), np.int64))
     supply = dict(candidates.groupBy("_cluster").count().collect())
-    parallelism = _CELLS_PER_CORE * queries.sparkSession.sparkContext.defaultParallelism
+    parallelism = Grid.CELLS_PER_CORE * queries.sparkSession.sparkContext.defaultParallelism
     grid = Grid.plan(demand, supply, staged.count(), parallelism, limits)
     shared = share(grid)
 
@@ -91,9 +104,6 @@ def _shuffled_neighbors(
     def candidate_cells(clusters: pa.Array, salts: pa.Array) -> pa.Array:
         return shared.value.candidate_cells(clusters.to_numpy(), salts.to_numpy())
 
-    def by_cell(frame: DataFrame) -> GroupedData:
-        return frame.repartitionById(grid.cells, "_cell").groupBy("_cell")
-
     def score_cell(asking: pa.Table, stored: pa.Table) -> pa.Table:
         return next(best_hits(QueryBatch(asking), stored.to_batches(), key, k), pa.table({}))
 
@@ -101,15 +111,15 @@ def _shuffled_neighbors(
     trips = arrow_function(query_cells, _TRIPS_TYPE, "_clusters", F.xxhash64("_search"))
     cells = arrow_function(candidate_cells, "array<int>", "_cluster", F.xxhash64(*key))
     scored = (
-        by_cell(searches.select("_search", "_vector", F.inline(trips)))
-        .cogroup(by_cell(candidates.withColumn("_cell", F.explode(cells))))
-        .applyInArrow(score_cell, _hit_schema(searches.schema, candidates.schema))
+        by_cell(searches.select("_search", "_vector", F.inline(trips)), grid)
+        .cogroup(by_cell(candidates.withColumn("_cell", F.explode(cells)), grid))
+        .applyInArrow(score_cell, hit_schema(searches.schema, candidates.schema))
     )
     hits = top_k(scored, k, ["_search"], ["distance", *key])
     return lookup(staged.drop("_vector", "_clusters"), hits, ["_search"]).drop("_search")
 
 
-def _hit_schema(queries: StructType, candidates: StructType) -> StructType:
+def hit_schema(queries: StructType, candidates: StructType) -> StructType:
     fields = [side[name] for side in (queries, candidates) for name in carried(side.names)]
     schema = StructType([*fields, StructField("distance", DoubleType())]).toNullable()
     if len({*schema.names, "rank"}) <= len(schema):

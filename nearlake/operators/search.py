@@ -1,9 +1,8 @@
 """Searching with a whole table of queries: exactly, over all codes, or through an index."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
-from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -12,16 +11,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nearlake.errors import BadOptions, require_positive
-from nearlake.functions.batches import arrow_function, positions_by_value, to_lists, to_matrix
+from nearlake.functions.batches import (
+    SLICE_ROWS,
+    arrow_function,
+    map_batches,
+    positions_by_value,
+    slices,
+    to_matrix,
+)
+from nearlake.functions.bitmaps import holds_any, to_bitmaps
 from nearlake.functions.expressions import hash_fraction
 from nearlake.functions.geometry import tile_rows, unit_rows
 from nearlake.functions.lvq import CODE_COLUMNS
-from nearlake.functions.scoring import carried
 from nearlake.functions.vectors import DIMENSION, cosine_distance, pack
 from nearlake.models.grid import JoinLimits
 from nearlake.models.probing import LeafMap, Probing
 from nearlake.operators.checks import is_packed, require_usable, usable_rows
-from nearlake.operators.joins import lookup
+from nearlake.operators.index_join import Searchable, nearest_postings
+from nearlake.operators.joins import lookup, with_keys, without_keys
 from nearlake.operators.neighbors import broadcast_neighbors, nearest_neighbors
 from nearlake.operators.ordering import top_k
 from nearlake.runtime import collect_bounded, materialize, share
@@ -37,21 +44,6 @@ _TELLING_HITS = 10
 _DEEPENING = 4
 
 
-class Searchable(Protocol):
-    """One index, or several that are searched as one."""
-
-    @property
-    def key(self) -> Sequence[str]:
-        """The columns that name a posting's document, in the order in which they break ties."""
-
-    @property
-    def leaf_map(self) -> LeafMap:
-        """The leaves to choose from."""
-
-    def postings(self, cids: np.ndarray | None = None) -> DataFrame:
-        """The postings of the given leaves, or of all. With several scopes, also ``_scope``."""
-
-
 def _as_queries(queries: DataFrame, column: str, dimension: int) -> DataFrame:
     vector = F.col(column) if is_packed(queries, column) else pack(column)
     return usable_rows(queries, column, dimension).withColumn("_vector", vector)
@@ -114,53 +106,60 @@ def scan_postings(index: Searchable, probes: DataFrame) -> DataFrame:
     return index.postings(wanted["cid"].to_numpy()).join(F.broadcast(counts), "cid")
 
 
-def _as_candidates(index: Searchable, cids: np.ndarray | None = None) -> DataFrame:
-    """The postings of some leaves in the form that `nearest_neighbors` takes."""
-    return index.postings(cids).select(*index.key, F.col("cid").alias("_cluster"), *CODE_COLUMNS)
-
-
 def _with_clusters(asking: DataFrame, leaf_map: LeafMap, probing: Probing) -> DataFrame:
-    """Add or replace the ``_clusters`` that each query probes, nearest first."""
-    shared = share(leaf_map)
-
-    def choose_clusters(vectors: pa.Array, scopes: pa.Array) -> pa.Array:
-        cids = shared.value.probed(unit_rows(to_matrix(vectors)), scopes.to_numpy(), probing)
-        return to_lists(np.concatenate(cids), np.array([len(own) for own in cids]))
-
-    arguments, rows = ("_vector", _scope_of(asking)), tile_rows(len(leaf_map.cids))
-    clusters = arrow_function(choose_clusters, "array<bigint>", *arguments, slice_rows=rows)
-    return asking.withColumn("_clusters", clusters)
+    """Store the queries with their number of ``probes``, which replaces any that they had.
 
-
-def _probe(
-    index: Searchable, asking: DataFrame, nprobe: int, k: int, limits: JoinLimits
-) -> DataFrame:
+    ``_clusters`` is a bitmap of the leaves to read, and ``_outer`` one of the further half.
+    """
+    shared, rows = share(leaf_map), min(SLICE_ROWS, tile_rows(len(leaf_map.cids)))
+    asking = asking.withColumn("_scope", _scope_of(asking)).drop("_clusters", "_outer")
+    made = {"_vector": "binary", "probes": "int", "_clusters": "binary", "_outer": "binary"}
+    schema = asking.withColumns({name: F.lit(None).cast(made[name]) for name in made}).schema
+
+    def choose_clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leaves = shared.value
+        for batch in slices(batches, rows):
+            vectors = to_matrix(batch["_vector"])
+            probed = leaves.probed(unit_rows(vectors), batch["_scope"].to_numpy(), probing)
+            chosen = {
+                "probes": pa.array([len(own) for own in probed], pa.int32()),
+                "_clusters": to_bitmaps(probed, leaves.cids),
+                "_outer": to_bitmaps([own[probing.nprobe // 2 :] for own in probed], leaves.cids),
+            }
+            columns = dict(zip(batch.schema.names, batch.columns)) | chosen
+            yield pa.record_batch(columns).select(schema.names)
+
+    return materialize(map_batches(asking, choose_clusters, schema))
+
+
+def _probe(index: Searchable, asking: DataFrame, k: int, limits: JoinLimits) -> DataFrame:
     """The hits of queries `_with_clusters`, each with its leaf as ``_cid``."""
-    leaves, dimension = index.leaf_map.centres.shape
-    return nearest_neighbors(
-        asking.withColumn("probes", F.size("_clusters")).drop("_scope"),
-        lambda cids: _as_candidates(index, cids).withColumn("_cid", F.col("_cluster")),
-        index.key,
-        k,
-        limits.for_queries_of(dimension, min(nprobe, leaves)),
-    )
+    return nearest_postings(index, asking.drop("_scope", "_outer"), k, limits)
 
 
-def _unsettled(asking: DataFrame, hits: DataFrame, nprobe: int, depth: int) -> DataFrame:
-    """The queries that have leaves left, and to whose hits the outer half of their probes added.
+def _unsettled(
+    asking: DataFrame, hits: DataFrame, cids: np.ndarray, nprobe: int, depth: int
+) -> DataFrame:
+    """Each ``_query`` that has leaves left, and to whose hits the outer half of its probes added.
 
     If all hits are about equally near, as in a crowd of near copies, more of them gain nothing.
     """
-    names = [name for name in carried(asking.columns) if name != "_scope"]
-    found = hits.groupBy(F.struct(*names).alias("_query")).agg(
+
+    def is_gaining(outer: pa.Array, found: pa.Array) -> pa.Array:
+        return holds_any(outer, found, cids)
+
+    found = hits.groupBy("_query").agg(
         F.collect_list("_cid").alias("_found"),
         (F.max("distance") - F.min("distance") > NEAR_COPY_DISTANCE).alias("_varied"),
     )
-    outer_half = F.slice("_clusters", nprobe // 2 + 1, F.size("_clusters"))
-    gaining = F.col("_varied") & F.arrays_overlap(outer_half, "_found")
-    open_ended = (F.size("_clusters") >= nprobe) & (F.size("_found") == depth)
-    joined = asking.join(found, F.struct(*names) == F.col("_query"))
-    return joined.where(open_ended & gaining).select(*asking.columns)
+    rows = tile_rows(len(cids))
+    return (
+        asking.where(F.col("probes") >= nprobe)
+        .select("_query", "_outer")
+        .join(found.where(F.col("_varied") & (F.size("_found") == depth)), "_query")
+        .where(arrow_function(is_gaining, "boolean", "_outer", "_found", slice_rows=rows))
+        .select("_query")
+    )
 
 
 def _deepening_search(
@@ -172,25 +171,22 @@ def _deepening_search(
     """
     leaves, depth, answers = len(index.leaf_map.cids), max(k, _TELLING_HITS), []
     nprobe = max(_FEWEST_PROBES, math.ceil(math.sqrt(leaves)))
+    query = F.struct(*asking.drop("_vector", "_scope", "probes").columns, F.lit(0).alias("_filler"))
 
-    def prepared(queries: DataFrame, probes: int) -> DataFrame:
-        return materialize(
-            _with_clusters(queries, index.leaf_map, Probing(probes, math.inf, depth))
-        )
-
-    asking = prepared(asking, nprobe)
+    asking = _with_clusters(asking, index.leaf_map, Probing(nprobe, math.inf, depth))
+    hits = _probe(index, asking, depth, limits)
     while nprobe < leaves:
-        hits = materialize(_probe(index, asking, nprobe, depth, limits))
-        # A last step to all leaves is cheaper than one more pass for the few that would be left.
-        deeper = leaves if 2 * _DEEPENING * nprobe > leaves else _DEEPENING * nprobe
-        asking, nprobe = prepared(_unsettled(asking, hits, nprobe, depth), deeper), deeper
-        if asking.isEmpty():
+        hits = materialize(hits)
+        asked, found = asking.withColumn("_query", query), hits.withColumn("_query", query)
+        again = materialize(_unsettled(asked, found, index.leaf_map.cids, nprobe, depth))
+        if again.isEmpty():
             break
-        query = F.struct(*(name for name in asking.columns if name in hits.columns))
-        again = asking.select(query.alias("_query"))
-        answers.append(hits.join(again, query == F.col("_query"), "left_anti"))
-    else:
-        hits = _probe(index, asking, nprobe, depth, limits)
+        answers.append(without_keys(found, again).drop("_query"))
+        # A last step to all leaves is cheaper than one more pass for the few that would be left.
+        nprobe = leaves if 2 * _DEEPENING * nprobe > leaves else _DEEPENING * nprobe
+        asking = with_keys(asked, again).drop("_query")
+        asking = _with_clusters(asking, index.leaf_map, Probing(nprobe, math.inf, depth))
+        hits = _probe(index, asking, depth, limits)
     return reduce(DataFrame.unionByName, answers, hits).where(F.col("rank") <= k)
 
 
@@ -221,7 +217,7 @@ def search_index(
         return _deepening_search(index, asking, k, limits).drop("_cid")
     probing = probing if isinstance(probing, Probing) else Probing(probing)
     asking = _with_clusters(asking, index.leaf_map, probing)
-    return _probe(index, asking, probing.nprobe, k, limits).drop("_cid")
+    return _probe(index, asking, k, limits).drop("_cid")
 
 
 def sample_queries(

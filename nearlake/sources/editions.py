@@ -15,7 +15,7 @@ from nearlake.functions.expressions import constant_at, position_in
 from nearlake.layout import MANIFEST_NAME
 from nearlake.models.probing import LeafMap
 from nearlake.sources.index import Index, open_index, schema_of
-from nearlake.sources.postings import files_holding, in_clusters, read_posting_files
+from nearlake.sources.postings import LeafFile, files_holding, in_clusters, read_posting_files
 
 
 @dataclass(frozen=True, eq=False)
@@ -69,6 +69,14 @@ class EditionIndexes:
         postings = np.concatenate([own.postings for own in maps])
         return LeafMap(np.arange(scopes[-1]), centres, postings, scopes)
 
+    @property
+    def leaf_files(self) -> list[LeafFile]:
+        return [
+            LeafFile(file.path, start + file.first, start + file.last, start)
+            for index, start in zip(self.members.values(), self.leaf_map.scopes.tolist())
+            for file in index.leaf_files
+        ]
+
     def postings(self, cids: np.ndarray | None = None) -> DataFrame:
         """The postings of some leaves of `leaf_map`, or of all, numbered as they are there."""
         rows = self.stored_postings(cids).withColumn("_scope", self.scope())

@@ -29,6 +29,7 @@ from nearlake.models.probing import LeafMap
 from nearlake.runtime import qualified
 from nearlake.sources.files import require_files
 from nearlake.sources.postings import (
+    LeafFile,
     PostingFiles,
     files_holding,
     in_clusters,
@@ -115,6 +116,11 @@ class Index:
         book, sizes = self.codebook, self.posting_files.cluster_rows
         return LeafMap(book.cids, book.leaves, sizes, np.array([0, book.nlist]))
 
+    @property
+    def leaf_files(self) -> list[LeafFile]:
+        ranges = {e["path"]: (e["min-cid"], e["max-cid"]) for e in self.posting_files.files}
+        return [LeafFile(self.path(path), *cids) for path, cids in ranges.items()]
+
     def require_codebook(self, codebook: Codebook) -> None:
         if self.manifest["hierarchy"]["codebook-sha256"] != codebook.fingerprint:
             raise Mismatch(f"{self.manifest_path} was made with another codebook")

@@ -1,12 +1,13 @@
 """Writing postings so that a search can read single clusters, and describing the files."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +50,15 @@ class PostingFiles:
         return PostingFiles(self.files + other.files, self.cluster_rows + other.cluster_rows)
 
 
+class LeafFile(NamedTuple):
+    """A file of the leaves from `first` to `last`, whose stored cids are lower by `shift`."""
+
+    path: str
+    first: int
+    last: int
+    shift: int = 0
+
+
 def count_by_leaf(postings: DataFrame, codebook: Codebook) -> np.ndarray:
     counts = postings.groupBy("cid").count().toArrow()
     cluster_rows = np.zeros(codebook.nlist, np.int64)
@@ -160,6 +170,21 @@ def read_posting_files(spark: SparkSession, paths: Sequence[str], key_schema: st
     return rows.withColumn("cid_bucket", _bucket_of("file"))
 
 
+def posting_batches(path: str, cids: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """For a task: one file's postings of the ascending `cids`. Other row groups are not read."""
+    if len(cids) == 0:
+        return
+    system, location = storage.locate(path)
+    with pq.ParquetFile(location, filesystem=system) as file:
+        column = [file.schema.column(at).path for at in range(len(file.schema))].index("cid")
+        for group in range(file.num_row_groups):
+            held = file.metadata.row_group(group).column(column).statistics
+            if cids.searchsorted(held.min) < cids.searchsorted(held.max, "right"):
+                rows = file.read_row_group(group, use_threads=False)
+                wanted = np.isin(rows["cid"].to_numpy(), cids)
+                yield from (rows if wanted.all() else rows.filter(wanted)).to_batches()
+
+
 def in_clusters(postings: DataFrame, cids: np.ndarray) -> DataFrame:
     """The postings of some leaves. There are at most as many of those as a codebook holds."""
     if len(cids) <= _MAX_FILTER_VALUES:
