@@ -11,6 +11,8 @@ from nearlake.functions.batches import list_owners, offsets_of, to_lists, to_str
 # A query has four bytes per dimension where a posting has one.
 _QUERY_WEIGHT = 4
 _USUAL_QUERY_BYTES = 4096
+# A little over half, since blocks end between clusters and a third block would mean a third copy.
+_LARGEST_STORED_BLOCK = 0.55
 
 
 @dataclass(frozen=True)
@@ -57,14 +59,23 @@ class Grid:
         queries: int,
         parallelism: int,
         limits: JoinLimits,
+        stored: bool = False,
     ) -> "Grid":
-        """A grid for each cluster's `demand` in queries and its `supply` of candidates."""
+        """A grid for each cluster's `demand` in queries and its `supply` of candidates.
+
+        `stored` candidates are neither shuffled nor held by a cell, so their blocks can grow with
+        the data: a query is copied about twice, or as often as the candidates' own bytes pay for.
+        """
         clusters = np.array(sorted(demand) or [0])
         asks = np.array([demand.get(cluster, 0) for cluster in clusters], np.float64)
         rows = np.array([supply.get(cluster, 0) for cluster in clusters], np.float64)
+        capacity = limits.cell_candidates
+        if stored:
+            wanted = max(_QUERY_WEIGHT * queries, capacity)
+            capacity = max(1, min(wanted, _LARGEST_STORED_BLOCK * rows.sum()))
         starts, filled = [], math.inf
         for position, count in enumerate(rows):
-            if filled + count > limits.cell_candidates:
+            if filled + count > capacity:
                 starts.append(position)
                 filled = 0
             filled += count
@@ -75,7 +86,7 @@ class Grid:
         cells = np.ceil(pairs / np.clip(pairs.sum() / parallelism, 1, limits.cell_pairs))
         # Of the shapes with that many cells, take the one that copies the fewest bytes.
         cheapest = np.sqrt(cells * sizes / (_QUERY_WEIGHT * askers)).round().clip(max=cells)
-        cuts = np.maximum(cheapest, np.ceil(sizes / limits.cell_candidates))
+        cuts = np.maximum(1 if stored else cheapest, np.ceil(sizes / capacity))
         lanes = np.ceil(np.maximum(askers / limits.cell_queries, cells / cuts))
         return cls(clusters[starts], cuts.astype(np.int64), lanes.astype(np.int64))
 

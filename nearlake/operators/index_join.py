@@ -72,7 +72,7 @@ def nearest_postings(
     supply = dict(zip(cids.tolist(), index.leaf_map.postings.tolist()))
     demand, asking = _demand(queries, cids), labels.count()
     cores = queries.sparkSession.sparkContext.defaultParallelism
-    grid = Grid.plan(demand, supply, asking, Grid.CELLS_PER_CORE * cores, limits)
+    grid = Grid.plan(demand, supply, asking, Grid.CELLS_PER_CORE * cores, limits, stored=True)
     schema = hit_schema(searches.schema, candidates(cids[:0]).schema)
     arrow_schema = to_arrow_schema(schema)
 

@@ -11,7 +11,7 @@ from nearlake.functions.batches import to_packed
 from nearlake.functions.bitmaps import to_bitmaps
 from nearlake.functions.lvq import quantize
 from nearlake.functions.scoring import QueryBatch, best_hits
-from nearlake.models.grid import JoinLimits
+from nearlake.models.grid import Grid, JoinLimits
 from nearlake.operators import search
 from nearlake.plans.indexing import create_index
 from tests.brute_force import unit
@@ -49,3 +49,11 @@ def test_deepening_on_a_grid_gives_the_hits_of_a_broadcast(spark, index):
     many = search.search_index(index, queries, limits=SMALL_CELLS).collect()
     assert len(many) == 650 and set(many) == set(few)
     assert {hit.probes for hit in many} == {12, 48, 100}
+
+
+@pytest.mark.parametrize("rows", [10**5, 10**6, 10**8])
+def test_a_self_search_copies_each_query_twice_at_any_size(rows):
+    demand, supply = dict.fromkeys(range(4000), rows), dict.fromkeys(range(4000), rows // 4000)
+    grid = Grid.plan(demand, supply, rows, 24, JoinLimits(), stored=True)
+    assert grid.slices.sum() == 2 and grid.cells >= 24
+    assert rows / grid.lanes.min() <= JoinLimits().cell_queries
