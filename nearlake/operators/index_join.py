@@ -145,7 +145,7 @@ def _read_parts(
 ) -> Iterator[pa.RecordBatch]:
     """The candidates of the `wanted` leaves in a cell's `_parts`."""
     for part in parts.to_pylist():
-        own = wanted[wanted.searchsorted(part["first"]) : wanted.searchsorted(part["last"], "right")]
+        own = wanted[(wanted >= part["first"]) & (wanted <= part["last"])]
         for batch in posting_batches(part["path"], own - part["shift"]):
             leaves = batch["cid"].to_numpy() + part["shift"]
             stored = {name: batch[name] for name in (*key, *CODE_COLUMNS)}

@@ -18,6 +18,7 @@ from nearlake.functions.batches import (
     positions_by_value,
     slices,
     to_matrix,
+    to_packed,
 )
 from nearlake.functions.bitmaps import holds_any, to_bitmaps
 from nearlake.functions.expressions import hash_fraction
@@ -109,7 +110,8 @@ def scan_postings(index: Searchable, probes: DataFrame) -> DataFrame:
 def _with_clusters(asking: DataFrame, leaf_map: LeafMap, probing: Probing) -> DataFrame:
     """Store the queries with their number of ``probes``, which replaces any that they had.
 
-    ``_clusters`` is a bitmap of the leaves to read, and ``_outer`` one of the further half.
+    ``_clusters`` is a bitmap of the leaves to read, and ``_outer`` one of the further half. The
+    ``_vector`` is packed here too, since a step of its own would start a second worker per task.
     """
     shared, rows = share(leaf_map), min(SLICE_ROWS, tile_rows(len(leaf_map.cids)))
     asking = asking.withColumn("_scope", _scope_of(asking)).drop("_clusters", "_outer")
@@ -119,9 +121,10 @@ def _with_clusters(asking: DataFrame, leaf_map: LeafMap, probing: Probing) -> Da
     def choose_clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leaves = shared.value
         for batch in slices(batches, rows):
-            vectors = to_matrix(batch["_vector"])
+            vectors = to_matrix(batch["_vector"]).astype(np.float32, copy=False)
             probed = leaves.probed(unit_rows(vectors), batch["_scope"].to_numpy(), probing)
             chosen = {
+                "_vector": to_packed(vectors),
                 "probes": pa.array([len(own) for own in probed], pa.int32()),
                 "_clusters": to_bitmaps(probed, leaves.cids),
                 "_outer": to_bitmaps([own[probing.nprobe // 2 :] for own in probed], leaves.cids),
@@ -171,7 +174,7 @@ def _deepening_search(
     """
     leaves, depth, answers = len(index.leaf_map.cids), max(k, _TELLING_HITS), []
     nprobe = max(_FEWEST_PROBES, math.ceil(math.sqrt(leaves)))
-    query = F.struct(*asking.drop("_vector", "_scope", "probes").columns, F.lit(0).alias("_filler"))
+    query = F.struct(*asking.drop("_vector", "_scope").columns, F.lit(0).alias("_filler"))
 
     asking = _with_clusters(asking, index.leaf_map, Probing(nprobe, math.inf, depth))
     hits = _probe(index, asking, depth, limits)
@@ -212,7 +215,8 @@ def search_index(
     dimension = index.leaf_map.centres.shape[1]
     if strict:
         require_usable(queries, column, dimension)
-    asking = _as_queries(queries, column, dimension).drop(column)
+    asking = usable_rows(queries, column, dimension).withColumn("_vector", F.col(column))
+    asking = asking.drop(column, "probes")
     if probing is None:
         return _deepening_search(index, asking, k, limits).drop("_cid")
     probing = probing if isinstance(probing, Probing) else Probing(probing)

@@ -1,5 +1,6 @@
 """What searches hold and move when the queries are too many to be broadcast."""
 
+import re
 import tracemalloc
 
 import numpy as np
@@ -15,7 +16,7 @@ from nearlake.models.grid import Grid, JoinLimits
 from nearlake.operators import search
 from nearlake.plans.indexing import create_index
 from tests.brute_force import unit
-from tests.helpers import planted, vector_table
+from tests.helpers import plan_of, planted, vector_table
 
 SMALL_CELLS = JoinLimits(broadcast_queries=3, cell_queries=32)
 MATRIX = np.vstack([planted(900, 1, 32), planted(10, 30, 32, noise=0.05, seed=1)])
@@ -27,6 +28,23 @@ def index(spark, tmp_path_factory):
     return create_index(vector_table(spark, MATRIX), folder, nlist=100, dimension=32)
 
 
+@pytest.fixture
+def stored_plans(monkeypatch, capsys):
+    """The plan of each table that a search stores on its way."""
+    plans, materialize = [], search.materialize
+
+    def note_plan(frame):
+        plans.append(plan_of(frame, capsys))
+        return materialize(frame)
+
+    monkeypatch.setattr(search, "materialize", note_plan)
+    return plans
+
+
+def python_steps(plan: str) -> int:
+    return len(re.findall(r"^\(\d+\) (ArrowEvalPython|MapInArrow)", plan, re.MULTILINE))
+
+
 def test_a_task_needs_less_than_a_byte_for_each_probe():
     cids, points = 3 * np.arange(4096), planted(2000, 1, 8)
     everywhere = to_bitmaps([cids], cids).take(np.zeros(len(points), int))
@@ -57,3 +75,8 @@ def test_a_self_search_copies_each_query_twice_at_any_size(rows):
     grid = Grid.plan(demand, supply, rows, 24, JoinLimits(), stored=True)
     assert grid.slices.sum() == 2 and grid.cells >= 24
     assert rows / grid.lanes.min() <= JoinLimits().cell_queries
+
+
+def test_one_worker_packs_a_query_and_chooses_its_leaves(spark, index, stored_plans):
+    search.search_index(index, vector_table(spark, MATRIX[-2:], "query_id"))
+    assert python_steps(stored_plans[0]) == 1
