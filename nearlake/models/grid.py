@@ -116,6 +116,15 @@ class Grid:
         firsts = self._first_cells(blocks) + salts % self.slices[blocks] * lanes
         return to_lists(_runs(firsts, lanes, np.ones_like(lanes)), lanes)
 
+    def pair_cells(
+        self, clusters: np.ndarray, query_salts: np.ndarray, candidate_salts: np.ndarray
+    ) -> np.ndarray:
+        """For each pair of a query and a candidate: the one cell in which they meet."""
+        blocks = self._blocks(clusters)
+        lanes = self.lanes[blocks]
+        within = candidate_salts % self.slices[blocks] * lanes + query_salts % lanes
+        return (self._first_cells(blocks) + within).astype(np.int32)
+
     def _blocks(self, clusters: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.first_clusters[1:], clusters, side="right")
 

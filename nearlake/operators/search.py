@@ -24,7 +24,7 @@ from nearlake.functions.bitmaps import holds_any, to_bitmaps
 from nearlake.functions.expressions import hash_fraction
 from nearlake.functions.geometry import tile_rows, unit_rows
 from nearlake.functions.lvq import CODE_COLUMNS
-from nearlake.functions.vectors import DIMENSION, cosine_distance, pack
+from nearlake.functions.vectors import DIMENSION, pack
 from nearlake.models.grid import JoinLimits
 from nearlake.models.probing import LeafMap, Probing
 from nearlake.operators.checks import is_packed, require_usable, usable_rows
@@ -32,6 +32,7 @@ from nearlake.operators.index_join import Searchable, nearest_postings
 from nearlake.operators.joins import lookup, with_keys, without_keys
 from nearlake.operators.neighbors import broadcast_neighbors, nearest_neighbors
 from nearlake.operators.ordering import top_k
+from nearlake.operators.pairs import PAIR_LIMITS, pair_distances
 from nearlake.runtime import collect_bounded, materialize, share
 
 DEFAULT_K = 10
@@ -201,6 +202,7 @@ def search_index(
     *,
     column: str = "embedding",
     strict: bool = False,
+    with_cid: bool = False,
     limits: JoinLimits = JoinLimits(),
 ) -> DataFrame:
     """Each query's `k` nearest postings among the leaves that it probes, by coded distance.
@@ -210,6 +212,7 @@ def search_index(
     Hits have the queries' other columns, which must tell them apart, the number of ``probes``,
     the index's key, ``distance`` and ``rank``. Only the probed leaves are read. Unusable queries,
     such as those of another dimension, give no rows, or fail the search if it is `strict`.
+    `with_cid` adds the leaf of each hit as ``cid``.
     """
     require_positive(k=k)
     dimension = index.leaf_map.centres.shape[1]
@@ -218,10 +221,11 @@ def search_index(
     asking = usable_rows(queries, column, dimension).withColumn("_vector", F.col(column))
     asking = asking.drop(column, "probes")
     if probing is None:
-        return _deepening_search(index, asking, k, limits).drop("_cid")
-    probing = probing if isinstance(probing, Probing) else Probing(probing)
-    asking = _with_clusters(asking, index.leaf_map, probing)
-    return _probe(index, asking, k, limits).drop("_cid")
+        hits = _deepening_search(index, asking, k, limits)
+    else:
+        probing = probing if isinstance(probing, Probing) else Probing(probing)
+        hits = _probe(index, _with_clusters(asking, index.leaf_map, probing), k, limits)
+    return hits.withColumnRenamed("_cid", "cid") if with_cid else hits.drop("_cid")
 
 
 def sample_queries(
@@ -287,15 +291,18 @@ def rerank(
     key: Sequence[str] = ("doc_id",),
     column: str = "embedding",
     dimension: int = DIMENSION,
+    limits: JoinLimits = PAIR_LIMITS,
 ) -> DataFrame:
-    """The best `k` of each query's shortlist by true distance; its old rank is ``coded_rank``."""
-    pairs = materialize(shortlist.select(*query_key, *key, F.col("rank").alias("coded_rank")))
+    """The best `k` of each query's shortlist by true distance; its old rank is ``coded_rank``.
+
+    Far fewer vectors move if the shortlist has the ``cid`` of its hits; see `search_index`.
+    """
+    leaf = F.col("cid") if "cid" in shortlist.drop(*query_key, *key).columns else F.lit(0)
+    cluster = F.coalesce(leaf, F.lit(0)).cast("bigint").alias("_cluster")
+    pairs = shortlist.select(*query_key, *key, F.col("rank").alias("coded_rank"), cluster)
     asked = _as_queries(queries, column, dimension).select(*query_key, "_vector")
-    scored = (
-        lookup(pairs, vectors.select(*key, F.col(column).alias("_stored")), key)
-        .join(asked, list(query_key))
-        .select(*pairs.columns, cosine_distance("_vector", "_stored").alias("distance"))
-    )
+    stored = vectors.select(*key, F.col(column).alias("_vector"))
+    scored = pair_distances(materialize(pairs), asked, stored, query_key, key, limits)
     return top_k(scored, k, query_key, ["distance", *key])
 
 

@@ -92,7 +92,8 @@ def probe_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def rerank_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each query's best ten by true distance, out of a shortlist of forty by 8-bit codes."""
     queries = keyed_vectors(spark, data_dir, "query_vectors")
-    shortlist = search.search_index(service_index(spark, data_dir), queries, SERVICE_NPROBE, k=40)
+    index = service_index(spark, data_dir)
+    shortlist = search.search_index(index, queries, SERVICE_NPROBE, k=40, with_cid=True)
     hits = search.rerank(shortlist, queries, keyed_vectors(spark, data_dir, "doc_vectors"))
     return hits.select(*_HIT_COLUMNS, "coded_rank")
 

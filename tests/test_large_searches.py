@@ -13,9 +13,9 @@ from nearlake.functions.bitmaps import to_bitmaps
 from nearlake.functions.lvq import quantize
 from nearlake.functions.scoring import QueryBatch, best_hits
 from nearlake.models.grid import Grid, JoinLimits
-from nearlake.operators import search
+from nearlake.operators import pairs, search
 from nearlake.plans.indexing import create_index
-from tests.brute_force import unit
+from tests.brute_force import distances, grouped, nearest, rows_of, unit
 from tests.helpers import plan_of, planted, vector_table
 
 SMALL_CELLS = JoinLimits(broadcast_queries=3, cell_queries=32)
@@ -80,3 +80,22 @@ def test_a_self_search_copies_each_query_twice_at_any_size(rows):
 def test_one_worker_packs_a_query_and_chooses_its_leaves(spark, index, stored_plans):
     search.search_index(index, vector_table(spark, MATRIX[-2:], "query_id"))
     assert python_steps(stored_plans[0]) == 1
+
+
+def test_reranking_moves_far_fewer_vectors_than_it_has_pairs(spark, index, monkeypatch):
+    points, moved, by_cell = MATRIX[900:], [], pairs.by_cell
+
+    def note_rows(frame, grid):
+        moved.append(frame.count())
+        return by_cell(frame, grid)
+
+    monkeypatch.setattr(pairs, "by_cell", note_rows)
+    queries, vectors = vector_table(spark, points, "query_id"), vector_table(spark, MATRIX)
+    shortlist = search.search_index(index, queries, 8, k=30, with_cid=True)
+    limits = JoinLimits(cell_queries=25, cell_candidates=25)
+    hits = rows_of(search.rerank(shortlist, queries, vectors, dimension=32, limits=limits))
+    assert len(hits) == 10 * len(points) and sum(moved) < 30 * len(points) / 4
+    for query, own in grouped(hits, "query_id").items():
+        own = sorted(own, key=lambda hit: hit["rank"])
+        expected = nearest(distances(points[query], MATRIX), np.arange(len(MATRIX)), 10)
+        assert [(hit["doc_id"], hit["distance"]) for hit in own] == expected
