@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from nearlake.errors import BadOptions, NotSettled, TooLarge
 from nearlake.functions.batches import (
+    SLICE_ROWS,
     arrow_function,
     map_batches,
     offsets_of,
@@ -201,10 +202,10 @@ def tally(points: DataFrame, levels: Sequence[Level], dimension: int) -> Tally:
             vectors = unit_rows(to_matrix(batch["_vector"]))
             slots, distances = tree.value.assign(vectors, batch["_group"].to_numpy())
             add_rows(sums, slots, np.column_stack([np.ones(len(slots)), distances, vectors]))
-        yield _occupied(sums)
+        yield from _occupied(sums)
 
     def merge_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _occupied(_add_up(batches, shape))
+        yield from _occupied(_add_up(batches, shape))
 
     # Every task emits a sum for every slot, so on a large table each task takes many partitions.
     cores = points.sparkSession.sparkContext.defaultParallelism
@@ -218,9 +219,11 @@ def tally(points: DataFrame, levels: Sequence[Level], dimension: int) -> Tally:
     return Tally(sums[:, 0].astype(np.int64), sums[:, 1], sums[:, 2:])
 
 
-def _occupied(sums: np.ndarray) -> pa.RecordBatch:
-    slots = np.flatnonzero(sums[:, 0])
-    return pa.record_batch({"slot": slots, "sums": to_packed(sums[slots], "<f8")})
+def _occupied(sums: np.ndarray) -> Iterator[pa.RecordBatch]:
+    occupied = np.flatnonzero(sums[:, 0])
+    for start in range(0, len(occupied), SLICE_ROWS):
+        slots = occupied[start : start + SLICE_ROWS]
+        yield pa.record_batch({"slot": slots, "sums": to_packed(sums[slots], "<f8")})
 
 
 def _add_up(batches: Iterator[pa.RecordBatch], shape: tuple[int, int]) -> np.ndarray:

@@ -7,7 +7,6 @@ go through the same passes side by side, in *waves* whose codebooks fit in one b
 
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import nullcontext
 from dataclasses import replace
 from functools import reduce
 
@@ -44,7 +43,12 @@ from nearlake.sources.postings import (
 from nearlake.sources.tables import empty_table
 
 MAX_EDITIONS = 100_000
+# Every training task holds a wave's centres and their sums: 25 MB each at 384 dimensions.
+TRAINING_LEAVES = 8192
+
 _EDITIONS_PER_WAVE = 512
+# Staged vectors are in order of edition, so with small pages a wave skips those of the others.
+_STAGING_LAYOUT = {"parquet.page.row.count.limit": "128"}
 
 
 def _waves(leaves: Sequence[int], max_leaves: int) -> Iterator[slice]:
@@ -67,7 +71,7 @@ def index_per_edition(
     nlist: Callable[[int], int] = standard_nlist,
     dimension: int = DIMENSION,
     seed: int = 0,
-    wave_leaves: int = MAX_LEAVES,
+    wave_leaves: int = TRAINING_LEAVES,
 ) -> EditionIndexes:
     """Train and write an index for each value of the string column `by`, smallest first.
 
@@ -81,7 +85,8 @@ def index_per_edition(
 
     is_done = F.array_contains(constant_array(list(finished), "string"), F.col(by))
     pending = vectors.where(~is_done & is_usable(column, dimension))
-    with staged(pending.select(by, *key, pack(column).alias("_vector"))) as packed:
+    pending = pending.select(by, *key, pack(column).alias("_vector")).sortWithinPartitions(by)
+    with staged(pending, **_STAGING_LAYOUT) as packed:
         sizes = packed.groupBy(by).agg(F.count("*").alias("rows"), distinct_vectors())
         sizes = collect_bounded(sizes, MAX_EDITIONS, "the list of editions")
         sizes = sizes.sort_by([("rows", "ascending"), (by, "ascending")])
@@ -90,15 +95,13 @@ def index_per_edition(
         for leaves, count in zip(nlists, rows):
             require_cluster_count("nlist", leaves, count)
 
-        waves = list(_waves(nlists, wave_leaves))
-        for wave in waves:
-            points = packed.withColumn("_group", position_in(editions[wave], by))
-            points = points.where(F.col("_group").isNotNull())
+        for wave in _waves(nlists, wave_leaves):
+            points = packed.where(F.col(by).isin(editions[wave].tolist()))
+            points = points.withColumn("_group", position_in(editions[wave], by))
             census = Census(rows[wave], np.minimum(rows[wave], distinct[wave]))
-            with (staged if len(waves) > 1 else nullcontext)(points) as points:
-                trained = train_codebooks(points, census, nlists[wave], dimension, seed)
-                codebooks = {name: book.as_stored() for name, book in zip(editions[wave], trained)}
-                _write_wave(points, codebooks, root, [by, *key])
+            trained = train_codebooks(points, census, nlists[wave], dimension, seed)
+            codebooks = {name: book.as_stored() for name, book in zip(editions[wave], trained)}
+            _write_wave(points, codebooks, root, [by, *key])
     return EditionIndexes(spark, fields, finished_editions(spark, root))
 
 

@@ -359,3 +359,14 @@ def test_the_files_of_a_large_index_are_looked_up_by_tasks(spark, stored, folder
     assert open_index(spark, stored.manifest_path).ntotal == stored.ntotal
     with pytest.raises(CheckFailed, match="absent"):
         open_index(spark, _copy(stored, folder, leave_out=stored.files[-1]["path"]))
+
+
+def test_many_large_editions_are_not_trained_all_at_once(spark, folder, monkeypatch):
+    def report_leaves(points, census, nlists, *_):
+        raise InterruptedError(sum(nlists), points.count())
+
+    monkeypatch.setattr(editions, "train_codebooks", report_leaves)
+    vectors = vector_table(spark, planted(20_000, 1, 2), edition=list("abcde") * 4000)
+    with pytest.raises(InterruptedError) as first_wave:
+        editions.index_per_edition(vectors, folder, dimension=2, nlist=lambda rows: rows)
+    assert first_wave.value.args == (8000, 8000)
