@@ -107,7 +107,8 @@ def semantic_search(
 
     `encoder` must be the model that the index records.
     """
-    queries = _embedded(requests, encoder, index, query_key, text)
+    # Stored first, so that no task needs a worker with the model beside one with the codebook.
+    queries = materialize(_embedded(requests, encoder, index, query_key, text))
     hits = materialize(vector_search(index, queries, probing, k, query_key=query_key))
     stored = documents.holding(hits) if isinstance(documents, KeyedFiles) else documents
     return lookup_documents(hits, stored, index.key)

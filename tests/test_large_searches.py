@@ -14,6 +14,7 @@ from nearlake.functions.lvq import quantize
 from nearlake.functions.scoring import QueryBatch, best_hits
 from nearlake.models.grid import Grid, JoinLimits
 from nearlake.operators import pairs, search
+from nearlake.plans import searching
 from nearlake.plans.indexing import create_index
 from tests.brute_force import distances, grouped, nearest, rows_of, unit
 from tests.helpers import plan_of, planted, vector_table
@@ -99,3 +100,10 @@ def test_reranking_moves_far_fewer_vectors_than_it_has_pairs(spark, index, monke
         own = sorted(own, key=lambda hit: hit["rank"])
         expected = nearest(distances(points[query], MATRIX), np.arange(len(MATRIX)), 10)
         assert [(hit["doc_id"], hit["distance"]) for hit in own] == expected
+
+
+def test_texts_are_embedded_apart_from_choosing_their_leaves(table, encoder, folder, stored_plans):
+    documents = table("live_documents").where("doc_id % 4 = 0")
+    index = searching.index_documents(documents, encoder, folder)
+    searching.semantic_search(index, documents, encoder, table("search_requests").distinct())
+    assert python_steps(stored_plans[0]) == 1
