@@ -39,11 +39,11 @@ def quantize(vectors: np.ndarray) -> dict[str, pa.Array]:
     }
 
 
-def restore(lo: pa.Array, scale: pa.Array, code: pa.Array) -> np.ndarray:
-    """The vectors that stored codes stand for, in double precision and not rescaled."""
-    vectors = to_matrix(code, "u1").astype(np.float64)
-    vectors *= np.asarray(scale, np.float64)[:, None]
-    vectors += np.asarray(lo, np.float64)[:, None]
+def restore(lo: pa.Array, scale: pa.Array, code: pa.Array, dtype: type = np.float64) -> np.ndarray:
+    """The vectors that stored codes stand for, not rescaled and by default in double precision."""
+    vectors = to_matrix(code, "u1").astype(dtype)
+    vectors *= np.asarray(scale, dtype)[:, None]
+    vectors += np.asarray(lo, dtype)[:, None]
     return vectors
 
 

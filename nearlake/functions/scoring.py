@@ -26,6 +26,7 @@ from nearlake.functions.lvq import CODE_COLUMNS, restore
 _CONSUMED = ("_vector", "_clusters", "_cluster", "_cell", *CODE_COLUMNS)
 _CANDIDATES_PER_SLICE = 4096
 _PAIRS_PER_RESCORING = 256
+_SLICES_PER_PRUNING = 64
 
 
 def carried(names: Iterable[str]) -> list[str]:
@@ -97,30 +98,39 @@ class _Pairs:
     """The distances between the queries and one slice of candidates."""
 
     def __init__(self, queries: QueryBatch, candidates: pa.RecordBatch):
-        if "_vector" in candidates.schema.names:
-            self.vectors = unit_rows(to_matrix(candidates["_vector"]))
-        else:
-            self.vectors = restore(*(candidates[name] for name in CODE_COLUMNS))
-        require_same_dimension(queries.rough_points, self.vectors)
-        # Half the squared distance from a unit query q to v is (1 + v.v) / 2 - q.v, and for a
-        # unit v that is the cosine distance.
-        self.baselines = (1 + row_dots(self.vectors, self.vectors)) / 2
-        self.rough_vectors = self.vectors.astype(np.float32)
+        self.is_coded = "_vector" not in candidates.schema.names
+        self.stored = candidates.select(CODE_COLUMNS if self.is_coded else ["_vector"])
+        self.rough_vectors = self._decoded(self.stored, np.float32)
+        require_same_dimension(queries.rough_points, self.rough_vectors)
+        self.rough_baselines = _baselines(self.rough_vectors)
         self.queries = queries
 
+    def _decoded(self, stored: pa.RecordBatch, dtype: type = np.float64) -> np.ndarray:
+        if self.is_coded:
+            return restore(*stored.columns, dtype)
+        return unit_rows(to_matrix(stored["_vector"])).astype(dtype, copy=False)
+
     def rough(self, rows: np.ndarray, span: slice) -> np.ndarray:
         dots = self.queries.rough_points[rows] @ self.rough_vectors[span].T
-        return np.subtract(self.baselines[span].astype(np.float32), dots, out=dots)
+        return np.subtract(self.rough_baselines[span], dots, out=dots)
 
     def exact(self, rows: np.ndarray, span: slice) -> np.ndarray:
-        return rounded(self.baselines[span] - self.queries.points(rows) @ self.vectors[span].T)
+        vectors = self._decoded(self.stored[span])
+        return rounded(_baselines(vectors) - self.queries.points(rows) @ vectors.T)
 
     def exact_at(self, rows: np.ndarray, members: np.ndarray) -> np.ndarray:
-        dots = np.empty(len(rows))
+        needed, places = np.unique(members, return_inverse=True)
+        vectors, dots = self._decoded(self.stored.take(needed)), np.empty(len(rows))
         for start in range(0, len(rows), _PAIRS_PER_RESCORING):
             part = slice(start, start + _PAIRS_PER_RESCORING)
-            dots[part] = row_dots(self.queries.points(rows[part]), self.vectors[members[part]])
-        return rounded(self.baselines[members] - dots)
+            dots[part] = row_dots(self.queries.points(rows[part]), vectors[places[part]])
+        return rounded(_baselines(vectors)[places] - dots)
+
+
+def _baselines(vectors: np.ndarray) -> np.ndarray:
+    # Half the squared distance from a unit query q to v is (1 + v.v) / 2 - q.v, and for a unit v
+    # that is the cosine distance.
+    return (1 + row_dots(vectors, vectors)) / 2
 
 
 class _Leaders:
@@ -129,16 +139,25 @@ class _Leaders:
     def __init__(self, queries: QueryBatch, k: int):
         count, dimension = queries.rough_points.shape
         self.best = np.full((count, k), np.inf, np.float32)
-        self.k, self.doubt = k, np.float32(rough_doubt(dimension))
+        # Decoding and baselines in single precision add less error than the product itself has.
+        self.k, self.doubt = k, np.float32(2 * rough_doubt(dimension))
 
     def limits(self, rows: np.ndarray) -> np.ndarray:
         """A pair whose rough distance is above its query's limit cannot be a hit."""
         return self.best[rows, -1] + self.doubt
 
+    def pruned(self, kept: Sequence[pa.Table]) -> pa.Table:
+        """Those of some earlier pairs that can still be hits."""
+        pairs = pa.concat_tables(kept).combine_chunks()
+        return pairs.filter(pairs["_rough"].to_numpy() <= self.limits(pairs["_row"].to_numpy()))
+
     def admit(self, pairs: _Pairs, rows: np.ndarray, span: slice) -> tuple[np.ndarray, ...]:
         """The query, candidate and rough distance of each pair in a tile that may be a hit."""
         k, crowded = self.k, 3 * self.k * len(rows)
         rough = pairs.rough(rows, span)
+        improving = rough.min(axis=1) <= self.limits(rows)
+        if not improving.all():
+            rows, rough = rows[improving], rough[improving]
         near = rough <= self.limits(rows)[:, None]
         if np.count_nonzero(near) > crowded:
             near &= rough <= np.partition(rough, k - 1, axis=1)[:, k - 1 : k] + self.doubt
@@ -197,12 +216,15 @@ def best_hits(
         rows, members, rough = map(np.concatenate, zip(*found))
         ahead = rough <= leaders.limits(rows)
         rows, members, rough = rows[ahead], members[ahead], rough[ahead]
+        if len(rows) == 0:
+            continue
         hits = {name: batch[name].take(members) for name in carried(batch.schema.names)}
         hits |= {"distance": pairs.exact_at(rows, members), "_row": rows, "_rough": rough}
-        so_far = pa.concat_tables([*kept, pa.table(hits)]).combine_chunks()
-        limits = leaders.limits(so_far["_row"].to_numpy())
-        kept = [so_far.filter(so_far["_rough"].to_numpy() <= limits)]
-    for hits in kept:
+        kept.append(pa.table(hits))
+        if sum(map(len, kept[1:])) > len(kept[0]) or len(kept) > _SLICES_PER_PRUNING:
+            kept = [leaders.pruned(kept)]
+    if kept:
+        hits = leaders.pruned(kept)
         labels = queries.table.select(carried(queries.table.column_names)).take(hits["_row"])
         hits = hits.drop_columns(["_row", "_rough"])
         yield pa.table([*labels.columns, *hits.columns], labels.column_names + hits.column_names)

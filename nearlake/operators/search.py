@@ -111,23 +111,25 @@ def scan_postings(index: Searchable, probes: DataFrame) -> DataFrame:
 def _with_clusters(asking: DataFrame, leaf_map: LeafMap, probing: Probing) -> DataFrame:
     """Store the queries with their number of ``probes``, which replaces any that they had.
 
-    ``_clusters`` is a bitmap of the leaves to read, and ``_outer`` one of the further half. The
-    ``_vector`` is packed here too, since a step of its own would start a second worker per task.
+    ``_clusters`` is a bitmap of the leaves that those earlier probes did not reach, and ``_outer``
+    one of the further half of all. The ``_vector`` is packed here too, since a step of its own
+    would start a second worker per task.
     """
     shared, rows = share(leaf_map), min(SLICE_ROWS, tile_rows(len(leaf_map.cids)))
     asking = asking.withColumn("_scope", _scope_of(asking)).drop("_clusters", "_outer")
-    made = {"_vector": "binary", "probes": "int", "_clusters": "binary", "_outer": "binary"}
-    schema = asking.withColumns({name: F.lit(None).cast(made[name]) for name in made}).schema
+    packed = dict.fromkeys(["_vector", "_clusters", "_outer"], F.lit(None).cast("binary"))
+    schema = asking.withColumns(packed).schema
 
     def choose_clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leaves = shared.value
         for batch in slices(batches, rows):
             vectors = to_matrix(batch["_vector"]).astype(np.float32, copy=False)
             probed = leaves.probed(unit_rows(vectors), batch["_scope"].to_numpy(), probing)
+            unread = [own[read:] for own, read in zip(probed, batch["probes"].to_pylist())]
             chosen = {
                 "_vector": to_packed(vectors),
                 "probes": pa.array([len(own) for own in probed], pa.int32()),
-                "_clusters": to_bitmaps(probed, leaves.cids),
+                "_clusters": to_bitmaps(unread, leaves.cids),
                 "_outer": to_bitmaps([own[probing.nprobe // 2 :] for own in probed], leaves.cids),
             }
             columns = dict(zip(batch.schema.names, batch.columns)) | chosen
@@ -172,10 +174,12 @@ def _deepening_search(
     """Probe the square root of the leaves, and four times as many for queries that are unsettled.
 
     Each query decides from its own hits, so it gets the same ones alone as among any others.
+    A later pass scans only the leaves that it adds, and merges their hits with those so far.
     """
     leaves, depth, answers = len(index.leaf_map.cids), max(k, _TELLING_HITS), []
     nprobe = max(_FEWEST_PROBES, math.ceil(math.sqrt(leaves)))
-    query = F.struct(*asking.drop("_vector", "_scope").columns, F.lit(0).alias("_filler"))
+    names = asking.drop("_vector", "_scope", "probes").columns
+    query = F.struct(*names, F.lit(0).alias("_filler"))
 
     asking = _with_clusters(asking, index.leaf_map, Probing(nprobe, math.inf, depth))
     hits = _probe(index, asking, depth, limits)
@@ -190,7 +194,10 @@ def _deepening_search(
         nprobe = leaves if 2 * _DEEPENING * nprobe > leaves else _DEEPENING * nprobe
         asking = with_keys(asked, again).drop("_query")
         asking = _with_clusters(asking, index.leaf_map, Probing(nprobe, math.inf, depth))
-        hits = _probe(index, asking, depth, limits)
+        probes = asking.select(query.alias("_query"), "probes").distinct()
+        so_far = found.drop("probes").join(probes, "_query").drop("_query")
+        both = _probe(index, asking, depth, limits).unionByName(so_far).drop("rank")
+        hits = top_k(both, depth, [*names, "probes"], ["distance", *index.key])
     return reduce(DataFrame.unionByName, answers, hits).where(F.col("rank") <= k)
 
 
@@ -219,7 +226,7 @@ def search_index(
     if strict:
         require_usable(queries, column, dimension)
     asking = usable_rows(queries, column, dimension).withColumn("_vector", F.col(column))
-    asking = asking.drop(column, "probes")
+    asking = asking.drop(column).withColumn("probes", F.lit(0))
     if probing is None:
         hits = _deepening_search(index, asking, k, limits)
     else:

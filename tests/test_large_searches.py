@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nearlake.functions.batches import to_packed
-from nearlake.functions.bitmaps import to_bitmaps
+from nearlake.functions.bitmaps import to_bitmaps, to_bits
 from nearlake.functions.lvq import quantize
 from nearlake.functions.scoring import QueryBatch, best_hits
 from nearlake.models.grid import Grid, JoinLimits
@@ -107,3 +107,16 @@ def test_texts_are_embedded_apart_from_choosing_their_leaves(table, encoder, fol
     index = searching.index_documents(documents, encoder, folder)
     searching.semantic_search(index, documents, encoder, table("search_requests").distinct())
     assert python_steps(stored_plans[0]) == 1
+
+
+def test_a_deepening_query_scans_each_leaf_once(spark, index, monkeypatch):
+    scans, nearest_postings = [], search.nearest_postings
+
+    def note_leaves(index, queries, *options):
+        scans.append(to_bits(queries.toArrow()["_clusters"], index.leaf_map.cids).sum())
+        return nearest_postings(index, queries, *options)
+
+    monkeypatch.setattr(search, "nearest_postings", note_leaves)
+    hits = search.search_index(index, vector_table(spark, MATRIX[::40], "query_id"))
+    assert len(scans) > 1
+    assert sum(scans) == sum(hit.probes for hit in hits.where("rank = 1").collect())
