@@ -120,3 +120,9 @@ def test_a_deepening_query_scans_each_leaf_once(spark, index, monkeypatch):
     hits = search.search_index(index, vector_table(spark, MATRIX[::40], "query_id"))
     assert len(scans) > 1
     assert sum(scans) == sum(hit.probes for hit in hits.where("rank = 1").collect())
+
+
+def test_a_large_batch_of_queries_shuffles_no_postings(spark, index, capsys):
+    queries = vector_table(spark, MATRIX[::10], "query_id")
+    plan = plan_of(search.search_index(index, queries, 4, limits=SMALL_CELLS), capsys)
+    assert "FlatMapCoGroupsInArrow" in plan and "code#" not in plan
