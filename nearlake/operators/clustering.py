@@ -210,7 +210,11 @@ def tally(points: DataFrame, levels: Sequence[Level], dimension: int) -> Tally:
     # Every task emits a sum for every slot, so on a large table each task takes many partitions.
     cores = points.sparkSession.sparkContext.defaultParallelism
     partitions = points.rdd.getNumPartitions()
-    tasks = max(1, min(partitions, _TASKS_PER_CORE * cores), partitions // _PARTITIONS_PER_TASK)
+    enough = _TASKS_PER_CORE * cores
+    if len(levels[0].offsets) > 2 and enough * shape[0] * shape[1] > _DIRECT_SUM_VALUES:
+        # With several groups a point meets few of the centres, and the sums are the larger cost.
+        enough = cores
+    tasks = max(1, min(partitions, enough), partitions // _PARTITIONS_PER_TASK)
     merged = points.select("_group", "_vector").coalesce(tasks)
     partial = map_batches(merged, sum_points, _SUMS_SCHEMA)
     if tasks * shape[0] * shape[1] > _DIRECT_SUM_VALUES:

@@ -61,6 +61,21 @@ def test_sums_are_the_same_through_a_shuffle(spark, monkeypatch):
     assert np.allclose(counted.totals, [unit(matrix[owners == n]).sum(axis=0) for n in range(8)])
 
 
+def test_large_sums_are_shuffled_once_for_each_core(spark, monkeypatch):
+    cores, tasks, map_batches = spark.sparkContext.defaultParallelism, [], clustering.map_batches
+
+    def note_tasks(frame, *step):
+        tasks.append(frame.rdd.getNumPartitions())
+        return map_batches(frame, *step)
+
+    monkeypatch.setattr(clustering, "_DIRECT_SUM_VALUES", 0)
+    monkeypatch.setattr(clustering, "map_batches", note_tasks)
+    matrix = planted(5, 40)
+    points = clustering.as_points(vector_table(spark, matrix).repartition(2 * cores), dimension=16)
+    counted = clustering.tally(points, [Centres(unit(matrix[::25]), np.array([4, 4]))], 16)
+    assert tasks[0] == cores and counted.members.sum() == len(matrix)
+
+
 def test_many_centres_are_seeded_by_several_tasks(spark):
     learned = clustering.train_centroids(vector_table(spark, planted(30, 60)), 600, dimension=16)
     members = [row.members for row in learned.collect()]

@@ -14,7 +14,7 @@ from nearlake.functions.lvq import quantize
 from nearlake.functions.scoring import QueryBatch, best_hits
 from nearlake.models.grid import Grid, JoinLimits
 from nearlake.operators import pairs, search
-from nearlake.plans import searching
+from nearlake.plans import editions, searching
 from nearlake.plans.indexing import create_index
 from tests.brute_force import distances, grouped, nearest, rows_of, unit
 from tests.helpers import plan_of, planted, vector_table
@@ -126,3 +126,12 @@ def test_a_large_batch_of_queries_shuffles_no_postings(spark, index, capsys):
     queries = vector_table(spark, MATRIX[::10], "query_id")
     plan = plan_of(search.search_index(index, queries, 4, limits=SMALL_CELLS), capsys)
     assert "FlatMapCoGroupsInArrow" in plan and "code#" not in plan
+
+
+def test_editions_on_a_grid_give_the_hits_of_a_broadcast(spark, folder):
+    vectors = vector_table(spark, MATRIX, edition=["a", "b/c", "b/c", "é %"] * 300)
+    indexes = editions.index_per_edition(vectors, folder, dimension=32)
+    queries = vector_table(spark, MATRIX[::25], "query_id", _scope=[-1, 0, 1, 2] * 12)
+    few = search.search_index(indexes, queries, 6).collect()
+    many = search.search_index(indexes, queries, 6, limits=SMALL_CELLS).collect()
+    assert len(many) == 480 and set(many) == set(few)
