@@ -6,11 +6,12 @@ from typing import Protocol
 
 import numpy as np
 
-from nearlake.functions.batches import offsets_of, positions_by_value
+from nearlake.functions.batches import SLICE_ROWS, offsets_of, positions_by_value
 from nearlake.functions.geometry import DISTANCE_DECIMALS, nearest_centre, row_norms, unit_rows
 
 # Points are assigned group by group, so a slice needs enough of them for every group.
 GROUPED_SLICE_ROWS = 4096
+_ROWS_PER_GROUP = 64
 
 
 class Level(Protocol):
@@ -66,6 +67,12 @@ class Tree:
 
     levels: Sequence[Level]
 
+    @property
+    def slice_rows(self) -> int:
+        """How many points to assign at a time. Only many groups are worth a large slice."""
+        groups = max(len(level.offsets) - 1 for level in self.levels)
+        return min(GROUPED_SLICE_ROWS, max(SLICE_ROWS, _ROWS_PER_GROUP * groups))
+
     def assign(self, points: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         distances = np.zeros(len(points))
         for level in self.levels:

@@ -130,13 +130,14 @@ class Encoder:
         """`encode` for tokenized texts. Those of like length share a batch, to save on padding."""
         bodies = [ids[: self.max_length - 2] for ids in texts]
         by_length = np.argsort([len(body) for body in bodies], kind="stable")
-        pooled = np.empty((len(texts), self.dimension))
+        vectors = np.empty((len(texts), self.dimension), np.float32)
         for start in range(0, len(texts), batch_size):
             rows = by_length[start : start + batch_size]
-            pooled[rows] = self.pool(*self._framed([bodies[row] for row in rows]))
-        if not np.isfinite(pooled).all():
-            raise CheckFailed("the model gave a value that is not finite")
-        return unit_rows(pooled, MIN_NORM).astype(np.float32)
+            pooled = self.pool(*self._framed([bodies[row] for row in rows]))
+            if not np.isfinite(pooled).all():
+                raise CheckFailed("the model gave a value that is not finite")
+            vectors[rows] = unit_rows(pooled, MIN_NORM)
+        return vectors
 
     def _framed(self, bodies: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Ids and mask of rows that read: start token, body, end token, padding."""

@@ -2,7 +2,7 @@
 
 import json
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers, processors
@@ -73,6 +73,9 @@ class TextTokenizer:
         """
         if not self._by_word:
             return self._encode(texts)
+        return [ids for batch in _batches(texts) for ids in self._encode_by_word(batch)]
+
+    def _encode_by_word(self, texts: Sequence[str]) -> list[np.ndarray]:
         if len(self._known_words) > _CACHED_WORDS:
             self._known_words = {}
         known, rows = self._known_words, [text.replace("\n", " ").split(" ") for text in texts]
@@ -89,12 +92,9 @@ class TextTokenizer:
         return ids if self._renumbering is None else self._renumbering[ids]
 
     def _encode(self, texts: Sequence[str]) -> list[np.ndarray]:
-        batches = (
-            texts[at : at + _ENCODED_AT_ONCE] for at in range(0, len(texts), _ENCODED_AT_ONCE)
-        )
         return [
             self._renumbered(encoding.ids)
-            for batch in batches
+            for batch in _batches(texts)
             for encoding in self._engine.encode_batch_fast(batch, add_special_tokens=False)
         ]
 
@@ -105,6 +105,10 @@ class TextTokenizer:
         return int(self._renumbered([token_id])[0])
 
 
+def _batches(texts: Sequence[str]) -> Iterator[Sequence[str]]:
+    return (texts[at : at + _ENCODED_AT_ONCE] for at in range(0, len(texts), _ENCODED_AT_ONCE))
+
+
 def _use_current_unicode(engine: Tokenizer) -> Tokenizer:
     """Give `engine` BERT's uncased steps, without the outdated tables of the package's own."""
     engine.normalizer = normalizers.Sequence(

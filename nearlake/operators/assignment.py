@@ -11,7 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearlake.errors import require_positive
-from nearlake.functions.batches import ColumnLike, arrow_function, to_lists, to_matrix, to_struct
+from nearlake.functions.batches import (
+    SLICE_ROWS,
+    ColumnLike,
+    arrow_function,
+    to_lists,
+    to_matrix,
+    to_struct,
+)
 from nearlake.functions.expressions import evaluated_once
 from nearlake.functions.geometry import rank_centres, rounded, tile_rows, unit_rows
 from nearlake.functions.lvq import CODE_SCHEMA, quantize
@@ -61,7 +68,8 @@ def posting(codebook: Codebook, vector: ColumnLike, root_probes: int | None = No
         slots, _ = book.assign(points, root_probes)
         return to_struct(cid=book.cids[slots], cid_bucket=book.buckets[slots], **quantize(points))
 
-    return arrow_function(encode_posting, POSTING_SCHEMA, vector, slice_rows=GROUPED_SLICE_ROWS)
+    rows = SLICE_ROWS if root_probes is None else GROUPED_SLICE_ROWS
+    return arrow_function(encode_posting, POSTING_SCHEMA, vector, slice_rows=rows)
 
 
 def assign_clusters(vectors: DataFrame, codebook: Codebook, column: str = "embedding") -> DataFrame:

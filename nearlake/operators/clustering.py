@@ -29,7 +29,7 @@ from nearlake.functions.batches import (
 from nearlake.functions.expressions import constant_at, hash_fraction
 from nearlake.functions.geometry import add_rows, rounded, row_dots, row_norms, unit_rows
 from nearlake.functions.vectors import DIMENSION, is_usable, pack
-from nearlake.models.centres import GROUPED_SLICE_ROWS, Centres, Level, Tree
+from nearlake.models.centres import Centres, Level, Tree
 from nearlake.models.codebook import MAX_LEAVES, collect_roots
 from nearlake.runtime import share, ship_library, staged
 
@@ -116,7 +116,7 @@ def slot_in(*levels: Level) -> Column:
         slots, _ = tree.value.assign(unit_rows(to_matrix(vectors)), groups.to_numpy())
         return pa.array(slots.astype(np.int32))
 
-    return arrow_function(assign, "int", "_vector", "_group", slice_rows=GROUPED_SLICE_ROWS)
+    return arrow_function(assign, "int", "_vector", "_group", slice_rows=Tree(levels).slice_rows)
 
 
 def thin(points: DataFrame, distinct: np.ndarray, centres: np.ndarray, seed: int) -> DataFrame:
@@ -198,7 +198,7 @@ def tally(points: DataFrame, levels: Sequence[Level], dimension: int) -> Tally:
 
     def sum_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
-        for batch in slices(batches, GROUPED_SLICE_ROWS):
+        for batch in slices(batches, tree.value.slice_rows):
             vectors = unit_rows(to_matrix(batch["_vector"]))
             slots, distances = tree.value.assign(vectors, batch["_group"].to_numpy())
             add_rows(sums, slots, np.column_stack([np.ones(len(slots)), distances, vectors]))

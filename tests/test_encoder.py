@@ -4,6 +4,7 @@ import json
 import sys
 import tracemalloc
 import unicodedata
+import tracemalloc
 from dataclasses import replace
 from pathlib import Path
 
@@ -151,3 +152,14 @@ def test_strict_parity(table, encoder):
     assert embedding.check_parity(probes.where("probe_id = 0"), encoder, strict=True).first().passed
     with pytest.raises(CheckFailed, match="does not reproduce"):
         embedding.check_parity(probes, encoder, strict=True)
+
+
+def test_embedding_many_texts_needs_little_more_room_than_their_vectors(encoder):
+    texts = [f"{number % 10} " + "word " * 10 for number in range(4096)]
+    tracemalloc.start()
+    try:
+        vectors = encoder.encode(texts, batch_size=16)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * vectors.nbytes
