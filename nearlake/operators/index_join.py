@@ -1,32 +1,50 @@
 """The nearest-neighbour join against stored postings; `operators.neighbors` has the general one.
 
 Queries have a packed ``_vector`` and name their ``_clusters`` in a bitmap of the index's leaves.
-Postings are already stored by cluster, so they are never shuffled: a cell of the grid gets a
-bounded batch of queries and the names of its files, and reads those a row group at a time.
+Both sides are already stored, so no vector is shuffled: a cell of the grid gets the places of a
+bounded batch of queries and the names of its posting files, and reads those a row group at a time.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from typing import Protocol
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from nearlake.functions.batches import arrow_function, map_batches, slices, to_lists
+from nearlake import storage
+from nearlake.functions.batches import (
+    arrow_function,
+    map_batches,
+    offsets_of,
+    positions_by_value,
+    slices,
+    to_lists,
+    to_matrix,
+)
 from nearlake.functions.bitmaps import to_bits
 from nearlake.functions.geometry import tile_rows
 from nearlake.functions.lvq import CODE_COLUMNS
 from nearlake.functions.scoring import QueryBatch, best_hits
 from nearlake.models.grid import Grid, JoinLimits
 from nearlake.models.probing import LeafMap
-from nearlake.operators.joins import lookup, with_keys, without_keys
+from nearlake.operators.joins import lookup
 from nearlake.operators.neighbors import are_few, broadcast_neighbors, by_cell, hit_schema
 from nearlake.operators.ordering import top_k
 from nearlake.runtime import materialize
 from nearlake.sources.postings import LeafFile, posting_batches
 
+_QUERY_GROUP_ROWS = 256
+_RUNS_PER_CELL = 32
+
+# Small row groups let a cell read its own queries and few others.
+QUERY_LAYOUT = {"parquet.block.row.count.limit": str(_QUERY_GROUP_ROWS)}
+
 _PART_SCHEMA = "path string, first bigint, last bigint, shift bigint, _cell array<int>"
 
 
@@ -54,11 +72,11 @@ def nearest_postings(
 ) -> DataFrame:
     """Each query's `k` nearest postings in its leaves, with ``_cid``, ``distance`` and ``rank``.
 
-    `queries` is read several times, so it should be a stored table.
+    Tasks read the files of `queries`, so it must be a stored table, best in the `QUERY_LAYOUT`.
     """
-    key, cids = list(index.key), index.leaf_map.cids
+    key, cids, dimension = list(index.key), index.leaf_map.cids, index.leaf_map.centres.shape[1]
     # A bitmap of 64 leaves is as large as one listed cid.
-    limits = limits.for_queries_of(index.leaf_map.centres.shape[1], len(cids) // 64)
+    limits = limits.for_queries_of(dimension, len(cids) // 64)
 
     def candidates(wanted: np.ndarray) -> DataFrame:
         leaf = F.col("cid")
@@ -68,20 +86,23 @@ def nearest_postings(
     if are_few(queries, limits):
         return broadcast_neighbors(queries.toArrow(), queries.schema, candidates, key, k, cids)
 
-    labels, searches = _distinct_searches(queries)
     supply = dict(zip(cids.tolist(), index.leaf_map.postings.tolist()))
-    demand, asking = _demand(queries, cids), labels.count()
+    demand, asking = _demand(queries, cids), queries.count()
     cores = queries.sparkSession.sparkContext.defaultParallelism
     grid = Grid.plan(demand, supply, asking, Grid.CELLS_PER_CORE * cores, limits, stored=True)
-    schema = hit_schema(searches.schema, candidates(cids[:0]).schema)
+    routed = materialize(_routed(queries, grid, cids, limits))
+    schema = hit_schema(routed.select("_search").schema, candidates(cids[:0]).schema)
     arrow_schema = to_arrow_schema(schema)
 
-    def score_cell(batch: pa.Table, parts: pa.Table) -> pa.Table:
-        asked = QueryBatch(batch, cids)
+    def score_cell(places: pa.Table, parts: pa.Table) -> pa.Table:
+        if not (places.num_rows and parts.num_rows):
+            return pa.table({})
+        asked = QueryBatch(_read_queries(places, dimension), cids)
         hits = next(best_hits(asked, _read_parts(parts, asked.wanted, key), key, k), None)
         return pa.table({}) if hits is None else hits.cast(arrow_schema)
 
-    trips = searches.withColumn("_cell", F.explode(_query_cells(grid, cids)))
+    searches = routed.groupBy("_search").agg(F.min("_route").alias("_route"))
+    trips = searches.select("_search", "_route.*").withColumn("_cell", F.explode("_cell"))
     parts = queries.sparkSession.createDataFrame(_parts(index.leaf_files, grid), _PART_SCHEMA)
     scored = (
         by_cell(trips, grid)
@@ -89,16 +110,47 @@ def nearest_postings(
         .applyInArrow(score_cell, schema)
     )
     hits = top_k(scored, k, ["_search"], ["distance", *key])
-    return lookup(labels, hits, ["_search"]).drop("_search")
+    return lookup(routed.drop("_route"), hits, ["_search"]).drop("_search")
 
 
-def _distinct_searches(queries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ``_search`` of every query, and each of them once. Only repeated vectors are shuffled."""
-    named = queries.withColumn("_search", F.unhex(F.sha2(F.concat("_vector", "_clusters"), 256)))
-    labels = materialize(named.drop("_vector", "_clusters"))
-    repeated = materialize(labels.groupBy("_search").count().where("count > 1").drop("count"))
-    searches = named.select("_search", "_vector", "_clusters")
-    return labels, without_keys(searches, repeated).union(with_keys(searches, repeated).distinct())
+def _routed(queries: DataFrame, grid: Grid, cids: np.ndarray, limits: JoinLimits) -> DataFrame:
+    """Replace each query's vector and leaves by their digest, ``_search``, and a ``_route``.
+
+    That is the ``path`` and ``row`` at which they are stored, and each ``_cell`` that needs them.
+    The lanes take turns at a file's runs of rows, so they are even and share no row groups.
+    """
+    stored = queries.metadataColumn("_metadata")
+    path, row = stored["file_path"], stored["row_index"]
+    run = min(_QUERY_GROUP_ROWS, math.ceil(limits.cell_queries / _RUNS_PER_CELL))
+    cells = _query_cells(grid, cids, F.hash(path) + F.floor(row / run))
+    route = F.struct(path.alias("path"), row.alias("row"), cells.alias("_cell"))
+    digest = F.unhex(F.sha2(F.concat("_vector", "_clusters"), 256))
+    return queries.withColumns({"_search": digest, "_route": route}).drop("_vector", "_clusters")
+
+
+def _read_queries(places: pa.Table, dimension: int) -> pa.Table:
+    """The ``_search``, ``_vector`` and ``_clusters`` of the queries `_routed` to a cell."""
+    places = places.sort_by([("path", "ascending"), ("row", "ascending")])
+    paths, rows = places["path"].combine_chunks().dictionary_encode(), places["row"].to_numpy()
+    vectors, bitmaps, filled = np.empty((len(rows), dimension), np.float32), [], 0
+    for number, own in positions_by_value(paths.indices.to_numpy()):
+        for part in _queries_at(unquote(paths.dictionary[number].as_py()), rows[own]):
+            vectors[filled : filled + part.num_rows] = to_matrix(part["_vector"])
+            bitmaps += part["_clusters"].chunks
+            filled += part.num_rows
+    read = {"_vector": to_lists(vectors), "_clusters": pa.chunked_array(bitmaps)}
+    return pa.table({"_search": places["_search"], **read})
+
+
+def _queries_at(path: str, rows: np.ndarray) -> Iterator[pa.Table]:
+    """One file's queries at the ascending `rows`. Other row groups are not read."""
+    system, location = storage.locate(path)
+    with pq.ParquetFile(location, filesystem=system) as file:
+        footer = file.metadata
+        starts = offsets_of([footer.row_group(at).num_rows for at in range(file.num_row_groups)])
+        for group, own in positions_by_value(starts.searchsorted(rows, "right") - 1):
+            stored = file.read_row_group(group, ["_vector", "_clusters"], use_threads=False)
+            yield stored.take(rows[own] - starts[group])
 
 
 def _demand(queries: DataFrame, cids: np.ndarray) -> dict[int, int]:
@@ -114,7 +166,7 @@ def _demand(queries: DataFrame, cids: np.ndarray) -> dict[int, int]:
     return dict(partial.groupBy("cid").sum("asks").collect())
 
 
-def _query_cells(grid: Grid, cids: np.ndarray) -> Column:
+def _query_cells(grid: Grid, cids: np.ndarray, salt: Column) -> Column:
     """The cells that a search goes to: those of its lane in each block where it probes a leaf."""
     starts = cids.searchsorted(grid.first_clusters).clip(max=len(cids) - 1)
 
@@ -124,7 +176,7 @@ def _query_cells(grid: Grid, cids: np.ndarray) -> Column:
         trips = grid.query_cells(blocks, salts.to_numpy())
         return pa.ListArray.from_arrays(trips.offsets, trips.values.field("_cell"))
 
-    arguments = "_clusters", F.xxhash64("_search")
+    arguments = "_clusters", salt
     return arrow_function(query_cells, "array<int>", *arguments, slice_rows=tile_rows(len(cids)))
 
 

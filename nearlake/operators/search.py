@@ -28,12 +28,12 @@ from nearlake.functions.vectors import DIMENSION, pack
 from nearlake.models.grid import JoinLimits
 from nearlake.models.probing import LeafMap, Probing
 from nearlake.operators.checks import is_packed, require_usable, usable_rows
-from nearlake.operators.index_join import Searchable, nearest_postings
+from nearlake.operators.index_join import QUERY_LAYOUT, Searchable, nearest_postings
 from nearlake.operators.joins import lookup, with_keys, without_keys
 from nearlake.operators.neighbors import broadcast_neighbors, nearest_neighbors
 from nearlake.operators.ordering import top_k
 from nearlake.operators.pairs import PAIR_LIMITS, pair_distances
-from nearlake.runtime import collect_bounded, materialize, share
+from nearlake.runtime import collect_bounded, materialize, scratch_layout, share
 
 DEFAULT_K = 10
 DEFAULT_RECALL = 0.97
@@ -135,7 +135,8 @@ def _with_clusters(asking: DataFrame, leaf_map: LeafMap, probing: Probing) -> Da
             columns = dict(zip(batch.schema.names, batch.columns)) | chosen
             yield pa.record_batch(columns).select(schema.names)
 
-    return materialize(map_batches(asking, choose_clusters, schema))
+    with scratch_layout(QUERY_LAYOUT):
+        return materialize(map_batches(asking, choose_clusters, schema))
 
 
 def _probe(index: Searchable, asking: DataFrame, k: int, limits: JoinLimits) -> DataFrame:

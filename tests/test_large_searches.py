@@ -5,15 +5,17 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from nearlake import runtime
 from nearlake.functions.batches import to_packed
 from nearlake.functions.bitmaps import to_bitmaps, to_bits
 from nearlake.functions.lvq import quantize
 from nearlake.functions.scoring import QueryBatch, best_hits
 from nearlake.models.grid import Grid, JoinLimits
-from nearlake.operators import pairs, search
+from nearlake.operators import index_join, pairs, search
 from nearlake.plans import editions, searching
 from nearlake.plans.indexing import create_index
 from tests.brute_force import distances, grouped, nearest, rows_of, unit
@@ -128,6 +130,35 @@ def test_a_large_batch_of_queries_shuffles_no_postings(spark, index, capsys):
     assert "FlatMapCoGroupsInArrow" in plan and "code#" not in plan
 
 
+def test_a_large_batch_of_queries_shuffles_no_vectors_or_bitmaps(spark, index, capsys):
+    queries = vector_table(spark, np.vstack([MATRIX[::10], MATRIX[[0] * 5]]), "query_id")
+    plan = plan_of(search.search_index(index, queries, 4, limits=SMALL_CELLS), capsys)
+    shuffled = re.findall(r"^\(\d+\) Exchange\s*\nInput (.*)", plan, re.MULTILINE)
+    assert shuffled and not re.search("_vector|_clusters", "".join(shuffled))
+
+
+def test_only_queries_are_stored_in_small_row_groups(spark):
+    rows = spark.range(1000, numPartitions=1)
+    with runtime.scratch_layout(index_join.QUERY_LAYOUT):
+        files = runtime.materialize(rows).inputFiles()
+    files += runtime.materialize(rows).inputFiles()
+    assert [pq.read_metadata(file).num_row_groups for file in files] == [4, 1]
+
+
+def test_a_cell_finds_its_queries_across_files_and_row_groups(tmp_path):
+    points, paths = MATRIX[:40].astype(np.float32), [tmp_path / "a b%20+", tmp_path / "c"]
+    stored = pa.table({"_vector": to_packed(points), "_clusters": [bytes([n]) for n in range(40)]})
+    for number, path in enumerate(paths):
+        pq.write_table(stored.slice(20 * number, 20), path, row_group_size=6)
+    wanted = [39, 5, 20, 6, 19, 0]
+    places = [{"_search": n, "path": paths[n // 20].as_uri(), "row": n % 20} for n in wanted]
+    read = index_join._read_queries(pa.Table.from_pylist(places), 32)
+    assert read.to_pylist() == [
+        {"_search": n, "_vector": points[n].tolist(), "_clusters": bytes([n])}
+        for n in sorted(wanted)
+    ]
+
+
 def test_editions_on_a_grid_give_the_hits_of_a_broadcast(spark, folder):
     vectors = vector_table(spark, MATRIX, edition=["a", "b/c", "b/c", "é %"] * 300)
     indexes = editions.index_per_edition(vectors, folder, dimension=32)
