@@ -10,6 +10,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from nearlake.functions.batches import list_owners, positions_by_value, slices, to_matrix, to_packed
 from nearlake.functions.geometry import (
@@ -27,6 +28,7 @@ _CONSUMED = ("_vector", "_clusters", "_cluster", "_cell", *CODE_COLUMNS)
 _CANDIDATES_PER_SLICE = 4096
 _PAIRS_PER_RESCORING = 256
 _SLICES_PER_PRUNING = 64
+_WAITING_PAIRS_PER_HIT = 4
 
 
 def carried(names: Iterable[str]) -> list[str]:
@@ -46,6 +48,8 @@ class QueryBatch:
 
     @cached_property
     def _vectors(self) -> np.ndarray:
+        if self.table["_vector"].num_chunks == 1:
+            return to_matrix(self.table["_vector"].chunk(0))
         return np.concatenate([to_matrix(part["_vector"]) for part in self._slices()])
 
     @cached_property
@@ -146,10 +150,17 @@ class _Leaders:
         """A pair whose rough distance is above its query's limit cannot be a hit."""
         return self.best[rows, -1] + self.doubt
 
-    def pruned(self, kept: Sequence[pa.Table]) -> pa.Table:
-        """Those of some earlier pairs that can still be hits."""
-        pairs = pa.concat_tables(kept).combine_chunks()
-        return pairs.filter(pairs["_rough"].to_numpy() <= self.limits(pairs["_row"].to_numpy()))
+    def pruned(self, kept: Sequence[pa.Table], key: Sequence[str]) -> pa.Table:
+        """Those of some earlier pairs that can still be hits: at most `k` for each query."""
+        pairs = pa.concat_tables(kept)
+        pairs = pairs.filter(pairs["_rough"].to_numpy() <= self.limits(pairs["_row"].to_numpy()))
+        rows = pairs["_row"].to_numpy()
+        # Rough distances cannot tell a crowd of near copies apart, however large it is.
+        crowded = np.bincount(rows)[rows] > self.k
+        if crowded.any():
+            settled = _nearest_of_each(pairs.filter(crowded), key, self.k)
+            pairs = pa.concat_tables([pairs.filter(~crowded), settled])
+        return pairs.combine_chunks()
 
     def admit(self, pairs: _Pairs, rows: np.ndarray, span: slice) -> tuple[np.ndarray, ...]:
         """The query, candidate and rough distance of each pair in a tile that may be a hit."""
@@ -179,6 +190,31 @@ class _Leaders:
         self.best[rows] = np.sort(merged, axis=1)[:, : self.k]
 
 
+def _nearest_of_each(pairs: pa.Table, key: Sequence[str], k: int) -> pa.Table:
+    """Each query's first `k` pairs by exact distance and key. Nulls come first, as in Spark."""
+    columns = [pairs["_row"], pairs["distance"]]
+    columns += [part for name in key for part in (pairs[name].is_valid(), pairs[name])]
+    ranking = pa.table({str(at): part for at, part in enumerate(columns)}).combine_chunks()
+    order = pc.sort_indices(ranking, [(name, "ascending") for name in ranking.column_names])
+    rows = pairs["_row"].take(order).to_numpy()
+    return pairs.take(order.filter(np.arange(len(rows)) - rows.searchsorted(rows) < k))
+
+
+def _gathered(
+    parts: Iterable[tuple[np.ndarray, ...]], enough: int
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Join the columns of successive `parts`, and hand them on once they have `enough` rows."""
+    waiting, rows = [], 0
+    for part in parts:
+        waiting.append(part)
+        rows += len(part[0])
+        if rows >= enough:
+            joined, waiting, rows = tuple(map(np.concatenate, zip(*waiting))), [], 0
+            yield joined
+    if waiting:
+        yield tuple(map(np.concatenate, zip(*waiting)))
+
+
 def _without_surplus_copies(batch: pa.RecordBatch, key: Sequence[str], k: int) -> pa.RecordBatch:
     """`batch` by cluster and key. Copies of a vector tie, so only their first `k` can be hits."""
     batch = batch.sort_by([(name, "ascending") for name in ("_cluster", *key)])
@@ -199,32 +235,30 @@ def _without_surplus_copies(batch: pa.RecordBatch, key: Sequence[str], k: int) -
 def best_hits(
     queries: QueryBatch, batches: Iterable[pa.RecordBatch], key: Sequence[str], k: int
 ) -> Iterator[pa.Table]:
-    """The candidates in `batches` that can be among a query's best `k`: one table, or none."""
+    """The candidates in `batches` that are among a query's best `k`: one table, or none."""
     if len(queries.wanted) == 0:
         return
     leaders, dimension, kept = _Leaders(queries, k), queries.rough_points.shape[1], []
     for batch in slices(batches, _CANDIDATES_PER_SLICE):
         batch = _without_surplus_copies(batch, key, k)
         pairs = _Pairs(queries, batch)
-        found = [
+        found = (
             leaders.admit(pairs, rows, slice(members[0], members[-1] + 1))
             for cluster, members in positions_by_value(batch["_cluster"].to_numpy())
             for rows in tiles(queries.askers(cluster), len(members) + dimension)
-        ]
-        if not found:
-            continue
-        rows, members, rough = map(np.concatenate, zip(*found))
-        ahead = rough <= leaders.limits(rows)
-        rows, members, rough = rows[ahead], members[ahead], rough[ahead]
-        if len(rows) == 0:
-            continue
-        hits = {name: batch[name].take(members) for name in carried(batch.schema.names)}
-        hits |= {"distance": pairs.exact_at(rows, members), "_row": rows, "_rough": rough}
-        kept.append(pa.table(hits))
-        if sum(map(len, kept[1:])) > len(kept[0]) or len(kept) > _SLICES_PER_PRUNING:
-            kept = [leaders.pruned(kept)]
+        )
+        for rows, members, rough in _gathered(found, _WAITING_PAIRS_PER_HIT * leaders.best.size):
+            ahead = rough <= leaders.limits(rows)
+            rows, members, rough = rows[ahead], members[ahead], rough[ahead]
+            if len(rows) == 0:
+                continue
+            hits = {name: batch[name].take(members) for name in carried(batch.schema.names)}
+            hits |= {"distance": pairs.exact_at(rows, members), "_row": rows, "_rough": rough}
+            kept.append(pa.table(hits))
+            if sum(map(len, kept[1:])) > len(kept[0]) or len(kept) > _SLICES_PER_PRUNING:
+                kept = [leaders.pruned(kept, key)]
     if kept:
-        hits = leaders.pruned(kept)
+        hits = leaders.pruned(kept, key)
         labels = queries.table.select(carried(queries.table.column_names)).take(hits["_row"])
         hits = hits.drop_columns(["_row", "_rough"])
         yield pa.table([*labels.columns, *hits.columns], labels.column_names + hits.column_names)
