@@ -39,7 +39,10 @@ def embedding(
         distinct = texts.dictionary_encode()
         vectors = shared.value.encode(distinct.dictionary.to_pylist(), batch_size)
         vectors = vectors[distinct.indices.to_numpy()]
-        return to_packed(vectors) if packed else to_lists(vectors)
+        if not packed:
+            return to_lists(vectors)
+        # Adding zero turns -0.0 into 0.0, so that these are the bytes that `pack` gives.
+        return to_packed(np.add(vectors, 0, out=vectors))
 
     return_type = "binary" if packed else "array<float>"
     return arrow_function(embed, return_type, text, slice_rows=max(_TEXTS_PER_SLICE, batch_size))

@@ -47,6 +47,12 @@ def require_usable(frame: DataFrame, column: str, dimension: int) -> None:
     require_none(rejected_rows(frame, column, dimension).drop(column), "unusable vectors")
 
 
+def require_nonzero(frame: DataFrame, column: str, dimension: int) -> None:
+    """Refuse packed vectors of zeros, the only unusable ones that an encoder can give."""
+    zeros = frame.where(F.col(column) == F.lit(bytes(4 * dimension)))
+    require_none(zeros.drop(column).withColumn("reason", F.lit(ZERO)), "unusable vectors")
+
+
 def check_row_count(frame: DataFrame, expected: int) -> DataFrame:
     """One row: the number of ``rows``, the number ``expected`` and whether the check ``passed``."""
     rows = F.count("*")

@@ -48,7 +48,8 @@ from nearlake.sources.versions import Version, Versions
 
 EMBEDDINGS = "embeddings.parquet"
 
-_EMBEDDINGS_SCHEMA = "doc_id bigint, embedding array<float>"
+_EMBEDDINGS_FORM = "packed"
+_EMBEDDINGS_SCHEMA = "doc_id bigint, embedding binary"
 
 _log = logging.getLogger(__name__)
 
@@ -186,11 +187,11 @@ class DatasetBuild:
         def write(folder: str) -> dict[str, Any]:
             documents = spread(_read_documents(self.spark, self.documents))
             path = storage.join(folder, EMBEDDINGS)
-            write_embeddings(documents, self.encoder, path, self.batch_size)
+            write_embeddings(documents, self.encoder, path, self.batch_size, _EMBEDDINGS_FORM)
             return {"rows": self.documents.manifest["rows"]}
 
         source = self.documents.manifest["stage-id"]
-        settings = {"documents": source, "model": self.encoder.manifest}
+        settings = {"documents": source, "model": self.encoder.manifest, "form": _EMBEDDINGS_FORM}
         return self._stage("embeddings", settings, write, self._read_embeddings)
 
     @cached_property
@@ -207,6 +208,7 @@ class DatasetBuild:
                 dimension=self.encoder.dimension,
                 model=self.encoder.manifest,
                 strict=True,
+                stored=True,
             )
             require_count(index.ntotal, rows, "the index")
             return {"rows": rows}

@@ -1,7 +1,7 @@
 """Building an index package from a vector table, and new packages from existing ones."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import replace
 from functools import reduce
 from typing import Any
@@ -21,6 +21,7 @@ from nearlake.operators.checks import (
     is_packed,
     require_count,
     require_none,
+    require_nonzero,
     require_usable,
     usable_rows,
 )
@@ -118,6 +119,7 @@ def create_index(
     model: Mapping[str, Any] | None = None,
     strict: bool = False,
     allow_empty: bool = False,
+    stored: bool = False,
     seed: int = 0,
     root_probes: int | None = None,
     spark: SparkSession | None = None,
@@ -128,6 +130,9 @@ def create_index(
     or a function of the number of usable vectors. Unusable ones go to ``quarantine`` in `folder`,
     or fail a `strict` build. Having none that is usable is an error too, unless `allow_empty`.
 
+    Training reads the vectors many times, so they are first copied to a scratch table, unless they
+    are packed and `stored` says that they come straight from files.
+
     Every vector goes to its nearest leaf, however many there are. `root_probes` trades that for
     speed: training goes through the roots, and only the leaves of that many roots are compared.
 
@@ -155,10 +160,13 @@ def create_index(
         return _reuse(open_index(vectors.sparkSession, folder), wanted, model)
 
     if is_packed(vectors, column):
-        usable = staged(vectors.select(*key, F.col(column).alias("_value")))
+        given = vectors.select(*key, F.col(column).alias("_value"))
+        usable = nullcontext(given) if stored else staged(given)
     else:
         usable = screened(vectors, key, column, dimension, pack, _quarantine_in(folder, strict))
     with usable as packed:
+        if strict and is_packed(vectors, column):
+            require_nonzero(packed, "_value", dimension)
         points = packed.select(*key, F.lit(0).alias("_group"), F.col("_value").alias("_vector"))
         census = take_census(points)
         leaves = leaves_for(int(census.rows[0]))

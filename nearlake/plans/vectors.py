@@ -1,7 +1,7 @@
 """Writing the vector tables that indexes are built from."""
 
 from collections.abc import Mapping
-from typing import Any
+from typing import Any, Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,15 +21,24 @@ from nearlake.models.encoder import BATCH_SIZE, Encoder
 from nearlake.operators.changes import DELETE
 from nearlake.operators.embedding import embed_documents
 from nearlake.sources.model_files import load_encoder
-from nearlake.sources.tables import SCAN_LAYOUT, write_table
+from nearlake.sources.tables import SCAN_LAYOUT, write_packed_table, write_table
 
 
 def write_embeddings(
-    documents: DataFrame, encoder: Encoder, path: str, batch_size: int = BATCH_SIZE
+    documents: DataFrame,
+    encoder: Encoder,
+    path: str,
+    batch_size: int = BATCH_SIZE,
+    form: Literal["array", "packed"] = "array",
 ) -> DataFrame:
-    """Embed every document into a new table of ``doc_id, embedding``, and check its row count."""
-    embedded = embed_documents(documents, encoder, batch_size=batch_size)
-    return write_table(embedded, path, expected_rows=documents.count())
+    """Embed every document into a new table of ``doc_id, embedding``, and check its row count.
+
+    An index can be trained on the packed `form` where it lies.
+    """
+    packed = form == "packed"
+    embedded = embed_documents(documents, encoder, batch_size=batch_size, packed=packed)
+    write = write_packed_table if packed else write_table
+    return write(embedded, path, expected_rows=documents.count())
 
 
 def embed_with_transformer(
